@@ -39,7 +39,10 @@ class Dashboard:
         return {build.__name__: build(lines) for build in builders}
 
     def month_scorecard(self, lines: DataFrame) -> DataFrame:
-        return scorecards.scorecard(lines, self.month, self.filters).drop("change_percent", "direction")
+        # The whole earlier month counts, also where it is a February with a leap day.
+        prior_month = DateRange.month(self.month.first.year - 1, self.month.first.month)
+        card = scorecards.scorecard(lines, self.month, self.filters, prior_days=prior_month)
+        return card.drop("change_percent", "direction")
 
     def signed_profit_growth(self, lines: DataFrame) -> DataFrame:
         return trends.signed_growth(lines, ["subcategory"])

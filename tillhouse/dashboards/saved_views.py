@@ -1,16 +1,17 @@
-"""Refreshing every saved dashboard view from one pass over the order lines.
+"""Refreshing every saved dashboard view in one job.
 
 Testing each line against each view would multiply the lines by the views. Instead each selection,
-which is a view with its current or its prior dates, is given one bit in a 64-bit word. Small
-tables say which bits each order date and each filter value allows. A line's selections are the
-AND of its masks, and an order's are the OR over its lines. Totals are added up per distinct mask,
-and only then handed to the views.
+which is a view with its current or its prior dates, is given one bit in a 64-bit word. Two small
+tables say which bits each order date allows, and each combination of filtered values. A line's
+selections are the AND of its two masks, and an order's are the OR over its lines. Totals are added
+up per distinct mask, and only then handed to the views.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_totals, total
+from tillhouse.operators.lookups import join_matching_nulls
 from tillhouse.operators.numbering import with_dense_key
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import MONEY_TOTAL
@@ -32,50 +33,45 @@ def view_scorecards(lines: DataFrame, views: DataFrame) -> DataFrame:
 
     A null or empty list does not filter, a null date is an open end, and undated lines never count.
     """
-    lines = lines.where(F.isnotnull("order_date"))
-    selections, dates = concurrently(
-        lines.sparkSession,
+    spark, lines = lines.sparkSession, lines.where(F.isnotnull("order_date"))
+    selections, dates, cells = concurrently(
+        spark,
         lambda: materialize(_selections(views), "view-selections"),
         lambda: materialize(lines.select("order_date").distinct(), "order-dates"),
+        lambda: materialize(lines.select(*FILTER_LISTS).distinct(), "filter-cells"),
     )
-    masked = _with_masks(lines, selections, dates)
-    amounts = masked.groupBy("word", "mask").agg(*money_totals())
-    orders = (
-        masked.groupBy("word", "order_id")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy("word", "mask")
-        .agg(F.count("order_id").alias("order_count"))
+    date_masks, cell_masks = concurrently(
+        spark,
+        lambda: materialize(_date_masks(selections, dates), "date-masks"),
+        lambda: materialize(_cell_masks(selections, cells), "cell-masks"),
     )
-    per_bit = (
-        amounts.unionByName(orders, allowMissingColumns=True)
-        .withColumn("bit", F.explode(F.expr(f"transform(sequence(0, {WORD_BITS - 1}), place -> shiftleft(1L, place))")))
-        .where("mask & bit <> 0")
-        .groupBy("word", "bit")
-        .agg(*money_totals(), total("order_count").alias("order_count"))
+    masked = (
+        join_matching_nulls(lines, cell_masks, list(FILTER_LISTS))
+        .join(date_masks, ["order_date", "word"])
+        .withColumn("mask", F.expr("cell_mask & date_mask"))
+        .where("mask <> 0")
     )
 
-    def kpis(prefix: str, wanted: Column) -> list[Column]:
+    def kpis(prefix: str, years_back: int) -> list[Column]:
         types = {"sales": MONEY_TOTAL, "profit": MONEY_TOTAL, "order_count": "bigint"}
+        wanted = F.col("years_back") == years_back
         return [total(F.when(wanted, F.col(name))).cast(kind).alias(prefix + name) for name, kind in types.items()]
 
-    return (
-        selections.join(per_bit, ["word", "bit"], "left")
-        .groupBy("view_id")
-        .agg(*kpis("", F.col("years_back") == 0), *kpis("prior_", F.col("years_back") == 1))
-    )
+    totals = selections.join(_totals_per_bit(masked), ["word", "bit"], "left")
+    return totals.groupBy("view_id").agg(*kpis("", 0), *kpis("prior_", 1))
 
 
 def _selections(views: DataFrame) -> DataFrame:
     """Two rows per view, its dates moved 0 and 1 `years_back`, each with its own `word` and `bit`."""
     slot = "((number - 1) * 2 + years_back)"
     return (
-        views.join(with_dense_key(views.select("view_id"), "number"), "view_id")
+        with_dense_key(views, "number")
         .withColumn("years_back", F.explode(F.lit([0, 1])))
         .withColumns(
             {
                 "date_from": F.expr("add_months(date_from, -12 * years_back)"),
                 "date_to": F.expr("add_months(date_to, -12 * years_back)"),
-                "word": F.expr(f"{slot} div {WORD_BITS}"),
+                "word": F.expr(f"int({slot} div {WORD_BITS})"),
                 "bit": F.expr(f"shiftleft(1L, int({slot} % {WORD_BITS}))"),
             }
         )
@@ -83,7 +79,7 @@ def _selections(views: DataFrame) -> DataFrame:
 
 
 def _date_masks(selections: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per order date and word, the `mask` of selections that include it. Ranges and dates meet by year."""
+    """Per order date and word, the selections whose range includes it. Ranges and dates meet by year."""
     first, last = dates.agg(F.year(F.min("order_date")), F.year(F.max("order_date"))).first()
     years = F.sequence(F.greatest(F.year("date_from"), F.lit(first or 0)), F.least(F.year("date_to"), F.lit(last or 0)))
     return (
@@ -91,24 +87,36 @@ def _date_masks(selections: DataFrame, dates: DataFrame) -> DataFrame:
         .join(dates.withColumn("year", F.year("order_date")), "year")
         .where("order_date BETWEEN coalesce(date_from, order_date) AND coalesce(date_to, order_date)")
         .groupBy("order_date", "word")
-        .agg(F.bit_or("bit").alias("mask"))
+        .agg(F.bit_or("bit").alias("date_mask"))
     )
 
 
-def _with_masks(lines: DataFrame, selections: DataFrame, dates: DataFrame) -> DataFrame:
-    """Each line once per `word` in which it passes any selection, with the `mask` of those it passes."""
-    unfiltered = selections.groupBy("word").agg(
-        *(
-            F.expr(f"bit_or(if(array_size({values}) > 0, 0, bit))").alias(f"any_{column}")
-            for column, values in FILTER_LISTS.items()
-        )
+def _cell_masks(selections: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per combination of values and word, the selections that list each value or leave its column open."""
+    last_word = selections.agg(F.max("word")).first()[0] or 0
+    left_open = selections.groupBy("word").agg(
+        *(F.expr(f"bit_or(if(array_size({values}) > 0, 0, bit)) AS open_{values}") for values in FILTER_LISTS.values())
     )
-    rows = lines.join(materialize(_date_masks(selections, dates).join(unfiltered, "word"), "date-masks"), "order_date")
+    masks = cells.withColumn("word", F.explode(F.sequence(F.lit(0), F.lit(last_word)))).join(left_open, "word")
     for column, values in FILTER_LISTS.items():
         listed = selections.select("word", "bit", F.explode(values).alias(column))
-        rows = (
-            rows.join(listed.groupBy("word", column).agg(F.bit_or("bit").alias("listed")), ["word", column], "left")
-            .withColumn("mask", F.expr(f"mask & (any_{column} | coalesce(listed, 0))"))
-            .drop("listed")
-        )
-    return rows.where("mask <> 0")
+        masks = masks.join(listed.groupBy("word", column).agg(F.bit_or("bit").alias(values)), ["word", column], "left")
+    in_all = " & ".join(f"(open_{values} | coalesce({values}, 0))" for values in FILTER_LISTS.values())
+    return masks.select(*FILTER_LISTS, "word", F.expr(in_all).alias("cell_mask")).where("cell_mask <> 0")
+
+
+def _totals_per_bit(masked: DataFrame) -> DataFrame:
+    amounts = masked.groupBy("word", "mask").agg(*money_totals())
+    orders = (
+        masked.groupBy("word", "order_id")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("word", "mask")
+        .agg(F.count("order_id").alias("order_count"))
+    )
+    return (
+        amounts.unionByName(orders, allowMissingColumns=True)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where("getbit(mask, place) = 1")
+        .groupBy("word", F.expr("shiftleft(1L, place)").alias("bit"))
+        .agg(*money_totals(), total("order_count").alias("order_count"))
+    )

@@ -22,14 +22,20 @@ KPIS = {
 }
 
 
-def scorecard(lines: DataFrame, days: DateRange, filters: Filters | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """One row per `metric` and group, comparing `days` with the same days a year earlier.
+def scorecard(
+    lines: DataFrame,
+    days: DateRange,
+    filters: Filters | None = None,
+    by: Sequence[str] = (),
+    prior_days: DateRange | None = None,
+) -> DataFrame:
+    """One row per `metric` and group, comparing `days` with `prior_days`, by default the same a year earlier.
 
     Gives `current_value`, `prior_value`, their `difference`, the `change_percent` over the absolute
-    prior value, and a `direction` of `up`, `down` or `flat`. The prior range is derived here, so
-    that selecting dates can never filter it away. Without `by` there are always seven rows.
+    prior value, and a `direction` of `up`, `down` or `flat`. Pass `lines` unfiltered by date, or
+    the prior range would be empty. Without `by` there are always seven rows.
     """
-    in_current, in_prior = days.contains(), days.year_earlier().contains()
+    in_current, in_prior = days.contains(), (prior_days or days.year_earlier()).contains()
     # In a range longer than a year, a line can belong to both periods.
     periods = F.array(F.when(in_current, "current"), F.when(in_prior, "prior"))
     totals = (

@@ -9,7 +9,7 @@ from tillhouse.dashboards.breakdowns import kpis_by_level
 from tillhouse.functions.dates import DateRange, order_month, year_month
 from tillhouse.functions.measures import line_count, money_totals, or_zero, total
 from tillhouse.functions.ratios import percent
-from tillhouse.operators.periods import with_year_earlier
+from tillhouse.operators.periods import with_every_period, with_year_earlier
 from tillhouse.sources.inputs import MONEY_TOTAL
 
 
@@ -27,7 +27,7 @@ def dense_months(lines: DataFrame, by: str, days: DateRange) -> DataFrame:
     month = F.when(days.contains(), order_month()).alias("order_month")
     found = lines.where(F.isnotnull(by)).groupBy(by, month).agg(line_count(), *money_totals())
     return (
-        _with_every_period(found, by, "order_month", days.months())
+        with_every_period(found, by, "order_month", days.months())
         .groupBy(by, "order_month")
         .agg(total("line_count").alias("line_count"), *_resummed("sales", "profit"))
     )
@@ -76,7 +76,7 @@ def year_to_date(lines: DataFrame, by: str, first_year: int, last_year: int) ->
     )
     so_far = Window.partitionBy(by, F.year("as_of_date")).orderBy("as_of_date")
     running = (
-        _with_every_period(sales, by, "as_of_date", days.days())
+        with_every_period(sales, by, "as_of_date", days.days())
         .unionByName(first_orders, allowMissingColumns=True)
         .groupBy(by, "as_of_date")
         .agg(total("sales").alias("sales"), total("customers").alias("customers"))
@@ -97,11 +97,5 @@ def year_to_date(lines: DataFrame, by: str, first_year: int, last_year: int) ->
     return running.withColumns(prior).where(F.year("as_of_date") >= first_year)
 
 
-def _with_every_period(found: DataFrame, by: str, period: str, all_periods: Column) -> DataFrame:
-    """Add a row of nulls for each member and each of `all_periods`, and drop the rows without a period."""
-    blanks = found.select(by).distinct().withColumn(period, F.explode(all_periods))
-    return found.where(F.isnotnull(period)).unionByName(blanks, allowMissingColumns=True)
-
-
 def _resummed(*amounts: str) -> list[Column]:
     return [total(amount).cast(MONEY_TOTAL).alias(amount) for amount in amounts]

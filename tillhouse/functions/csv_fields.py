@@ -4,12 +4,14 @@ Spark's CSV reader forgives too much for a load that must account for every line
 quotes, rounds surplus decimal places and reads `1e3` as a number. These expressions do not.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field with inner quotes doubled, or a plain one, and the comma after it. The quantifiers
-# are possessive, which keeps matching linear and off the call stack however long a field is.
-FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
+# A quoted field with inner quotes doubled, or a plain one. The quantifiers are possessive, which
+# keeps matching linear and off the call stack however long a field is.
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 # The spelling accepted for each type. Whether a value fits, or a day exists, is left to the cast.
 SPELLINGS = {
@@ -19,26 +21,37 @@ SPELLINGS = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
-
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. The array stops short at the first badly quoted field."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+# Spellings that are valid at a glance: too short to overflow, or a day that every month has.
+SAFE_SPELLINGS = {
+    "string": FIELD,
+    "int": r"-?[0-9]{1,9}",
+    "bigint": r"-?[0-9]{1,18}",
+    "decimal": r"-?[0-9]{1,5}(?:\.[0-9]{1,4})?",
+    "date": r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
 
 
-def is_well_quoted(line: Column, fields: Column) -> Column:
-    """Whether the `raw_fields` of a line make up all of it."""
-    return ~line.contains('"') | (F.array_join(fields, ",") == line)
+def is_plainly_valid(line: Column, sql_types: Iterable[str]) -> Column:
+    """A quick test that most valid lines pass and no invalid line does."""
+    fields = ",".join(f"(?:{SAFE_SPELLINGS[sql_type.partition('(')[0]]})?+" for sql_type in sql_types)
+    return line.rlike(rf"\A{fields}\z")
 
 
-def field_text(field: Column) -> Column:
-    """A raw field without its quoting; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def field_texts(line: Column) -> Column:
+    """A line's fields without their quoting; null if it is badly quoted. Most lines just need splitting."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{FIELD},"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z"), F.transform(fields, _unquoted)
+    )
 
 
 def field_value(text: Column, sql_type: str) -> Column:
-    """A field's text as a value of `sql_type`; null if it is misspelled or does not fit."""
+    """A field's text as a value of `sql_type`; null if it is empty, misspelled or does not fit."""
     if sql_type == "string":
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(SPELLINGS[sql_type.partition("(")[0]]), text.try_cast(sql_type))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,12 +41,12 @@ def or_zero(column: str) -> Column:
 
 
 def any_null(columns: Iterable[str]) -> Column:
-    return reduce(or_, (F.isnull(column) for column in columns), F.lit(False))
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
 
 
 def none_null(columns: Iterable[str]) -> Column:
     """The opposite of `any_null`, in the form that reaches the Parquet scan."""
-    return all_of(F.isnotnull(column) for column in columns)
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DateRange, order_month
 from tillhouse.functions.measures import or_zero, total
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table
 from tillhouse.sources.target import Release, Target
 
 log = logging.getLogger(__name__)
@@ -80,10 +79,8 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 def publish_forecast(orders: DataFrame, year: int, target: Target) -> Release:
     """Write the forecast for `year` and its errors, which mean something once the year is complete."""
     with target.draft() as draft:
-        forecast = forecast_year(orders, year)
-        draft.replace(Table.like(FORECAST, forecast), forecast)
-        errors = forecast_errors(draft.read(FORECAST))
-        draft.replace(Table.like(ERRORS, errors), errors)
+        draft.replace(FORECAST, forecast_year(orders, year))
+        draft.replace(ERRORS, forecast_errors(draft.read(FORECAST)))
     overall = draft.read(ERRORS).agg(total("forecast_error"), total("repeat_error")).first()
     log.info("Absolute error for %d: %.0f, against %.0f for repeating the year before.", year, *overall)
     return draft

@@ -13,7 +13,7 @@ from tillhouse.functions.ratios import quotient
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Release, Target
-from tillhouse.staging.enrich import with_returned
+from tillhouse.staging.enrich import returned_orders, with_returned
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def score_orders(lines: DataFrame, returns: DataFrame, year: int) -> DataFrame:
         .agg(F.year(F.min("order_date")).alias("year"), *(value.alias(name) for name, value in features.items()))
         .where(F.col("year") <= year)
     )
-    orders = materialize(with_returned(orders, returns), "order-features")
+    orders = materialize(with_returned(orders, returned_orders(returns)), "order-features")
     risk = _fit(orders.where(F.col("year") < year), list(features))
     return orders.where(F.col("year") == year).select("order_id", "returned", risk.alias("return_risk"))
 

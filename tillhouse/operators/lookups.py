@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import all_of
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a result that was just grouped by `keys`, in a way that survives a hot key.
@@ -17,6 +19,13 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return rows.join(per_key.hint("rebalance"), [keys] if isinstance(keys, str) else list(keys), how)
 
 
+def join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which null equals null."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = all_of(F.col(key).eqNullSafe(F.col(copy)) for key, copy in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts first by `order` for each key. Every task picks its own first before the shuffle."""
     others = [column for column in rows.columns if column not in keys]

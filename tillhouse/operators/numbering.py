@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import all_of
+from tillhouse.operators.lookups import join_matching_nulls
 from tillhouse.sources.scratch import materialize
 
 KEY_SLICES = 16384
@@ -44,13 +44,12 @@ def _number_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[Colum
     offsets = (
         sliced.groupBy(*group)
         .agg(F.count("*").alias("_rows"))
-        .select(F.struct(*group).alias("_group"), F.sum("_rows").over(earlier).alias("_offset"))
+        .select(*group, F.sum("_rows").over(earlier).alias("_offset"))
         .where(F.isnotnull("_offset"))
     )
-    same_group = all_of(F.col(column).eqNullSafe(F.col("_group")[column]) for column in group)
+    numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return (
-        sliced.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        .join(F.broadcast(offsets), same_group, "left")
+        join_matching_nulls(numbered, F.broadcast(offsets), group, "left")
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slice", "_group", "_offset")
+        .drop("_slice", "_offset")
     )

@@ -1,6 +1,6 @@
-"""Putting an earlier period's values beside each period's own, as `prior_<name>` columns.
+"""Filling the gaps in time series, and putting earlier values beside each period's own as `prior_<name>`.
 
-Both operators take one row per period and group. Their windows are thus bounded by the calendar,
+These operators take one row per period and group. Their windows are thus bounded by the calendar,
 whatever the number of order lines.
 """
 
@@ -10,6 +10,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_every_period(periods: DataFrame, key: str, period: str, all_periods: Column) -> DataFrame:
+    """Add a row of null values for each key and each of `all_periods`, so that grouping again leaves no gap.
+
+    Rows with a null period only serve to introduce their key, and are dropped.
+    """
+    is_first = F.row_number().over(Window.partitionBy(key).orderBy(period)) == 1
+    own = F.array(period)
+    values = [column for column in periods.columns if column not in (key, period)]
+    return (
+        periods.withColumn("_periods", F.when(is_first, F.concat(own, all_periods)).otherwise(own))
+        .select(key, F.posexplode("_periods").alias("_place", period), *values)
+        .where(F.isnotnull(period))
+        .select(key, period, *(F.when(F.col("_place") == 0, F.col(value)).alias(value) for value in values))
+    )
+
+
 def with_rows_earlier(periods: DataFrame, period: str, rows: int) -> DataFrame:
     """Compare with the row that stands `rows` earlier, even if periods are missing. A null period is last."""
     in_order = Window.orderBy(F.asc_nulls_last(period))

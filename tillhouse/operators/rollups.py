@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import all_of, total
 
 
 def totals_by_level(
@@ -25,6 +25,8 @@ def totals_by_level(
         rows.select(*columns, F.posexplode(F.array(*distinct.values())).alias("_kind", "_value"))
         .where(F.isnotnull("_value"))
         .distinct()
+        # Ids tend to share long prefixes, so sorting is much faster with a number in front.
+        .withColumn("_hash", F.xxhash64("_value"))
     )
     marks = _first_occurrence_marks(levels, columns)
     counts = (
@@ -70,8 +72,8 @@ def _first_occurrence_marks(levels: Mapping[str, Sequence[str]], columns: Sequen
     def mark(name: str) -> Column:
         if name not in chain_of:
             return F.lit(True)
-        group = F.struct("_kind", *levels[name])
-        ordered = Window.partitionBy("_value", "_kind", *common).orderBy(*chain_of[name] or ["_kind"])
-        return ~group.eqNullSafe(F.lag(group).over(ordered))
+        ordered = Window.partitionBy("_hash", "_value", "_kind", *common).orderBy(*chain_of[name] or ["_kind"])
+        compared = ["_kind", *(column for column in levels[name] if column not in common)]
+        return ~all_of(F.col(column).eqNullSafe(F.lag(column).over(ordered)) for column in compared)
 
     return {name: mark(name) for name in levels}

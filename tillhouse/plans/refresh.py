@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.measures import total
 from tillhouse.incremental.versions import latest_versions, overlay
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, workspace
 from tillhouse.sources.target import Release, Target
 from tillhouse.staging.load import FILE_LEDGER, Staging, load_delivery
 from tillhouse.warehouse.extract import publish_extract
@@ -25,5 +25,7 @@ def refresh_from_delivery(delivery: DataFrame | str, target: Target) -> Release:
 
 def reload_with_updates(staging: Staging, updates: DataFrame, target: Target) -> Release:
     """Replace the warehouse from staging with `updates` applied. Unlike a merge, this drops unused members."""
-    changed = overlay(staging.orders, materialize(latest_versions(updates), "latest-versions"))
-    return load_warehouse(staging._replace(orders=materialize(changed, "changed-orders")), target)
+    with workspace(target.spark):
+        latest = materialize(latest_versions(updates), "latest-versions")
+        changed = materialize(overlay(staging.orders, latest), "changed-orders")
+        return load_warehouse(staging._replace(orders=changed), target, included_updates=latest)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import line_count, none_null, total
 from tillhouse.operators.lookups import attach
 from tillhouse.sources.inputs import CUSTOMER, LOCATION, PRODUCT
+from tillhouse.sources.scratch import materialize
 from tillhouse.staging.enrich import region_managers
 
 
 def sharing_a_key(members: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """The members whose `key` another member has too, with the number of those sharing it as `name`."""
+    members = materialize(members, "members")
     shared = members.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
     return attach(members, shared, key, "inner")
 

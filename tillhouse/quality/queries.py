@@ -6,7 +6,7 @@ from tillhouse.quality import ambiguous_keys, audits, checks, postal_codes, prod
 from tillhouse.sources.inputs import PEOPLE, POSTAL_AREAS, RETURNS, read_input, read_orders
 from tillhouse.sources.target import Target, written
 from tillhouse.staging.load import Staging
-from tillhouse.warehouse.load import scratch_warehouse
+from tillhouse.warehouse.load import scratch_star
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from raw yearly totals to those of a freshly loaded warehouse."""
-    return reconcile.yearly_differences(read_orders(spark, data_dir), scratch_warehouse(spark, data_dir))
+    return reconcile.yearly_differences(read_orders(spark, data_dir), scratch_star(spark, data_dir))
 
 
 def repair_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tillhouse.functions.measures import total
 from tillhouse.functions.ratios import percent
 from tillhouse.operators.lookups import attach
 from tillhouse.sources.inputs import MONEY_TOTAL
-from tillhouse.staging.enrich import with_returned
+from tillhouse.staging.enrich import returned_orders, with_returned
 
 
 def sales_with_return_records(orders: DataFrame, returns: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def losses(orders: DataFrame, returns: DataFrame, by: str = "state") -> DataFram
     """Returned orders, their share of all orders, and their sales and profit, for each value of `by`."""
     returned = F.col("returned")
     return (
-        with_returned(orders, returns)
+        with_returned(orders, returned_orders(returns))
         .groupBy(by, "returned")
         .agg(
             F.count_distinct("order_id").alias("orders"),

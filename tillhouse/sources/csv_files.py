@@ -13,6 +13,7 @@ EXPORT_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -23,14 +24,14 @@ EXPORT_OPTIONS = {
 
 
 def land_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the `*.csv` files of a delivery into landed lines, each with its file and line number.
+    """Turn the `*.csv` and `*.csv.gz` files of a delivery into landed lines, with file name and line number.
 
     The leading letters of a file's name give its feed, so `orders_000017.csv` holds orders. Large
     files are read in parallel splits; a line's number is its place in its split plus the number
     of lines in the file's earlier splits.
     """
     lines = materialize(
-        spark.read.text(str(folder), pathGlobFilter="*.csv").select(
+        spark.read.text(str(folder), pathGlobFilter="*.{csv,csv.gz}").select(
             F.monotonically_increasing_id().alias("line_id"),
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ class Folder:
         self._jvm = spark._jvm
         self._as_path = self._jvm.org.apache.hadoop.fs.Path
         location = self._as_path(str(path))
-        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
     def _child(self, name: str):
@@ -45,3 +47,13 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(pending, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a name of its own, and remove it when the block ends."""
+        made = self._child(f"work-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)

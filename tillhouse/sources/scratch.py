@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -25,13 +32,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block in one new folder, and remove that folder afterwards."""
+    with Folder(spark, f"{shared_folder(spark)}/tillhouse").temporary_subfolder() as folder:
+        token = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage, fixes the rows for every later reader and tells Spark their true size,
     so that a join broadcasts them when they are small and shuffles them when they are not.
+    Outside a `workspace` the files stay, since the result may be read at any later time.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    parent = _workspace.get()
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}" if parent else scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

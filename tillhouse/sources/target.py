@@ -25,13 +25,17 @@ from pyspark.sql import functions as F
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import EXPORT_OPTIONS
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, workspace
 from tillhouse.sources.table import Table
 
 RELEASES = "_releases"
 FORMAT_OPTIONS = {"parquet": {}, "csv": EXPORT_OPTIONS}
 
 
+class NotPublished(LookupError):
+    """A release lacks a table that was asked for."""
+
+
 class Release:
     """A set of tables that were published together. `notes` holds what jobs recorded beside them."""
 
@@ -51,7 +55,7 @@ class Release:
     def read(self, table: Table | str) -> DataFrame:
         name = table if isinstance(table, str) else table.name
         if name not in self.tables:
-            raise LookupError(f"No table {name} has been published in {self._root.path}.")
+            raise NotPublished(f"No table {name} has been published in {self._root.path}.")
         return self._read_folders(self.tables[name], self._folders[name])
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -82,8 +86,9 @@ class Release:
 class Draft(Release):
     """The next release while it is written. Reading it shows the changes made so far."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, kept=[])
+    def replace(self, table: Table | str, rows: DataFrame) -> None:
+        """Replace a whole table. One given by name takes the columns that `rows` has."""
+        self._write(Table.like(table, rows) if isinstance(table, str) else table, rows, kept=[])
 
     def clear(self, table: Table) -> None:
         self.tables[table.name] = table
@@ -129,6 +134,7 @@ class Target:
         self.spark = spark
         self.root = Folder(spark, path)
         self.namespace = namespace
+        self._latest_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, namespace: str | None = None) -> "Target":
@@ -141,13 +147,14 @@ class Target:
 
     def current(self) -> Release:
         """The latest release; one without tables if nothing has been published."""
-        return Release(self, max(self._release_numbers(), default=0))
+        return Release(self, self._latest_number())
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Change tables inside the block. They are published together when it ends without an error."""
-        draft = Draft(self, max(self._release_numbers(), default=0))
-        yield draft
+        draft = Draft(self, self._latest_number())
+        with workspace(self.spark):
+            yield draft
         draft._publish()
         if self.namespace:
             self.register(draft)
@@ -155,8 +162,14 @@ class Target:
     def publish(self, results: Mapping[str, DataFrame]) -> Release:
         """Replace one table per named result, writing them side by side."""
         with self.draft() as draft:
-            writes = (partial(draft.replace, Table.like(name, rows), rows) for name, rows in results.items())
-            concurrently(self.spark, *writes)
+            concurrently(self.spark, *(partial(draft.replace, name, rows) for name, rows in results.items()))
+        return draft
+
+    def compact(self, name: str) -> Release:
+        """Rewrite a table that many appends have left in small files."""
+        with self.draft() as draft:
+            rows = draft.read(name)
+            draft.replace(draft.tables[name], rows.hint("rebalance"))
         return draft
 
     def register(self, release: Release) -> None:
@@ -184,6 +197,14 @@ class Target:
             if run.startswith("run=") and (name, run) not in used
         ]
 
+    def _latest_number(self) -> int:
+        """Lists the releases only once, since a stream adds one for every batch."""
+        number = self._latest_seen or max(self._release_numbers(), default=0)
+        while self.root.exists(_release_file(number + 1)):
+            number += 1
+        self._latest_seen = number
+        return number
+
     def _release_numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self.root.names(RELEASES) if name.endswith(".json")]
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import none_null
-from tillhouse.operators.lookups import attach, lookup
+from tillhouse.operators.lookups import lookup
 from tillhouse.sources.inputs import RETURNED_FLAG
+from tillhouse.sources.scratch import materialize
 
 
 def returned_order_ids(returns: DataFrame) -> DataFrame:
@@ -13,10 +14,15 @@ def returned_order_ids(returns: DataFrame) -> DataFrame:
     return returns.where((F.col("returned") == RETURNED_FLAG) & F.isnotnull("order_id")).select("order_id")
 
 
-def with_returned(rows: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add the boolean `returned` by `order_id`. Repeated return records never multiply a row."""
-    returned = returned_order_ids(returns).distinct().withColumn("returned", F.lit(True))
-    return attach(rows, returned, "order_id").withColumn("returned", F.isnotnull("returned"))
+def returned_orders(returns: DataFrame) -> DataFrame:
+    """Each returned `order_id` once, written out so that joins know how many there are."""
+    return materialize(returned_order_ids(returns).distinct(), "returned-orders")
+
+
+def with_returned(rows: DataFrame, returned: DataFrame) -> DataFrame:
+    """Add the boolean `returned`, which says whether a row's order is among the `returned_orders`."""
+    marked = rows.join(returned.withColumn("returned", F.lit(True)), "order_id", "left")
+    return marked.withColumn("returned", F.isnotnull("returned"))
 
 
 def region_managers(people: DataFrame) -> DataFrame:

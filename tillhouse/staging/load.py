@@ -13,7 +13,7 @@ from tillhouse.sources.csv_files import land_files
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS, PEOPLE, RETURNS, read_input
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Release, Target
-from tillhouse.staging.parse import FEEDS, is_skipped, malformed_lines, parse_feed, valid_records
+from tillhouse.staging.parse import FEEDS, is_skipped, malformed_lines, valid_records
 
 # Staged rows keep the line and file that they came from.
 STAGED = {
@@ -57,18 +57,17 @@ def load_delivery(delivery: DataFrame | str, target: Target, feeds: Sequence[str
     lines. Nothing is published unless, for every file, the rows written match the lines to load.
     With `feeds`, only those are loaded and all other lines are ignored.
     """
-    lines = delivery if isinstance(delivery, DataFrame) else land_files(target.spark, delivery)
-    if feeds is not None:
-        lines = lines.where(F.col("feed").isin(*feeds))
-    parsed = {feed: parse_feed(lines, feed) for feed in (FEEDS if feeds is None else feeds)}
-
     with target.draft() as draft:
+        lines = delivery if isinstance(delivery, DataFrame) else land_files(target.spark, delivery)
+        if feeds:
+            lines = lines.where(F.col("feed").isin(*feeds))
+        feeds = feeds or list(FEEDS)
         concurrently(
             target.spark,
-            partial(draft.replace, MALFORMED_LINES, malformed_lines(lines, list(parsed.values()))),
-            *(partial(draft.replace, STAGED[feed], valid_records(rows)) for feed, rows in parsed.items()),
+            *(partial(draft.replace, STAGED[feed], valid_records(lines, feed)) for feed in feeds),
+            lambda: draft.replace(MALFORMED_LINES, malformed_lines(lines, feeds)),
         )
-        draft.replace(FILE_LEDGER, _ledger(lines, draft, list(parsed)))
+        draft.replace(FILE_LEDGER, _ledger(lines, draft, feeds))
         balanced = F.expr("loaded_lines = total_lines - skipped_lines - rejected_lines")
         if unbalanced := draft.read(FILE_LEDGER).where(~balanced).first():
             raise CheckFailed(f"The rows written do not account for a file's lines: {unbalanced}")

@@ -1,11 +1,12 @@
 """Landed lines to typed records, or to the reason why a line is not one."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import field_text, field_value, is_well_quoted, raw_fields
+from tillhouse.functions.csv_fields import field_texts, field_value, is_plainly_valid
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS, PEOPLE, RETURNS
 
 FEEDS = {"orders": ORDERS, "returns": RETURNS, "people": PEOPLE}
@@ -19,30 +20,35 @@ def is_skipped() -> Column:
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """One feed's data lines with their typed values and a `reason`, which is null for a valid line."""
-    table, line = FEEDS[feed], F.col("line_text")
-    # Exploding a one-element array splits each line once. After a plain projection, Spark would
-    # copy the regular expression into every condition of a later filter.
-    split = lines.where((F.col("feed") == feed) & ~is_skipped()).select(
-        *LANDING_LINES.columns, F.explode(F.array(raw_fields(line))).alias("fields")
-    )
-    texts = {column: field_text(F.get("fields", index)) for index, column in enumerate(table.columns)}
-    values = {column: field_value(texts[column], sql_type) for column, sql_type in table.types.items()}
+    table = FEEDS[feed]
+
+    def record(fields: Column) -> Column:
+        values = (field_value(F.get(fields, index), table.types[name]).alias(name) for index, name in enumerate(table.types))
+        return F.struct(fields.alias("fields"), *values)
 
-    reason = F.when(~is_well_quoted(line, F.col("fields")), "bad_quoting")
-    reason = reason.when(F.size("fields") != len(table.columns), "wrong_field_count")
-    for column, sql_type in table.types.items():
+    # Going through a one-element array converts each line once. After a plain projection, Spark
+    # would copy the splitting and the casts into every condition of a later filter.
+    records = lines.where((F.col("feed") == feed) & ~is_skipped()).select(
+        *LANDING_LINES.columns, F.inline(F.transform(F.array(field_texts(F.col("line_text"))), record))
+    )
+    reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") != len(table.types), "wrong_field_count")
+    for index, (name, sql_type) in enumerate(table.types.items()):
         if sql_type != "string":
-            reason = reason.when(values[column].isNull() & texts[column].isNotNull(), f"invalid_{column}")
-    typed = (value.alias(column) for column, value in values.items())
-    return split.select(*LANDING_LINES.columns, reason.alias("reason"), *typed)
+            reason = reason.when(F.isnull(name) & (F.get("fields", index) != ""), f"invalid_{name}")
+    return records.select(*LANDING_LINES.columns, reason.alias("reason"), *table.columns)
+
+
+def valid_records(lines: DataFrame, feed: str) -> DataFrame:
+    return parse_feed(lines, feed).where(F.isnull("reason"))
 
 
-def valid_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull("reason"))
+def malformed_lines(lines: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """The invalid lines of `feeds` and the lines of unknown feeds, with their `reason`."""
 
+    def invalid(feed: str) -> DataFrame:
+        plain = is_plainly_valid(F.col("line_text"), FEEDS[feed].types.values())
+        return parse_feed(lines.where((F.col("feed") == feed) & ~plain), feed).where(F.isnotnull("reason"))
 
-def malformed_lines(lines: DataFrame, parsed_feeds: list[DataFrame]) -> DataFrame:
-    """The invalid lines of the parsed feeds, and the lines of feeds that are not known."""
     unknown = lines.where(~F.col("feed").isin(*FEEDS) & ~is_skipped()).withColumn("reason", F.lit("unknown_feed"))
-    invalid = [parsed.where(F.isnotnull("reason")) for parsed in parsed_feeds]
-    return reduce(DataFrame.union, (rows.select(*LANDING_LINES.columns, "reason") for rows in [*invalid, unknown]))
+    parts = [*map(invalid, feeds), unknown]
+    return reduce(DataFrame.union, (rows.select(*LANDING_LINES.columns, "reason") for rows in parts))

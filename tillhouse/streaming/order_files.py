@@ -9,7 +9,7 @@ from tillhouse.sources.inputs import MONEY_TOTAL
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Draft, Target
 from tillhouse.staging.load import MALFORMED_LINES, STAGED
-from tillhouse.staging.parse import malformed_lines, parse_feed, valid_records
+from tillhouse.staging.parse import malformed_lines, valid_records
 from tillhouse.streaming.sink import add_to_totals, publish_batches
 
 FILE_TOTALS = Table(
@@ -27,11 +27,10 @@ def start_loading(landed_lines: DataFrame, target: Target, every: str | None = N
 
 
 def _load(draft: Draft, lines: DataFrame) -> None:
-    parsed = parse_feed(lines, "orders")
     loaded, rejected = concurrently(
         draft.spark,
-        lambda: draft.append(STAGED["orders"], valid_records(parsed)),
-        lambda: draft.append(MALFORMED_LINES, malformed_lines(lines, [parsed])),
+        lambda: draft.append(STAGED["orders"], valid_records(lines, "orders")),
+        lambda: draft.append(MALFORMED_LINES, malformed_lines(lines, ["orders"])),
     )
     increments = (
         loaded.selectExpr("file_name", "1 AS loaded_lines", "sales")

@@ -32,18 +32,21 @@ def as_single(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"copies": F.lit(1).cast("bigint"), "shares_key": F.lit(False)})
 
 
-def screen(collapsed: DataFrame, people: DataFrame) -> DataFrame:
+def managers_per_region(people: DataFrame) -> DataFrame:
+    """Each managed region with its number of `managers` and the `manager_name` of the first."""
+    counted = F.min("manager_name").alias("manager_name"), F.count("*").alias("managers")
+    return materialize(region_managers(people).groupBy("region").agg(*counted), "managers")
+
+
+def screen(collapsed: DataFrame, managers: DataFrame) -> DataFrame:
     """Add each line's `manager_name`, and the first `reason` to reject it, which is null if there is none."""
-    managers = region_managers(people).groupBy("region").agg(
-        F.min("manager_name").alias("manager_name"), F.count("*").alias("managers")
-    )
     reason = (
         F.when(F.col("shares_key"), "duplicate_key")
         .when(any_null(ORDERS.columns), "null_value")
         .when(F.isnull("managers"), "no_manager")
         .when(F.col("managers") > 1, "several_managers")
     )
-    return attach(collapsed, managers, "region").select(
+    return collapsed.join(managers, "region", "left").select(
         *ORDERS.columns, "manager_name", reason.alias("reason"), "copies", month_key("order_date").alias("month_id")
     )
 
@@ -52,7 +55,7 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).drop("manager_name")
 
 
-def fact_rows(screened: DataFrame, returns: DataFrame, dimensions: Release) -> DataFrame:
+def fact_rows(screened: DataFrame, returned: DataFrame, dimensions: Release) -> DataFrame:
     """One fact row for each accepted line.
 
     Every dimension is joined on all of its attributes, so no line can match twice. The small ones
@@ -67,4 +70,4 @@ def fact_rows(screened: DataFrame, returns: DataFrame, dimensions: Release) -> D
         "sales_amount": F.col("sales"),
         "status_id": F.when(F.col("returned"), RETURNED_STATUS).otherwise(KEPT_STATUS),
     }
-    return SALES_FACT.conform(with_returned(rows, returns).withColumns(derived))
+    return SALES_FACT.conform(with_returned(rows, returned).withColumns(derived))

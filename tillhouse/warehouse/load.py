@@ -14,12 +14,12 @@ from tillhouse.quality.checks import type_bounds_report
 from tillhouse.quality.postal_codes import repair_known_towns
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import ORDERS
-from tillhouse.sources.table import Table
 from tillhouse.sources.target import Draft, Release, Target
+from tillhouse.staging.enrich import returned_orders
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.dimensions import calendar_dim, order_status_dim, replace_dimension
-from tillhouse.warehouse.fact import collapse_repeats, fact_rows, rejected_lines, screen
+from tillhouse.warehouse.fact import collapse_repeats, fact_rows, managers_per_region, rejected_lines, screen
 
 log = logging.getLogger(__name__)
 
@@ -28,48 +28,49 @@ OVERSIZED_VALUES = "oversized_values"
 
 
 def load_warehouse(
-    staging: Staging, target: Target, days: DateRange = tables.CALENDAR_DAYS, expected_lines: int | None = None
+    staging: Staging,
+    target: Target,
+    days: DateRange = tables.CALENDAR_DAYS,
+    expected_lines: int | None = None,
+    included_updates: DataFrame | None = None,
 ) -> Release:
     """Replace the whole warehouse in `target` from the staging tables.
 
     Besides the star it writes `rejected_lines`, the lines that cannot enter the fact, and two
-    reports: `geography_gaps`, taken before postal codes are repaired, and `oversized_values`.
-    Raises `CheckFailed`, leaving the previous warehouse in place, if a key is broken or the
-    loaded, rejected and repeated lines do not add up to `expected_lines`, by default the staged ones.
+    reports on the unrepaired input, `geography_gaps` and `oversized_values`. Raises `CheckFailed`,
+    leaving the previous warehouse in place, if a key is broken or the loaded, rejected and repeated
+    lines do not add up to `expected_lines`, by default the staged ones. `included_updates` are the
+    versions that the staged lines already reflect; later merges will not go back behind them.
     """
-    spark, (orders, returns, people) = target.spark, staging
-    lines = repair_known_towns(orders.select(*ORDERS.columns))
-
+    spark, (orders, _, people) = target.spark, staging
     with target.draft() as draft:
-        screened, staged_lines, *_ = concurrently(
+        (screened, facts), staged, *_ = concurrently(
             spark,
-            lambda: screen(collapse_repeats(lines), people),
+            lambda: _write_dimensions(draft, staging, days),
             lambda: orders.count() if expected_lines is None else expected_lines,
-            *(partial(replace_dimension, draft, dimension, lines, people) for dimension in tables.LINE_DIMENSIONS),
-            lambda: draft.replace(tables.CALENDAR_DIM, calendar_dim(spark, days)),
-            lambda: draft.replace(tables.ORDER_STATUS_DIM, order_status_dim(spark)),
-            lambda: _write_report(draft, GEOGRAPHY_GAPS, geography_gaps(orders, people)),
-            lambda: _write_report(draft, OVERSIZED_VALUES, type_bounds_report(orders, people).where("violations > 0")),
+            lambda: draft.replace(GEOGRAPHY_GAPS, geography_gaps(orders, people)),
+            lambda: draft.replace(OVERSIZED_VALUES, type_bounds_report(orders, people).where("violations > 0")),
         )
-        draft.clear(tables.APPLIED_UPDATES)
-        repeats, *_ = concurrently(
+        loaded, rejected, repeats = concurrently(
             spark,
-            lambda: _surplus_copies(screened),
-            lambda: draft.replace(tables.SALES_FACT, fact_rows(screened, returns, draft)),
-            lambda: draft.replace(tables.REJECTED_LINES, rejected_lines(screened)),
+            lambda: _write_checked_fact(draft, facts),
+            lambda: _write_quarantine(draft, screened),
+            lambda: screened.where("copies > 1").agg(total(F.col("copies") - 1)).first()[0],
         )
-        row_counts, rejected = concurrently(
-            spark, lambda: require_sound_keys(draft), lambda: draft.read(tables.REJECTED_LINES).count()
-        )
-        loaded = row_counts.get(tables.SALES_FACT.name, 0)
-        require_equal("Loaded, rejected and repeated lines", loaded + rejected + repeats, staged_lines)
-    log.info("Of %d staged lines, %d are loaded, %d rejected and %d repeats.", staged_lines, loaded, rejected, repeats)
+        require_equal("Loaded, rejected and repeated lines", loaded + rejected + repeats, staged)
+        draft.clear(tables.APPLIED_UPDATES)
+        if included_updates is not None:
+            draft.append(tables.APPLIED_UPDATES, included_updates)
+    log.info("Of %d staged lines, %d are loaded, %d rejected and %d repeats.", staged, loaded, rejected, repeats)
     return draft
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Release:
-    """A warehouse in scratch space, freshly loaded from the staging tables in `data_dir`."""
-    return load_warehouse(Staging.read(spark, data_dir), Target.scratch(spark, "warehouse", namespace))
+def scratch_star(spark: SparkSession, data_dir: str) -> Release:
+    """Just the dimensions and the fact, in scratch space, for a question asked where no warehouse is loaded."""
+    with Target.scratch(spark, "star").draft() as draft:
+        _, facts = _write_dimensions(draft, Staging.read(spark, data_dir), tables.CALENDAR_DAYS)
+        draft.replace(tables.SALES_FACT, facts)
+    return draft
 
 
 def key_report(warehouse: Release) -> DataFrame:
@@ -88,9 +89,28 @@ def require_sound_keys(warehouse: Release) -> dict[str, int]:
     return {row.table_name: row.row_count for row in findings}
 
 
-def _write_report(draft: Draft, name: str, rows: DataFrame) -> None:
-    draft.replace(Table.like(name, rows), rows)
-
-
-def _surplus_copies(screened: DataFrame) -> int:
-    return screened.where("copies > 1").agg(total(F.col("copies") - 1)).first()[0]
+def _write_dimensions(draft: Draft, staging: Staging, days: DateRange) -> tuple[DataFrame, DataFrame]:
+    """Write the seven dimensions while the lines are screened. Returns those lines and the fact rows to write."""
+    spark, (orders, returns, people) = draft.spark, staging
+    lines = repair_known_towns(orders.select(*ORDERS.columns))
+    collapsed, managers, returned, *_ = concurrently(
+        spark,
+        lambda: collapse_repeats(lines),
+        lambda: managers_per_region(people),
+        lambda: returned_orders(returns),
+        *(partial(replace_dimension, draft, dimension, lines, people) for dimension in tables.LINE_DIMENSIONS),
+        lambda: draft.replace(tables.CALENDAR_DIM, calendar_dim(spark, days)),
+        lambda: draft.replace(tables.ORDER_STATUS_DIM, order_status_dim(spark)),
+    )
+    screened = screen(collapsed, managers)
+    return screened, fact_rows(screened, returned, draft)
+
+
+def _write_checked_fact(draft: Draft, facts: DataFrame) -> int:
+    draft.replace(tables.SALES_FACT, facts)
+    return require_sound_keys(draft).get(tables.SALES_FACT.name, 0)
+
+
+def _write_quarantine(draft: Draft, screened: DataFrame) -> int:
+    draft.replace(tables.REJECTED_LINES, rejected_lines(screened))
+    return draft.read(tables.REJECTED_LINES).count()

@@ -8,12 +8,12 @@ from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target, written
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse import dimensions, extract, fact, tables, totals
-from tillhouse.warehouse.load import key_report, scratch_warehouse
+from tillhouse.warehouse.load import key_report, load_warehouse, scratch_star
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and count the rows of its eight tables and its quarantine."""
-    warehouse = scratch_warehouse(spark, data_dir, namespace="scratch_dw")
+    warehouse = load_warehouse(Staging.read(spark, data_dir), Target.scratch(spark, "warehouse", "scratch_dw"))
     return warehouse.row_counts(table.name for table in (*tables.STAR, tables.REJECTED_LINES))
 
 
@@ -50,45 +50,46 @@ def discount_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accepted order line, with its date keys, return status and dimension keys."""
-    return scratch_warehouse(spark, data_dir).read(tables.SALES_FACT).drop("month_id")
+    warehouse = load_warehouse(Staging.read(spark, data_dir), Target.scratch(spark, "warehouse"))
+    return warehouse.read(tables.SALES_FACT).drop("month_id")
 
 
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that cannot enter the fact, with the reason."""
     orders, _, people = Staging.read(spark, data_dir)
-    screened = fact.screen(fact.collapse_repeats(repair_known_towns(orders)), people)
+    screened = fact.screen(fact.collapse_repeats(repair_known_towns(orders)), fact.managers_per_region(people))
     return written(tables.REJECTED_LINES.name, fact.rejected_lines(screened).drop("month_id"))
 
 
 def inspect_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row together with the fact's row count."""
-    return totals.listing(scratch_warehouse(spark, data_dir), tables.SALES_FACT.name)
+    return totals.listing(scratch_star(spark, data_dir), tables.SALES_FACT.name)
 
 
 def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the primary key, required column and foreign key checks on a loaded warehouse."""
-    return key_report(scratch_warehouse(spark, data_dir))
+    return key_report(scratch_star(spark, data_dir))
 
 
 def warehouse_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and sales in the warehouse by ISO year."""
-    return totals.yearly_totals(scratch_warehouse(spark, data_dir))
+    return totals.yearly_totals(scratch_star(spark, data_dir))
 
 
 def manager_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers ranked in each quarter by their profit net of returns."""
-    return totals.manager_quarters(scratch_warehouse(spark, data_dir))
+    return totals.manager_quarters(scratch_star(spark, data_dir))
 
 
 def flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-column dashboard extract."""
-    published = extract.publish_extract(scratch_warehouse(spark, data_dir), Target.scratch(spark, "extract"))
+    published = extract.publish_extract(scratch_star(spark, data_dir), Target.scratch(spark, "extract"))
     return published.read(extract.EXTRACT)
 
 
 def export_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the extract as CSV and compute monthly control totals from the files."""
-    rows = extract.extract_rows(scratch_warehouse(spark, data_dir))
+    rows = extract.extract_rows(scratch_star(spark, data_dir))
     exported = extract.export_csv(rows, Target.scratch(spark, "export"))
     return extract.monthly_control_totals(extract.read_csv_export(exported))
 

@@ -69,7 +69,7 @@ SALES_FACT = Table(
 REJECTED_LINES = Table(
     "rejected_lines", {**ORDERS.types, "reason": "string", "copies": "bigint", "month_id": "int"}, partition="month_id"
 )
-# The updates merged since the last full load, so that a late, older version cannot undo a newer one.
+# The updates that the warehouse reflects, so that a late, older version cannot undo a newer one.
 APPLIED_UPDATES = Table("applied_updates", {"row_id": "bigint", "changed_at": "timestamp_ntz", "update_id": "bigint"})
 
 STAR = (CALENDAR_DIM, ORDER_STATUS_DIM, *LINE_DIMENSIONS, SALES_FACT)
