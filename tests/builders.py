@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.inputs import FRACTION, MONEY, ORDERS, PEOPLE, RETURNS
 from tillhouse.sources.table import Table
+from tillhouse.sources.target import Release
 from tillhouse.staging.load import Staging
 
 ARROW_TYPES = {
@@ -103,6 +104,12 @@ def add_file(data_dir: Path, table: Table, rows: Iterable[Mapping | tuple]) -> N
     pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def shared_partitions(table: Table | str, first: Release, second: Release) -> set[str]:
+    """The values of the partitions that two releases read from the same files."""
+    files = set(first.read(table).inputFiles()) & set(second.read(table).inputFiles())
+    return {Path(file).parent.name.partition("=")[2] for file in files}
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows in their own order, as tuples or single values, with decimals as floats and dates as text."""
 

@@ -2,14 +2,14 @@
 
 import pytest
 
-from tests.builders import frame, line, orders, staging, update, values
+from tests.builders import frame, line, orders, shared_partitions, staging, update, values
 from tests.compare import in_any_order
 from tillhouse.incremental import current_orders, monthly_summary
 from tillhouse.incremental.current_orders import CURRENT_ORDERS
 from tillhouse.incremental.monthly_summary import MONTHLY_SUMMARY
-from tillhouse.incremental.warehouse import merge_updates
+from tillhouse.incremental.warehouse import merge_returns, merge_updates
 from tillhouse.plans.refresh import reload_with_updates
-from tillhouse.sources.inputs import ORDER_UPDATES
+from tillhouse.sources.inputs import ORDER_UPDATES, RETURNS
 from tillhouse.sources.target import NotPublished
 from tillhouse.warehouse.dimensions import extend_dimension, replace_dimension
 from tillhouse.warehouse.extract import extract_rows
@@ -90,8 +90,16 @@ def test_merged_batches_give_the_facts_of_a_full_reload(spark, target, batches,
     assert in_any_order(extract_rows(merged)) == in_any_order(extract_rows(reloaded))
     assert values(merged.read(REJECTED_LINES), "row_id", "reason") == [(4, "null_value")]
     assert set(in_any_order(loaded.read(CUSTOMER_DIM))) < set(in_any_order(merged.read(CUSTOMER_DIM)))
-    untouched = set(loaded.paths("sales_fact")) & set(merged.paths("sales_fact"))
-    assert [path.rpartition("=")[2] for path in untouched] == ["201801"]
+    assert shared_partitions("sales_fact", loaded, merged) == {"201801"}
+
+
+def test_late_returns_change_only_the_status_and_the_months_of_their_lines(spark, target):
+    loaded = load_warehouse(staging(spark, STAGED, [("Yes", "o1")]), target)
+    late = frame(spark, RETURNS, [("Yes", "o2"), ("Yes", "o2"), ("No", "o1"), ("yes", "o4"), ("Yes", None)])
+    merge_returns(late, target)
+    merged = merge_returns(late, target)
+    assert sorted(values(merged.read("sales_fact"), "row_id", "status_id")) == [(1, 1), (2, 1), (4, 2)]
+    assert shared_partitions("sales_fact", loaded, merged) == {"201801", "201903"}
 
 
 def test_a_late_older_version_does_not_undo_a_full_reload(spark, target, batches):
@@ -119,4 +127,4 @@ def test_the_summary_follows_a_line_from_month_to_month(spark, target, batches,
         ("2019-03", 58, 3, True),
         ("2019-06", 22, 1, True),
     ]
-    assert built.paths(MONTHLY_SUMMARY.name)[0] in refreshed.paths(MONTHLY_SUMMARY.name)
+    assert shared_partitions(MONTHLY_SUMMARY, built, refreshed) == {"2018-01"}

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import frame, values
+from tests.builders import frame, shared_partitions, values
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize, shared_folder, workspace
 from tillhouse.sources.table import Table
@@ -61,7 +61,7 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, target):
     with target.draft() as second:
         second.replace_partitions(MONTHLY, frame(spark, MONTHLY, [("02", 20), ("04", 4)]), ["02", "03", "04"])
     assert sorted(values(target.current().read(MONTHLY))) == [("01", 1), ("02", 20), ("04", 4)]
-    assert set(first.paths("monthly")) & set(second.paths("monthly")) == {first.paths("monthly")[0]}
+    assert shared_partitions(MONTHLY, first, second) == {"01"}
 
 
 def test_catalog_views_follow_the_latest_release(spark, tmp_path):

@@ -11,7 +11,7 @@ from tillhouse import catalog
 from tillhouse.dashboards.pages import Dashboard
 from tillhouse.functions.dates import DateRange
 from tillhouse.incremental import current_orders, monthly_summary
-from tillhouse.incremental.warehouse import merge_updates
+from tillhouse.incremental import warehouse as warehouse_merges
 from tillhouse.models import forecast, return_risk
 from tillhouse.operators.constraints import CheckFailed
 from tillhouse.plans import publishing, refresh
@@ -77,10 +77,15 @@ def publish_dashboard(spark: SparkSession, options: Options) -> Release:
     return publishing.publish_dashboard(_input(spark, options.source, inputs.ORDERS), _target(spark, options), dashboard)
 
 
-def merge_warehouse(spark: SparkSession, options: Options) -> Release:
+def merge_updates(spark: SparkSession, options: Options) -> Release:
     """Merge order updates into a loaded warehouse."""
     _, returns, people = _staging(spark, options.source)
-    return merge_updates(_updates(spark, options), returns, people, _target(spark, options))
+    return warehouse_merges.merge_updates(_updates(spark, options), returns, people, _target(spark, options))
+
+
+def merge_returns(spark: SparkSession, options: Options) -> Release:
+    """Mark the lines of newly returned orders in a loaded warehouse."""
+    return warehouse_merges.merge_returns(_input(spark, options.source, inputs.RETURNS), _target(spark, options))
 
 
 def merge_orders(spark: SparkSession, options: Options) -> Release:
@@ -127,7 +132,7 @@ def query(spark: SparkSession, options: Options) -> Release | None:
 
 def inspect(spark: SparkSession, options: Options) -> None:
     """Show the first rows of a published table, with its row count."""
-    totals.listing(Target(spark, options.target).current(), options.table).show(truncate=False)
+    totals.listing(Target(spark, options.target).current(), options.table, options.order_by).show(truncate=False)
 
 
 def compact(spark: SparkSession, options: Options) -> Release:
@@ -163,8 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
         job(run, "a folder of orders*.csv, returns*.csv and people*.csv files")
     job(load_warehouse).add_argument("--widen-calendar", action="store_true", help="cover dates outside 2000 to 2029")
     job(export_extract, "the target of a warehouse load").add_argument("--csv", action="store_true", help="not Parquet")
-    for run in (merge_warehouse, merge_orders, merge_summary):
+    for run in (merge_updates, merge_orders, merge_summary):
         job(run).add_argument("--updates", help="the data folder with order_updates.parquet; by default the source")
+    job(merge_returns)
     for run in (forecast_sales, score_returns):
         job(run).add_argument("--year", type=int, required=True)
 
@@ -188,10 +194,11 @@ def build_parser() -> argparse.ArgumentParser:
     querying.add_argument("source", help="a data folder")
     querying.add_argument("target", nargs="?", help="the folder to publish the result to")
 
-    for run in (inspect, compact):
-        on_table = command(run)
+    inspecting, compacting = command(inspect), command(compact)
+    for on_table in (inspecting, compacting):
         on_table.add_argument("target")
         on_table.add_argument("table")
+    inspecting.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
 
     unused = command(unused_folders)
     unused.add_argument("target")

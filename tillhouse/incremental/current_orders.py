@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
 from tillhouse.incremental.versions import VERSION, newer_versions, replace_lines
+from tillhouse.operators.lookups import having_key
 from tillhouse.sources.inputs import ORDER_UPDATES
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Draft, Release, Target
@@ -36,7 +37,7 @@ def upsert(updates: DataFrame, target: Target) -> Release:
 def apply_updates(draft: Draft, updates: DataFrame) -> None:
     stored = draft.read_or_empty(CURRENT_ORDERS)
     changes = newer_versions(updates, stored)
-    staged = stored.where(F.col("origin") != "inserted").join(changes.select("row_id"), "row_id", "left_semi")
+    staged = having_key(stored.where(F.col("origin") != "inserted"), changes.select("row_id"))
     merged = (
         changes.join(staged.select("row_id", F.lit("updated").alias("origin")).distinct(), "row_id", "left")
         .fillna({"origin": "inserted"})

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import any_null, total
+from tillhouse.operators.lookups import having_key
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 
@@ -66,7 +67,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def distinct_versions(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The distinct rows that have one of `keys`, each with its number of `copies`."""
-    return rows.join(keys, keys.columns, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return having_key(rows, keys).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def key_integrity(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
@@ -80,22 +81,24 @@ def key_integrity(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
     owners = {table.key: index for index, (table, _) in enumerate(tables)}
 
     def mentions(table: Table, rows: DataFrame) -> DataFrame:
-        of_keys = (
-            F.struct(
-                F.lit(owners[column]).alias("owner"),
-                F.col(column).cast("bigint").alias("key"),
-                F.lit(column == table.key).alias("defines"),
-                (any_null(table.required) if column == table.key else F.lit(False)).alias("has_null"),
+        keys = [table.key, *(column for column in table.columns if column in owners and column != table.key)]
+        values = F.posexplode(F.array(*keys).cast("array<bigint>")).alias("place", "key")
+        own = F.col("place") == 0
+        return (
+            rows.withColumn("has_null", any_null(table.required))
+            .select("has_null", values)
+            .select(
+                F.get(F.lit([owners[key] for key in keys]), "place").alias("owner"),
+                "key",
+                own.cast("int").alias("rows"),
+                (own & F.col("has_null")).cast("int").alias("rows_with_nulls"),
             )
-            for column in table.columns
-            if column in owners
         )
-        return rows.select(F.inline(F.array(*of_keys)))
 
     per_key = (
         reduce(DataFrame.union, (mentions(table, rows) for table, rows in tables))
         .groupBy("owner", "key")
-        .agg(F.count_if("defines").alias("rows"), F.count_if("has_null").alias("rows_with_nulls"))
+        .agg(F.sum("rows").alias("rows"), F.sum("rows_with_nulls").alias("rows_with_nulls"))
     )
     per_table = per_key.groupBy("owner").agg(
         total("rows").alias("row_count"),

@@ -19,6 +19,15 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return rows.join(per_key.hint("rebalance"), [keys] if isinstance(keys, str) else list(keys), how)
 
 
+def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys`, ready to be grouped by that key even if one value is hot.
+
+    By default Spark leaves a skewed join unsplit when the next step could reuse its partitioning.
+    Rebalancing the few matches takes that reason away.
+    """
+    return rows.join(keys, keys.columns, "left_semi").hint("rebalance")
+
+
 def join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null."""
     renamed = {key: f"_other_{key}" for key in keys}

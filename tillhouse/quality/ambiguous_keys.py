@@ -9,7 +9,7 @@ from tillhouse.functions.measures import line_count, none_null, total
 from tillhouse.operators.lookups import attach
 from tillhouse.sources.inputs import CUSTOMER, LOCATION, PRODUCT
 from tillhouse.sources.scratch import materialize
-from tillhouse.staging.enrich import region_managers
+from tillhouse.staging.enrich import managers_per_region
 
 
 def sharing_a_key(members: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -40,10 +40,9 @@ def customers_in_several_segments(orders: DataFrame) -> DataFrame:
 
 def unresolved_locations(orders: DataFrame, people: DataFrame) -> DataFrame:
     """The locations that have no geography row or several, through their regions and those regions' managers."""
-    managers = region_managers(people).groupBy("region").agg(F.count("*").alias("managers"))
     per_region = orders.where(none_null(LOCATION)).groupBy(*LOCATION, "region").agg(line_count())
     return (
-        attach(per_region, managers, "region")
+        attach(per_region, managers_per_region(people), "region")
         .groupBy(*LOCATION)
         .agg(
             F.count("region").alias("region_count"),

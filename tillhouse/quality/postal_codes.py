@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import lookup
+from tillhouse.operators.lookups import attach, lookup
 
 # Towns that arrive without a postal code, as city, state and the code of their most populated area.
 KNOWN_TOWNS = (("Burlington", "Vermont", "05401"),)
@@ -30,3 +30,22 @@ def fill_by_population(lines: DataFrame, postal_areas: DataFrame) -> DataFrame:
         .withColumn("postal_code", F.coalesce("postal_code", "area_code"))
         .select(*lines.columns, "was_filled")
     )
+
+
+def restore_leading_zeros(lines: DataFrame, postal_areas: DataFrame) -> DataFrame:
+    """Undo a postal code's passage through a number column, and mark it `was_restored`.
+
+    A code is changed only if it is what remains of exactly one code of its town without the zeros.
+    """
+    remains = F.regexp_replace("postal_code", "^0+(?=.)", "").alias("remains")
+    originals = (
+        postal_areas.groupBy("city", "state", remains)
+        .agg(F.min("postal_code").alias("original"), F.max("postal_code").alias("other"))
+        .where("original = other AND original <> remains")
+        .selectExpr("city", "state", "remains AS postal_code", "original")
+    )
+    return (
+        attach(lines, originals, ["city", "state", "postal_code"])
+        .withColumn("postal_code", F.coalesce("original", "postal_code"))
+        .select(*lines.columns, F.isnotnull("original").alias("was_restored"))
+    )

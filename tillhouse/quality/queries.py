@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import ambiguous_keys, audits, checks, postal_codes, product_ids, reconcile
+from tillhouse.quality import ambiguous_keys, audits, checks, postal_codes, product_ids, reconcile, spellings
 from tillhouse.sources.inputs import PEOPLE, POSTAL_AREAS, RETURNS, read_input, read_orders
 from tillhouse.sources.target import Target, written
 from tillhouse.staging.load import Staging
@@ -39,6 +39,16 @@ def audit_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.return_problems(read_input(spark, data_dir, RETURNS), read_orders(spark, data_dir))
 
 
+def audit_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose lines disagree on the date, customer or place."""
+    return audits.inconsistent_orders(read_orders(spark, data_dir))
+
+
+def audit_region_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions with no manager, several managers or no orders, and the sales at stake."""
+    return audits.manager_problems(read_orders(spark, data_dir), read_input(spark, data_dir, PEOPLE))
+
+
 def duplicate_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that share their id with another."""
     return ambiguous_keys.reused_product_ids(read_orders(spark, data_dir))
@@ -61,6 +71,13 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unguarded_load_counts(postal_codes.repair_known_towns(orders), returns, people)
 
 
+def lost_and_multiplied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired lines that a load without screening would not turn into exactly one fact row, and why."""
+    orders, returns, people = Staging.read(spark, data_dir)
+    yields = reconcile.unguarded_yields(postal_codes.repair_known_towns(orders), returns, people)
+    return yields.where("fact_rows <> 1")
+
+
 def reconcile_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from raw yearly totals to those of a freshly loaded warehouse."""
     return reconcile.yearly_differences(read_orders(spark, data_dir), scratch_star(spark, data_dir))
@@ -77,6 +94,13 @@ def fill_postal_codes_by_population(spark: SparkSession, data_dir: str) -> DataF
     return written("filled_order_lines", filled).select("row_id", "city", "state", "postal_code", "was_filled")
 
 
+def restore_postal_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's postal code after lost leading zeros are put back."""
+    areas = read_input(spark, data_dir, POSTAL_AREAS)
+    restored = written("restored_order_lines", postal_codes.restore_leading_zeros(read_orders(spark, data_dir), areas))
+    return restored.select("row_id", "city", "state", "postal_code", "was_restored")
+
+
 def clean_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's product with the variant number that makes its id unambiguous."""
     cleaned = product_ids.publish_variants(read_orders(spark, data_dir), Target.scratch(spark, "product-variants"))
@@ -86,3 +110,14 @@ def clean_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product id with the group of ids that shared names tie it to."""
     return product_ids.identity_groups(read_orders(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that differ from a more common one only in case or outer spaces."""
+    return spellings.spelling_variants(read_orders(spark, data_dir))
+
+
+def standardize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines with every label in its most common spelling."""
+    published = spellings.publish_standardized(read_orders(spark, data_dir), Target.scratch(spark, "spellings"))
+    return published.read(spellings.STANDARDIZED_LINES)

@@ -16,12 +16,12 @@ from tillhouse.warehouse.totals import daily_totals
 CUSTOMER_KEY = ("customer_id", "customer_name")
 
 
-def unguarded_load_counts(lines: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
-    """What a load without screening would do to the line count, in one row.
+def unguarded_yields(lines: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
+    """The number of `fact_rows` that each line would become in a load without screening.
 
     Such a load joins returns by order, geography by location and customers by id and name, and none
-    of these is unique. Lost and multiplied lines can cancel out, so they are counted apart. The
-    number of matches per key is multiplied; the multiplied rows themselves are never produced.
+    of these is unique. Their numbers of matches, `flags`, `places` and `segments`, are multiplied;
+    the multiplied rows themselves are never produced.
     """
 
     def matches(rows: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
@@ -41,13 +41,21 @@ def unguarded_load_counts(lines: DataFrame, returns: DataFrame, people: DataFram
         matches(returns.select("order_id", "returned"), ("order_id",), "flags"),
         "order_id",
     )
-    yielded = F.expr("coalesce(CASE WHEN described THEN coalesce(flags, 1) * places * segments END, 0)")
-    return matched.agg(
+    return matched.fillna({"flags": 1, "places": 0, "segments": 0}).selectExpr(
+        "row_id", "flags", "places", "segments", "if(described, flags * places * segments, 0) AS fact_rows"
+    )
+
+
+def unguarded_load_counts(lines: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
+    """`unguarded_yields` in one row. Lost and multiplied lines can cancel out, so they are counted apart."""
+    yielded = F.col("fact_rows")
+    counts = unguarded_yields(lines, returns, people).agg(
         F.count("*").alias("staging_rows"),
         total(yielded).alias("fact_rows"),
         F.count_if(yielded == 0).alias("lost_rows"),
         F.count_if(yielded > 1).alias("multiplied_rows"),
-    ).withColumn("passed", F.expr("lost_rows = 0 AND multiplied_rows = 0"))
+    )
+    return counts.withColumn("passed", F.expr("lost_rows = 0 AND multiplied_rows = 0"))
 
 
 def yearly_differences(orders: DataFrame, warehouse: Release) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the data-quality queries return, stated independently in DuckDB SQL for the tests."""
 
+from tillhouse.quality.spellings import LABEL_COLUMNS
 from tillhouse.sources.inputs import ORDERS, PEOPLE
 from tillhouse.warehouse.sql import IN_CALENDAR, load_steps
 from tillhouse.warehouse.tables import ORDER_BOUNDS, PEOPLE_BOUNDS
@@ -115,6 +116,23 @@ RECONCILE_ROW_COUNTS = f"""
     )
 """
 
+LOST_AND_MULTIPLIED_LINES = f"""
+    {load_steps()}
+    SELECT row_id, flags, places, segments, if(described, flags * places * segments, 0) AS fact_rows
+    FROM (
+        SELECT row_id,
+            ship_mode || discount || product_id || product_name || category || subcategory IS NOT NULL AS described,
+            greatest((SELECT count(DISTINCT r) FROM stg_returns r WHERE r.order_id = o.order_id), 1) AS flags,
+            (SELECT count(DISTINCT p) FROM repaired l JOIN stg_people p ON p.region = l.region
+             WHERE l.country = o.country AND l.city = o.city AND l.state = o.state
+                AND l.postal_code = o.postal_code) AS places,
+            (SELECT count(DISTINCT [c.segment]) FROM repaired c
+             WHERE c.customer_id = o.customer_id AND c.customer_name = o.customer_name) AS segments
+        FROM repaired o
+    )
+    WHERE fact_rows <> 1
+"""
+
 RECONCILE_YEARLY_TOTALS = f"""
     {load_steps()},
     sides AS (
@@ -167,3 +185,49 @@ PRODUCT_IDENTITY_GROUPS = """
         FROM members JOIN pairs USING (product_id) GROUP BY ALL
     ) USING (group_id)
 """
+
+AUDIT_ORDER_CONSISTENCY = """
+    SELECT order_id, count(*) AS line_count, count(DISTINCT order_date) AS date_count,
+        count(DISTINCT customer_id) AS customer_count,
+        count(DISTINCT (country, city, state, postal_code))
+            FILTER (country || city || state || postal_code IS NOT NULL) AS place_count
+    FROM stg_orders WHERE order_id IS NOT NULL
+    GROUP BY order_id HAVING date_count > 1 OR customer_count > 1 OR place_count > 1
+"""
+
+AUDIT_REGION_MANAGERS = """
+    SELECT region,
+        CASE WHEN count(DISTINCT person) = 0 THEN 'no_manager' WHEN count(DISTINCT person) > 1 THEN 'several_managers'
+             WHEN count(row_id) = 0 THEN 'no_orders' END AS problem,
+        count(DISTINCT person) AS managers, count(row_id) AS line_count,
+        coalesce(sum(sales), 0)::DECIMAL(28, 4) AS sales
+    FROM (FROM stg_orders UNION ALL BY NAME FROM stg_people) WHERE region IS NOT NULL
+    GROUP BY region HAVING problem IS NOT NULL
+"""
+
+RESTORE_POSTAL_ZEROS = """
+    SELECT row_id, city, state, coalesce(original, postal_code) AS postal_code,
+        coalesce(original <> lines.postal_code, false) AS was_restored
+    FROM (
+        SELECT *, (
+            SELECT if(count(DISTINCT a.postal_code) = 1, min(a.postal_code), NULL) FROM postal_areas a
+            WHERE a.city = o.city AND a.state = o.state
+                AND ltrim(a.postal_code[:-2], '0') || a.postal_code[-1] = o.postal_code
+        ) AS original
+        FROM stg_orders o
+    ) lines
+"""
+
+SPELLING_VARIANTS = f"""
+    SELECT column_name, spelling, first(spelling) OVER same_label AS standard, count(*) AS line_count
+    FROM stg_orders UNPIVOT (spelling FOR column_name IN ({", ".join(LABEL_COLUMNS)}))
+    GROUP BY column_name, spelling
+    WINDOW same_label AS (PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)
+    QUALIFY spelling <> standard
+"""
+
+_STANDARDIZED = ", ".join(
+    f"coalesce((SELECT standard FROM variants WHERE column_name = '{name}' AND spelling = {name}), {name}) AS {name}"
+    for name in LABEL_COLUMNS
+)
+STANDARDIZE_SPELLINGS = f"WITH variants AS ({SPELLING_VARIANTS}) SELECT * REPLACE ({_STANDARDIZED}) FROM stg_orders"

@@ -28,19 +28,18 @@ def sales_with_return_records(orders: DataFrame, returns: DataFrame) -> DataFram
 
 def losses(orders: DataFrame, returns: DataFrame, by: str = "state") -> DataFrame:
     """Returned orders, their share of all orders, and their sales and profit, for each value of `by`."""
-    returned = F.col("returned")
+    per_order = orders.groupBy(by, "order_id").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    lost = (
+        total(F.when(F.col("returned"), F.col(amount))).cast(MONEY_TOTAL).alias(f"lost_{amount}")
+        for amount in ("sales", "profit")
+    )
     return (
-        with_returned(orders, returned_orders(returns))
-        .groupBy(by, "returned")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            *(F.sum(F.when(returned, F.col(amount))).alias(amount) for amount in ("sales", "profit")),
-        )
+        with_returned(per_order, returned_orders(returns))
         .groupBy(by)
         .agg(
-            total("orders").alias("order_count"),
-            total(F.when(returned, F.col("orders"))).alias("returned_orders"),
-            percent(total(F.when(returned, F.col("orders"))), total("orders")).alias("return_percent"),
-            *(total(amount).cast(MONEY_TOTAL).alias(f"lost_{amount}") for amount in ("sales", "profit")),
+            F.count("order_id").alias("order_count"),
+            F.count_if("returned").alias("returned_orders"),
+            percent(F.count_if("returned"), F.count("order_id")).alias("return_percent"),
+            *lost,
         )
     )

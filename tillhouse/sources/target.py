@@ -101,8 +101,15 @@ class Draft(Release):
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
         """Replace the listed partitions, also those that `rows` leave empty. The others keep their files."""
         replaced = tuple(f"/{table.partition}={value}" for value in values)
-        kept = [folder for folder in self._folders.get(table.name, []) if not folder.endswith(replaced)]
-        self._write(table, rows, kept)
+        stored = [part for folder in self._folders.get(table.name, []) for part in self._partitions(table, folder)]
+        self._write(table, rows, kept=[part for part in stored if not part.endswith(replaced)])
+
+    def _partitions(self, table: Table, folder: str) -> list[str]:
+        """The partition folders of a whole run, or `folder` itself if it is one."""
+        if "/" in folder:
+            return [folder]
+        names = self._root.names(f"{table.name}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{table.partition}=")]
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> list[str]:
         run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -112,10 +119,7 @@ class Draft(Release):
             rows = rows.hint("rebalance", table.partition)
         path = f"{self._root.path}/{table.name}/{run}"
         rows.write.options(**FORMAT_OPTIONS[table.format]).save(path, table.format, partitionBy=table.partition)
-        added = [run]
-        if table.partition:
-            names = self._root.names(f"{table.name}/{run}")
-            added = [f"{run}/{name}" for name in names if name.startswith(f"{table.partition}=")]
+        added = [run] if not table.partition or self._partitions(table, run) else []
         self.tables[table.name] = table
         self._folders[table.name] = kept + added
         return added

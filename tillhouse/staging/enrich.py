@@ -30,6 +30,12 @@ def region_managers(people: DataFrame) -> DataFrame:
     return people.where(none_null(people.columns)).select("region", F.col("person").alias("manager_name")).distinct()
 
 
+def managers_per_region(people: DataFrame) -> DataFrame:
+    """Each managed `region` with its number of `managers` and the `manager_name` of the first."""
+    counted = F.min("manager_name").alias("manager_name"), F.count("*").alias("managers")
+    return region_managers(people).groupBy("region").agg(*counted)
+
+
 def with_manager_and_return_flag(orders: DataFrame, returns: DataFrame, people: DataFrame) -> DataFrame:
     """Add one `manager_name` and one raw `returned` flag to each line, losing and multiplying none.
 

@@ -7,48 +7,44 @@ from tillhouse.functions.dates import date_key, month_key
 from tillhouse.functions.measures import any_null
 from tillhouse.operators.constraints import distinct_versions, repeated_keys
 from tillhouse.operators.lookups import attach
+from tillhouse.session import concurrently
 from tillhouse.sources.inputs import ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Release
-from tillhouse.staging.enrich import region_managers, with_returned
+from tillhouse.staging.enrich import managers_per_region, with_returned
 from tillhouse.warehouse.dimensions import as_attributes, attributes
 from tillhouse.warehouse.tables import KEPT_STATUS, LINE_DIMENSIONS, RETURNED_STATUS, SALES_FACT
 
 
-def collapse_repeats(lines: DataFrame) -> DataFrame:
-    """Collapse identical lines. Adds their `copies`, and `shares_key` where other lines still have the row id.
+def screen(lines: DataFrame, people: DataFrame) -> DataFrame:
+    """Collapse identical lines and decide which of them can be loaded.
 
-    Nearly all row ids occur once. The few repeated ones are found from that column alone, and only
-    their lines are compared in full.
+    Adds each line's `manager_name`, its `copies` and the first `reason` to reject it, which is null
+    if there is none. Nearly all row ids occur once. The few repeated ones are found from that
+    column alone, and only their lines are compared in full.
     """
-    repeated = repeated_keys(lines, "row_id")
-    versions = materialize(distinct_versions(lines, repeated), "repeated-lines")
-    sharing = versions.groupBy("row_id").agg((F.count("*") > 1).alias("shares_key"))
-    return as_single(lines.join(repeated, "row_id", "left_anti")).unionByName(attach(versions, sharing, "row_id"))
-
-
-def as_single(lines: DataFrame) -> DataFrame:
-    """The result of `collapse_repeats` for lines whose row ids are known to be unique."""
-    return lines.withColumns({"copies": F.lit(1).cast("bigint"), "shares_key": F.lit(False)})
 
+    def find_repeats() -> tuple[DataFrame, DataFrame]:
+        ids = repeated_keys(lines, "row_id")
+        return ids, materialize(distinct_versions(lines, ids), "repeated-lines")
 
-def managers_per_region(people: DataFrame) -> DataFrame:
-    """Each managed region with its number of `managers` and the `manager_name` of the first."""
-    counted = F.min("manager_name").alias("manager_name"), F.count("*").alias("managers")
-    return materialize(region_managers(people).groupBy("region").agg(*counted), "managers")
-
-
-def screen(collapsed: DataFrame, managers: DataFrame) -> DataFrame:
-    """Add each line's `manager_name`, and the first `reason` to reject it, which is null if there is none."""
-    reason = (
-        F.when(F.col("shares_key"), "duplicate_key")
-        .when(any_null(ORDERS.columns), "null_value")
-        .when(F.isnull("managers"), "no_manager")
-        .when(F.col("managers") > 1, "several_managers")
+    (repeated, versions), managers = concurrently(
+        lines.sparkSession, find_repeats, lambda: materialize(managers_per_region(people), "managers")
     )
-    return collapsed.join(managers, "region", "left").select(
-        *ORDERS.columns, "manager_name", reason.alias("reason"), "copies", month_key("order_date").alias("month_id")
+    # Unlike an anti join, this one stays above the rules, so the quarantine is filtered before any shuffle.
+    single = (
+        _apply_rules(_as_single(lines), managers)
+        .join(repeated.withColumn("repeated", F.lit(True)), "row_id", "left")
+        .where(F.isnull("repeated"))
+        .drop("repeated")
     )
+    sharing = versions.groupBy("row_id").agg((F.count("*") > 1).alias("shares_key"))
+    return single.unionByName(_apply_rules(attach(versions, sharing, "row_id"), managers))
+
+
+def screen_unique(lines: DataFrame, people: DataFrame) -> DataFrame:
+    """`screen` for lines whose row ids are known to be unique."""
+    return _apply_rules(_as_single(lines), materialize(managers_per_region(people), "managers"))
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
@@ -56,7 +52,7 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
 
 
 def fact_rows(screened: DataFrame, returned: DataFrame, dimensions: Release) -> DataFrame:
-    """One fact row for each accepted line.
+    """One fact row for each accepted line, given the `returned_orders` and the written dimensions.
 
     Every dimension is joined on all of its attributes, so no line can match twice. The small ones
     come first, and each join swaps text for a key, so rows are narrow by the time they are shuffled.
@@ -71,3 +67,19 @@ def fact_rows(screened: DataFrame, returned: DataFrame, dimensions: Release) ->
         "status_id": F.when(F.col("returned"), RETURNED_STATUS).otherwise(KEPT_STATUS),
     }
     return SALES_FACT.conform(with_returned(rows, returned).withColumns(derived))
+
+
+def _as_single(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"copies": F.lit(1).cast("bigint"), "shares_key": F.lit(False)})
+
+
+def _apply_rules(collapsed: DataFrame, managers: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("shares_key"), "duplicate_key")
+        .when(any_null(ORDERS.columns), "null_value")
+        .when(F.isnull("managers"), "no_manager")
+        .when(F.col("managers") > 1, "several_managers")
+    )
+    return collapsed.join(managers, "region", "left").select(
+        *ORDERS.columns, "manager_name", reason.alias("reason"), "copies", month_key("order_date").alias("month_id")
+    )

@@ -19,7 +19,7 @@ from tillhouse.staging.enrich import returned_orders
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.dimensions import calendar_dim, order_status_dim, replace_dimension
-from tillhouse.warehouse.fact import collapse_repeats, fact_rows, managers_per_region, rejected_lines, screen
+from tillhouse.warehouse.fact import fact_rows, rejected_lines, screen
 
 log = logging.getLogger(__name__)
 
@@ -93,16 +93,14 @@ def _write_dimensions(draft: Draft, staging: Staging, days: DateRange) -> tuple[
     """Write the seven dimensions while the lines are screened. Returns those lines and the fact rows to write."""
     spark, (orders, returns, people) = draft.spark, staging
     lines = repair_known_towns(orders.select(*ORDERS.columns))
-    collapsed, managers, returned, *_ = concurrently(
+    screened, returned, *_ = concurrently(
         spark,
-        lambda: collapse_repeats(lines),
-        lambda: managers_per_region(people),
+        lambda: screen(lines, people),
         lambda: returned_orders(returns),
         *(partial(replace_dimension, draft, dimension, lines, people) for dimension in tables.LINE_DIMENSIONS),
         lambda: draft.replace(tables.CALENDAR_DIM, calendar_dim(spark, days)),
         lambda: draft.replace(tables.ORDER_STATUS_DIM, order_status_dim(spark)),
     )
-    screened = screen(collapsed, managers)
     return screened, fact_rows(screened, returned, draft)
 
 

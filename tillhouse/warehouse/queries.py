@@ -57,7 +57,7 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that cannot enter the fact, with the reason."""
     orders, _, people = Staging.read(spark, data_dir)
-    screened = fact.screen(fact.collapse_repeats(repair_known_towns(orders)), fact.managers_per_region(people))
+    screened = fact.screen(repair_known_towns(orders), people)
     return written(tables.REJECTED_LINES.name, fact.rejected_lines(screened).drop("month_id"))
 
 

@@ -1,5 +1,7 @@
 """Listings and totals read from the star."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from tillhouse.warehouse.extract import with_order_day
 from tillhouse.warehouse.tables import GEOGRAPHY_DIM, KEPT_STATUS, SALES_FACT
 
 
-def listing(warehouse: Release, name: str) -> DataFrame:
+def listing(warehouse: Release, name: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Every row of any warehouse table, preceded by the table's row count as `total_rows`."""
-    return with_total_count(warehouse.read(name).drop("month_id"))
+    rows = with_total_count(warehouse.read(name).drop("month_id"))
+    return rows.orderBy(*map(F.asc_nulls_last, order_by)) if order_by else rows
 
 
 def daily_totals(warehouse: Release) -> DataFrame:
