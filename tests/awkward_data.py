@@ -15,13 +15,16 @@ DAYS = [
     *("2018-02-14", "2018-02-15", "2018-03-01", "2018-03-31", "2018-07-01", "2018-08-31", "2018-12-31"),
     *("2019-02-14", "2019-02-15", "2019-03-01", "2019-03-31", "2019-04-14", "2019-04-15", "2019-06-30", "2019-12-30"),
 ]
-ODD_TEXTS = ["", " ", " x ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "é", "é", "😀", "￮"]
+ODD_TEXTS = [
+    *("", " ", " x ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf\r"),
+    *("é", "é", "😀", "￮"),
+]
 ORDER_VALUES = {
     "order_id": [*(f"o{number}" for number in range(120)), "", "O1"],
     "order_date": DAYS,
     "ship_date": DAYS,
     "ship_mode": ["Ground", "ground", "Freight", "x" * 20 + "  ", "x" * 21],
-    "customer_id": [*(f"c{number}" for number in range(12)), "", "😀", "￮", "too-long-id"],
+    "customer_id": [*(f"c{number}" for number in range(12)), "", "😀", "\uffee", "too-long-id"],
     "customer_name": ["Ada", "Ada ", "Bo", *ODD_TEXTS[:3]],
     "segment": ["Private", "Enterprise", "Enterprise", "Small Firm", ""],
     "country": ["Utopia"],
@@ -40,7 +43,7 @@ ORDER_VALUES = {
 }
 PEOPLE = [
     *(("Cora", "Coast"), ("Cora", "Coast"), (None, "Coast"), ("Cora", "Lakes"), ("", "Plains")),
-    *(("😀", "Islands"), ("￮", "Islands"), (None, "Frontier"), ("Nils", None), ("Tao", "Tundra")),
+    *(("😀", "Islands"), ("\uffee", "Islands"), (None, "Frontier"), ("Nils", None), ("Tao", "Tundra")),
 ]
 BAD_FIELDS = {
     "row_id": ["9223372036854775808", "1.0", "+1", " 1", "1e3", "١٢", "-"],
@@ -80,22 +83,21 @@ def write_awkward_data(folder: Path, seed: int = 7) -> str:
         for city in ("Burlington", "Salem", "")
         for state in ("Vermont", "Iowa") * 3
     ]
-    views = [
-        (number, maybe(DAYS, 0.3), maybe(DAYS, 0.3), *map(some, ("segment", "region", "state", "category", "ship_mode")))
-        for number in range(70)
-    ]
+    filtered = ("segment", "region", "state", "category", "ship_mode")
+    views = [(number, maybe(DAYS, 0.3), maybe(DAYS, 0.3), *map(some, filtered)) for number in range(70)]
 
     texts = [csv_line(row) for row in [*lines[::2], *lines[:5], order_line(None), order_line(-(2**63))]]
     texts += [csv_line({**order_line(1), column: bad}) for column, spellings in BAD_FIELDS.items() for bad in spellings]
     header = ",".join(inputs.ORDERS.columns)
-    texts += ["", header, header + ",", "," * 20, "," * 21, '"",' * 20 + '""', texts[0][:40], texts[1] + '"', '"1"2' + "," * 20]
+    texts += ["", header, header + ",", "," * 20, "," * 21, texts[0][:40]]
+    texts += ['"",' * 20 + '""', texts[1] + '"', '"1"2' + "," * 20]
     delivery = [
         *landed(texts[:100], file_name="orders_1.csv"),
         *landed(texts[100:], file_name="orders_2.csv", first_id=1000),
         *landed([header, ""], file_name="orders_3.csv", first_id=2000),
-        *landed(["returned,order_id", "Yes", *(csv_line(dict(enumerate(row))) for row in returns)], "returns", None, 3000),
-        *landed(["a,b,c", *(csv_line(dict(enumerate(row))) for row in PEOPLE)], "people", None, 4000),
-        *landed(["", "person,region"], "memos", None, 5000),
+        *landed(["returned,order_id", "Yes", *map(csv_line, returns)], "returns", first_id=3000),
+        *landed(["a,b,c", *map(csv_line, PEOPLE)], "people", first_id=4000),
+        *landed(["", "person,region"], "memos", first_id=5000),
     ]
 
     add_file(folder, inputs.ORDERS, lines[:300])

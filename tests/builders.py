@@ -62,9 +62,9 @@ def update(update_id: int, changed_at: str, row_id: int, **changes) -> dict:
     return {"update_id": update_id, "changed_at": changed_at, **line(row_id, **changes)}
 
 
-def csv_line(row: Mapping) -> str:
+def csv_line(row: Mapping | tuple) -> str:
     """A row in the delivery format."""
-    texts = ("" if value is None else str(value) for value in row.values())
+    texts = ("" if value is None else str(value) for value in (row.values() if isinstance(row, Mapping) else row))
     return ",".join('"' + text.replace('"', '""') + '"' if '"' in text or "," in text else text for text in texts)
 
 
@@ -79,7 +79,8 @@ def arrow_table(table: Table, rows: Iterable[Mapping | tuple]) -> pa.Table:
     def column(name: str, kind: str) -> pa.Array:
         parse = FROM_TEXT.get(kind.partition("(")[0])
         values = [record.get(name) for record in records]
-        return pa.array([parse(str(value)) if parse and value is not None else value for value in values], ARROW_TYPES[kind])
+        values = [parse(str(value)) if parse and value is not None else value for value in values]
+        return pa.array(values, ARROW_TYPES[kind])
 
     return pa.table({name: column(name, kind) for name, kind in table.types.items()})
 

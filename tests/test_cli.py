@@ -44,7 +44,8 @@ def test_the_csv_export_is_readable_by_other_tools(home, tmp_path, capsys):
     run("export-extract", home / "dw", tmp_path, "--csv")
     files = list(tmp_path.glob("extract_csv/*/*.csv"))
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
-    assert sorted((row["product_name"], row["postal_code"]) for row in rows) == [('12" lamp, grey', "02108"), ("Lamp", "02108")]
+    found = sorted((row["product_name"], row["postal_code"]) for row in rows)
+    assert found == [('12" lamp, grey', "02108"), ("Lamp", "02108")]
     assert str(files[0].parent) in capsys.readouterr().out
 
 
@@ -56,12 +57,15 @@ def test_reports_are_replaced_for_the_given_periods(home, tmp_path, published):
 
 
 def test_the_dashboard_takes_its_month_and_filters(home, tmp_path, published):
-    run("publish-dashboard", home / "stg", tmp_path, "--month", "2019-03", "--filter", "product_name=Lamp", "--years", 2)
+    selection = ["--month", "2019-03", "--filter", "product_name=Lamp", "--years", 2]
+    run("publish-dashboard", home / "stg", tmp_path, *selection)
     assert ("sales", 100, 0, 100) in values(published(tmp_path, "month_scorecard"))
     assert published(tmp_path, "dense_monthly_series").count() == 24
 
 
-@pytest.mark.parametrize(("command", "table"), [("merge-orders", "current_orders"), ("merge-summary", "monthly_summary")])
+@pytest.mark.parametrize(
+    ("command", "table"), [("merge-orders", "current_orders"), ("merge-summary", "monthly_summary")]
+)
 def test_a_first_merge_starts_from_staging(home, tmp_path, published, command, table):
     run(command, home / "stg", tmp_path, "--updates", home / "feed")
     assert sorted(values(published(tmp_path, table), "sales")) == [7, 40]
@@ -80,6 +84,11 @@ def test_a_query_is_shown_or_published(sample_data, tmp_path, capsys, published)
     assert published(tmp_path, "top_product_days").count() == 10
 
 
-def test_a_missing_table_ends_with_a_message(spark, tmp_path):
-    with pytest.raises(SystemExit, match="No table sales_fact"):
-        run("export-extract", tmp_path, tmp_path / "out")
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [("export-extract", "No table sales_fact"), ("load-staging", "no CSV lines"), ("load-warehouse", "does not exist")],
+)
+def test_an_empty_source_ends_with_a_message_and_publishes_nothing(spark, tmp_path, command, message):
+    with pytest.raises(SystemExit, match=message):
+        run(command, tmp_path, tmp_path / "out")
+    assert not (tmp_path / "out").exists()

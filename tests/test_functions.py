@@ -57,7 +57,8 @@ def test_ratios_round_like_exact_fractions(spark):
     # Small multiples of powers of two and five give many exact halves, and zeros.
     pool = [Decimal(number) for number in (0, 1, -1, 3, 8, 16, -40, 60, 125, 400, 2000, 2001, 1999)]
     rows = [tuple(random.choices(pool, k=4)) for _ in range(1500)]
-    rows += [tuple(Decimal(random.randint(-(10**size), 10**size)) / 10**4 for _ in "abcd") for size in [*range(18)] * 50]
+    for limit in [10**digits for digits in range(18)] * 50:
+        rows.append(tuple(Decimal(random.randint(-limit, limit)) / 10**4 for _ in "abcd"))
     found = frame(spark, OPERANDS, rows).select(
         ratio("a", "b"), percent_change("a", "c"), ratio_percent_change(("a", "b"), ("c", "d"))
     )
@@ -71,7 +72,8 @@ def test_ratios_round_like_exact_fractions(spark):
 def test_huge_totals_fall_back_on_doubles_instead_of_failing(spark):
     rows = frame(spark, OPERANDS, [(3 * 10**20, 10**21, 2 * 10**20, 10**21)])
     current, base = ("a", "b"), ("c", "d")
-    assert values(rows.select(ratio_percent_change(current, base), F.round(ratio_difference(current, base), 9))) == [(50, 0.1)]
+    found = rows.select(ratio_percent_change(current, base), F.round(ratio_difference(current, base), 9))
+    assert values(found) == [(50, 0.1)]
 
 
 def test_ratios_that_doubles_cannot_tell_apart_still_differ(spark):

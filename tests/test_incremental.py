@@ -59,13 +59,15 @@ def test_a_stopped_upsert_leaves_the_old_table(spark, target, batches, stopping_
     with stopping_after(CURRENT_ORDERS.name):
         current_orders.upsert(batches[0], target)
     assert values(target.current().read(CURRENT_ORDERS), "origin") == ["kept"] * 5
-    assert sorted(values(current_orders.upsert(batches[0], target).read(CURRENT_ORDERS), "sales")) == [2, 3, 5, 100, 100]
+    restarted = current_orders.upsert(batches[0], target)
+    assert sorted(values(restarted.read(CURRENT_ORDERS), "sales")) == [2, 3, 5, 100, 100]
 
 
 def test_a_dimension_grows_without_changing_or_repeating_keys(spark, target, stopping_after):
     def extend():
         with target.draft() as draft:
-            extend_dimension(draft, CUSTOMER_DIM, orders(spark, *(line(1, customer_id=name) for name in [*"bcdd", None])))
+            lines = [line(1, customer_id=name) for name in [*"bcdd", None]]
+            extend_dimension(draft, CUSTOMER_DIM, orders(spark, *lines))
 
     with target.draft() as first:
         replace_dimension(first, CUSTOMER_DIM, orders(spark, line(1, customer_id="a"), line(2, customer_id="b")))

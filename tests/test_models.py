@@ -54,7 +54,8 @@ def test_risk_scores_ignore_returns_of_the_scored_year(spark, sample_data):
     lines, returns = read_orders(spark, sample_data), read_input(spark, sample_data, RETURNS)
     scores = return_risk.score_orders(lines, returns, 2019)
     blind = return_risk.score_orders(lines, returns.join(scores, "order_id", "left_anti"), 2019)
-    assert dict(values(blind, "order_id", "return_risk")) == pytest.approx(dict(values(scores, "order_id", "return_risk")))
+    found, expected = (dict(values(rows, "order_id", "return_risk")) for rows in (blind, scores))
+    assert found == pytest.approx(expected)
 
 
 def test_without_past_returns_the_risk_is_the_smoothed_rate(spark):
@@ -72,7 +73,9 @@ def test_area_under_the_curve_equals_counting_pairs(spark):
 
 def test_sketches_stay_small_and_accurate_for_many_orders(spark):
     lines = spark.range(600_000).selectExpr(
-        "make_date(2019, int(id % 3) + 1, 1) AS order_date", "string(id) AS order_id", "string(id % 50000) AS customer_id"
+        "make_date(2019, int(id % 3) + 1, 1) AS order_date",
+        "string(id) AS order_id",
+        "string(id % 50000) AS customer_id",
     )
     monthly = sketches.monthly_sketches(lines, [])
     assert monthly.agg(F.max(F.length("orders"))).first()[0] < 17_000

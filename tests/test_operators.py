@@ -72,7 +72,8 @@ def test_lookup_takes_the_first_match_and_keeps_every_row(spark):
 
 
 def test_key_integrity_finds_each_kind_of_fault(spark):
-    colours = Table("colours", {"colour_id": "int", "name": "string", "note": "string"}, "colour_id", optional=("note",))
+    colour_types = {"colour_id": "int", "name": "string", "note": "string"}
+    colours = Table("colours", colour_types, "colour_id", optional=("note",))
     items = Table("items", {"item_id": "bigint", "colour_id": "int"}, "item_id")
     report = key_integrity(
         [

@@ -10,7 +10,7 @@ import pytest
 from tests.awkward_data import write_awkward_data, write_empty_data
 from tests.builders import values
 from tests.compare import assert_matches_sql, expected_rows
-from tillhouse.catalog import AREAS, all_queries, queries_of
+from tillhouse.named_queries import AREAS, all_queries, queries_of
 from tillhouse.dashboards import sql as dashboards_sql
 from tillhouse.incremental import sql as incremental_sql
 from tillhouse.models import sql as models_sql
@@ -137,7 +137,10 @@ def running_checks(request, spark, sample_data, tmp_path_factory):
     }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["data"], case["name"]): pool.submit(check_query, spark, case["name"], folders[case["data"]]) for case in cases}
+    yield {
+        (case["data"], case["name"]): pool.submit(check_query, spark, case["name"], folders[case["data"]])
+        for case in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 

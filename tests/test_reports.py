@@ -51,13 +51,15 @@ def test_signed_growth_matches_months_by_date_and_is_positive_after_a_loss(shop)
 
 
 def test_return_records_count_lines_and_any_flag_while_losses_count_returned_orders(shop):
-    assert values(returns.sales_with_return_records(shop.orders, shop.returns)) == [("Vermont", 150, 2), ("Iowa", 80, 1)]
+    recorded = returns.sales_with_return_records(shop.orders, shop.returns)
+    assert values(recorded) == [("Vermont", 150, 2), ("Iowa", 80, 1)]
     losses = returns.losses(shop.orders, shop.returns, by="region")
     assert sorted(values(losses)) == [("Coast", 5, 1, 20, 150, -40), ("Lakes", 3, 0, 0, 0, 0)]
 
 
 def test_product_days_are_ranked_apart_from_whole_products(shop):
-    assert values(profit.best_product_days(shop.orders, DateRange.years(2018))) == [("Desk", 40), ("Lamp", 30), ("Lamp", 25)]
+    product_days = profit.best_product_days(shop.orders, DateRange.years(2018))
+    assert values(product_days) == [("Desk", 40), ("Lamp", 30), ("Lamp", 25)]
     assert values(profit.best_products_per_year(shop.orders, 1).where("year = 2018")) == [(2018, 1, "Lamp", 55)]
 
 

@@ -92,7 +92,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
 def test_a_folder_is_loaded_and_a_rerun_after_a_stop_doubles_nothing(tmp_path, target, stopping_after):
     delivery = tmp_path / "delivery"
     delivery.mkdir()
-    (delivery / "orders_1.csv").write_text("\n".join([HEADER, csv_line(line(1)), "", "cut,off", HEADER, csv_line(line(1))]))
+    texts = [HEADER, csv_line(line(1)), "", "cut,off", HEADER, csv_line(line(1))]
+    (delivery / "orders_1.csv").write_text("\n".join(texts))
     (delivery / "people_1.csv").write_text("person,region\nCora,Coast\n")
     (delivery / "memos.csv").write_text("hello\n")
     load_delivery(str(delivery), target)

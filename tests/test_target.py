@@ -70,7 +70,7 @@ def test_catalog_views_follow_the_latest_release(spark, tmp_path):
         draft.replace(MONTHLY, frame(spark, MONTHLY, [("2019-01", 1), ("2019-02", 2)]))
         draft.clear(NOTES)
     assert spark.table("shop.notes").count() == 0
-    with target.draft() as draft:
+    with Target(spark, target.root.path).draft() as draft:
         draft.replace_partitions(MONTHLY, frame(spark, MONTHLY, [("2019-02", 20)]), ["2019-02"])
         draft.append(NOTES, spark.range(2))
     assert sorted(values(spark.table("shop.monthly"))) == [("2019-01", 1), ("2019-02", 20)]

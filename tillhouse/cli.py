@@ -5,14 +5,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import catalog
 from tillhouse.dashboards.pages import Dashboard
 from tillhouse.functions.dates import DateRange
 from tillhouse.incremental import current_orders, monthly_summary
 from tillhouse.incremental import warehouse as warehouse_merges
 from tillhouse.models import forecast, return_risk
+from tillhouse.named_queries import AREAS, all_queries, queries_of
 from tillhouse.operators.constraints import CheckFailed
 from tillhouse.plans import publishing, refresh
 from tillhouse.session import open_session
@@ -74,7 +75,7 @@ def publish_dashboard(spark: SparkSession, options: Options) -> Release:
     highlighted = DateRange(*options.highlight) if options.highlight else options.month
     last_year = options.month.last.year
     dashboard = Dashboard(options.month, filters, highlighted, last_year - options.years + 1, last_year)
-    return publishing.publish_dashboard(_input(spark, options.source, inputs.ORDERS), _target(spark, options), dashboard)
+    return publishing.publish_dashboard(_orders(spark, options), _target(spark, options), dashboard)
 
 
 def merge_updates(spark: SparkSession, options: Options) -> Release:
@@ -92,13 +93,13 @@ def merge_orders(spark: SparkSession, options: Options) -> Release:
     """Merge order updates into the table of current orders, which starts as a copy of the staged ones."""
     target = _target(spark, options)
     if current_orders.CURRENT_ORDERS.name not in target.current().tables:
-        current_orders.start_from(_input(spark, options.source, inputs.ORDERS), target)
+        current_orders.start_from(_orders(spark, options), target)
     return current_orders.upsert(_updates(spark, options), target)
 
 
 def merge_summary(spark: SparkSession, options: Options) -> Release:
     """Refresh the months of the monthly summary that order updates touch, building it first if need be."""
-    orders, target = _input(spark, options.source, inputs.ORDERS), _target(spark, options)
+    orders, target = _orders(spark, options), _target(spark, options)
     if monthly_summary.MONTHLY_SUMMARY.name not in target.current().tables:
         monthly_summary.build(orders, target)
     return monthly_summary.refresh(orders, _updates(spark, options), target)
@@ -106,7 +107,7 @@ def merge_summary(spark: SparkSession, options: Options) -> Release:
 
 def forecast_sales(spark: SparkSession, options: Options) -> Release:
     """Forecast a year's monthly sales per category from the three years before it."""
-    return forecast.publish_forecast(_input(spark, options.source, inputs.ORDERS), options.year, _target(spark, options))
+    return forecast.publish_forecast(_orders(spark, options), options.year, _target(spark, options))
 
 
 def score_returns(spark: SparkSession, options: Options) -> Release:
@@ -126,8 +127,19 @@ def stream(spark: SparkSession, options: Options) -> Release:
 
 def query(spark: SparkSession, options: Options) -> Release | None:
     """Run a ready-made query on a data folder, and show its first rows or publish its result."""
-    result = catalog.all_queries()[options.name](spark, options.source)
-    return _target(spark, options).publish({options.name: result}) if options.target else result.show(truncate=False)
+    result = all_queries()[options.name](spark, options.source)
+    if options.target:
+        return _target(spark, options).publish({options.name: result})
+    result.show(truncate=False)
+    return None
+
+
+def list_queries() -> None:
+    """Describe the ready-made queries."""
+    for area in AREAS:
+        print(area)
+        for name, function in queries_of(area).items():
+            print(f"  {name}: {function.__doc__}")
 
 
 def inspect(spark: SparkSession, options: Options) -> None:
@@ -189,8 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help='an interval such as "1 minute"; without one, stop when caught up')
     streaming.add_argument("--files-per-batch", type=int)
 
+    command(list_queries)
     querying = command(query)
-    querying.add_argument("name", choices=catalog.all_queries(), metavar="name", help="one of: %(choices)s")
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="see list-queries")
     querying.add_argument("source", help="a data folder")
     querying.add_argument("target", nargs="?", help="the folder to publish the result to")
 
@@ -218,11 +231,14 @@ def pair(text: str) -> tuple[str, str]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    if options.run is list_queries:
+        list_queries()
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         release = options.run(open_session(options.master, dict(options.conf)), options)
-    except (CheckFailed, NotPublished) as error:
+    except (AnalysisException, CheckFailed, FileNotFoundError, NotPublished) as error:
         raise SystemExit(str(error)) from error
     if release:
         print(f"Release {release.number} is current.")
@@ -247,5 +263,9 @@ def _staging(spark: SparkSession, source: str) -> Staging:
     return Staging(*(_input(spark, source, table) for table in (inputs.ORDERS, inputs.RETURNS, inputs.PEOPLE)))
 
 
+def _orders(spark: SparkSession, options: Options) -> DataFrame:
+    return _input(spark, options.source, inputs.ORDERS)
+
+
 def _updates(spark: SparkSession, options: Options) -> DataFrame:
     return _input(spark, options.updates or options.source, inputs.ORDER_UPDATES)

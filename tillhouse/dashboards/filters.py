@@ -1,14 +1,12 @@
 """What a dashboard's filter controls and chart clicks select."""
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.functions.measures import all_of, money_totals, order_count
+from tillhouse.functions.measures import all_of, any_of, money_totals, order_count
 
 # The values chosen for each filtered column. Choosing none leaves the column unfiltered.
 Filters = Mapping[str, Collection]
@@ -55,7 +53,7 @@ def cross_filtered_charts(lines: DataFrame, charts: Sequence[str], clicked: Filt
         for chart, condition in shown.items()
     )
     return (
-        lines.where(reduce(or_, shown.values()))
+        lines.where(any_of(shown.values()))
         .select(F.inline(F.array(*bars)), "order_id", "sales", "profit")
         .where("shown")
         .groupBy("chart", "member")

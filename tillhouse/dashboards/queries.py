@@ -87,7 +87,8 @@ def saved_view_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPIs for every combination of the segment, region and category filters, as a written table."""
-    return written("filter_cube", breakdowns.filter_cube(read_orders(spark, data_dir), ["segment", "region", "category"]))
+    cube = breakdowns.filter_cube(read_orders(spark, data_dir), ["segment", "region", "category"])
+    return written("filter_cube", cube)
 
 
 def year_to_date_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ def scorecard(
     fractions = F.array(*(_fractions(metric, *terms) for metric, terms in KPIS.items()))
     current, prior = ("current_top", "current_bottom"), ("prior_top", "prior_bottom")
     difference = F.col("difference")
+    direction = F.when(difference > 0, "up").when(difference < 0, "down").when(difference == 0, "flat")
     return (
         totals.groupBy(*by)
         .agg(fractions.alias("fractions"))
@@ -66,7 +67,7 @@ def scorecard(
             ratio_difference(current, prior).alias("difference"),
         )
         .withColumn("change_percent", percent(difference, F.abs("prior_value")))
-        .withColumn("direction", F.when(difference > 0, "up").when(difference < 0, "down").when(difference == 0, "flat"))
+        .withColumn("direction", direction)
     )
 
 

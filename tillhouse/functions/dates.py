@@ -26,7 +26,8 @@ class DateRange(NamedTuple):
 
     def year_earlier(self) -> "DateRange":
         """Both ends one year earlier; 29 February becomes the 28th."""
-        return DateRange(*(date(end.year - 1, end.month, min(end.day, 28) if end.month == 2 else end.day) for end in self))
+        ends = (end.replace(day=28) if (end.month, end.day) == (2, 29) else end for end in self)
+        return DateRange(*(end.replace(year=end.year - 1) for end in ends))
 
     def contains(self, column: str = "order_date") -> Column:
         """A plain comparison, which reaches the Parquet scan where a truncated date would not."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +30,6 @@ def customer_count() -> Column:
     return F.count_distinct("customer_id").alias("customer_count")
 
 
-def count_values(column: str) -> Column:
-    """The number of distinct values, null being one of them."""
-    return F.count_distinct(column) + F.max(F.isnull(column).cast("int"))
-
-
 def or_zero(column: str) -> Column:
     """A column under its own name, with 0 for null."""
     return F.coalesce(column, F.lit(0)).alias(column)
@@ -53,6 +48,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 def shipping_days() -> Column:
     """A line's days from order to shipment; null if unknown or negative."""
     days = F.datediff("ship_date", "order_date")

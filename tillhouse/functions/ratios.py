@@ -51,7 +51,8 @@ def ratio_percent_change(current: Fraction, base: Fraction) -> Column:
 def ratio_difference(current: Fraction, base: Fraction) -> Column:
     """One ratio minus another, as a double that is zero only if they are exactly equal."""
     common_denominator = _whole(current[1]).cast("double") * _whole(base[1]).cast("double")
-    return F.coalesce(quotient(_cross_difference(current, base), common_denominator), quotient(*current) - quotient(*base))
+    exact = quotient(_cross_difference(current, base), common_denominator)
+    return F.coalesce(exact, quotient(*current) - quotient(*base))
 
 
 def _to_tenths(numerator: Column, denominator: Column, estimate: Column) -> Column:

@@ -7,6 +7,7 @@ from tillhouse.functions.dates import month_key
 from tillhouse.incremental.versions import VERSION, newer_versions, replace_lines
 from tillhouse.operators.lookups import having_key
 from tillhouse.sources.inputs import ORDER_UPDATES
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Draft, Release, Target
 
@@ -23,7 +24,8 @@ CURRENT_ORDERS = Table(
 def start_from(orders: DataFrame, target: Target) -> Release:
     """Replace the table by a copy of the staged lines."""
     with target.draft() as draft:
-        draft.replace(CURRENT_ORDERS, orders.withColumns({"origin": F.lit("kept"), "month_id": month_key("order_date")}))
+        kept = orders.withColumns({"origin": F.lit("kept"), "month_id": month_key("order_date")})
+        draft.replace(CURRENT_ORDERS, kept)
     return draft
 
 
@@ -43,4 +45,4 @@ def apply_updates(draft: Draft, updates: DataFrame) -> None:
         .fillna({"origin": "inserted"})
         .withColumn("month_id", month_key("order_date"))
     )
-    replace_lines(draft, CURRENT_ORDERS, changes, merged)
+    replace_lines(draft, CURRENT_ORDERS, changes, materialize(merged, "changed-lines"))

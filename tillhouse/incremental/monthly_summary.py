@@ -1,10 +1,13 @@
 """The dashboards' monthly summary, kept current month by month."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_key, order_month, year_month
-from tillhouse.functions.measures import money_totals, order_count
+from tillhouse.functions.dates import DateRange, month_key, order_month, year_month
+from tillhouse.functions.measures import any_of, money_totals, order_count
 from tillhouse.incremental.versions import distinct_months, newer_versions, overlay, replace_lines
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import MONEY_TOTAL, ORDER_UPDATES
@@ -53,9 +56,7 @@ def refresh(orders: DataFrame, updates: DataFrame, target: Target) -> Release:
         before = overlay(orders.select(*SUMMARIZED), earlier)
         replaced = before.join(changes.select("row_id"), "row_id", "left_semi")
         months = distinct_months(replaced.select(order_month()).union(changes.select(order_month())), "order_month")
-        # The lower bound reaches the scan, which skips the files of older months.
-        touched = order_month().isin(months) & (F.col("order_date") >= min(months, default=None))
-        rows = _summarize(overlay(before, changes).where(touched), refreshed=True)
+        rows = _summarize(overlay(before, changes).where(_ordered_in(months)), refreshed=True)
         concurrently(
             target.spark,
             lambda: draft.replace_partitions(MONTHLY_SUMMARY, rows, [month.isoformat()[:7] for month in months]),
@@ -66,6 +67,13 @@ def refresh(orders: DataFrame, updates: DataFrame, target: Target) -> Release:
     return draft
 
 
+def _ordered_in(months: list[date]) -> Column:
+    """Besides the exact test, one date range per year, which lets the scan skip the files of other periods."""
+    by_year = [list(of_year) for _, of_year in groupby(sorted(months), lambda month: month.year)]
+    spans = (DateRange(found[0], DateRange.month(found[-1].year, found[-1].month).last) for found in by_year)
+    return any_of(span.contains() for span in spans) & order_month().isin(months)
+
+
 def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:
     return (
         lines.where(F.isnotnull("order_date"))

@@ -54,7 +54,7 @@ def forecast_year(orders: DataFrame, year: int, history_years: int = 3) -> DataF
         .select(
             "category",
             F.make_date(F.lit(year), month, F.lit(1)).alias("order_month"),
-            F.coalesce(yearly_total * share, F.lit(0.0)).alias("forecast_sales"),
+            F.coalesce(F.round(yearly_total * share, 2), F.lit(0.0)).alias("forecast_sales"),
         )
     )
     keys = ["category", "order_month"]

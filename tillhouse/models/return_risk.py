@@ -94,8 +94,9 @@ def _features(common_values: list[tuple[str, str]]) -> Mapping[str, Column]:
         "discount": F.round(F.max("discount") * 20) / 20,
         "size": F.floor(F.log2(F.count("*"))),
         **{f"delay_beyond_{days}": F.greatest(delay - days, F.lit(0)) for days in DELAY_BENDS[:-1]},
-        **{f"has_{column}_{index}": F.bool_or(F.col(column) == value) for index, (column, value) in enumerate(common_values)},
     }
+    for index, (column, value) in enumerate(common_values):
+        values[f"has_{column}_{index}"] = F.bool_or(F.col(column) == value)
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
 
 

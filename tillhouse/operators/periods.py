@@ -33,7 +33,9 @@ def with_rows_earlier(periods: DataFrame, period: str, rows: int) -> DataFrame:
     return periods.withColumns({f"prior_{column}": F.lag(column, rows).over(in_order) for column in values})
 
 
-def with_year_earlier(periods: DataFrame, keys: Sequence[Column | str], year: Column, values: Sequence[str]) -> DataFrame:
+def with_year_earlier(
+    periods: DataFrame, keys: Sequence[Column | str], year: Column, values: Sequence[str]
+) -> DataFrame:
     """Compare with the row that has the same `keys` in the calendar year before; null if there is none."""
     in_order = Window.partitionBy(*keys).orderBy(year)
     adjacent = F.lag(year).over(in_order) == year - 1

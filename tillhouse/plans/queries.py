@@ -16,7 +16,8 @@ from tillhouse.warehouse.tables import STAR
 
 def publish_kpi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eleven reports and count the rows of each."""
-    reports = publish_reports(Staging.read(spark, data_dir), Target.scratch(spark, "reports"), REPORT_MONTH, REPORT_YEAR)
+    staging, target = Staging.read(spark, data_dir), Target.scratch(spark, "reports")
+    reports = publish_reports(staging, target, REPORT_MONTH, REPORT_YEAR)
     return reports.row_counts(sorted(reports.tables)).withColumnRenamed("table_name", "report")
 
 

@@ -9,7 +9,8 @@ from tillhouse.warehouse.sql import IN_CALENDAR, STAR_ROW_COUNTS, load_steps
 
 def _row_counts(label: str, **statements: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS {label}, count(*) AS row_count FROM ({statement})" for name, statement in statements.items()
+        f"SELECT '{name}' AS {label}, count(*) AS row_count FROM ({statement})"
+        for name, statement in statements.items()
     )
 
 

@@ -30,8 +30,12 @@ def land_files(spark: SparkSession, folder: str) -> DataFrame:
     files are read in parallel splits; a line's number is its place in its split plus the number
     of lines in the file's earlier splits.
     """
+    files = spark.read.text(str(folder), pathGlobFilter="*.{csv,csv.gz}")
+    if files.isEmpty():
+        # Most likely the delivery is late. Loading it would replace good tables by empty ones.
+        raise FileNotFoundError(f"{folder} holds no CSV lines.")
     lines = materialize(
-        spark.read.text(str(folder), pathGlobFilter="*.{csv,csv.gz}").select(
+        files.select(
             F.monotonically_increasing_id().alias("line_id"),
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -1,6 +1,6 @@
 """Table declarations. Schemas are always declared and never inferred."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +43,18 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Fit `rows` to the declared order and types. Optional columns that they lack become null."""
-        absent = set(self.optional) - set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if column in absent else f'`{column}`'} AS {kind}) AS `{column}`"
-                for column, kind in self.types.items()
-            )
-        )
-
     @property
     def empty_query(self) -> str:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.types.items())
-        return f"SELECT {nulls} LIMIT 0"
+        return f"SELECT {', '.join(self.casts(absent=self.columns))} LIMIT 0"
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return spark.sql(self.empty_query)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Fit `rows` to the declared order and types. Optional columns that they lack become null."""
+        return rows.selectExpr(*self.casts(absent=set(self.optional) - set(rows.columns)))
+
+    def casts(self, absent: Collection[str] = ()) -> list[str]:
+        """A SQL expression for each column in its declared type; null for those that are `absent`."""
+        sources = {column: "NULL" if column in absent else f"`{column}`" for column in self.types}
+        return [f"CAST({sources[column]} AS {kind}) AS `{column}`" for column, kind in self.types.items()]

@@ -63,23 +63,34 @@ class Release:
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of each table, counted from its files."""
-        counts = (self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)
+        size = F.count("*").alias("row_count")
+        counts = (self.read(name).agg(F.lit(name).alias("table_name"), size) for name in names)
         return reduce(DataFrame.union, counts)
 
-    def register_view(self, namespace: str, name: str) -> None:
-        """Point the catalog view `namespace.name` at this release's folders."""
-        table, folders, base = self.tables[name], self._folders[name], f"{self._root.path}/{name}"
-        columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.types.items())
-        base_literal = base.replace("\\", "\\\\").replace("'", "\\'")
-        files = f"parquet.`{base}/{{{','.join(folders)}}}` WITH ('basePath' = '{base_literal}')"
-        query = f"SELECT {columns} FROM {files}" if folders else table.empty_query
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")
+    def register(self, namespace: str) -> None:
+        """Create a catalog namespace if it is absent, and point its views at this release's Parquet tables."""
+        location = _sql_text(f"{self._root.path}/_catalog")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {location}")
+        views = (
+            f"CREATE OR REPLACE VIEW `{namespace}`.`{table.name}` AS {self._select(table)}"
+            for table in self.tables.values()
+            if table.format == "parquet"
+        )
+        concurrently(self.spark, *(partial(self.spark.sql, view) for view in views))
+
+    def _select(self, table: Table) -> str:
+        base, folders = f"{self._root.path}/{table.name}", ",".join(self._folders[table.name])
+        if not folders:
+            return table.empty_query
+        files = f"parquet.`{base}/{{{folders}}}` WITH ('basePath' = {_sql_text(base)})"
+        return f"SELECT {', '.join(table.casts())} FROM {files}"
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         base = f"{self._root.path}/{table.name}"
-        reader = self.spark.read.schema(f"{table.ddl}, run string").options(basePath=base, **FORMAT_OPTIONS[table.format])
+        options = {"basePath": base, **FORMAT_OPTIONS[table.format]}
+        reader = self.spark.read.schema(f"{table.ddl}, run string").options(**options)
         return reader.load([f"{base}/{folder}" for folder in folders], table.format).selectExpr(*table.quoted_columns)
 
 
@@ -132,7 +143,11 @@ class Draft(Release):
 
 
 class Target:
-    """A folder that jobs publish tables to. With a `namespace`, its Parquet tables are also catalog views."""
+    """A folder that jobs publish tables to.
+
+    With a `namespace`, its Parquet tables are also catalog views. The target remembers the
+    namespace, so the views follow later releases too.
+    """
 
     def __init__(self, spark: SparkSession, path: str, namespace: str | None = None):
         self.spark = spark
@@ -159,9 +174,10 @@ class Target:
         draft = Draft(self, self._latest_number())
         with workspace(self.spark):
             yield draft
+        draft.notes["namespace"] = self.namespace or draft.notes.get("namespace")
         draft._publish()
-        if self.namespace:
-            self.register(draft)
+        if draft.notes["namespace"]:
+            draft.register(draft.notes["namespace"])
 
     def publish(self, results: Mapping[str, DataFrame]) -> Release:
         """Replace one table per named result, writing them side by side."""
@@ -176,13 +192,6 @@ class Target:
             draft.replace(draft.tables[name], rows.hint("rebalance"))
         return draft
 
-    def register(self, release: Release) -> None:
-        """Create the namespace if it is absent and point its views at `release`."""
-        location = self.root.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.namespace}` LOCATION '{location}/_catalog'")
-        names = [name for name, table in release.tables.items() if table.format == "parquet"]
-        concurrently(self.spark, *(partial(release.register_view, self.namespace, name) for name in names))
-
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
         """The run folders that none of the latest releases reads. Ask only while no job is writing."""
         if keep_releases < 1:
@@ -220,3 +229,7 @@ def written(name: str, rows: DataFrame) -> DataFrame:
 
 def _release_file(number: int) -> str:
     return f"{RELEASES}/{number:08d}.json"
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

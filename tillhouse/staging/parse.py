@@ -21,9 +21,10 @@ def is_skipped() -> Column:
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """One feed's data lines with their typed values and a `reason`, which is null for a valid line."""
     table = FEEDS[feed]
+    columns = list(enumerate(table.types.items()))
 
     def record(fields: Column) -> Column:
-        values = (field_value(F.get(fields, index), table.types[name]).alias(name) for index, name in enumerate(table.types))
+        values = (field_value(F.get(fields, index), sql_type).alias(name) for index, (name, sql_type) in columns)
         return F.struct(fields.alias("fields"), *values)
 
     # Going through a one-element array converts each line once. After a plain projection, Spark
@@ -32,7 +33,7 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
         *LANDING_LINES.columns, F.inline(F.transform(F.array(field_texts(F.col("line_text"))), record))
     )
     reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") != len(table.types), "wrong_field_count")
-    for index, (name, sql_type) in enumerate(table.types.items()):
+    for index, (name, sql_type) in columns:
         if sql_type != "string":
             reason = reason.when(F.isnull(name) & (F.get("fields", index) != ""), f"invalid_{name}")
     return records.select(*LANDING_LINES.columns, reason.alias("reason"), *table.columns)

@@ -29,4 +29,5 @@ def malformed_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_manager_and_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line with its manager and return flag."""
     orders, returns, people = Staging.read(spark, data_dir)
-    return with_manager_and_return_flag(orders.select("row_id", "order_id", "region", "sales", "profit"), returns, people)
+    lines = orders.select("row_id", "order_id", "region", "sales", "profit")
+    return with_manager_and_return_flag(lines, returns, people)

@@ -13,12 +13,13 @@ _DECIMAL = r"-?[0-9]+(\.[0-9]{1,4})?"
 def parsed_lines(feed: str) -> str:
     """A feed's data lines with their typed values and the `reason` for which they are malformed, if any."""
     types = FEEDS[feed].types
-    values = ", ".join(f"TRY_CAST(f[{place}] AS {kind}) AS {name}" for place, (name, kind) in enumerate(types.items(), 1))
+    fields = list(enumerate(types.items(), 1))
+    values = ", ".join(f"TRY_CAST(f[{place}] AS {kind}) AS {name}" for place, (name, kind) in fields)
     faults = " ".join(
         f"""WHEN f[{place}] IS NOT NULL AND (
                 NOT regexp_full_match(f[{place}], '{_SPELLINGS.get(kind, _DECIMAL)}')
                 OR TRY_CAST(f[{place}] AS {kind}) IS NULL OR f[{place}] LIKE '0000-%') THEN 'invalid_{name}'"""
-        for place, (name, kind) in enumerate(types.items(), 1)
+        for place, (name, kind) in fields
         if kind != "string"
     )
     return f"""

@@ -41,7 +41,7 @@ def publish_batches(
         query_id = json.loads(target.root.read_text(f"{checkpoint}/metadata"))["id"]
         applied = target.current().notes.get(name, {"query": query_id, "batch": -1})
         if applied["query"] != query_id:
-            raise RuntimeError(f"The checkpoint of {name} was lost. Start it on a new target, or rows would be doubled.")
+            raise RuntimeError(f"The checkpoint of {name} was lost. Use a new target, or rows would be doubled.")
         if batch_id <= applied["batch"]:
             # The batch must still be computed, for the query's state to move on.
             batch.write.format("noop").mode("append").save()

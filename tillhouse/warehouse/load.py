@@ -1,6 +1,7 @@
 """The full warehouse load: audit, repair, dimensions, fact, checks, and only then publication."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillhouse.quality.checks import type_bounds_report
 from tillhouse.quality.postal_codes import repair_known_towns
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import ORDERS
+from tillhouse.sources.table import Table
 from tillhouse.sources.target import Draft, Release, Target
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.staging.load import Staging
@@ -73,17 +75,23 @@ def scratch_star(spark: SparkSession, data_dir: str) -> Release:
     return draft
 
 
-def key_report(warehouse: Release) -> DataFrame:
+def key_report(warehouse: Release, months: Sequence[int] | None = None) -> DataFrame:
     """Rows, repeated keys, rows with nulls and keys missing for the fact, for each table of the star.
 
     Date keys are computed, not looked up, and may lie outside the calendar, so they are not checked.
+    With `months`, only those partitions of the fact are read.
     """
-    return key_integrity([(table, warehouse.read(table)) for table in tables.STAR])
 
+    def checked_rows(table: Table) -> DataFrame:
+        rows = warehouse.read(table)
+        return rows.where(F.col(table.partition).isin(months)) if table.partition and months is not None else rows
 
-def require_sound_keys(warehouse: Release) -> dict[str, int]:
+    return key_integrity([(table, checked_rows(table)) for table in tables.STAR])
+
+
+def require_sound_keys(warehouse: Release, months: Sequence[int] | None = None) -> dict[str, int]:
     """Raise `CheckFailed` on any finding of `key_report`; otherwise return the tables' row counts."""
-    findings = key_report(warehouse).collect()
+    findings = key_report(warehouse, months).collect()
     if broken := [row for row in findings if row.repeated_keys or row.rows_with_nulls or row.missing_keys]:
         raise CheckFailed(f"The warehouse breaks its constraints: {broken}")
     return {row.table_name: row.row_count for row in findings}

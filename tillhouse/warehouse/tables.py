@@ -37,7 +37,9 @@ DISCOUNT_DIM = Table(
     key="discount_id",
     optional=("discount_descr",),
 )
-GEOGRAPHY_DIM = Table("geography_dim", {"geo_id": "bigint", **_texts(*LOCATION, "region", "manager_name")}, key="geo_id")
+GEOGRAPHY_DIM = Table(
+    "geography_dim", {"geo_id": "bigint", **_texts(*LOCATION, "region", "manager_name")}, key="geo_id"
+)
 PRODUCT_DIM = Table("product_dim", {"prod_id": "bigint", **_texts(*PRODUCT)}, key="prod_id")
 CUSTOMER_DIM = Table("customer_dim", {"cust_id": "bigint", **_texts(*CUSTOMER)}, key="cust_id")
 
