@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.inputs import FRACTION, MONEY, ORDERS, PEOPLE, RETURNS
+from tillhouse.sources.release import Release
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Release
 from tillhouse.staging.load import Staging
 
 ARROW_TYPES = {

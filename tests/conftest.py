@@ -6,7 +6,8 @@ from unittest.mock import patch
 import pytest
 
 from tillhouse.session import open_session
-from tillhouse.sources.target import Draft, Target
+from tillhouse.sources.release import Draft
+from tillhouse.sources.target import Target
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, which are over before the optimizing compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Bookkeeping that would cost more than such jobs themselves.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "1",
     }
     session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

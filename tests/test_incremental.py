@@ -10,7 +10,7 @@ from tillhouse.incremental.monthly_summary import MONTHLY_SUMMARY
 from tillhouse.incremental.warehouse import merge_returns, merge_updates
 from tillhouse.plans.refresh import reload_with_updates
 from tillhouse.sources.inputs import ORDER_UPDATES, RETURNS
-from tillhouse.sources.target import NotPublished
+from tillhouse.sources.release import NotPublished
 from tillhouse.warehouse.dimensions import extend_dimension, replace_dimension
 from tillhouse.warehouse.extract import extract_rows
 from tillhouse.warehouse.load import load_warehouse
@@ -130,3 +130,10 @@ def test_the_summary_follows_a_line_from_month_to_month(spark, target, batches,
         ("2019-06", 22, 1, True),
     ]
     assert shared_partitions(MONTHLY_SUMMARY, built, refreshed) == {"2018-01"}
+
+
+def test_a_mistyped_year_can_be_corrected_in_the_summary(spark, target):
+    staged = orders(spark, line(1, order_date="0219-03-07"))
+    monthly_summary.build(staged, target)
+    refreshed = monthly_summary.refresh(staged, frame(spark, ORDER_UPDATES, [update(1, "2020-01-01", 1)]), target)
+    assert values(refreshed.read(MONTHLY_SUMMARY), "year_month") == ["2019-03"]

@@ -6,14 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from tests.awkward_data import write_awkward_data, write_empty_data
 from tests.builders import values
 from tests.compare import assert_matches_sql, expected_rows
-from tillhouse.named_queries import AREAS, all_queries, queries_of
 from tillhouse.dashboards import sql as dashboards_sql
 from tillhouse.incremental import sql as incremental_sql
 from tillhouse.models import sql as models_sql
+from tillhouse.named_queries import AREAS, all_queries, queries_of
 from tillhouse.reports import sql as reports_sql
 from tillhouse.warehouse import sql as warehouse_sql
 from tillhouse.warehouse.tables import LINE_DIMENSIONS
@@ -136,6 +137,8 @@ def running_checks(request, spark, sample_data, tmp_path_factory):
         "empty": write_empty_data(tmp_path_factory.mktemp("empty")),
     }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # MLlib registers its picklers on first use, which can silently cut short a collect in another thread.
+    VectorAssembler(inputCols=["id"], outputCol="vector").transform(spark.range(1))
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["data"], case["name"]): pool.submit(check_query, spark, case["name"], folders[case["data"]])

@@ -13,7 +13,7 @@ from tests.builders import add_file, update
 from tests.compare import assert_matches_sql
 from tillhouse.cli import STREAMS
 from tillhouse.sources.inputs import ORDER_UPDATES, stream_input
-from tillhouse.sources.target import Draft
+from tillhouse.sources.release import Draft
 from tillhouse.streaming import sql
 from tillhouse.streaming.order_updates import start_upserts
 
@@ -35,7 +35,7 @@ def whole(tmp_path_factory):
 def test_batches_stops_and_replays_do_not_change_the_result(spark, target, tmp_path, whole, stopping_after, job):
     start, followed = STREAMS[job]
     table_name, statement = RESULTS[job]
-    publish = Draft._publish
+    publish = Draft.publish
 
     def deliver(part):
         for table in followed:
@@ -51,7 +51,7 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, target, tmp_p
         raise InterruptedError("stopped before Spark recorded the batch")
 
     deliver(0)
-    with patch.object(Draft, "_publish", publish_then_stop), pytest.raises(StreamingQueryException, match="stopped"):
+    with patch.object(Draft, "publish", publish_then_stop), pytest.raises(StreamingQueryException, match="stopped"):
         run()
     deliver(1)
     with stopping_after(table_name):

@@ -7,9 +7,10 @@ import pytest
 
 from tests.builders import frame, shared_partitions, values
 from tillhouse.session import concurrently
+from tillhouse.sources.release import NotPublished
 from tillhouse.sources.scratch import materialize, shared_folder, workspace
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import NotPublished, Target
+from tillhouse.sources.target import Target
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, optional=("text",))
 MONTHLY = Table("monthly", {"month": "string", "amount": "int"}, partition="month")
@@ -62,6 +63,8 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, target):
         second.replace_partitions(MONTHLY, frame(spark, MONTHLY, [("02", 20), ("04", 4)]), ["02", "03", "04"])
     assert sorted(values(target.current().read(MONTHLY))) == [("01", 1), ("02", 20), ("04", 4)]
     assert shared_partitions(MONTHLY, first, second) == {"01"}
+    assert target.unused_folders(keep_releases=2) == []
+    assert [local(folder).name for folder in target.unused_folders(keep_releases=1)] == ["month=02", "month=03"]
 
 
 def test_catalog_views_follow_the_latest_release(spark, tmp_path):

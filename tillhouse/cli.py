@@ -18,8 +18,9 @@ from tillhouse.operators.constraints import CheckFailed
 from tillhouse.plans import publishing, refresh
 from tillhouse.session import open_session
 from tillhouse.sources import inputs
+from tillhouse.sources.release import NotPublished, Release
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import NotPublished, Release, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.load import Staging, load_delivery
 from tillhouse.streaming import monthly_kpis, order_files, order_updates, returned_lines
 from tillhouse.warehouse import dimensions, extract, load, tables, totals

@@ -31,15 +31,15 @@ class DateRange(NamedTuple):
 
     def contains(self, column: str = "order_date") -> Column:
         """A plain comparison, which reaches the Parquet scan where a truncated date would not."""
-        return F.col(column).between(self.first, self.last)
+        return F.col(column).between(_literal(self.first), _literal(self.last))
 
     def days(self) -> Column:
         """An array of every day in the range."""
-        return F.sequence(F.lit(self.first), F.lit(self.last), F.expr("INTERVAL 1 DAY"))
+        return F.sequence(_literal(self.first), _literal(self.last), F.expr("INTERVAL 1 DAY"))
 
     def months(self) -> Column:
         """An array of the first day of every month that the range touches."""
-        return F.sequence(F.lit(self.first.replace(day=1)), F.lit(self.last), F.expr("INTERVAL 1 MONTH"))
+        return F.sequence(_literal(self.first.replace(day=1)), _literal(self.last), F.expr("INTERVAL 1 MONTH"))
 
 
 def period_start(day: Column | str, grain: str) -> Column:
@@ -82,3 +82,8 @@ def iso_year(day: Column | str) -> Column:
 def week_day(day: Column | str) -> Column:
     """The text `0` for Sunday through `6` for Saturday."""
     return (F.dayofweek(day) - 1).cast("string")
+
+
+def _literal(day: date) -> Column:
+    """A date constant. `F.lit` goes through Java's old calendar, which fails on mistyped years such as 0219."""
+    return F.expr(f"DATE '{day.isoformat()}'")

@@ -7,9 +7,10 @@ from tillhouse.functions.dates import month_key
 from tillhouse.incremental.versions import VERSION, newer_versions, replace_lines
 from tillhouse.operators.lookups import having_key
 from tillhouse.sources.inputs import ORDER_UPDATES
+from tillhouse.sources.release import Draft, Release
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft, Release, Target
+from tillhouse.sources.target import Target
 
 # `origin` is `kept` for a staged line, `updated` once it is replaced, and `inserted` for a line
 # that was never staged. Kept lines have no version.

@@ -11,8 +11,9 @@ from tillhouse.functions.measures import any_of, money_totals, order_count
 from tillhouse.incremental.versions import distinct_months, newer_versions, overlay, replace_lines
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import MONEY_TOTAL, ORDER_UPDATES
+from tillhouse.sources.release import Release
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 
 SUMMARIZED = ("row_id", "order_id", "order_date", "category", "sales", "profit")
 
@@ -71,7 +72,8 @@ def _ordered_in(months: list[date]) -> Column:
     """Besides the exact test, one date range per year, which lets the scan skip the files of other periods."""
     by_year = [list(of_year) for _, of_year in groupby(sorted(months), lambda month: month.year)]
     spans = (DateRange(found[0], DateRange.month(found[-1].year, found[-1].month).last) for found in by_year)
-    return any_of(span.contains() for span in spans) & order_month().isin(months)
+    exactly = month_key("order_date").isin([month.year * 100 + month.month for month in months])
+    return any_of(span.contains() for span in spans) & exactly
 
 
 def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, order_month
 from tillhouse.functions.measures import or_zero, total
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 
 log = logging.getLogger(__name__)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, margin, return_risk
 from tillhouse.sources.inputs import RETURNS, read_input, read_orders
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.release import Release
+from tillhouse.sources.target import Target
 
 TEST_YEAR = 2019
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import shipping_days, total
 from tillhouse.functions.ratios import quotient
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders, with_returned
 
 log = logging.getLogger(__name__)

@@ -55,25 +55,31 @@ def totals_by_level(
 def _first_occurrence_marks(levels: Mapping[str, Sequence[str]], columns: Sequence[str]) -> dict[str, Column]:
     """For each level, whether a row is its value's first in its group.
 
-    A value's window holds at most one row per cell, however frequent the value is. Levels that
-    refine one another share a sort order, so a hierarchy needs one sort and a cube of three needs three.
+    A value's window holds at most one row per cell, however frequent the value is.
     """
     common = [column for column in columns if all(column in level for level in levels.values())]
-    chains: list[list[str]] = []
-    chain_of = {}
-    for name, level in sorted(levels.items(), key=lambda item: len(item[1])):
-        if len(level) < len(columns):
-            chain = next((chain for chain in chains if set(chain) <= set(level)), None)
-            if chain is None:
-                chains.append(chain := [])
-            chain.extend([column for column in level if column not in chain and column not in common])
-            chain_of[name] = chain
+    coarser = {
+        name: [column for column in level if column not in common]
+        for name, level in levels.items()
+        if len(level) < len(columns)
+    }
+    marks = dict.fromkeys(levels, F.lit(True))
+    for name, order in _sort_orders(coarser).items():
+        window = Window.partitionBy("_hash", "_value", "_kind", *common).orderBy(*order or ["_kind"])
+        # `_kind` is never null, so comparing it marks the first row, which has no row before it.
+        compared = ["_kind", *coarser[name]]
+        marks[name] = ~all_of(F.col(column).eqNullSafe(F.lag(column).over(window)) for column in compared)
+    return marks
+
 
-    def mark(name: str) -> Column:
-        if name not in chain_of:
-            return F.lit(True)
-        ordered = Window.partitionBy("_hash", "_value", "_kind", *common).orderBy(*chain_of[name] or ["_kind"])
-        compared = ["_kind", *(column for column in levels[name] if column not in common)]
-        return ~all_of(F.col(column).eqNullSafe(F.lag(column).over(ordered)) for column in compared)
+def _sort_orders(levels: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    """For each level, a sort order that starts with its columns.
 
-    return {name: mark(name) for name in levels}
+    Levels that refine one another share an order, so a hierarchy needs one sort and a cube of three needs three.
+    """
+    orders: dict[str, list[str]] = {}
+    for name, level in sorted(levels.items(), key=lambda item: len(item[1])):
+        shared = next((order for order in orders.values() if set(order) <= set(level)), [])
+        shared.extend([column for column in level if column not in shared])
+        orders[name] = shared
+    return orders

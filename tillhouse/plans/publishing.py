@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tillhouse.dashboards.pages import Dashboard
 from tillhouse.functions.dates import DateRange
 from tillhouse.reports import profit, returns, year_over_year
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.release import Release
+from tillhouse.sources.target import Target
 from tillhouse.staging.load import Staging
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.measures import total
 from tillhouse.incremental.versions import latest_versions, overlay
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize, workspace
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.load import FILE_LEDGER, Staging, load_delivery
 from tillhouse.warehouse.extract import publish_extract
 from tillhouse.warehouse.load import load_warehouse

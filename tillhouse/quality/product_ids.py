@@ -8,9 +8,10 @@ from tillhouse.operators.lookups import attach
 from tillhouse.operators.numbering import with_position
 from tillhouse.quality.ambiguous_keys import products
 from tillhouse.sources.inputs import ORDERS, PRODUCT
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 
 PRODUCT_VARIANTS = Table("product_variants", {**dict.fromkeys(PRODUCT, "string"), "variant_no": "int"})
 CLEANED_LINES = Table("cleaned_order_lines", {**ORDERS.types, "variant_no": "int"})

@@ -9,8 +9,8 @@ from tillhouse.functions.measures import money_totals, none_null, total
 from tillhouse.operators.lookups import attach
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import CUSTOMER, LOCATION, MONEY_TOTAL, PRODUCT
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.target import Release
 from tillhouse.warehouse.totals import daily_totals
 
 CUSTOMER_KEY = ("customer_id", "customer_name")

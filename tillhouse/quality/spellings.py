@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count
 from tillhouse.operators.lookups import lookup
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 
 VARIANTS = "spelling_variants"
 STANDARDIZED_LINES = "standardized_order_lines"

@@ -1,145 +1,22 @@
 """Write, audit, publish: how jobs replace tables without a reader ever seeing half a load.
 
-A job writes each table to a new folder, checks what it wrote, and then creates one small release
-file that lists the folders now in use:
-
-    <target>/sales_fact/run=20200131T020000-5f3a9c1e/month_id=202001/part-....parquet
-    <target>/_releases/00000007.json
-
-Until that file exists, readers get the previous release. A stopped run therefore changes nothing,
-and running it again doubles nothing. No folder is overwritten or deleted here; a retention job
-can ask `Target.unused_folders` what to remove. One job at a time may write to a target.
+A job writes its tables to new folders, checks what it wrote, and only then publishes them as a
+release. Until then readers get the previous release. A stopped run therefore changes nothing, and
+running it again doubles nothing. No published folder is overwritten or deleted here; a retention
+job can ask `Target.unused_folders` what to remove. One job at a time may write to a target.
 """
 
-import json
-import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict
-from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_files import EXPORT_OPTIONS
 from tillhouse.sources.folder import Folder
+from tillhouse.sources.release import RELEASES, Draft, Release, release_file
 from tillhouse.sources.scratch import scratch_folder, workspace
-from tillhouse.sources.table import Table
-
-RELEASES = "_releases"
-FORMAT_OPTIONS = {"parquet": {}, "csv": EXPORT_OPTIONS}
-
-
-class NotPublished(LookupError):
-    """A release lacks a table that was asked for."""
-
-
-class Release:
-    """A set of tables that were published together. `notes` holds what jobs recorded beside them."""
-
-    def __init__(self, target: "Target", number: int):
-        self.spark = target.spark
-        self.number = number
-        self._root = target.root
-        content = json.loads(self._root.read_text(_release_file(number))) if number else {}
-        self.tables = {name: Table(**fields) for name, fields in content.get("tables", {}).items()}
-        self.notes: dict = content.get("notes", {})
-        self._folders: dict[str, list[str]] = content.get("folders", {})
-
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's files, for tools that read them directly."""
-        return [f"{self._root.path}/{name}/{folder}" for folder in self._folders[name]]
-
-    def read(self, table: Table | str) -> DataFrame:
-        name = table if isinstance(table, str) else table.name
-        if name not in self.tables:
-            raise NotPublished(f"No table {name} has been published in {self._root.path}.")
-        return self._read_folders(self.tables[name], self._folders[name])
-
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if table.name in self.tables else table.empty(self.spark)
-
-    def row_counts(self, names: Iterable[str]) -> DataFrame:
-        """`table_name` and `row_count` of each table, counted from its files."""
-        size = F.count("*").alias("row_count")
-        counts = (self.read(name).agg(F.lit(name).alias("table_name"), size) for name in names)
-        return reduce(DataFrame.union, counts)
-
-    def register(self, namespace: str) -> None:
-        """Create a catalog namespace if it is absent, and point its views at this release's Parquet tables."""
-        location = _sql_text(f"{self._root.path}/_catalog")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {location}")
-        views = (
-            f"CREATE OR REPLACE VIEW `{namespace}`.`{table.name}` AS {self._select(table)}"
-            for table in self.tables.values()
-            if table.format == "parquet"
-        )
-        concurrently(self.spark, *(partial(self.spark.sql, view) for view in views))
-
-    def _select(self, table: Table) -> str:
-        base, folders = f"{self._root.path}/{table.name}", ",".join(self._folders[table.name])
-        if not folders:
-            return table.empty_query
-        files = f"parquet.`{base}/{{{folders}}}` WITH ('basePath' = {_sql_text(base)})"
-        return f"SELECT {', '.join(table.casts())} FROM {files}"
-
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        base = f"{self._root.path}/{table.name}"
-        options = {"basePath": base, **FORMAT_OPTIONS[table.format]}
-        reader = self.spark.read.schema(f"{table.ddl}, run string").options(**options)
-        return reader.load([f"{base}/{folder}" for folder in folders], table.format).selectExpr(*table.quoted_columns)
-
-
-class Draft(Release):
-    """The next release while it is written. Reading it shows the changes made so far."""
-
-    def replace(self, table: Table | str, rows: DataFrame) -> None:
-        """Replace a whole table. One given by name takes the columns that `rows` has."""
-        self._write(Table.like(table, rows) if isinstance(table, str) else table, rows, kept=[])
-
-    def clear(self, table: Table) -> None:
-        self.tables[table.name] = table
-        self._folders[table.name] = []
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, and return them as read back."""
-        return self._read_folders(table, self._write(table, rows, kept=self._folders.get(table.name, [])))
-
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
-        """Replace the listed partitions, also those that `rows` leave empty. The others keep their files."""
-        replaced = tuple(f"/{table.partition}={value}" for value in values)
-        stored = [part for folder in self._folders.get(table.name, []) for part in self._partitions(table, folder)]
-        self._write(table, rows, kept=[part for part in stored if not part.endswith(replaced)])
-
-    def _partitions(self, table: Table, folder: str) -> list[str]:
-        """The partition folders of a whole run, or `folder` itself if it is one."""
-        if "/" in folder:
-            return [folder]
-        names = self._root.names(f"{table.name}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{table.partition}=")]
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> list[str]:
-        run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rows = table.conform(rows)
-        if table.partition:
-            # Gathers small partitions into one file each and spreads large ones over many tasks.
-            rows = rows.hint("rebalance", table.partition)
-        path = f"{self._root.path}/{table.name}/{run}"
-        rows.write.options(**FORMAT_OPTIONS[table.format]).save(path, table.format, partitionBy=table.partition)
-        added = [run] if not table.partition or self._partitions(table, run) else []
-        self.tables[table.name] = table
-        self._folders[table.name] = kept + added
-        return added
-
-    def _publish(self) -> None:
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        content = json.dumps({"tables": tables, "folders": self._folders, "notes": self.notes}, indent=1)
-        self._root.create_text(_release_file(self.number + 1), content)
-        self.number += 1
+from tillhouse.sources.views import register_views
 
 
 class Target:
@@ -166,18 +43,18 @@ class Target:
 
     def current(self) -> Release:
         """The latest release; one without tables if nothing has been published."""
-        return Release(self, self._latest_number())
+        return Release(self.spark, self.root, self._latest_number())
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Change tables inside the block. They are published together when it ends without an error."""
-        draft = Draft(self, self._latest_number())
+        draft = Draft(self.spark, self.root, self._latest_number())
+        namespace = draft.notes["namespace"] = self.namespace or draft.notes.get("namespace")
         with workspace(self.spark):
             yield draft
-        draft.notes["namespace"] = self.namespace or draft.notes.get("namespace")
-        draft._publish()
-        if draft.notes["namespace"]:
-            draft.register(draft.notes["namespace"])
+        draft.publish()
+        if namespace:
+            register_views(draft, namespace)
 
     def publish(self, results: Mapping[str, DataFrame]) -> Release:
         """Replace one table per named result, writing them side by side."""
@@ -193,27 +70,24 @@ class Target:
         return draft
 
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
-        """The run folders that none of the latest releases reads. Ask only while no job is writing."""
+        """The run and partition folders that none of the latest releases reads. Ask only while no job is writing."""
         if keep_releases < 1:
             raise ValueError("The current release must be kept.")
-        releases = [Release(self, number) for number in self._release_numbers()[-keep_releases:]]
-        used = {
-            (name, folder.split("/")[0])
-            for release in releases
-            for name, folders in release._folders.items()
-            for folder in folders
-        }
-        return [
-            f"{self.root.path}/{name}/{run}"
-            for name in sorted({name for release in releases for name in release.tables})
-            for run in self.root.names(name)
-            if run.startswith("run=") and (name, run) not in used
-        ]
+        releases = [Release(self.spark, self.root, number) for number in self._release_numbers()[-keep_releases:]]
+        used = {f"{name}/{folder}" for kept in releases for name in kept.tables for folder in kept.folders[name]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self.root.names(parent) if "=" in name):
+                if folder not in used:
+                    yield from unused_in(folder) if folder in partly_used else [f"{self.root.path}/{folder}"]
+
+        return [folder for name in sorted(self.current().tables) for folder in unused_in(name)]
 
     def _latest_number(self) -> int:
         """Lists the releases only once, since a stream adds one for every batch."""
         number = self._latest_seen or max(self._release_numbers(), default=0)
-        while self.root.exists(_release_file(number + 1)):
+        while self.root.exists(release_file(number + 1)):
             number += 1
         self._latest_seen = number
         return number
@@ -225,11 +99,3 @@ class Target:
 def written(name: str, rows: DataFrame) -> DataFrame:
     """Publish `rows` as a table in a scratch target and return them as read back."""
     return Target.scratch(rows.sparkSession, name).publish({name: rows}).read(name)
-
-
-def _release_file(number: int) -> str:
-    return f"{RELEASES}/{number:08d}.json"
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,8 +11,9 @@ from tillhouse.operators.constraints import CheckFailed
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import land_files
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS, PEOPLE, RETURNS, read_input
+from tillhouse.sources.release import Release
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Release, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.parse import FEEDS, is_skipped, malformed_lines, valid_records
 
 # Staged rows keep the line and file that they came from.

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import order_month
 from tillhouse.functions.measures import line_count, money_totals
 from tillhouse.sources.inputs import MONEY_TOTAL
+from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft, Target
+from tillhouse.sources.target import Target
 from tillhouse.streaming.sightings import first_sightings
 from tillhouse.streaming.sink import add_to_totals, publish_batches
 

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import MONEY_TOTAL
+from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.load import MALFORMED_LINES, STAGED
 from tillhouse.staging.parse import malformed_lines, valid_records
 from tillhouse.streaming.sink import add_to_totals, publish_batches

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.inputs import ORDERS
+from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_order_ids
 from tillhouse.streaming.sink import publish_batches
 
@@ -21,15 +22,23 @@ def start_matching(
     """Append each distinct returned line to `returned_lines` as soon as both it and its return are known.
 
     Adaptive execution does not split a stream's hot keys, so an order's lines are dealt over `salts`
-    state keys and its return is copied to each. Copies of a line are dropped within each salt and
-    then across salts. `salts` must stay the same for the life of the target.
+    state keys and its return is copied to each. `salts` must stay the same for the life of the target.
     """
-    columns = RETURNED_LINES.columns
-    lines = orders.where(F.isnotnull("order_id")).select(*columns, (F.rand(0) * salts).cast("int").alias("salt"))
-    returned = returned_order_ids(returns).dropDuplicates().withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    matches = lines.join(returned, ["order_id", "salt"]).dropDuplicates().select(*columns).dropDuplicates()
+
+    def salted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("salt", (F.rand(0) * salts).cast("int"))
+
+    lines = salted(orders.where(F.isnotnull("order_id")).select(*RETURNED_LINES.columns))
+    returned = _drop_copies(salted(returned_order_ids(returns)))
+    for_every_salt = returned.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    matches = _drop_copies(lines.join(for_every_salt, ["order_id", "salt"]))
     return publish_batches(matches, target, "returned_lines", _append, every)
 
 
+def _drop_copies(salted: DataFrame) -> DataFrame:
+    """Drop copies within each salt first, so that at most one per salt reaches the task that decides."""
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+
 def _append(draft: Draft, matches: DataFrame) -> None:
     draft.append(RETURNED_LINES, matches)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import total
 from tillhouse.session import default_settings
+from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft, Target
+from tillhouse.sources.target import Target
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -7,8 +7,8 @@ from tillhouse.functions.dates import DateRange, date_key, iso_year, week_day, y
 from tillhouse.functions.measures import none_null
 from tillhouse.operators.numbering import with_dense_key
 from tillhouse.sources.inputs import LOCATION
+from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft
 from tillhouse.staging.enrich import region_managers
 from tillhouse.warehouse.tables import CALENDAR_DAYS, GEOGRAPHY_DIM, KEPT_STATUS, RETURNED_STATUS
 

@@ -9,8 +9,8 @@ from tillhouse.operators.constraints import distinct_versions, repeated_keys
 from tillhouse.operators.lookups import attach
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import ORDERS
+from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.target import Release
 from tillhouse.staging.enrich import managers_per_region, with_returned
 from tillhouse.warehouse.dimensions import as_attributes, attributes
 from tillhouse.warehouse.tables import KEPT_STATUS, LINE_DIMENSIONS, RETURNED_STATUS, SALES_FACT

@@ -15,8 +15,9 @@ from tillhouse.quality.checks import type_bounds_report
 from tillhouse.quality.postal_codes import repair_known_towns
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import ORDERS
+from tillhouse.sources.release import Draft, Release
 from tillhouse.sources.table import Table
-from tillhouse.sources.target import Draft, Release, Target
+from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse import tables

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money_totals, total
 from tillhouse.functions.ratios import rounded
 from tillhouse.operators.lookups import with_total_count
-from tillhouse.sources.target import Release
+from tillhouse.sources.release import Release
 from tillhouse.warehouse.extract import with_order_day
 from tillhouse.warehouse.tables import GEOGRAPHY_DIM, KEPT_STATUS, SALES_FACT
 
