@@ -56,11 +56,13 @@ def test_reports_are_replaced_for_the_given_periods(home, tmp_path, published):
     assert values(published(tmp_path, "top_product_days"), "product_name") == ["Lamp"]
 
 
-def test_the_dashboard_takes_its_month_and_filters(home, tmp_path, published):
+@pytest.mark.parametrize(("source", "flags"), [("stg", []), ("bi", ["--from-extract"])])
+def test_the_dashboard_takes_its_month_and_filters(home, tmp_path, published, source, flags):
     selection = ["--month", "2019-03", "--filter", "product_name=Lamp", "--years", 2]
-    run("publish-dashboard", home / "stg", tmp_path, *selection)
+    run("publish-dashboard", home / source, tmp_path, *selection, *flags)
     assert ("sales", 100, 0, 100) in values(published(tmp_path, "month_scorecard"))
     assert published(tmp_path, "dense_monthly_series").count() == 24
+    assert values(published(tmp_path, "yearly_trends"), "year") == [2019]
 
 
 @pytest.mark.parametrize(

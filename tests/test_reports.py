@@ -68,7 +68,7 @@ def test_managers_without_orders_are_not_ranked(shop):
 
 
 def test_february_is_compared_with_all_of_a_leap_february(shop):
-    card = Dashboard(DateRange.month(2017, 2), filters={}).month_scorecard(shop.orders)
+    card = Dashboard(DateRange.month(2017, 2), scorecard_filters={}).month_scorecard(shop.orders)
     assert values(card.where("metric = 'sales'")) == [("sales", 80, 200, -120)]
 
 

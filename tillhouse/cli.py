@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.dashboards.filters import select_lines
 from tillhouse.dashboards.pages import Dashboard
 from tillhouse.functions.dates import DateRange
 from tillhouse.incremental import current_orders, monthly_summary
@@ -69,14 +70,18 @@ def publish_reports(spark: SparkSession, options: Options) -> Release:
 
 
 def publish_dashboard(spark: SparkSession, options: Options) -> Release:
-    """Write the eight dashboard tables from the staged orders."""
+    """Write the eight dashboard tables from the staged orders, or from a published extract."""
     filters: dict[str, list[str]] = {}
     for column, value in options.filter:
         filters.setdefault(column, []).append(value)
     highlighted = DateRange(*options.highlight) if options.highlight else options.month
     last_year = options.month.last.year
-    dashboard = Dashboard(options.month, filters, highlighted, last_year - options.years + 1, last_year)
-    return publishing.publish_dashboard(_orders(spark, options), _target(spark, options), dashboard)
+    dashboard = Dashboard(options.month, {}, highlighted, last_year - options.years + 1, last_year)
+    if options.from_extract:
+        lines = extract.as_order_lines(Target(spark, options.source).current().read(extract.EXTRACT))
+    else:
+        lines = _orders(spark, options)
+    return publishing.publish_dashboard(select_lines(lines, filters), _target(spark, options), dashboard)
 
 
 def merge_updates(spark: SparkSession, options: Options) -> Release:
@@ -196,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--filter", action="append", default=[], type=pair, metavar="COLUMN=VALUE")
     dashboard.add_argument("--highlight", nargs=2, type=date.fromisoformat, metavar="DAY", help="by default the month")
     dashboard.add_argument("--years", type=int, default=4, help="the number of years on the time axis")
+    dashboard.add_argument("--from-extract", action="store_true", help="the source is the target of export-extract")
 
     streaming = job(stream, "a data folder")
     streaming.add_argument("--job", choices=STREAMS, required=True)

@@ -15,12 +15,12 @@ from tillhouse.functions.dates import DateRange, year_month
 class Dashboard:
     """What is selected on the dashboard. Each method turns order lines into the table of its name.
 
-    `month` and `filters` apply to the scorecard, `highlighted` to the trend, and the years to the
-    charts that have a fixed time axis.
+    `month` applies to the scorecard, `highlighted` to the trend, and the years to the charts that
+    have a fixed time axis. To filter every table, filter the lines.
     """
 
     month: DateRange = DateRange.month(2019, 3)
-    filters: Filters = field(default_factory=lambda: {"region": ["Coast", "Plains"]})
+    scorecard_filters: Filters = field(default_factory=lambda: {"region": ["Coast", "Plains"]})
     highlighted: DateRange = DateRange(date(2019, 2, 15), date(2019, 4, 14))
     first_year: int = 2016
     last_year: int = 2019
@@ -41,7 +41,7 @@ class Dashboard:
     def month_scorecard(self, lines: DataFrame) -> DataFrame:
         # The whole earlier month counts, also where it is a February with a leap day.
         prior_month = DateRange.month(self.month.first.year - 1, self.month.first.month)
-        card = scorecards.scorecard(lines, self.month, self.filters, prior_days=prior_month)
+        card = scorecards.scorecard(lines, self.month, self.scorecard_filters, prior_days=prior_month)
         return card.drop("change_percent", "direction")
 
     def signed_profit_growth(self, lines: DataFrame) -> DataFrame:

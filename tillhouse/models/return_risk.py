@@ -106,16 +106,14 @@ def _fit(orders: DataFrame, features: list[str]) -> Column:
     cells = orders.groupBy(*features).agg(
         F.count("*").alias("orders"), F.avg(F.col("returned").cast("double")).alias("share")
     )
-    cells = VectorAssembler(inputCols=features, outputCol="features").transform(cells).drop(*features).persist()
-    try:
-        seen, returned = cells.agg(total("orders"), total(F.round(F.col("orders") * F.col("share")))).first()
-        if returned in (0, seen):
-            # With only one outcome there is nothing to tell apart; the smoothed return rate is all that is known.
-            return F.lit((returned + 1) / (seen + 2))
-        model = GeneralizedLinearRegression(
-            family="binomial", labelCol="share", weightCol="orders", regParam=RIDGE_PENALTY, tol=1e-3
-        ).fit(cells)
-    finally:
-        cells.unpersist()
+    cells = materialize(cells, "feature-cells")
+    seen, returned = cells.agg(total("orders"), total(F.round(F.col("orders") * F.col("share")))).first()
+    if returned in (0, seen):
+        # With only one outcome there is nothing to tell apart; the smoothed return rate is all that is known.
+        return F.lit((returned + 1) / (seen + 2))
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="share", weightCol="orders", regParam=RIDGE_PENALTY, tol=1e-3
+    )
+    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cells))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import total
@@ -53,7 +53,7 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(target.spark, STATE_SETTINGS):
+    with default_settings(target.spark, _state_settings(target.spark)):
         return writer.start(checkpointLocation=f"{target.root.path}/{checkpoint}")
 
 
@@ -61,3 +61,11 @@ def add_to_totals(draft: Draft, table: Table, keys: Sequence[str], increments: D
     """Add `increments` to a table of running totals, whose columns are `keys` and sums."""
     sums = (total(column).alias(column) for column in table.columns if column not in keys)
     draft.replace(table, draft.read_or_empty(table).union(table.conform(increments)).groupBy(*keys).agg(*sums))
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens its own stores, so one machine gets a partition per core instead of 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_SETTINGS
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
