@@ -46,7 +46,8 @@ def test_monthly_reports_look_twelve_rows_back_across_a_gap(spark):
 
 
 def test_signed_growth_matches_months_by_date_and_is_positive_after_a_loss(shop):
-    growth = dict(values(trends.signed_growth(shop.orders, []), "order_month", "growth_percent"))
+    months = trends.signed_growth(shop.orders, [], "profit", F.sum("profit"))
+    growth = dict(values(months, "order_month", "growth_percent"))
     assert {month: percent for month, percent in growth.items() if percent is not None} == {"2017-01-01": 250}
 
 
@@ -99,6 +100,31 @@ def test_best_and_worst_work_for_any_dimension_and_metric(shop):
     ]
 
 
+def test_a_pivot_takes_a_calculated_field(shop):
+    per_order = {"basket": F.sum("sales") / F.count_distinct("order_id")}
+    pivot = breakdowns.year_pivot(shop.orders, ["state"], range(2016, 2019), per_order, changes=["basket"])
+    assert pivot.columns[-3:] == ["basket_2018", "basket_change_2017", "basket_change_2018"]
+    assert sorted(values(pivot)) == [
+        ("Iowa", 200, 80, 160, -120, 80),
+        ("Massachusetts", None, None, 105, None, None),
+        ("Vermont", 150, 300, None, 150, None),
+    ]
+
+
+def test_year_to_date_compares_a_leap_day_with_the_28th(spark):
+    days = ["2015-02-28", "2015-03-01", "2016-02-29"]
+    lines = orders(spark, *(line(1, order_date=day, customer_id=day) for day in days * 2))
+    rows = trends.year_to_date(lines, "region", 2016, 2017).drop("region")
+    found = {day: tuple(figures) for day, *figures in values(rows)}
+    assert len(found) == 731
+    assert [found[day] for day in ("2016-02-29", "2016-03-01", "2017-02-28", "2017-03-01")] == [
+        (200, 1, 200, 1),
+        (200, 1, 400, 2),
+        (0, 0, 0, 0),
+        (0, 0, 200, 1),
+    ]
+
+
 def test_a_customer_counts_once_at_every_grain(shop):
     levels = breakdowns.date_levels(shop.orders.where("year(order_date) = 2018"), ["year", "quarter"])
     assert sorted(values(levels, "grain", "period_start", "order_count", "customer_count")) == [

@@ -65,6 +65,8 @@ def test_the_star_can_be_queried_in_sql(spark, warehouse):
 def test_every_table_can_be_listed_with_its_size(warehouse):
     sizes = [totals.listing(warehouse, table.name).first().total_rows for table in tables.STAR]
     assert sizes == [10_959, 2, 1, 1, 4, 2, 3, 4]
+    by_manager = totals.listing(warehouse, tables.GEOGRAPHY_DIM.name, order_by=["manager_name"])
+    assert values(by_manager, "manager_name") == ["Cora", "Cora", "Ines", "Ivo"]
 
 
 def test_yearly_totals_follow_iso_years_within_the_calendar(warehouse):

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, order_month, period_start, year_month
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import Metrics, named
 from tillhouse.operators.rollups import totals_by_level
-from tillhouse.sources.inputs import MONEY_TOTAL
 
 AMOUNTS = ("sales", "profit")
 COUNTS = {"order_count": "order_id", "customer_count": "customer_id"}
@@ -20,22 +19,29 @@ def kpis_by_level(lines: DataFrame, levels: Mapping[str, Sequence[str]]) -> Data
     return totals_by_level(lines.where(F.isnotnull("order_date")), levels, AMOUNTS, COUNTS)
 
 
-def year_pivot(lines: DataFrame, rows: Sequence[str], first_year: int, last_year: int) -> DataFrame:
-    """Sales and profit with the years as columns, and profit's change as an amount. Empty cells are null."""
-    years = list(range(first_year, last_year + 1))
+def year_pivot(
+    lines: DataFrame, rows: Sequence[str], years: range, metrics: Metrics, changes: Sequence[str] = ()
+) -> DataFrame:
+    """A pivot table with a column `<metric>_<year>` for each metric and year. Empty cells are null.
+
+    The metrics named in `changes` also get `<metric>_change_<year>`, the difference from the year before.
+    """
     cells = (
-        lines.where(DateRange.years(first_year, last_year).contains())
-        .withColumn("year", F.year("order_date"))
+        lines.where(DateRange.years(years[0], years[-1]).contains())
+        .groupBy(*rows, F.year("order_date").alias("year"))
+        .agg(F.struct(*named(metrics)).alias("cell"))
         .groupBy(*rows)
-        .pivot("year", years)
-        .agg(*(F.sum(amount).alias(amount) for amount in AMOUNTS))
+        .pivot("year", list(years))
+        .agg(F.first("cell"))
     )
-    changes = (
-        (F.col(f"{year}_profit") - F.col(f"{earlier}_profit")).cast(MONEY_TOTAL).alias(f"profit_change_{year}")
+    types = {field.name: field.dataType for field in cells.schema[-1].dataType}
+    values = (F.col(f"{year}.{name}").alias(f"{name}_{year}") for name in metrics for year in years)
+    differences = (
+        (F.col(f"{year}.{name}") - F.col(f"{earlier}.{name}")).cast(types[name]).alias(f"{name}_change_{year}")
+        for name in changes
         for earlier, year in pairwise(years)
     )
-    values = (F.col(f"{year}_{amount}").alias(f"{amount}_{year}") for amount in AMOUNTS for year in years)
-    return cells.select(*rows, *values, *changes)
+    return cells.select(*rows, *values, *differences)
 
 
 def date_levels(lines: DataFrame, grains: Sequence[str] = ("year", "month", "day")) -> DataFrame:
@@ -59,15 +65,15 @@ def filter_cube(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return cube.select(year_month("order_month").alias("year_month"), *flags, *dimensions, *AMOUNTS, *COUNTS)
 
 
-def long_form(lines: DataFrame, dimensions: Mapping[str, Column], metrics: Sequence[str] = AMOUNTS) -> DataFrame:
+def long_form(lines: DataFrame, dimensions: Mapping[str, Column], metrics: Metrics) -> DataFrame:
     """One `amount` per `dimension`, `member` and `metric`, for charts whose metric can be switched."""
     members = (
         F.struct(F.lit(name).alias("dimension"), member.cast("string").alias("member"))
         for name, member in dimensions.items()
     )
     return (
-        lines.select(F.inline(F.array(*members)), *metrics)
+        lines.select(F.inline(F.array(*members)), "*")
         .groupBy("dimension", "member")
-        .agg(*(total(metric).alias(metric) for metric in metrics))
+        .agg(*named(metrics))
         .unpivot(["dimension", "member"], list(metrics), "metric", "amount")
     )

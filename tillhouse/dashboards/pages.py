@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.dashboards import breakdowns, scorecards, trends
 from tillhouse.dashboards.filters import Filters
 from tillhouse.functions.dates import DateRange, year_month
+from tillhouse.functions.measures import money_metrics, total
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,14 @@ class Dashboard:
         return card.drop("change_percent", "direction")
 
     def signed_profit_growth(self, lines: DataFrame) -> DataFrame:
-        return trends.signed_growth(lines, ["subcategory"])
+        return trends.signed_growth(lines, ["subcategory"], "profit", total("profit"))
 
     def dense_monthly_series(self, lines: DataFrame) -> DataFrame:
         return trends.dense_months(lines, "state", DateRange.years(self.first_year, self.last_year))
 
     def category_year_pivot(self, lines: DataFrame) -> DataFrame:
-        return breakdowns.year_pivot(lines, ["category", "subcategory"], self.first_year, self.last_year)
+        years, sums = range(self.first_year, self.last_year + 1), {"sales": F.sum("sales"), "profit": F.sum("profit")}
+        return breakdowns.year_pivot(lines, ["category", "subcategory"], years, sums, changes=["profit"])
 
     def yearly_trends(self, lines: DataFrame) -> DataFrame:
         return trends.yearly_changes(lines, ["region", "segment"])
@@ -63,4 +65,5 @@ class Dashboard:
         return breakdowns.date_levels(lines)
 
     def metrics_by_dimension(self, lines: DataFrame) -> DataFrame:
-        return breakdowns.long_form(lines, {"state": F.col("state"), "year_month": year_month("order_date")})
+        dimensions = {"state": F.col("state"), "year_month": year_month("order_date")}
+        return breakdowns.long_form(lines, dimensions, money_metrics())

@@ -13,12 +13,12 @@ from tillhouse.operators.periods import with_every_period, with_year_earlier
 from tillhouse.sources.inputs import MONEY_TOTAL
 
 
-def signed_growth(lines: DataFrame, by: Sequence[str], amount: str = "profit") -> DataFrame:
-    """Monthly growth of an amount over the absolute value a year earlier, so that from -40 to 60 is +250."""
-    months = lines.where(F.isnotnull("order_date")).groupBy(*by, order_month()).agg(total(amount).alias(amount))
-    compared = with_year_earlier(months, [*by, F.month("order_month")], F.year("order_month"), [amount])
-    prior = F.col(f"prior_{amount}")
-    return compared.withColumn("growth_percent", percent(F.col(amount) - prior, F.abs(prior)))
+def signed_growth(lines: DataFrame, by: Sequence[str], name: str, metric: Column) -> DataFrame:
+    """Monthly growth of a metric over its absolute value a year earlier, so that from -40 to 60 is +250."""
+    months = lines.where(F.isnotnull("order_date")).groupBy(*by, order_month()).agg(metric.alias(name))
+    compared = with_year_earlier(months, [*by, F.month("order_month")], F.year("order_month"), [name])
+    prior = F.col(f"prior_{name}")
+    return compared.withColumn("growth_percent", percent(F.col(name) - prior, F.abs(prior)))
 
 
 def dense_months(lines: DataFrame, by: str, days: DateRange) -> DataFrame:

@@ -1,21 +1,32 @@
 """The business measures, defined once for every report and dashboard."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Aggregates by name. Any aggregate expression will do, which makes it a chart's calculated field.
+Metrics = Mapping[str, Column]
+
+
+def named(metrics: Metrics) -> list[Column]:
+    return [metric.alias(name) for name, metric in metrics.items()]
+
 
 def total(amount: Column | str) -> Column:
     """An exact sum that is 0, not null, without values."""
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def money_metrics() -> Metrics:
+    return {"sales": total("sales"), "profit": total("profit")}
+
+
 def money_totals() -> list[Column]:
     """The aggregates `sales` and `profit`."""
-    return [total("sales").alias("sales"), total("profit").alias("profit")]
+    return named(money_metrics())
 
 
 def line_count() -> Column:

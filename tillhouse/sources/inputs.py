@@ -66,6 +66,9 @@ PRODUCT = ("product_id", "product_name", "category", "subcategory")
 # The only flag that marks an order as returned.
 RETURNED_FLAG = "Yes"
 
+# A stream works off a backlog in batches of about this size, so that a stop loses little progress.
+BATCH_BYTES = 100 * 2**30
+
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
@@ -77,8 +80,7 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input as a stream: files added to its folder arrive as new batches."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(table.ddl).options(**batch_size)
     # A stream refuses a plain file as its path but takes a pattern, which matches a file or a folder alike.
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
