@@ -12,7 +12,7 @@ from tillhouse.operators.lookups import attach, having_key, with_total_count
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.warehouse.dimensions import replace_dimension
-from tillhouse.warehouse.fact import fact_rows, screen
+from tillhouse.warehouse.fact import screen
 from tillhouse.warehouse.tables import LINE_DIMENSIONS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -62,7 +62,7 @@ def test_the_fact_load_splits_a_hot_customer_product_and_order(spark, target, lo
     with target.draft() as draft:
         for dimension in LINE_DIMENSIONS:
             replace_dimension(draft, dimension, lines, people)
-    facts = fact_rows(screen(lines, people), returned_orders(returns), draft)
+    facts = screen(lines, people).facts(returned_orders(returns), draft)
     assert {"customer_id", "product_id", "order_id"} <= set(re.findall(r"skew=true\) \[(\w+)", final_plan(facts)))
     assert (facts.count(), facts.where("status_id = 1").count()) == (30_000, 10_000)
 

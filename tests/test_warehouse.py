@@ -122,7 +122,8 @@ def test_a_reload_after_a_stop_leaves_nothing_stale(spark, target, stopping_afte
     ],
 )
 def test_a_faulty_fact_is_not_published(spark, target, fault, message):
-    faulty = patch("tillhouse.warehouse.load.fact_rows", lambda *arguments: fault(fact.fact_rows(*arguments)))
+    facts = fact.ScreenedLines.facts
+    faulty = patch.object(fact.ScreenedLines, "facts", lambda *arguments: fault(facts(*arguments)))
     with faulty, pytest.raises(CheckFailed, match=message):
         load_warehouse(staging(spark, [line(1), line(2)]), target)
     assert not target.current().tables

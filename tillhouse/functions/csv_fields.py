@@ -21,7 +21,8 @@ SPELLINGS = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
-# Spellings that are valid at a glance: too short to overflow, or a day that every month has.
+# Spellings that are valid at a glance: a day that every month has, or a number too short to
+# overflow. The narrowest decimal of any feed has five digits before the point.
 SAFE_SPELLINGS = {
     "string": FIELD,
     "int": r"-?[0-9]{1,9}",

@@ -1,10 +1,12 @@
 """Which order lines may enter the sales fact, and how they get their keys."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_key
-from tillhouse.functions.measures import any_null
+from tillhouse.functions.measures import any_null, total
 from tillhouse.operators.constraints import distinct_versions, repeated_keys
 from tillhouse.operators.lookups import attach
 from tillhouse.session import concurrently
@@ -13,73 +15,88 @@ from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.enrich import managers_per_region, with_returned
 from tillhouse.warehouse.dimensions import as_attributes, attributes
-from tillhouse.warehouse.tables import KEPT_STATUS, LINE_DIMENSIONS, RETURNED_STATUS, SALES_FACT
+from tillhouse.warehouse.tables import KEPT_STATUS, LINE_DIMENSIONS, REJECTED_LINES, RETURNED_STATUS, SALES_FACT
+
+
+@dataclass(frozen=True)
+class ScreenedLines:
+    """Order lines divided between the fact and the quarantine, with identical lines collapsed.
 
+    `candidates` holds every line as it came, and once more the `collapsed` lines of the
+    `repeated_ids`, each with the `reason` to reject it, if any. The originals of those ids are taken
+    out last, when rows are fewest or narrowest, because on a large table that join is a shuffle.
+    """
 
-def screen(lines: DataFrame, people: DataFrame) -> DataFrame:
+    candidates: DataFrame
+    repeated_ids: DataFrame | None = None
+
+    def rejected(self) -> DataFrame:
+        """The lines that cannot be loaded, with their `reason` and number of `copies`."""
+        return REJECTED_LINES.conform(self._each_once(self.candidates.where(F.isnotnull("reason"))))
+
+    def facts(self, returned: DataFrame, dimensions: Release) -> DataFrame:
+        """One fact row for each other line, given the `returned_orders` and the written dimensions.
+
+        Every dimension is joined on all of its attributes, so no line can match twice. The small ones
+        come first, and each join swaps text for a key, so rows get narrower from shuffle to shuffle.
+        """
+        rows = as_attributes(self.candidates.where(F.isnull("reason")))
+        for dimension in LINE_DIMENSIONS:
+            rows = rows.join(dimensions.read(dimension), attributes(dimension), "left")
+        derived = {
+            "order_date_id": date_key("order_date"),
+            "ship_date_id": date_key("ship_date"),
+            "sales_amount": F.col("sales"),
+            "status_id": F.when(F.col("returned"), RETURNED_STATUS).otherwise(KEPT_STATUS),
+        }
+        return SALES_FACT.conform(self._each_once(with_returned(rows, returned)).withColumns(derived))
+
+    def count_surplus_copies(self) -> int:
+        """How many lines disappeared by collapsing."""
+        return self.candidates.where("collapsed").agg(total(F.col("copies") - 1)).first()[0]
+
+    def _each_once(self, rows: DataFrame) -> DataFrame:
+        if self.repeated_ids is None:
+            return rows
+        marked = rows.join(self.repeated_ids.withColumn("repeated", F.lit(True)), "row_id", "left")
+        return marked.where("collapsed OR repeated IS NULL")
+
+
+def screen(lines: DataFrame, people: DataFrame) -> ScreenedLines:
     """Collapse identical lines and decide which of them can be loaded.
 
-    Adds each line's `manager_name`, its `copies` and the first `reason` to reject it, which is null
-    if there is none. Nearly all row ids occur once. The few repeated ones are found from that
-    column alone, and only their lines are compared in full.
+    Nearly all row ids occur once. The few repeated ones are found from that column alone, and only
+    their lines are compared in full.
     """
 
     def find_repeats() -> tuple[DataFrame, DataFrame]:
         ids = repeated_keys(lines, "row_id")
         return ids, materialize(distinct_versions(lines, ids), "repeated-lines")
 
-    (repeated, versions), managers = concurrently(
-        lines.sparkSession, find_repeats, lambda: materialize(managers_per_region(people), "managers")
-    )
-    # Unlike an anti join, this one stays above the rules, so the quarantine is filtered before any shuffle.
-    single = (
-        _apply_rules(_as_single(lines), managers)
-        .join(repeated.withColumn("repeated", F.lit(True)), "row_id", "left")
-        .where(F.isnull("repeated"))
-        .drop("repeated")
-    )
+    (repeated_ids, versions), managers = concurrently(lines.sparkSession, find_repeats, lambda: _managers(people))
     sharing = versions.groupBy("row_id").agg((F.count("*") > 1).alias("shares_key"))
-    return single.unionByName(_apply_rules(attach(versions, sharing, "row_id"), managers))
+    collapsed = attach(versions, sharing, "row_id").withColumn("collapsed", F.lit(True))
+    return ScreenedLines(_with_reason(_as_they_came(lines).unionByName(collapsed), managers), repeated_ids)
 
 
-def screen_unique(lines: DataFrame, people: DataFrame) -> DataFrame:
+def screen_unique(lines: DataFrame, people: DataFrame) -> ScreenedLines:
     """`screen` for lines whose row ids are known to be unique."""
-    return _apply_rules(_as_single(lines), materialize(managers_per_region(people), "managers"))
+    return ScreenedLines(_with_reason(_as_they_came(lines), _managers(people)))
 
 
-def rejected_lines(screened: DataFrame) -> DataFrame:
-    return screened.where(F.isnotnull("reason")).drop("manager_name")
+def _managers(people: DataFrame) -> DataFrame:
+    return materialize(managers_per_region(people), "managers")
 
 
-def fact_rows(screened: DataFrame, returned: DataFrame, dimensions: Release) -> DataFrame:
-    """One fact row for each accepted line, given the `returned_orders` and the written dimensions.
+def _as_they_came(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "1L AS copies", "false AS shares_key", "false AS collapsed")
 
-    Every dimension is joined on all of its attributes, so no line can match twice. The small ones
-    come first, and each join swaps text for a key, so rows are narrow by the time they are shuffled.
-    """
-    rows = as_attributes(screened.where(F.isnull("reason")))
-    for dimension in LINE_DIMENSIONS:
-        rows = rows.join(dimensions.read(dimension), attributes(dimension), "left")
-    derived = {
-        "order_date_id": date_key("order_date"),
-        "ship_date_id": date_key("ship_date"),
-        "sales_amount": F.col("sales"),
-        "status_id": F.when(F.col("returned"), RETURNED_STATUS).otherwise(KEPT_STATUS),
-    }
-    return SALES_FACT.conform(with_returned(rows, returned).withColumns(derived))
-
-
-def _as_single(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"copies": F.lit(1).cast("bigint"), "shares_key": F.lit(False)})
 
-
-def _apply_rules(collapsed: DataFrame, managers: DataFrame) -> DataFrame:
+def _with_reason(lines: DataFrame, managers: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("shares_key"), "duplicate_key")
         .when(any_null(ORDERS.columns), "null_value")
         .when(F.isnull("managers"), "no_manager")
         .when(F.col("managers") > 1, "several_managers")
     )
-    return collapsed.join(managers, "region", "left").select(
-        *ORDERS.columns, "manager_name", reason.alias("reason"), "copies", month_key("order_date").alias("month_id")
-    )
+    return lines.join(managers, "region", "left").withColumns({"reason": reason, "month_id": month_key("order_date")})

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.functions.measures import total
 from tillhouse.operators.constraints import CheckFailed, key_integrity, require_equal
 from tillhouse.quality.audits import geography_gaps
 from tillhouse.quality.checks import type_bounds_report
@@ -22,7 +21,7 @@ from tillhouse.staging.enrich import returned_orders
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.dimensions import calendar_dim, order_status_dim, replace_dimension
-from tillhouse.warehouse.fact import fact_rows, rejected_lines, screen
+from tillhouse.warehouse.fact import ScreenedLines, screen
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ def load_warehouse(
             spark,
             lambda: _write_checked_fact(draft, facts),
             lambda: _write_quarantine(draft, screened),
-            lambda: screened.where("copies > 1").agg(total(F.col("copies") - 1)).first()[0],
+            screened.count_surplus_copies,
         )
         require_equal("Loaded, rejected and repeated lines", loaded + rejected + repeats, staged)
         draft.clear(tables.APPLIED_UPDATES)
@@ -98,7 +97,7 @@ def require_sound_keys(warehouse: Release, months: Sequence[int] | None = None)
     return {row.table_name: row.row_count for row in findings}
 
 
-def _write_dimensions(draft: Draft, staging: Staging, days: DateRange) -> tuple[DataFrame, DataFrame]:
+def _write_dimensions(draft: Draft, staging: Staging, days: DateRange) -> tuple[ScreenedLines, DataFrame]:
     """Write the seven dimensions while the lines are screened. Returns those lines and the fact rows to write."""
     spark, (orders, returns, people) = draft.spark, staging
     lines = repair_known_towns(orders.select(*ORDERS.columns))
@@ -110,7 +109,7 @@ def _write_dimensions(draft: Draft, staging: Staging, days: DateRange) -> tuple[
         lambda: draft.replace(tables.CALENDAR_DIM, calendar_dim(spark, days)),
         lambda: draft.replace(tables.ORDER_STATUS_DIM, order_status_dim(spark)),
     )
-    return screened, fact_rows(screened, returned, draft)
+    return screened, screened.facts(returned, draft)
 
 
 def _write_checked_fact(draft: Draft, facts: DataFrame) -> int:
@@ -118,6 +117,6 @@ def _write_checked_fact(draft: Draft, facts: DataFrame) -> int:
     return require_sound_keys(draft).get(tables.SALES_FACT.name, 0)
 
 
-def _write_quarantine(draft: Draft, screened: DataFrame) -> int:
-    draft.replace(tables.REJECTED_LINES, rejected_lines(screened))
+def _write_quarantine(draft: Draft, screened: ScreenedLines) -> int:
+    draft.replace(tables.REJECTED_LINES, screened.rejected())
     return draft.read(tables.REJECTED_LINES).count()

@@ -58,7 +58,7 @@ def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that cannot enter the fact, with the reason."""
     orders, _, people = Staging.read(spark, data_dir)
     screened = fact.screen(repair_known_towns(orders), people)
-    return written(tables.REJECTED_LINES.name, fact.rejected_lines(screened).drop("month_id"))
+    return written(tables.REJECTED_LINES.name, screened.rejected().drop("month_id"))
 
 
 def inspect_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
