@@ -104,6 +104,14 @@ def test_late_returns_change_only_the_status_and_the_months_of_their_lines(spark
     assert shared_partitions("sales_fact", loaded, merged) == {"201801", "201903"}
 
 
+def test_a_correction_does_not_undo_a_late_return(spark, target, batches):
+    staged = staging(spark, STAGED)
+    load_warehouse(staged, target)
+    merge_returns(frame(spark, RETURNS, [("Yes", "o2"), ("Yes", "o5")]), target)
+    merged = merge_updates(batches[0], staged.returns, staged.people, target)
+    assert sorted(values(merged.read("sales_fact").where("status_id = 1"), "row_id")) == [2, 5]
+
+
 def test_a_late_older_version_does_not_undo_a_full_reload(spark, target, batches):
     staged = staging(spark, STAGED)
     reload_with_updates(staged, batches[0], target)

@@ -60,6 +60,7 @@ def load_warehouse(
             screened.count_surplus_copies,
         )
         require_equal("Loaded, rejected and repeated lines", loaded + rejected + repeats, staged)
+        draft.clear(tables.LATE_RETURNS)
         draft.clear(tables.APPLIED_UPDATES)
         if included_updates is not None:
             draft.append(tables.APPLIED_UPDATES, included_updates)

@@ -3,7 +3,7 @@
 from datetime import date
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.sources.inputs import CUSTOMER, FRACTION, LOCATION, MONEY, ORDERS, PRODUCT
+from tillhouse.sources.inputs import CUSTOMER, FRACTION, LOCATION, MONEY, ORDERS, PRODUCT, RETURNS
 from tillhouse.sources.table import Table
 
 CALENDAR_DAYS = DateRange(date(2000, 1, 1), date(2030, 1, 1))
@@ -73,6 +73,8 @@ REJECTED_LINES = Table(
 )
 # The updates that the warehouse reflects, so that a late, older version cannot undo a newer one.
 APPLIED_UPDATES = Table("applied_updates", {"row_id": "bigint", "changed_at": "timestamp_ntz", "update_id": "bigint"})
+# The returns merged since the last full load, so that lines corrected or added later get them too.
+LATE_RETURNS = Table("late_returns", RETURNS.types)
 
 STAR = (CALENDAR_DIM, ORDER_STATUS_DIM, *LINE_DIMENSIONS, SALES_FACT)
 
