@@ -6,7 +6,8 @@ import pytest
 
 from tests.builders import add_file, csv_line, line, update, values
 from tillhouse.cli import main
-from tillhouse.sources.inputs import ORDER_UPDATES
+from tillhouse.named_queries import all_queries
+from tillhouse.sources.inputs import ORDER_UPDATES, ORDERS
 from tillhouse.sources.target import Target
 
 
@@ -68,9 +69,12 @@ def test_the_dashboard_takes_its_month_and_filters(home, tmp_path, published, so
 @pytest.mark.parametrize(
     ("command", "table"), [("merge-orders", "current_orders"), ("merge-summary", "monthly_summary")]
 )
-def test_a_first_merge_starts_from_staging(home, tmp_path, published, command, table):
+def test_a_first_merge_and_a_rebuild_start_from_staging(home, tmp_path, published, command, table):
     run(command, home / "stg", tmp_path, "--updates", home / "feed")
     assert sorted(values(published(tmp_path, table), "sales")) == [7, 40]
+    add_file(tmp_path / "reloaded", ORDERS, [line(3, order_date="2017-01-01", sales=3)])
+    run(command, tmp_path / "reloaded", tmp_path, "--updates", home / "feed", "--rebuild")
+    assert sorted(values(published(tmp_path, table), "sales")) == [3, 7]
 
 
 def test_a_stream_catches_up_and_its_table_can_be_inspected(home, tmp_path, capsys):
@@ -94,3 +98,10 @@ def test_an_empty_source_ends_with_a_message_and_publishes_nothing(spark, tmp_pa
     with pytest.raises(SystemExit, match=message):
         run(command, tmp_path, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_every_query_is_listed_with_a_description(capsys):
+    run("list-queries")
+    entries = [text.strip().split(": ", 1) for text in capsys.readouterr().out.splitlines() if text.startswith(" ")]
+    assert [name for name, _ in entries] == list(all_queries())
+    assert all(description.endswith(".") for _, description in entries)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import line, staging
 from tillhouse.named_queries import all_queries, queries_of
 from tillhouse.operators.lookups import attach, having_key, with_total_count
+from tillhouse.operators.numbering import with_dense_key, with_position
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.warehouse.dimensions import replace_dimension
@@ -67,6 +68,15 @@ def test_the_fact_load_splits_a_hot_customer_product_and_order(spark, target, lo
     assert (facts.count(), facts.where("status_id = 1").count()) == (30_000, 10_000)
 
 
+def test_numbers_are_the_same_after_shuffle_output_is_lost(spark, lopsided):
+    for numbered in (with_dense_key(lopsided, "number"), with_position(lopsided, ["key"], ["payload"], "number")):
+        before = sorted(numbered.collect())
+        # What Spark does when an executor dies; a local session has only one.
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(numbered.collect()) == before
+
+
 def test_the_total_count_shuffles_no_rows(spark):
     text = plan(with_total_count(spark.range(100)))
     assert "Window" not in text and "Join" not in text and "Exchange" not in text.partition("Subquery")[0]

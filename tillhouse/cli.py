@@ -45,9 +45,13 @@ def load_staging(spark: SparkSession, options: Options) -> Release:
 
 def load_warehouse(spark: SparkSession, options: Options) -> Release:
     """Replace the warehouse from the staging tables."""
-    staging = _staging(spark, options.source)
+    staging, target = _staging(spark, options.source), _target(spark, options)
     days = dimensions.days_covering(staging.orders) if options.widen_calendar else tables.CALENDAR_DAYS
-    return load.load_warehouse(staging, _target(spark, options), days)
+    if not options.updates:
+        return load.load_warehouse(staging, target, days)
+    updates = _updates(spark, options)
+    days = dimensions.days_covering(updates, days) if options.widen_calendar else days
+    return refresh.reload_with_updates(staging, updates, target, days)
 
 
 def export_extract(spark: SparkSession, options: Options) -> Release:
@@ -98,7 +102,7 @@ def merge_returns(spark: SparkSession, options: Options) -> Release:
 def merge_orders(spark: SparkSession, options: Options) -> Release:
     """Merge order updates into the table of current orders, which starts as a copy of the staged ones."""
     target = _target(spark, options)
-    if current_orders.CURRENT_ORDERS.name not in target.current().tables:
+    if options.rebuild or current_orders.CURRENT_ORDERS.name not in target.current().tables:
         current_orders.start_from(_orders(spark, options), target)
     return current_orders.upsert(_updates(spark, options), target)
 
@@ -106,7 +110,7 @@ def merge_orders(spark: SparkSession, options: Options) -> Release:
 def merge_summary(spark: SparkSession, options: Options) -> Release:
     """Refresh the months of the monthly summary that order updates touch, building it first if need be."""
     orders, target = _orders(spark, options), _target(spark, options)
-    if monthly_summary.MONTHLY_SUMMARY.name not in target.current().tables:
+    if options.rebuild or monthly_summary.MONTHLY_SUMMARY.name not in target.current().tables:
         monthly_summary.build(orders, target)
     return monthly_summary.refresh(orders, _updates(spark, options), target)
 
@@ -184,10 +188,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     for run in (load_staging, refresh_all):
         job(run, "a folder of orders*.csv, returns*.csv and people*.csv files")
-    job(load_warehouse).add_argument("--widen-calendar", action="store_true", help="cover dates outside 2000 to 2029")
+    loading = job(load_warehouse)
+    loading.add_argument("--widen-calendar", action="store_true", help="cover dates outside 2000 to 2029")
+    loading.add_argument("--updates", help="a data folder whose order_updates.parquet is applied first")
     job(export_extract, "the target of a warehouse load").add_argument("--csv", action="store_true", help="not Parquet")
     for run in (merge_updates, merge_orders, merge_summary):
-        job(run).add_argument("--updates", help="the data folder with order_updates.parquet; by default the source")
+        merging = job(run)
+        merging.add_argument("--updates", help="the data folder with order_updates.parquet; by default the source")
+        if run is not merge_updates:
+            merging.add_argument("--rebuild", action="store_true", help="start over, as after staging was reloaded")
     job(merge_returns)
     for run in (forecast_sales, score_returns):
         job(run).add_argument("--year", type=int, required=True)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import DateRange
 from tillhouse.functions.measures import total
 from tillhouse.incremental.versions import latest_versions, overlay
 from tillhouse.sources.release import Release
@@ -10,6 +11,7 @@ from tillhouse.sources.target import Target
 from tillhouse.staging.load import FILE_LEDGER, Staging, load_delivery
 from tillhouse.warehouse.extract import publish_extract
 from tillhouse.warehouse.load import load_warehouse
+from tillhouse.warehouse.tables import CALENDAR_DAYS
 
 
 def refresh_from_delivery(delivery: DataFrame | str, target: Target) -> Release:
@@ -24,9 +26,11 @@ def refresh_from_delivery(delivery: DataFrame | str, target: Target) -> Release:
     return publish_extract(warehouse, target.subtarget("bi"))
 
 
-def reload_with_updates(staging: Staging, updates: DataFrame, target: Target) -> Release:
+def reload_with_updates(
+    staging: Staging, updates: DataFrame, target: Target, days: DateRange = CALENDAR_DAYS
+) -> Release:
     """Replace the warehouse from staging with `updates` applied. Unlike a merge, this drops unused members."""
     with workspace(target.spark):
         latest = materialize(latest_versions(updates), "latest-versions")
         changed = materialize(overlay(staging.orders, latest), "changed-orders")
-        return load_warehouse(staging._replace(orders=changed), target, included_updates=latest)
+        return load_warehouse(staging._replace(orders=changed), target, days, included_updates=latest)
