@@ -114,7 +114,8 @@ def model_spans(text: str, model: Model) -> Iterator[Span]:
 
 def _triggered(texts: pa.Array) -> list[str | None]:
     """The texts with a trigger, which every pattern needs too, and None for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, TRIGGER), texts, None).to_pylist()
+    matches = pc.match_substring_regex(texts, TRIGGER).to_pylist()
+    return [texts[row].as_py() if found else None for row, found in enumerate(matches)]
 
 
 def _masked(text: str, spans: Iterable[tuple]) -> str:
