@@ -2,7 +2,8 @@
 
 After Schleimer, Wilkerson and Aiken, "Winnowing" (2003). The anchor of a window of bytes is its short
 substring with the smallest hash. It depends on the window's content alone, so equal windows have equal
-anchors, and neighbouring windows mostly share theirs, so a run of some 35 windows makes one row.
+anchors, and neighbouring windows mostly share theirs, so a whole run of windows makes one row.
+The shorter the anchors are, the longer the runs, and the more windows share an anchor without being equal.
 """
 
 from collections.abc import Iterator
@@ -11,19 +12,18 @@ import numpy as np
 
 from tillhouse.llm.words import Texts, eight_bytes, mix, odd_constant, spread
 
-ANCHOR_BYTES = 32
 SLAB_WINDOWS = 2**15
 MAX_RUN_WINDOWS = 512
 PLACE_BITS = np.uint64(2**24 - 1)
 
 
-def anchor_runs(texts: Texts, length: int) -> dict[str, np.ndarray]:
-    """Cut the windows of `length` bytes of each `text` into runs with one `anchor`, given by `start` and `windows`.
+def anchor_runs(texts: Texts, length: int, size: int) -> dict[str, np.ndarray]:
+    """Cut the windows of `length` bytes of each `text` into runs that have one `anchor` of `size` bytes.
 
-    `places` counts where the run's anchor occurs in it. Two equal windows hold their anchor at two
-    different places, so a window can only repeat if the places of its anchor add up to 2 or more.
+    A run has a `start` and a number of `windows`, and `places` counts where its anchor occurs in it. Two equal
+    windows hold their anchor at two places, so a window can only repeat if its anchor's places add up to 2 or more.
     """
-    slabs = list(_anchor_changes(texts.data, length))
+    slabs = list(_anchor_changes(texts.data, length, size))
     changes, anchors = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0, np.int64)), *slabs, strict=True))
     firsts = texts.bounds[:-1]
     limits = np.maximum(texts.bounds[1:] - length, firsts)
@@ -52,16 +52,15 @@ def anchor_runs(texts: Texts, length: int) -> dict[str, np.ndarray]:
     }
 
 
-def _anchor_changes(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _anchor_changes(data: bytes, length: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The windows whose anchor lies elsewhere than that of the window before, and the hashes of those anchors."""
-    size = min(ANCHOR_BYTES, length // 8 * 8)
     view, choices, previous = eight_bytes(data), length - size + 1, -1
     for first in range(0, len(data) - length + 1, SLAB_WINDOWS):
         windows = min(SLAB_WINDOWS, len(data) - length + 1 - first)
         count = windows + choices - 1
         lanes = mix(view[first : first + count + size - 8])
         hashes = lanes[:count].copy()
-        for offset in range(8, size, 8):
+        for offset in range(size - 8, 0, -8):
             hashes += lanes[offset : offset + count] * odd_constant(offset)
         # With its place in the low bits, the smallest hash tells where it is, and the leftmost wins a tie.
         smallest, reach = (hashes & ~PLACE_BITS) | np.arange(count, dtype=np.uint64), 1

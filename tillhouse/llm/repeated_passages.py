@@ -7,14 +7,14 @@ task, so the windows are dealt out such that equal ones meet, and each task sort
 2. The other runs are cut out as *snippets* and shuffled by anchor. In the suffix array of a block of snippets,
    equal windows are neighbours with a common prefix of `length`. All but the earliest of them are marked.
 3. An anchor with very many runs would crowd one task. Its snippets are dealt by their content and a salt
-   instead, and the windows that stay unmarked there go through a second round, one by one.
+   instead, which marks most of them. The rest start over with longer anchors, and at last with whole windows.
 4. The marks are merged by document, and the bytes that they cover are cut out.
 
 Hashes only decide where windows go. Whether two are equal is always decided on their bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,15 @@ from tillhouse.llm.tables import one_row_per_id
 from tillhouse.llm.words import Texts, runs_of, spread
 
 WINDOW_BYTES = 100
+# The size of the anchors in each round, as a share of the window.
+ANCHOR_SHARES = (0.32, 0.8, 1, 1)
 CROWD = 1024
 BLOCK_SNIPPETS = 4096
 
 RUNS = pa.schema(
-    {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "periodic": pa.bool_()}
+    {"anchor": pa.int64(), "doc_id": pa.int64()}
+    | dict.fromkeys(["start", "skipped", "windows"], pa.int32())
+    | {"periodic": pa.bool_()}
 )
 # A verdict on a run of windows: they are marked, or else their `snippet` has to be compared once more.
 VERDICTS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "snippet": pa.binary()})
@@ -66,39 +70,43 @@ def repeated_windows(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     if length < 8:
         raise ValueError("Windows must have 8 bytes or more.")
     limit_batch_size(docs.sparkSession)
-    runs = docs.mapInArrow(partial(_runs, length), from_arrow_schema(RUNS))
+    stretches, marks = docs.select("doc_id", F.lit(0).alias("start"), F.col("bytes").alias("snippet")), []
+    for number, share in enumerate(ANCHOR_SHARES, 1):
+        limit = crowd if number < len(ANCHOR_SHARES) else None
+        verdicts = _compare(_snippets(stretches, length, max(round(share * length), 8), limit), length)
+        marks.append(verdicts.where("snippet IS NULL").drop("snippet"))
+        stretches = verdicts.where("snippet IS NOT NULL").drop("windows")
+        if stretches.isEmpty():
+            break
+    return reduce(DataFrame.union, marks)
+
+
+def _snippets(stretches: DataFrame, length: int, anchor_bytes: int, crowd: int | None) -> DataFrame:
+    """The runs of windows that may repeat, with the `key` to deal them by, and whether all equal ones share it."""
+    runs = stretches.mapInArrow(partial(_runs, length, anchor_bytes), from_arrow_schema(RUNS))
     counts = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("periodic").alias("periodic"))
-    # With about the root of its size in salts, a hot snippet makes small groups in both rounds.
-    salts = F.when(F.col("runs") > crowd, F.ceil(F.sqrt("runs") / 8).cast("int"))
+    # With about the root of its size in salts, a hot snippet makes small groups in this round and the next.
+    salts = F.when(F.col("runs") > F.lit(crowd), F.ceil(F.sqrt("runs") / 8).cast("int"))
     repeated = settle(counts.where("runs > 1 OR periodic").select("anchor", salts.alias("salts")), "repeated-anchors")
-    wanted = runs.drop("periodic").join(repeated, "anchor").groupBy("doc_id")
-    wanted = settle(wanted.agg(F.collect_list(F.struct("anchor", "salts", "start", "windows")).alias("runs")), "runs")
-
-    snippet, salt = F.col("snippet"), F.pmod(F.xxhash64("doc_id", "start"), "salts")
-    snippets = (
-        docs.join(wanted, "doc_id")
-        .select("doc_id", "bytes", F.inline("runs"))
-        .withColumn("snippet", F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1))
-        .withColumn("final", F.isnull("salts"))
-        .withColumn("key", F.when(F.col("final"), F.col("anchor")).otherwise(F.xxhash64(snippet, salt)))
-    )
-    first = _compare(snippets, length)
-    single_windows = (
-        first.where(F.isnotnull(snippet))
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumn("snippet", F.substring(snippet, F.col("skipped") + 1, length))
-        .withColumn("start", F.col("start") + F.col("skipped"))
-        .withColumns({"windows": F.lit(1), "final": F.lit(True), "key": F.xxhash64(snippet)})
+    wanted = runs.drop("periodic").join(repeated, "anchor").groupBy("doc_id", "start")
+    wanted = settle(wanted.agg(F.collect_list(F.struct("anchor", "salts", "skipped", "windows")).alias("runs")), "runs")
+    by_content = F.xxhash64("snippet", F.pmod(F.xxhash64("doc_id", "start"), "salts"))
+    return (
+        stretches.join(wanted, ["doc_id", "start"])
+        .select("doc_id", "start", "snippet", F.inline("runs"))
+        .withColumn("snippet", F.substring("snippet", F.col("skipped") + 1, F.col("windows") + length - 1))
+        .withColumns({"start": F.col("start") + F.col("skipped"), "final": F.isnull("salts")})
+        .withColumn("key", F.when(F.col("final"), F.col("anchor")).otherwise(by_content))
     )
-    return first.where(F.isnull(snippet)).union(_compare(single_windows, length)).drop("snippet")
 
 
-def _runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(length: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunk_ranges(batch["bytes"]):
-            runs = anchor_runs(Texts.of(batch["bytes"][chunk]), length)
-            ids = batch["doc_id"][chunk].take(runs["text"])
-            yield pa.record_batch([runs["anchor"], ids, runs["start"], runs["windows"], runs["places"] > 1], schema=RUNS)
+        for chunk in chunk_ranges(batch["snippet"]):
+            runs = anchor_runs(Texts.of(batch["snippet"][chunk]), length, anchor_bytes)
+            stretches = batch.select(["doc_id", "start"])[chunk].take(runs["text"]).columns
+            columns = [runs["anchor"], *stretches, runs["start"], runs["windows"], runs["places"] > 1]
+            yield pa.record_batch(columns, schema=RUNS)
 
 
 def _compare(snippets: DataFrame, length: int) -> DataFrame:
