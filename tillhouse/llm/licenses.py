@@ -14,6 +14,7 @@ import re
 import string
 from collections.abc import Sequence
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,15 @@ CARRIED_WORDS = 12
 # The index has at most one row per template word. A larger one is shuffled instead.
 MAX_BROADCAST_WORDS = 500_000
 
-SPAN = "struct<first_word: long, last_word: long, score: double>"
+SPANS = "array<struct<first_word: long, last_word: long, template: int, label: string, score: double>>"
+
+
+class Span(NamedTuple):
+    first_word: int
+    last_word: int
+    template: int
+    label: str
+    score: float
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -57,20 +66,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         .groupBy(*document, *template, "band")
         .agg(F.flatten(F.collect_list("votes")).alias("votes"), F.max("copies").alias("copies"))
     )
-
-    scores = [template.min_score for template in templates]
-    verify = F.udf(lambda number, votes: votes and _verify(wordings[number], scores[number], votes), SPAN, useArrow=True)
-    found = F.col("found")
-    label = F.lit([template.label for template in templates]).cast("array<string>")[F.col("template")]
-    span = F.struct(found.first_word, found.last_word, "template", label, found.score, F.col("slack") > 0).cast(
-        "struct<first_word: long, last_word: long, template: int, label: string, score: double, notice: boolean>"
-    )
+    voted = F.when(F.size("votes") >= F.col("min_votes"), F.struct("template", "votes"))
+    verify = F.udf(lambda candidates: _verified_spans(templates, wordings, candidates), SPANS, useArrow=True)
     return (
-        bands.withColumn("found", verify("template", F.when(F.size("votes") >= F.col("min_votes"), F.col("votes"))))
-        .groupBy(*document)
-        .agg(F.sort_array(F.collect_list(F.when(found.score > 0, span))).alias("spans"), F.max("copies").alias("copies"))
-        .select("doc_id", "n_words", F.explode(F.array_repeat(_best(F.col("spans")), F.col("copies").cast("int"))))
-        .withColumnRenamed("col", "spans")
+        bands.groupBy(*document)
+        .agg(F.collect_list(voted).alias("bands"), F.max("copies").cast("int").alias("copies"))
+        .select("doc_id", "n_words", F.explode(F.array_repeat(verify("bands"), "copies")).alias("spans"))
     )
 
 
@@ -107,9 +108,9 @@ def _hits(docs: DataFrame, index: DataFrame, sizes: set[int]) -> DataFrame:
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     words, at, sizes = F.col("words"), F.col("at"), sorted(sizes or [GRAM_WORDS])
     # A generator keeps Catalyst from splitting the text again wherever the words are used.
-    split = F.struct(F.array_remove(F.split(lowered, SEPARATORS), "").alias("words"), F.xxhash64("text").alias("text_hash"))
+    split = F.array_remove(F.split(lowered, SEPARATORS), "").alias("words")
     return (
-        docs.select("doc_id", F.inline(F.array(split)))
+        docs.select("doc_id", F.inline(F.array(F.struct(split, F.xxhash64("text").alias("text_hash")))))
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - F.col("size"), F.lit(0)))))
         .withColumns({"gram": _gram(words, at, F.col("size")), "first": (at == 0) & (F.col("size") == sizes[0])})
@@ -121,7 +122,21 @@ def _hits(docs: DataFrame, index: DataFrame, sizes: set[int]) -> DataFrame:
     )
 
 
-def _verify(template: list[str], min_score: float, votes: list) -> tuple[int, int, float] | None:
+def _verified_spans(templates: Sequence[Template], wordings: list[list[str]], bands: list) -> list[tuple]:
+    spans = []
+    for number, votes in bands:
+        if aligned := _align(wordings[number], templates[number].min_score, votes):
+            spans.append(Span(*aligned[:2], number, templates[number].label, aligned[2]))
+    notices = [span for span in spans if templates[span.template].min_score < 1]
+
+    def beaten(span: Span) -> bool:
+        rivals = (rival for rival in notices if rival.score > span.score)
+        return any(rival.first_word <= span.last_word and span.first_word <= rival.last_word for rival in rivals)
+
+    return sorted(tuple(span) for span in spans if span.score == 1 or not beaten(span))
+
+
+def _align(template: list[str], min_score: float, votes: list) -> tuple[int, int, float] | None:
     """The first word, last word and score of the stretch of a band that agrees best with the template.
 
     The score is the number of words in common, in order, over the length of the longer of the two.
@@ -140,11 +155,3 @@ def _verify(template: list[str], min_score: float, votes: list) -> tuple[int, in
             if score >= min_score and (best is None or score > best[2]):
                 best = (start + opening.a, start + opening.a + length - 1, score)
     return best
-
-
-def _best(spans: Column) -> Column:
-    def beats(other: Column, span: Column) -> Column:
-        overlapping = (other.first_word <= span.last_word) & (span.first_word <= other.last_word)
-        return other.notice & overlapping & (other.score > span.score)
-
-    return F.filter(spans, lambda span: (span.score == 1) | ~F.exists(spans, lambda other: beats(other, span)))
