@@ -69,11 +69,21 @@ def test_ratios_round_like_exact_fractions(spark):
     assert [tuple(row) for row in found.collect()] == [expected(*map(Fraction, row)) for row in rows]
 
 
-def test_huge_totals_fall_back_on_doubles_instead_of_failing(spark):
-    rows = frame(spark, OPERANDS, [(3 * 10**20, 10**21, 2 * 10**20, 10**21)])
+def test_halves_round_exactly_up_to_the_largest_totals(spark):
+    random, rows = Random(2), []
+    for digits in [*range(1, 25)] * 20:
+        # With equal divisors, these margins change by a whole number of tenths and exactly one half, or just not.
+        unit, sales = random.randrange(1, 10**digits), random.randrange(1, 10 ** (digits + 4))
+        profit = unit * (2000 + random.randrange(-5001, 5001, 2)) + random.choice([0, 0, 1, -1])
+        rows.append((profit, sales, unit * 2000, sales))
+        rows.append(tuple(random.choice([1, -1]) * random.randrange(1, 10 ** (digits + 4)) for _ in "abcd"))
     current, base = ("a", "b"), ("c", "d")
-    found = rows.select(ratio_percent_change(current, base), F.round(ratio_difference(current, base), 9))
-    assert values(found) == [(50, 0.1)]
+    amounts = frame(spark, OPERANDS, [tuple(f"{value}e-4" for value in row) for row in rows])
+    found = amounts.select(ratio_percent_change(current, base), ratio_difference(current, base)).collect()
+    for (a, b, c, d), (change, difference) in zip(rows, found, strict=True):
+        exact = Fraction(a * d, b * c) * 100 - 100
+        assert change == to_tenths(lambda exact=exact: exact)
+        assert difference == pytest.approx(float(Fraction(a, b) - Fraction(c, d)), rel=1e-12, abs=0)
 
 
 def test_ratios_that_doubles_cannot_tell_apart_still_differ(spark):

@@ -2,9 +2,8 @@
 
 Spark's decimal division keeps as few as six places, so a percentage computed from quotients can
 round the wrong way. These functions reduce each figure to one fraction of whole numbers and round
-that. They are exact while its products fit 38 digits: for any total when one is compared with
-another, and for totals up to about 10^13 when ratios are. Beyond that they fall back on doubles,
-which are good to 15 digits, rather than fail. A null operand or a zero divisor gives null.
+that. Products that would not fit 38 digits are never formed, so the same arithmetic is exact for all
+operands below 10^27. A null operand, a zero divisor or a result beyond its type gives null.
 """
 
 from pyspark.sql import Column
@@ -14,6 +13,9 @@ Operand = Column | str
 Fraction = tuple[Operand, Operand]
 
 TENTHS = "decimal(28,1)"
+WHOLE = "decimal(38,0)"
+# Whole numbers are multiplied in two parts of this many digits.
+PART_DIGITS = 16
 
 
 def rounded(amount: Operand, places: int) -> Column:
@@ -33,7 +35,8 @@ def percent(part: Operand, whole: Operand) -> Column:
 
 def ratio(numerator: Operand, denominator: Operand) -> Column:
     """`numerator / denominator` to one decimal place."""
-    return _to_tenths(_whole(numerator), _whole(denominator), quotient(numerator, denominator))
+    twentieths, _ = _divide(_whole(numerator) * 20, _whole(denominator))
+    return _to_tenths(twentieths, 20)
 
 
 def percent_change(current: Operand, base: Operand) -> Column:
@@ -43,36 +46,63 @@ def percent_change(current: Operand, base: Operand) -> Column:
 
 def ratio_percent_change(current: Fraction, base: Fraction) -> Column:
     """`percent_change` between two ratios, each given as numerator and denominator."""
-    estimate = (quotient(quotient(*current), quotient(*base)) - 1) * 100
-    numerator = F.try_multiply(_cross_difference(current, base), F.lit(100))
-    return _to_tenths(numerator, F.try_multiply(_whole(current[1]), _whole(base[0])), estimate)
+    (a, b), (c, d) = map(_whole, current), map(_whole, base)
+    sign = (F.signum(a) * F.signum(b) * F.signum(c) * F.nullifzero(F.signum(d))).cast("int")
+    fortieths = _halves_of_product_ratio(F.abs(a), F.abs(d) * 2000, F.abs(b), F.abs(c))
+    return _to_tenths(sign * fortieths - 4000, 40)
 
 
 def ratio_difference(current: Fraction, base: Fraction) -> Column:
     """One ratio minus another, as a double that is zero only if they are exactly equal."""
-    common_denominator = _whole(current[1]).cast("double") * _whole(base[1]).cast("double")
-    exact = quotient(_cross_difference(current, base), common_denominator)
-    return F.coalesce(exact, quotient(*current) - quotient(*base))
+    (a, b), (c, d) = map(_whole, current), map(_whole, base)
+    high, middle, low = (left - right for left, right in zip(_product_parts(a, d), _product_parts(c, b), strict=True))
+    # Carrying to the nearest multiple leaves parts that cannot cancel one another, so doubles can add them up.
+    unit = 10**PART_DIGITS
+    middle = middle + (F.round(low, -PART_DIGITS) / unit).cast(WHOLE)
+    high = high + (F.round(middle, -PART_DIGITS) / unit).cast(WHOLE)
+    middle, low = ((part - F.round(part, -PART_DIGITS)).cast("double") for part in (middle, low))
+    return quotient((high.cast("double") * unit + middle) * unit + low, b.cast("double") * d.cast("double"))
 
 
-def _to_tenths(numerator: Column, denominator: Column, estimate: Column) -> Column:
-    """Round a fraction of whole numbers half away from zero. `estimate` is its value as a double."""
-    raised = F.try_add(F.try_multiply(F.abs(numerator), F.lit(20)), F.abs(denominator))
-    step = F.try_multiply(F.abs(denominator), F.lit(2))
-    tenths = F.try_divide(raised - F.try_mod(raised, step), step)
-    exact = (F.signum(estimate).cast("decimal(1,0)") * tenths / 10).try_cast(TENTHS)
-    return F.coalesce(exact, estimate.try_cast(TENTHS))
+def _halves_of_product_ratio(a: Column, d: Column, b: Column, c: Column) -> Column:
+    """`a * d / (b * c)` in halves, with any fraction counted as one half, which is all that rounding needs to know.
 
+    This is long multiplication by the digits of `d`, with the running product kept as `(whole * c + by_c) * b + by_b`.
+    """
 
-def _cross_difference(left: Fraction, right: Fraction) -> Column:
-    return F.try_subtract(
-        F.try_multiply(_whole(left[0]), _whole(right[1])), F.try_multiply(_whole(right[0]), _whole(left[1]))
-    )
+    def state(*values: Column) -> Column:
+        return F.struct(*values).cast(f"struct<whole: {WHOLE}, by_c: {WHOLE}, by_b: {WHOLE}>")
+
+    def step(product: Column, digit: Column) -> Column:
+        carried, by_b = _divide(product.by_b * 10 + a * digit.cast("int"), b)
+        carried, by_c = _divide(product.by_c * 10 + carried, c)
+        return state(F.try_add(F.try_multiply(product.whole, F.lit(10)), carried), by_c, by_b)
+
+    def in_halves(product: Column) -> Column:
+        return F.try_multiply(product.whole, F.lit(2)) + (product.by_c + product.by_b > 0).cast("int")
+
+    return F.aggregate(F.split(d.cast("string"), ""), state(*[F.lit(0)] * 3), step, in_halves)
+
+
+def _product_parts(left: Column, right: Column) -> tuple[Column, Column, Column]:
+    """A product as `(high * unit + middle) * unit + low`, where the unit is `10 ** PART_DIGITS`."""
+    (left_high, left_low), (right_high, right_low) = (_divide(x, F.lit(10**PART_DIGITS)) for x in (left, right))
+    return left_high * right_high, left_high * right_low + left_low * right_high, left_low * right_low
+
+
+def _divide(dividend: Column, divisor: Column) -> tuple[Column, Column]:
+    """The whole quotient, cut towards zero, and the remainder."""
+    remainder = F.try_mod(dividend, divisor)
+    return F.try_divide(dividend - remainder, divisor).cast(WHOLE), remainder
+
+
+def _to_tenths(parts: Column, per_unit: int) -> Column:
+    return F.round(F.try_divide(parts, F.lit(per_unit)), 1).try_cast(TENTHS)
 
 
 def _whole(operand: Operand) -> Column:
     """A number with at most four decimal places, in ten-thousandths."""
-    return (_column(operand).cast("decimal(32,4)") * 10000).cast("decimal(38,0)")
+    return (_column(operand).cast("decimal(31,4)") * 10000).cast(WHOLE)
 
 
 def _column(operand: Operand) -> Column:
