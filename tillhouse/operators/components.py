@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes, the same for all of them.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b"), "edges")
-    passes = []
-    for seed in count():
-        passes.append(materialize(_labels(edges, seed), "labels"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
-        if edges.isEmpty():
-            break
-    labels = passes.pop()
-    while passes:
-        labels = _relabel(passes.pop(), "component", labels)
-    return labels.select("node", "component")
+    with workspace(edges.sparkSession) as outside:
+        edges = materialize(edges.select("a", "b").where("a <> b"), "edges")
+        passes = []
+        for seed in count():
+            passes.append(materialize(_labels(edges, seed), "labels"))
+            edges = materialize(_contract(edges, passes[-1]), "edges")
+            if edges.isEmpty():
+                break
+        labels = passes.pop()
+        while passes:
+            labels = _relabel(passes.pop(), "component", labels)
+        return outside(materialize, labels.select("node", "component"), "components")
 
 
 def _labels(edges: DataFrame, seed: int) -> DataFrame:

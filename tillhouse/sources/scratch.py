@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,18 +33,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[None]:
-    """Keep what is materialized inside the block in one new folder, and remove that folder afterwards."""
+def workspace(spark: SparkSession) -> Iterator[Callable]:
+    """Keep what is materialized inside the block in one new folder, and remove that folder afterwards.
+
+    The block gets a function `outside`: what `outside(materialize, rows, purpose)` writes outlives it.
+    """
+    outside = copy_context()
     with Folder(spark, f"{shared_folder(spark)}/tillhouse").temporary_subfolder() as folder:
         token = _workspace.set(folder)
         try:
-            yield
+            yield outside.run
         finally:
             _workspace.reset(token)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+def materialize(rows: DataFrame, purpose: str, partition: str | None = None) -> DataFrame:
+    """Write `rows` to scratch space, in a folder per value of the column `partition`, and read them back.
 
     This cuts the lineage, fixes the rows for every later reader and tells Spark their true size,
     so that a join broadcasts them when they are small and shuffles them when they are not.
@@ -53,5 +57,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     parent = _workspace.get()
     folder = f"{parent}/{purpose}-{uuid.uuid4().hex}" if parent else scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition)
     return spark.read.schema(rows.schema).parquet(folder)
