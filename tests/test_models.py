@@ -29,6 +29,20 @@ def test_forecast_recovers_steady_growth_and_seasons(spark):
     assert values(rows, "forecast_sales") == pytest.approx(values(rows, "actual_sales"))
 
 
+def test_categories_without_past_sales_are_forecast_at_zero_and_count_as_errors(spark, target):
+    past = {"Steady": 10, "Zero": 0, "Unknown": None, "Refunded": -5}
+    lines = [line(0, category=name, order_date="2018-03-01", sales=sales) for name, sales in past.items()]
+    lines += [line(0, category=name, order_date="2019-03-01", sales=14) for name in past]
+    published = forecast.publish_forecast(orders(spark, *lines), 2019, target)
+    assert published.read(forecast.FORECAST).count() == 48
+    assert sorted(values(published.read(forecast.ERRORS))) == [
+        ("Refunded", 14, 14, 19),
+        ("Steady", 14, 4, 4),
+        ("Unknown", 14, 14, 14),
+        ("Zero", 14, 14, 14),
+    ]
+
+
 def test_forecast_beats_repeating_the_year_before(spark, large_data, target):
     errors = forecast.publish_forecast(read_orders(spark, large_data), 2019, target).read(forecast.ERRORS)
     assert sum(values(errors, "forecast_error")) < 0.8 * sum(values(errors, "repeat_error"))
@@ -58,6 +72,16 @@ def test_risk_scores_ignore_returns_of_the_scored_year(spark, sample_data):
     assert found == pytest.approx(expected)
 
 
+def test_the_rarest_of_many_values_is_learned_too(spark):
+    modes = [f"mode {number}" for number in range(12) for _ in range(20 - number)]
+    lines = [line(number, order_date="2018-05-05", ship_mode=mode) for number, mode in enumerate(modes)]
+    returns = frame(spark, RETURNS, [("Yes", row["order_id"]) for row in lines if row["ship_mode"] == "mode 11"])
+    scored = [line(1000, ship_mode="mode 11"), line(1001, ship_mode="mode 10")]
+    scores = return_risk.score_orders(orders(spark, *lines, *scored), returns, 2019)
+    risks = dict(values(scores, "order_id", "return_risk"))
+    assert risks["o1000"] > 0.8 and risks["o1001"] < 0.1
+
+
 def test_without_past_returns_the_risk_is_the_smoothed_rate(spark):
     lines = orders(spark, line(1, order_date="2018-01-01"), line(2, order_id="o1"), line(3), line(4, order_date=None))
     scores = return_risk.score_orders(lines, frame(spark, RETURNS, [("Yes", "o3")]), 2019)
@@ -65,10 +89,10 @@ def test_without_past_returns_the_risk_is_the_smoothed_rate(spark):
 
 
 def test_area_under_the_curve_equals_counting_pairs(spark):
-    returned, kept = [0.9, 0.5, 0.5, 0.1], [0.7, 0.5, 0.1, 0.1, 0.0]
+    returned, kept = [0.9, 0.5, 0.5, 0.1, 0.1000001], [0.7, 0.5, 0.1, 0.1, 0.0, 0.4999999]
     rows = [("", True, risk) for risk in returned] + [("", False, risk) for risk in kept]
     wins = sum((high > low) + (high == low) / 2 for high, low in product(returned, kept))
-    assert return_risk.score_quality(frame(spark, return_risk.SCORES, rows)).first().area_under_roc == wins / 20
+    assert return_risk.score_quality(frame(spark, return_risk.SCORES, rows)).first().area_under_roc == wins / 30
 
 
 def test_sketches_stay_small_and_accurate_for_many_orders(spark):

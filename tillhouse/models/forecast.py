@@ -32,6 +32,7 @@ def forecast_year(orders: DataFrame, year: int, history_years: int = 3) -> DataF
     """`forecast_sales` for each category and month of `year`, learned from earlier years only.
 
     `actual_sales` and `prior_sales`, those of a year earlier, stand beside it for comparison.
+    A category whose earlier lines have no positive sales is forecast at 0.
     """
     sales = materialize(
         orders.where(F.isnotnull("category") & DateRange.years(year - history_years, year).contains())
@@ -88,19 +89,21 @@ def publish_forecast(orders: DataFrame, year: int, target: Target) -> Release:
 
 
 def _patterns(history: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the line through its log yearly totals and each month's share of its sales."""
+    """Per group, the line through its log yearly totals and each month's share of its sales.
+
+    A year without positive sales has no logarithm and is not on the line. A group without any gets nulls.
+    """
     sales = F.greatest(F.col("sales").cast("double"), F.lit(0.0))
     in_month = (total(F.when(F.month("order_month") == month, sales)).alias(f"month_{month}") for month in MONTHS)
     return (
         history.groupBy(*by, F.year("order_month").alias("year"))
         .agg(F.sum(sales).alias("sales"), *in_month)
-        .where("sales > 0")
         .groupBy(*by)
         .agg(
             F.regr_slope(F.log("sales"), "year").alias("growth"),
             F.avg(F.log("sales")).alias("level"),
-            F.avg("year").alias("middle_year"),
-            F.array(*(F.sum(f"month_{month}") / F.sum("sales") for month in MONTHS)).alias("shares"),
+            F.avg(F.when(F.col("sales") > 0, F.col("year"))).alias("middle_year"),
+            F.array(*(F.try_divide(F.sum(f"month_{month}"), F.sum("sales")) for month in MONTHS)).alias("shares"),
         )
     )
 

@@ -1,15 +1,15 @@
 """Which orders are likely to be returned: a logistic regression on what their lines show."""
 
 import logging
-from collections.abc import Mapping
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import shipping_days, total
+from tillhouse.functions.measures import named, shipping_days, total
 from tillhouse.functions.ratios import quotient
+from tillhouse.operators.numbering import with_running_total
 from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -24,46 +24,46 @@ QUALITY = Table(
     {"order_count": "bigint", "returned_share": "double", "mean_risk": "double", "area_under_roc": "double"},
 )
 
-# Each of these columns' most common values becomes a yes-or-no feature; rarer ones share the baseline.
+# Every value of these columns becomes a yes-or-no feature, numbered by its hash.
 LABELLED_COLUMNS = ("category", "segment", "ship_mode")
-VALUES_PER_COLUMN = 8
-# A delay gets a slope of its own beyond each of these days, and counts no further after the last.
+LABEL_FEATURES = 2**14
+# A delay gets a slope of its own beyond each of these days.
 DELAY_BENDS = (0, 5, 10, 30)
-# Enough to keep the fit stable where features are constant or add up to one.
-RIDGE_PENALTY = 1e-4
+# Enough to keep the fit stable where features are rare or add up to one.
+RIDGE_PENALTY = 1e-3
 
 
 def score_orders(lines: DataFrame, returns: DataFrame, year: int) -> DataFrame:
     """The `return_risk` of each order of `year`, learned from earlier orders. An order is dated by its first line."""
-    features = _features(_common_values(lines.where(F.year("order_date") < year)))
+    # Collecting feature numbers instead of values bounds the set of any order, and the model's size.
+    hashed = (F.pmod(F.xxhash64(F.lit(column), column), F.lit(LABEL_FEATURES)) for column in LABELLED_COLUMNS)
+    labels = F.sort_array(F.concat(*map(F.collect_set, hashed))).cast("array<string>")
+    numbers = _numbers()
     orders = (
         lines.where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(F.year(F.min("order_date")).alias("year"), *(value.alias(name) for name, value in features.items()))
+        .agg(F.year(F.min("order_date")).alias("year"), labels.alias("labels"), *named(numbers))
         .where(F.col("year") <= year)
     )
     orders = materialize(with_returned(orders, returned_orders(returns)), "order-features")
-    risk = _fit(orders.where(F.col("year") < year), list(features))
+    risk = _fit(orders.where(F.col("year") < year), list(numbers))
     return orders.where(F.col("year") == year).select("order_id", "returned", risk.alias("return_risk"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, and the mean risk beside the share really returned.
-
-    Risks are ranked at five decimal places, which bounds the window at 100,001 rows.
-    """
-    levels = scores.groupBy(F.round("return_risk", 5).alias("level")).agg(
+    """One row with the exact area under the ROC curve, and the mean risk beside the share really returned."""
+    levels = scores.groupBy("return_risk").agg(
         F.count_if("returned").cast("double").alias("returned"),
         F.count_if(~F.col("returned")).cast("double").alias("kept"),
         F.sum("return_risk").alias("risk"),
     )
-    outranked = F.sum("kept").over(Window.orderBy("level")) - F.col("kept") / 2
+    wins = F.col("returned") * (F.col("kept_so_far") - F.col("kept") / 2)
     orders = total("returned") + total("kept")
-    return levels.withColumn("wins", F.col("returned") * outranked).agg(
+    return with_running_total(levels, ["return_risk"], "kept", "kept_so_far").agg(
         orders.cast("bigint").alias("order_count"),
         quotient(F.sum("returned"), orders).alias("returned_share"),
         quotient(F.sum("risk"), orders).alias("mean_risk"),
-        quotient(F.sum("wins"), F.sum("returned") * F.sum("kept")).alias("area_under_roc"),
+        quotient(F.sum(wins), F.sum("returned") * F.sum("kept")).alias("area_under_roc"),
     )
 
 
@@ -76,44 +76,29 @@ def publish_scores(lines: DataFrame, returns: DataFrame, year: int, target: Targ
     return draft
 
 
-def _common_values(lines: DataFrame) -> list[tuple[str, str]]:
-    most_common = Window.partitionBy("column").orderBy(F.desc("count"), "value")
-    ranked = (
-        lines.unpivot([], list(LABELLED_COLUMNS), "column", "value")
-        .dropna()
-        .groupBy("column", "value")
-        .count()
-        .withColumn("place", F.row_number().over(most_common))
-    )
-    return sorted((row.column, row.value) for row in ranked.where(F.col("place") <= VALUES_PER_COLUMN).collect())
-
-
-def _features(common_values: list[tuple[str, str]]) -> Mapping[str, Column]:
-    """Aggregates over an order's lines. They are coarse on purpose, so that many orders share the same values."""
-    delay = F.least(F.coalesce(F.max(shipping_days()), F.lit(0)), F.lit(DELAY_BENDS[-1]))
+def _numbers() -> dict[str, Column]:
+    """Aggregates over an order's lines. Logarithms keep a huge order or a mistyped date from swaying the fit."""
+    delay = F.max(shipping_days())
     values = {
-        "discount": F.round(F.max("discount") * 20) / 20,
-        "size": F.floor(F.log2(F.count("*"))),
-        **{f"delay_beyond_{days}": F.greatest(delay - days, F.lit(0)) for days in DELAY_BENDS[:-1]},
+        "discount": F.max("discount"),
+        "size": F.log(F.count("*")),
+        **{f"delay_beyond_{days}": F.log1p(F.greatest(delay - days, F.lit(0))) for days in DELAY_BENDS},
     }
-    for index, (column, value) in enumerate(common_values):
-        values[f"has_{column}_{index}"] = F.bool_or(F.col(column) == value)
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
 
 
-def _fit(orders: DataFrame, features: list[str]) -> Column:
-    """An expression for the risk. Orders with equal features are fitted as one weighted row."""
-    cells = orders.groupBy(*features).agg(
-        F.count("*").alias("orders"), F.avg(F.col("returned").cast("double")).alias("share")
-    )
-    cells = materialize(cells, "feature-cells")
-    seen, returned = cells.agg(total("orders"), total(F.round(F.col("orders") * F.col("share")))).first()
+def _fit(orders: DataFrame, numbers: list[str]) -> Column:
+    """An expression for the risk."""
+    seen, returned = orders.agg(F.count("*"), F.count_if("returned")).first()
     if returned in (0, seen):
         # With only one outcome there is nothing to tell apart; the smoothed return rate is all that is known.
         return F.lit((returned + 1) / (seen + 2))
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="share", weightCol="orders", regParam=RIDGE_PENALTY, tol=1e-3
-    )
-    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cells))
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    flags = CountVectorizer(inputCol="labels", outputCol="flags", vocabSize=LABEL_FEATURES).fit(orders)
+    examples = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features").transform(flags.transform(orders))
+    examples = examples.select("features", F.col("returned").cast("double").alias("label"))
+    model = LogisticRegression(regParam=RIDGE_PENALTY).fit(examples)
+    weights = dict(zip([*numbers, *flags.vocabulary], model.coefficients.tolist(), strict=True))
+    linear = sum((F.col(name) * weights.pop(name) for name in numbers), F.lit(model.intercept))
+    by_label = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+    log_odds = F.aggregate("labels", linear, lambda partial, label: partial + F.nvl(by_label[label], F.lit(0.0)))
+    return 1 / (1 + F.exp(-log_odds))

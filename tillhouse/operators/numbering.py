@@ -1,6 +1,6 @@
 """Numbering rows without gaps, and without sending a whole table or group through one task.
 
-Both operators cut the rows into slices, number each slice on its own and add the sizes of the
+The operators cut the rows into slices, number each slice on its own and add the sizes of the
 slices before it.
 """
 
@@ -33,21 +33,32 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     The slices are sort ranges. Spark samples their boundaries anew for each evaluation, so they
     are written down before they are counted.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    return _number_slices(materialize(sliced, "sorted-slices"), keys, order, name)
+    return _number_slices(_sorted_slices(rows, [*keys, *order]), keys, order, name)
 
 
-def _number_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """The sum of `amount` over each row and all before it by `order`, in slices like `with_position`."""
+    return _number_slices(_sorted_slices(rows, order), [], order, name, amount)
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "sorted-slices")
+
+
+def _number_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, amount: str | None = None
+) -> DataFrame:
     group = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only one key can continue into a slice from earlier ones, so there is at most one offset per slice.
     offsets = (
         sliced.groupBy(*group)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(amount) if amount else F.count("*")).alias("_rows"))
         .select(*group, F.sum("_rows").over(earlier).alias("_offset"))
         .where(F.isnotnull("_offset"))
     )
-    numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = sliced.withColumn(name, (F.sum(amount) if amount else F.row_number()).over(so_far))
     return (
         join_matching_nulls(numbered, F.broadcast(offsets), group, "left")
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
