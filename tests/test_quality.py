@@ -1,7 +1,7 @@
 """Worked answers for the cleaning jobs."""
 
 from tests.builders import frame, line, orders, values
-from tillhouse.quality import postal_codes, product_ids, spellings
+from tillhouse.quality import audits, postal_codes, product_ids, spellings
 from tillhouse.sources.inputs import POSTAL_AREAS
 
 
@@ -47,3 +47,19 @@ def test_shared_names_chain_ids_together_but_missing_names_do_not(spark):
     lines = orders(spark, *(line(1, product_id=product_id, product_name=name) for product_id, name in pairs))
     groups = sorted(values(product_ids.identity_groups(lines)))
     assert groups == [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("d", "d", 1, 0)]
+
+
+def test_the_clean_spelling_wins_a_tie(spark):
+    lines = orders(spark, *(line(1, city=city) for city in [" salem", "SALEM", "Salem", "Salem "]))
+    assert values(spellings.spelling_variants(lines, ["city"]), "standard") == ["Salem"] * 3
+
+
+def test_places_disagree_even_where_a_postal_code_is_missing(spark):
+    lines = orders(
+        spark,
+        line(1),
+        line(2, order_id="o1", city="Burlington", state="Vermont", postal_code=None),
+        line(3),
+        line(4, order_id="o3", postal_code=None, customer_id=None),
+    )
+    assert values(audits.inconsistent_orders(lines)) == [("o1", 2, 1, 1, 2)]

@@ -6,11 +6,11 @@ warehouse rejects, and `ground ` a ship mode of its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count
-from tillhouse.operators.lookups import lookup
+from tillhouse.operators.lookups import attach, lookup
 from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Target
@@ -23,18 +23,31 @@ LABEL_COLUMNS = ("ship_mode", "segment", "country", "city", "state", "region", "
 
 
 def spelling_variants(lines: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """Each unusual `spelling` with its `standard` one: that on most lines, or on a tie the first in order."""
+    """Each unusual `spelling` with its `standard` one, which is that on most lines.
+
+    A tie goes to a spelling without outer spaces, then to one in mixed case, then to the first by code point.
+    """
     counted = lines.unpivot([], list(columns), "column_name", "spelling").dropna()
     counted = materialize(counted.groupBy("column_name", "spelling").agg(line_count()), "spellings")
-    spellings = counted.withColumn("folded", F.lower(F.trim("spelling")))
+    spellings = counted.withColumn("folded", _folded("spelling"))
     candidates = spellings.selectExpr("column_name", "folded", "spelling AS standard", "-line_count AS rarity")
+    padded, in_one_case = F.expr("standard <> trim(standard)"), F.expr("standard IN (lower(standard), upper(standard))")
     return (
-        lookup(spellings, candidates, ["column_name", "folded"], ["rarity", "standard"])
+        lookup(spellings, candidates, ["column_name", "folded"], ["rarity", padded, in_one_case, "standard"])
         .where("spelling <> standard")
         .select("column_name", "spelling", "standard", "line_count")
     )
 
 
+def respell(lines: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Give `column` the spelling that it has in `known`, where just one there differs at most in case and spaces."""
+    spellings = known.groupBy(_folded(column).alias("folded")).agg(
+        F.when(F.min(column) == F.max(column), F.min(column)).alias("standard")
+    )
+    matched = attach(lines.withColumn("folded", _folded(column)), spellings, "folded")
+    return matched.withColumn(column, F.coalesce("standard", column)).select(*lines.columns)
+
+
 def publish_standardized(lines: DataFrame, target: Target, columns: Sequence[str] = LABEL_COLUMNS) -> Release:
     """Write the variants that were found, and the lines with each of them replaced."""
     with target.draft() as draft:
@@ -46,3 +59,7 @@ def publish_standardized(lines: DataFrame, target: Target, columns: Sequence[str
             cleaned = cleaned.select(*lines.columns)
         draft.replace(STANDARDIZED_LINES, cleaned)
     return draft
+
+
+def _folded(column: str) -> Column:
+    return F.lower(F.trim(column))

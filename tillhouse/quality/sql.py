@@ -189,8 +189,11 @@ PRODUCT_IDENTITY_GROUPS = """
 AUDIT_ORDER_CONSISTENCY = """
     SELECT order_id, count(*) AS line_count, count(DISTINCT order_date) AS date_count,
         count(DISTINCT customer_id) AS customer_count,
-        count(DISTINCT (country, city, state, postal_code))
-            FILTER (country || city || state || postal_code IS NOT NULL) AS place_count
+        greatest(
+            count(DISTINCT (country, city, state, postal_code))
+                FILTER (country || city || state || postal_code IS NOT NULL),
+            count(DISTINCT country), count(DISTINCT city), count(DISTINCT state), count(DISTINCT postal_code)
+        ) AS place_count
     FROM stg_orders WHERE order_id IS NOT NULL
     GROUP BY order_id HAVING date_count > 1 OR customer_count > 1 OR place_count > 1
 """
@@ -222,7 +225,11 @@ SPELLING_VARIANTS = f"""
     SELECT column_name, spelling, first(spelling) OVER same_label AS standard, count(*) AS line_count
     FROM stg_orders UNPIVOT (spelling FOR column_name IN ({", ".join(LABEL_COLUMNS)}))
     GROUP BY column_name, spelling
-    WINDOW same_label AS (PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)
+    WINDOW same_label AS (
+        PARTITION BY column_name, lower(trim(spelling, ' '))
+        ORDER BY count(*) DESC, spelling <> trim(spelling, ' '),
+            spelling IN (lower(spelling), upper(spelling)), spelling
+    )
     QUALIFY spelling <> standard
 """
 
