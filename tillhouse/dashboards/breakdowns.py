@@ -6,9 +6,9 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DateRange, order_month, period_start, year_month
+from tillhouse.functions.dates import DateRange, order_month, year_month
 from tillhouse.functions.measures import Metrics, named
-from tillhouse.operators.rollups import totals_by_level
+from tillhouse.operators.rollups import totals_by_level, totals_by_period
 
 AMOUNTS = ("sales", "profit")
 COUNTS = {"order_count": "order_id", "customer_count": "customer_id"}
@@ -46,8 +46,7 @@ def year_pivot(
 
 def date_levels(lines: DataFrame, grains: Sequence[str] = ("year", "month", "day")) -> DataFrame:
     """The KPIs at each grain. `grains` must nest, coarsest first. Distinct counts are right at every level."""
-    periods = lines.withColumns({grain: period_start("order_date", grain) for grain in grains})
-    levels = kpis_by_level(periods, {grain: grains[: depth + 1] for depth, grain in enumerate(grains)})
+    levels = totals_by_period(lines.where(F.isnotnull("order_date")), "order_date", grains, AMOUNTS, COUNTS)
     return levels.select(
         F.col("level").alias("grain"), F.coalesce(*reversed(grains)).alias("period_start"), *AMOUNTS, *COUNTS
     )

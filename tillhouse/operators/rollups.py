@@ -1,16 +1,21 @@
 """Sums and exact distinct counts at several levels of grouping."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import period_start
 from tillhouse.functions.measures import all_of, total
 
+Levels = Mapping[str, Sequence[str]]
 
-def totals_by_level(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], sums: Sequence[str], distinct: Mapping[str, str]
-) -> DataFrame:
+# Six words of this many bits hold the days of a year.
+DAYS_PER_WORD = 61
+DAY_WORDS = 6
+
+
+def totals_by_level(rows: DataFrame, levels: Levels, sums: Sequence[str], distinct: Mapping[str, str]) -> DataFrame:
     """Like `GROUP BY GROUPING SETS`, with each set's name in the column `level`.
 
     `sums` lists the columns to add up. `distinct` maps result names to the columns, all of one
@@ -34,6 +39,60 @@ def totals_by_level(
         .groupBy(*columns, "_kind")
         .agg(F.array(*(F.count_if(f"`_in_{name}`") for name in levels)).alias("_counts"))
     )
+    return _sum_cells(rows, counts, levels, sums, distinct)
+
+
+def totals_by_period(
+    rows: DataFrame, day: str, grains: Sequence[str], sums: Sequence[str], distinct: Mapping[str, str]
+) -> DataFrame:
+    """`totals_by_level` for nested periods of the non-null date `day`, coarsest first, with a column per grain.
+
+    Each value is shuffled once per coarsest period, with a bitmap of its days, and nothing is sorted.
+    A value counts for a period on the last of its days there, which the next set bit reveals.
+    """
+    offset = F.datediff(day, "_first")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % DAYS_PER_WORD)
+    words = range(DAY_WORDS)
+    bitmaps = (
+        rows.withColumn("_first", period_start(day, grains[0]))
+        .withColumns({"_word": F.floor(offset / DAYS_PER_WORD), "_bit": bit})
+        .select("_first", "_word", "_bit", F.posexplode(F.array(*distinct.values())).alias("_kind", "_value"))
+        .where(F.isnotnull("_value"))
+        .groupBy("_kind", "_value", "_first")
+        .agg(*(F.expr(f"bit_or(if(_word = {word}, _bit, 0)) AS _bits_{word}") for word in words))
+    )
+    firsts = [f"{word * DAYS_PER_WORD} + {_lowest(f'_bits_{word}')}" for word in words] + ["int(null)"]
+    # Each word with the number of its first day, and that of the first day set in any later word.
+    in_words = ", ".join(f"{n * DAYS_PER_WORD}, _bits_{n}, coalesce({', '.join(firsts[n + 1 :])})" for n in words)
+    lowest = _lowest("_bits")
+    days = (
+        bitmaps.selectExpr("_kind", "_first", f"stack({DAY_WORDS}, {in_words}) AS (_base, _bits, _after)")
+        .where("_bits <> 0")
+        .selectExpr("*", f"explode(sequence({lowest}, if(bit_count(_bits) = 1, {lowest}, {DAYS_PER_WORD}))) AS _at")
+        .where("getbit(_bits, _at) = 1")
+        .selectExpr(
+            "_kind",
+            f"_first + (_base + _at) AS `{day}`",
+            f"_first + coalesce(_base + _at + 1 + {_lowest('shiftright(_bits, _at + 1)')}, _after) AS _next",
+        )
+    )
+    last_days = (F.count_if(~period_start(day, grain).eqNullSafe(period_start("_next", grain))) for grain in grains)
+    counts = days.groupBy(day, "_kind").agg(F.array(*last_days).alias("_counts"))
+    periods = {grain: period_start(day, grain) for grain in grains}
+    levels = {grain: grains[: depth + 1] for depth, grain in enumerate(grains)}
+    return _sum_cells(rows.withColumns(periods), counts.withColumns(periods), levels, sums, distinct)
+
+
+def _lowest(bits: str) -> str:
+    """SQL for the place of the lowest set bit; null if there is none."""
+    return f"if({bits} = 0, null, bit_count(({bits} & -{bits}) - 1))"
+
+
+def _sum_cells(
+    rows: DataFrame, counts: DataFrame, levels: Levels, sums: Sequence[str], distinct: Iterable[str]
+) -> DataFrame:
+    """Add up the amounts of `rows`, and the `_counts` per level of each cell and `_kind`, at every level."""
+    columns = list(dict.fromkeys(column for level in levels.values() for column in level))
     amounts = rows.groupBy(*columns).agg(*(F.sum(column).alias(column) for column in sums))
 
     def group(index: int, name: str) -> Column:
@@ -52,7 +111,7 @@ def totals_by_level(
     )
 
 
-def _first_occurrence_marks(levels: Mapping[str, Sequence[str]], columns: Sequence[str]) -> dict[str, Column]:
+def _first_occurrence_marks(levels: Levels, columns: Sequence[str]) -> dict[str, Column]:
     """For each level, whether a row is its value's first in its group.
 
     A value's window holds at most one row per cell, however frequent the value is.
@@ -72,7 +131,7 @@ def _first_occurrence_marks(levels: Mapping[str, Sequence[str]], columns: Sequen
     return marks
 
 
-def _sort_orders(levels: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+def _sort_orders(levels: Levels) -> dict[str, list[str]]:
     """For each level, a sort order that starts with its columns.
 
     Levels that refine one another share an order, so a hierarchy needs one sort and a cube of three needs three.
