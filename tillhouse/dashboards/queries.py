@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dashboards import breakdowns, filters, pages, saved_views, scorecards, sketches, trends
+from tillhouse.dashboards import breakdowns, filters, pages, saved_views, scorecards, selection_pages, sketches, trends
 from tillhouse.functions.dates import DateRange
 from tillhouse.functions.measures import total
 from tillhouse.sources.inputs import DASHBOARD_VIEWS, read_input, read_orders
-from tillhouse.sources.target import written
+from tillhouse.sources.target import Target, written
 
 STANDARD = pages.Dashboard()
 
@@ -80,6 +80,12 @@ def range_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.scorecard(read_orders(spark, data_dir), days, by=["category"]).drop("difference")
 
 
+def publish_selection_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most and least profitable members of six charts, for every saved view."""
+    lines, views = read_orders(spark, data_dir), read_input(spark, data_dir, DASHBOARD_VIEWS)
+    return selection_pages.publish_pages(lines, views, Target.scratch(spark, "pages")).read(selection_pages.PAGES)
+
+
 def saved_view_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs of every saved view, for its own dates and for a year earlier."""
     return saved_views.view_scorecards(read_orders(spark, data_dir), read_input(spark, data_dir, DASHBOARD_VIEWS))

@@ -7,6 +7,8 @@ selections are the AND of its two masks, and an order's are the OR over its line
 up per distinct mask, and only then handed to the views.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,48 +35,64 @@ def view_scorecards(lines: DataFrame, views: DataFrame) -> DataFrame:
 
     A null or empty list does not filter, a null date is an open end, and undated lines never count.
     """
-    spark, lines = lines.sparkSession, lines.where(F.isnotnull("order_date"))
-    selections, dates, cells = concurrently(
-        spark,
-        lambda: materialize(_selections(views), "view-selections"),
-        lambda: materialize(lines.select("order_date").distinct(), "order-dates"),
-        lambda: materialize(lines.select(*FILTER_LISTS).distinct(), "filter-cells"),
-    )
-    date_masks, cell_masks = concurrently(
-        spark,
-        lambda: materialize(_date_masks(selections, dates), "date-masks"),
-        lambda: materialize(_cell_masks(selections, cells), "cell-masks"),
-    )
-    masked = (
-        join_matching_nulls(lines, cell_masks, list(FILTER_LISTS))
-        .join(date_masks, ["order_date", "word"])
-        .withColumn("mask", F.expr("cell_mask & date_mask"))
-        .where("mask <> 0")
-    )
+    selections = numbered_selections(views, years_back=[0, 1])
 
     def kpis(prefix: str, years_back: int) -> list[Column]:
         types = {"sales": MONEY_TOTAL, "profit": MONEY_TOTAL, "order_count": "bigint"}
         wanted = F.col("years_back") == years_back
         return [total(F.when(wanted, F.col(name))).cast(kind).alias(prefix + name) for name, kind in types.items()]
 
-    totals = selections.join(_totals_per_bit(masked), ["word", "bit"], "left")
-    return totals.groupBy("view_id").agg(*kpis("", 0), *kpis("prior_", 1))
+    per_bit = totals_per_bit(with_masks(lines, selections).select("*", mask_except()))
+    return selections.join(per_bit, ["word", "bit"], "left").groupBy("view_id").agg(*kpis("", 0), *kpis("prior_", 1))
+
+
+def numbered_selections(views: DataFrame, years_back: list[int]) -> DataFrame:
+    """A row for each view with its dates moved each of `years_back`, each with its own `word` and `bit`."""
+    slot = f"((number - 1) * {len(years_back)} + turn)"
+    columns = {
+        "date_from": F.expr("add_months(date_from, -12 * years_back)"),
+        "date_to": F.expr("add_months(date_to, -12 * years_back)"),
+        "word": F.expr(f"int({slot} div {WORD_BITS})"),
+        "bit": F.expr(f"shiftleft(1L, int({slot} % {WORD_BITS}))"),
+    }
+    moved = with_dense_key(views, "number").select("*", F.posexplode(F.lit(years_back)).alias("turn", "years_back"))
+    return materialize(moved.withColumns(columns), "view-selections")
+
+
+def with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """The dated lines, once for each `word` in which their date is selected, with what `mask_except` needs."""
+    lines = lines.where(F.isnotnull("order_date"))
 
+    def masks_of(compute: Callable[[DataFrame, DataFrame], DataFrame], *columns: str) -> DataFrame:
+        return materialize(compute(selections, materialize(lines.select(*columns).distinct(), "values")), "masks")
 
-def _selections(views: DataFrame) -> DataFrame:
-    """Two rows per view, its dates moved 0 and 1 `years_back`, each with its own `word` and `bit`."""
-    slot = "((number - 1) * 2 + years_back)"
+    date_masks, cell_masks = concurrently(
+        lines.sparkSession, lambda: masks_of(_date_masks, "order_date"), lambda: masks_of(_cell_masks, *FILTER_LISTS)
+    )
+    return join_matching_nulls(lines, cell_masks, list(FILTER_LISTS)).join(date_masks, ["order_date", "word"])
+
+
+def mask_except(ignored: str | None = None) -> Column:
+    """The `mask` of the selections whose dates and lists a line passes, leaving out the list of one column."""
+    return F.expr(" & ".join(f"{name}_mask" for name in ("date", *FILTER_LISTS) if name != ignored)).alias("mask")
+
+
+def totals_per_bit(masked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sales, profit and distinct orders for each `word` and `bit` that is set in the `mask` of some line."""
+    masked, keys = masked.where("mask <> 0"), [*by, "word"]
+    amounts = masked.groupBy(*keys, "mask").agg(*money_totals())
+    orders = (
+        masked.groupBy(*keys, "order_id")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy(*keys, "mask")
+        .agg(F.count("order_id").alias("order_count"))
+    )
     return (
-        with_dense_key(views, "number")
-        .withColumn("years_back", F.explode(F.lit([0, 1])))
-        .withColumns(
-            {
-                "date_from": F.expr("add_months(date_from, -12 * years_back)"),
-                "date_to": F.expr("add_months(date_to, -12 * years_back)"),
-                "word": F.expr(f"int({slot} div {WORD_BITS})"),
-                "bit": F.expr(f"shiftleft(1L, int({slot} % {WORD_BITS}))"),
-            }
-        )
+        amounts.unionByName(orders, allowMissingColumns=True)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where("getbit(mask, place) = 1")
+        .groupBy(*keys, F.expr("shiftleft(1L, place)").alias("bit"))
+        .agg(*money_totals(), total("order_count").alias("order_count"))
     )
 
 
@@ -92,7 +110,7 @@ def _date_masks(selections: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def _cell_masks(selections: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per combination of values and word, the selections that list each value or leave its column open."""
+    """Per combination of values, word and column, the selections that list the value or leave the column open."""
     last_word = selections.agg(F.max("word")).first()[0] or 0
     left_open = selections.groupBy("word").agg(
         *(F.expr(f"bit_or(if(array_size({values}) > 0, 0, bit)) AS open_{values}") for values in FILTER_LISTS.values())
@@ -101,22 +119,5 @@ def _cell_masks(selections: DataFrame, cells: DataFrame) -> DataFrame:
     for column, values in FILTER_LISTS.items():
         listed = selections.select("word", "bit", F.explode(values).alias(column))
         masks = masks.join(listed.groupBy("word", column).agg(F.bit_or("bit").alias(values)), ["word", column], "left")
-    in_all = " & ".join(f"(open_{values} | coalesce({values}, 0))" for values in FILTER_LISTS.values())
-    return masks.select(*FILTER_LISTS, "word", F.expr(in_all).alias("cell_mask")).where("cell_mask <> 0")
-
-
-def _totals_per_bit(masked: DataFrame) -> DataFrame:
-    amounts = masked.groupBy("word", "mask").agg(*money_totals())
-    orders = (
-        masked.groupBy("word", "order_id")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy("word", "mask")
-        .agg(F.count("order_id").alias("order_count"))
-    )
-    return (
-        amounts.unionByName(orders, allowMissingColumns=True)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where("getbit(mask, place) = 1")
-        .groupBy("word", F.expr("shiftleft(1L, place)").alias("bit"))
-        .agg(*money_totals(), total("order_count").alias("order_count"))
-    )
+    passing = (f"open_{values} | coalesce({values}, 0) AS {column}_mask" for column, values in FILTER_LISTS.items())
+    return masks.selectExpr(*FILTER_LISTS, "word", *passing)

@@ -197,3 +197,26 @@ EXACT_DISTINCT_COUNTS = f"""
     )
     GROUP BY ALL
 """
+
+
+def _chart_members(chart: str) -> str:
+    lists = {"segment": "segments", "region": "regions", "state": "states", "category": "categories"}
+    obeyed = (
+        f"(coalesce(len({values}), 0) = 0 OR list_contains({values}, {column}))"
+        for column, values in (lists | {"ship_mode": "ship_modes"}).items()
+        if column != chart
+    )
+    return f"""
+        SELECT view_id, '{chart}' AS chart, {chart} AS member, {TOTALS}, count(DISTINCT order_id) AS order_count
+        FROM dashboard_views JOIN stg_orders
+            ON order_date BETWEEN coalesce(date_from, order_date) AND coalesce(date_to, order_date)
+        WHERE {chart} IS NOT NULL AND {" AND ".join(obeyed)} GROUP BY ALL
+    """
+
+
+_PAGE_CHARTS = ("segment", "region", "state", "category", "ship_mode", "product_name")
+PUBLISH_SELECTION_PAGES = f"""
+    SELECT *, row_number() OVER (PARTITION BY view_id, chart ORDER BY profit DESC, member) AS top_place,
+        row_number() OVER (PARTITION BY view_id, chart ORDER BY profit, member) AS bottom_place
+    FROM ({" UNION ALL ".join(map(_chart_members, _PAGE_CHARTS))}) QUALIFY least(top_place, bottom_place) <= 10
+"""
