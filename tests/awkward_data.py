@@ -103,6 +103,8 @@ def write_awkward_data(folder: Path, seed: int = 7) -> str:
     add_file(folder, inputs.ORDERS, lines[:300])
     add_file(folder, inputs.ORDERS, lines[300:])
     add_file(folder, inputs.RETURNS, returns)
+    late = [(number, times[0], maybe(flags), maybe(ORDER_VALUES["order_id"])) for number in range(60)]
+    add_file(folder, inputs.RETURN_UPDATES, late + late[:5])
     add_file(folder, inputs.PEOPLE, PEOPLE)
     add_file(folder, inputs.ORDER_UPDATES, with_repeats(updates))
     add_file(folder, inputs.POSTAL_AREAS, with_repeats(areas))

@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture
@@ -70,8 +76,8 @@ def stopping_after():
     def stopping(table_name):
         write = Draft._write
 
-        def write_then_stop(draft, table, rows, kept):
-            folders = write(draft, table, rows, kept)
+        def write_then_stop(draft, table, *arguments, **options):
+            folders = write(draft, table, *arguments, **options)
             if table.name == table_name:
                 raise InterruptedError("stopped by the test")
             return folders

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -80,6 +81,17 @@ def test_catalog_views_follow_the_latest_release(spark, tmp_path):
     assert spark.table("shop.notes").dtypes == list(NOTES.types.items())
 
 
+def test_views_that_a_stop_left_behind_are_brought_up_by_the_next_release(spark, tmp_path):
+    target = Target(spark, str(tmp_path), namespace="stopped")
+    target.publish({"notes": frame(spark, NOTES, [(1, "old")])})
+    stopping = patch("tillhouse.sources.target.register_views", side_effect=InterruptedError)
+    with stopping, pytest.raises(InterruptedError):
+        target.publish({"notes": frame(spark, NOTES, [(1, "new")])})
+    assert values(spark.table("stopped.notes"), "text") == ["old"]
+    target.publish({})
+    assert values(spark.table("stopped.notes"), "text") == ["new"]
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, target):
     for first in (0, 2):
         with target.draft() as draft:

@@ -48,6 +48,13 @@ class Folder:
         if self.exists(name) or not self._files.rename(pending, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, source: str, destination: str) -> None:
+        """Rename a file between two full paths of this folder's file system, and never onto an existing one."""
+        new = self._as_path(destination)
+        self._files.mkdirs(new.getParent())
+        if self._files.exists(new) or not self._files.rename(self._as_path(source), new):
+            raise OSError(f"Could not move {source} to {destination}.")
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a name of its own, and remove it when the block ends."""

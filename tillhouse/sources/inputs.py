@@ -37,6 +37,7 @@ ORDERS = Table(
 RETURNS = Table("stg_returns", {"returned": "string", "order_id": "string"})
 PEOPLE = Table("stg_people", {"person": "string", "region": "string"})
 ORDER_UPDATES = Table("order_updates", {"update_id": "bigint", "changed_at": "timestamp_ntz", **ORDERS.types})
+RETURN_UPDATES = Table("return_updates", {"return_id": "bigint", "received_at": "timestamp_ntz", **RETURNS.types})
 LANDING_LINES = Table(
     "landing_lines",
     {"line_id": "bigint", "feed": "string", "file_name": "string", "line_no": "bigint", "line_text": "string"},

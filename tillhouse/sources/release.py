@@ -22,6 +22,9 @@ from tillhouse.sources.table import Table
 
 RELEASES = "_releases"
 FORMAT_OPTIONS = {"parquet": {}, "csv": EXPORT_OPTIONS}
+# The note that gives a path pattern for each table whose files were moved to a fixed place.
+HANDED_OVER = "handed_over"
+GATHERED_FOLDERS = 8
 
 
 class NotPublished(LookupError):
@@ -49,13 +52,18 @@ class Release:
         name = table if isinstance(table, str) else table.name
         if name not in self.tables:
             raise NotPublished(f"No table {name} has been published in {self.root.path}.")
-        return self._read_folders(self.tables[name], self.folders[name])
+        table = self.tables[name]
+        if name in self.notes.get(HANDED_OVER, {}):
+            return self.spark.read.load(self.paths(name), table.format, table.ddl, **FORMAT_OPTIONS[table.format])
+        return self._read_folders(table, self.folders[name])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if table.name in self.tables else table.empty(self.spark)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's files, for tools that read them directly."""
+        """Where a table's files are, for tools that read them directly."""
+        if pattern := self.notes.get(HANDED_OVER, {}).get(name):
+            return [pattern]
         return [f"{self.root.path}/{name}/{folder}" for folder in self.folders[name]]
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
@@ -89,9 +97,22 @@ class Draft(Release):
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
         """Replace the listed partitions, also those that `rows` leave empty. The others keep their files."""
-        replaced = tuple(f"/{table.partition}={value}" for value in values)
+        replaced = {str(value) for value in values}
         stored = [part for folder in self.folders.get(table.name, []) for part in self._partitions(table, folder)]
-        self._write(table, rows, kept=[part for part in stored if not part.endswith(replaced)])
+        self._write(table, rows, kept=[part for part in stored if part.rpartition("=")[2] not in replaced])
+
+    def gather(self, table: Table) -> None:
+        """Keep the folders of a table that is appended to again and again few.
+
+        Eight folders of one generation are rewritten as one of the next, like the digits of a counter. A million
+        appends thus leave at most 49 folders, and each row is rewritten six times.
+        """
+        while len(latest := self.folders[table.name][-GATHERED_FOLDERS:]) == GATHERED_FOLDERS:
+            generations = {int(folder.partition("-g")[2] or 0) for folder in latest}
+            if len(generations) > 1:
+                return
+            rows = self._read_folders(table, latest).hint("rebalance")
+            self._write(table, rows, self.folders[table.name][:-GATHERED_FOLDERS], f"-g{generations.pop() + 1}")
 
     def clear(self, table: Table) -> None:
         self.tables[table.name], self.folders[table.name] = table, []
@@ -103,8 +124,8 @@ class Draft(Release):
         self.root.create_text(release_file(self.number + 1), content)
         self.number += 1
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> list[str]:
-        run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], suffix: str = "") -> list[str]:
+        run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}{suffix}"
         rows = table.conform(rows)
         if table.partition:
             # Gathers small partitions into one file each and spreads large ones over many tasks.
@@ -113,6 +134,7 @@ class Draft(Release):
         rows.write.options(**FORMAT_OPTIONS[table.format]).save(path, table.format, partitionBy=table.partition)
         added = [run] if not table.partition or self._partitions(table, run) else []
         self.tables[table.name], self.folders[table.name] = table, kept + added
+        self.notes.get(HANDED_OVER, {}).pop(table.name, None)
         return added
 
     def _partitions(self, table: Table, folder: str) -> list[str]:

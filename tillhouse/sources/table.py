@@ -1,7 +1,7 @@
 """Table declarations. Schemas are always declared and never inferred."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name and its columns with their SQL types, in order.
 
-    `key` names the primary key and `optional` the columns that may be null. Parquet enforces
-    neither, so `operators.constraints` checks them. `partition` names the column that splits the
-    table into folders which can be replaced one by one; it must never be null.
+    `key` names the primary key, `optional` the columns that may be null, and `references` the table
+    whose key a column holds. Parquet enforces none of them, so `operators.constraints` checks them.
+    `partition` names the column that splits the table into folders which can be replaced one by
+    one; it must never be null.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     optional: tuple[str, ...] = ()
     partition: str | None = None
     format: str = "parquet"
+    references: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> "Table":
