@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import CheckFailed
 from tillhouse.sources.csv_files import land_files
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS
 from tillhouse.staging.load import FILE_LEDGER, MALFORMED_LINES, Staging, load_delivery
-from tillhouse.staging.parse import malformed_lines, valid_records
+from tillhouse.staging.parse import malformed_lines, parse_lines, valid_records
 
 HEADER = ",".join(ORDERS.columns)
 
@@ -41,11 +41,11 @@ def read_fields(text):
 @given(st.randoms(use_true_random=True))
 def test_splitting_agrees_with_reading_character_by_character(spark, random):
     texts = ["".join(random.choices('a,,"""\\ \n😀', k=random.randint(1, 8))) for _ in range(1500)]
-    lines = frame(spark, LANDING_LINES, landed(texts, "people"))
+    lines = parse_lines(frame(spark, LANDING_LINES, landed(texts, "people")))
     read = {line_id: read_fields(text) or [] for line_id, text in enumerate(texts, 1)}
     valid = valid_records(lines, "people").select("line_id", "person", "region")
     assert sorted(values(valid)) == [(line_id, *fields) for line_id, fields in read.items() if len(fields) == 2]
-    invalid = values(malformed_lines(lines, ["people"]), "line_id")
+    invalid = values(malformed_lines(lines), "line_id")
     assert sorted(invalid) == [line_id for line_id, fields in read.items() if len(fields) != 2]
 
 
@@ -55,7 +55,7 @@ def test_values_survive_parsing(spark):
         line(None, order_date="2016-02-29", ship_date=None, quantity=-(2**31), profit="-0.0001"),
         line(3, product_name='"a", ' * 50_000),
     ]
-    parsed = valid_records(frame(spark, LANDING_LINES, landed(map(csv_line, rows))), "orders")
+    parsed = valid_records(parse_lines(frame(spark, LANDING_LINES, landed(map(csv_line, rows)))), "orders")
     assert in_any_order(parsed.select(*ORDERS.columns)) == in_any_order(orders(spark, *rows))
 
 
@@ -71,7 +71,7 @@ def test_each_fault_gets_its_reason(spark):
         csv_line(line(1)) + ",": "wrong_field_count",
         csv_line(line(1)).replace("Ada", 'A"da'): "bad_quoting",
     }
-    found = malformed_lines(frame(spark, LANDING_LINES, landed([*reasons, "", HEADER])), ["orders"])
+    found = malformed_lines(parse_lines(frame(spark, LANDING_LINES, landed([*reasons, "", HEADER]))))
     assert dict(values(found, "line_text", "reason")) == reasons
 
 
@@ -119,3 +119,41 @@ def test_a_load_that_loses_a_row_is_not_published(spark, target):
     with lossy, pytest.raises(CheckFailed, match="orders.csv"):
         load_delivery(lines, target, ["orders"])
     assert not target.current().tables
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "orders_1.csv").write_text(csv_line(line(1)))
+    (folder / "People.CSV").write_text("Cora,Coast")
+    return folder
+
+
+def test_every_file_of_a_folder_is_in_the_ledger(inbox, target):
+    (inbox / "orders_2.CSV").write_text(csv_line(line(2)))
+    (inbox / "ORDERS_3.Csv.GZ").write_bytes(gzip.compress(csv_line(line(3)).encode()))
+    (inbox / "readme.txt").write_text("hello")
+    (inbox / "_SUCCESS").touch()
+    assert sorted(values(load_delivery(str(inbox), target).read(FILE_LEDGER), "feed", "file_name", "loaded_lines")) == [
+        ("orders", "ORDERS_3.Csv.GZ", 1),
+        ("orders", "orders_1.csv", 1),
+        ("orders", "orders_2.CSV", 1),
+        ("people", "People.CSV", 1),
+        ("unread", "_SUCCESS", 0),
+        ("unread", "readme.txt", 0),
+    ]
+
+
+@pytest.mark.parametrize("name", ["orders_2.csv.part", "_orders_2.csv", ".returns.csv"])
+def test_an_unreadable_file_of_a_feed_stops_the_load(inbox, target, name):
+    (inbox / name).write_text(csv_line(line(2)))
+    with pytest.raises(CheckFailed, match=name):
+        load_delivery(str(inbox), target)
+
+
+def test_a_folder_without_people_publishes_nothing(inbox, target):
+    (inbox / "People.CSV").write_text("person,region")
+    with pytest.raises(CheckFailed, match="no valid line of people"):
+        load_delivery(str(inbox), target)
+    assert not target.current().tables

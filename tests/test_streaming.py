@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import write_awkward_data
-from tests.builders import add_file, update
+from tests.builders import add_file, csv_line, landed, line, shared_partitions, update, values
 from tests.compare import assert_matches_sql
 from tillhouse.cli import STREAMS
-from tillhouse.sources.inputs import ORDER_UPDATES, stream_input
+from tillhouse.sources.inputs import LANDING_LINES, ORDER_UPDATES, ORDERS, RETURNS, stream_input
 from tillhouse.sources.release import Draft
 from tillhouse.streaming import sql
+from tillhouse.streaming.order_files import FILE_TOTALS, start_loading
 from tillhouse.streaming.order_updates import start_upserts
+from tillhouse.streaming.returned_lines import RETURNED_LINES, start_matching
+from tillhouse.streaming.sink import fixed_setting, publish_batches
 
 RESULTS = {
     "order-files": ("order_file_totals", sql.STREAM_LOAD_ORDER_FILES),
@@ -60,7 +63,8 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, target, tmp_p
     run()
 
     assert target.current().number == 3
-    assert_matches_sql(target.current().read(table_name).drop("changed_at", "origin", "month_id"), whole, statement)
+    result = target.current().read(table_name).drop("changed_at", "origin", "part_id", "bucket")
+    assert_matches_sql(result, whole, statement)
 
 
 def test_a_stream_refuses_tables_that_another_checkpoint_filled(spark, target, tmp_path):
@@ -69,3 +73,32 @@ def test_a_stream_refuses_tables_that_another_checkpoint_filled(spark, target, t
         draft.notes["order_upserts"] = {"query": "an earlier query", "batch": 0}
     with pytest.raises(StreamingQueryException, match="checkpoint of order_upserts was lost"):
         start_upserts(stream_input(spark, str(tmp_path), ORDER_UPDATES), target).awaitTermination()
+
+
+def test_the_folders_of_an_appended_table_stay_few(spark, target, tmp_path):
+    for number in range(50):
+        add_file(tmp_path, RETURNS, [("Yes", str(number))])
+    batches = stream_input(spark, str(tmp_path), RETURNS, 1)
+    publish_batches(batches, target, "copy", lambda draft, rows: draft.append(RETURNS, rows)).awaitTermination()
+    assert len(target.current().folders[RETURNS.name]) == 6 + 2
+    assert sorted(map(int, values(target.current().read(RETURNS), "order_id"))) == list(range(50))
+
+
+def test_a_new_file_leaves_the_totals_of_other_files_in_place(spark, target, tmp_path):
+    releases = []
+    for name in ("orders_1.csv", "orders_2.csv"):
+        add_file(tmp_path, LANDING_LINES, landed([csv_line(line(1))], file_name=name))
+        start_loading(stream_input(spark, str(tmp_path), LANDING_LINES), target).awaitTermination()
+        releases.append(target.current())
+    assert len(shared_partitions(FILE_TOTALS, *releases)) == 1
+
+
+def test_the_number_of_salts_is_recorded_and_cannot_change(spark, target, tmp_path):
+    add_file(tmp_path, ORDERS, [line(number, order_id="o1") for number in range(9)])
+    add_file(tmp_path, RETURNS, [("Yes", "o1")])
+    streams = [stream_input(spark, str(tmp_path), table) for table in (ORDERS, RETURNS)]
+    start_matching(*streams, target, salts=3).awaitTermination()
+    assert target.current().read(RETURNED_LINES).count() == 9
+    assert fixed_setting(target, "returned_lines_salts", None, usual=99) == 3
+    with pytest.raises(ValueError, match="cannot change"):
+        start_matching(*streams, target, salts=4)

@@ -4,8 +4,6 @@ Spark's CSV reader forgives too much for a load that must account for every line
 quotes, rounds surplus decimal places and reads `1e3` as a number. These expressions do not.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,22 +19,6 @@ SPELLINGS = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
-# Spellings that are valid at a glance: a day that every month has, or a number too short to
-# overflow. The narrowest decimal of any feed has five digits before the point.
-SAFE_SPELLINGS = {
-    "string": FIELD,
-    "int": r"-?[0-9]{1,9}",
-    "bigint": r"-?[0-9]{1,18}",
-    "decimal": r"-?[0-9]{1,5}(?:\.[0-9]{1,4})?",
-    "date": r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
-}
-
-
-def is_plainly_valid(line: Column, sql_types: Iterable[str]) -> Column:
-    """A quick test that most valid lines pass and no invalid line does."""
-    fields = ",".join(f"(?:{SAFE_SPELLINGS[sql_type.partition('(')[0]]})?+" for sql_type in sql_types)
-    return line.rlike(rf"\A{fields}\z")
-
 
 def field_texts(line: Column) -> Column:
     """A line's fields without their quoting; null if it is badly quoted. Most lines just need splitting."""

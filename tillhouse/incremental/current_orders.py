@@ -1,10 +1,14 @@
-"""A table of the current version of every order line."""
+"""A table of the current version of every order line.
 
-from pyspark.sql import DataFrame
+It is stored in parts by order month and by a hash bucket of the row id. A merge looks for a line in its own
+bucket alone, and rewrites only the parts that lose or gain a line.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
-from tillhouse.incremental.versions import VERSION, newer_versions, replace_lines
+from tillhouse.incremental.versions import VERSION, distinct_partitions, latest_versions, overlay
 from tillhouse.operators.lookups import having_key
 from tillhouse.sources.inputs import ORDER_UPDATES
 from tillhouse.sources.release import Draft, Release
@@ -12,20 +16,24 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 
+MAX_BUCKETS = 1000
+BUCKETS_NOTE = "order_buckets"
+
 # `origin` is `kept` for a staged line, `updated` once it is replaced, and `inserted` for a line
-# that was never staged. Kept lines have no version.
+# that was never staged. Kept lines have no version. Bucket 7 of March 2019 has the `part_id` 201903007.
 CURRENT_ORDERS = Table(
     "current_orders",
-    {**ORDER_UPDATES.types, "origin": "string", "month_id": "int"},
+    {**ORDER_UPDATES.types, "origin": "string", "part_id": "bigint"},
     optional=VERSION,
-    partition="month_id",
+    partition="part_id",
 )
 
 
-def start_from(orders: DataFrame, target: Target) -> Release:
-    """Replace the table by a copy of the staged lines."""
+def start_from(orders: DataFrame, target: Target, buckets: int | None = None) -> Release:
+    """Replace the table by a copy of the staged lines, in `buckets` per month: by default one for two cores."""
     with target.draft() as draft:
-        kept = orders.withColumns({"origin": F.lit("kept"), "month_id": month_key("order_date")})
+        draft.notes.pop(BUCKETS_NOTE, None)
+        kept = orders.withColumns({"origin": F.lit("kept"), "part_id": _part(_buckets(draft, buckets))})
         draft.replace(CURRENT_ORDERS, kept)
     return draft
 
@@ -37,13 +45,37 @@ def upsert(updates: DataFrame, target: Target) -> Release:
     return draft
 
 
-def apply_updates(draft: Draft, updates: DataFrame) -> None:
-    stored = draft.read_or_empty(CURRENT_ORDERS)
-    changes = newer_versions(updates, stored)
-    staged = having_key(stored.where(F.col("origin") != "inserted"), changes.select("row_id"))
-    merged = (
-        changes.join(staged.select("row_id", F.lit("updated").alias("origin")).distinct(), "row_id", "left")
-        .fillna({"origin": "inserted"})
-        .withColumn("month_id", month_key("order_date"))
+def apply_updates(draft: Draft, updates: DataFrame, buckets: int | None = None) -> None:
+    """Merge the `updates` that are newer than the stored lines. `buckets` applies only to a new table."""
+    buckets, stored, part = _buckets(draft, buckets), draft.read_or_empty(CURRENT_ORDERS), F.col("part_id")
+    latest = materialize(latest_versions(updates).withColumn("part_id", _part(buckets)), "latest-versions")
+    bucket = F.pmod(part, F.lit(MAX_BUCKETS))
+    known = (
+        having_key(stored.where(bucket.isin(distinct_partitions(latest, bucket))), latest.select("row_id"))
+        .groupBy("row_id")
+        .agg(
+            F.max(F.struct(*VERSION)).alias("stored_version"),
+            F.bool_or(F.col("origin") != "inserted").alias("was_staged"),
+            F.collect_set(part).alias("old_parts"),
+        )
     )
-    replace_lines(draft, CURRENT_ORDERS, changes, materialize(merged, "changed-lines"))
+    changes = materialize(
+        latest.join(known, "row_id", "left")
+        .where(F.isnull("stored_version") | (F.struct(*VERSION) > F.col("stored_version")))
+        .withColumn("origin", F.when(F.col("was_staged"), "updated").otherwise("inserted")),
+        "changed-lines",
+    )
+    parts = distinct_partitions(changes, F.explode(F.array_append(F.coalesce("old_parts", F.array()), part)))
+    draft.replace_partitions(CURRENT_ORDERS, overlay(stored.where(part.isin(parts)), changes), parts)
+
+
+def _buckets(draft: Draft, wanted: int | None) -> int:
+    """The table's number of buckets, which is fixed when it is first written."""
+    if wanted is not None and not 1 <= wanted <= MAX_BUCKETS:
+        raise ValueError(f"A month can have from 1 to {MAX_BUCKETS} buckets.")
+    usual = min(max(draft.spark.sparkContext.defaultParallelism // 2, 1), MAX_BUCKETS)
+    return draft.notes.setdefault(BUCKETS_NOTE, wanted or usual)
+
+
+def _part(buckets: int) -> Column:
+    return month_key("order_date").cast("bigint") * MAX_BUCKETS + F.pmod(F.xxhash64("row_id"), F.lit(buckets))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, month_key, order_month, year_month
 from tillhouse.functions.measures import any_of, money_totals, order_count
-from tillhouse.incremental.versions import distinct_months, newer_versions, overlay, replace_lines
+from tillhouse.incremental.versions import distinct_partitions, newer_versions, overlay, replace_lines
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import MONEY_TOTAL, ORDER_UPDATES
 from tillhouse.sources.release import Release
@@ -56,7 +56,7 @@ def refresh(orders: DataFrame, updates: DataFrame, target: Target) -> Release:
         changes = newer_versions(updates.select("update_id", "changed_at", *SUMMARIZED), earlier)
         before = overlay(orders.select(*SUMMARIZED), earlier)
         replaced = before.join(changes.select("row_id"), "row_id", "left_semi")
-        months = distinct_months(replaced.select(order_month()).union(changes.select(order_month())), "order_month")
+        months = distinct_partitions(replaced.select("order_date").union(changes.select("order_date")), order_month())
         rows = _summarize(overlay(before, changes).where(_ordered_in(months)), refreshed=True)
         concurrently(
             target.spark,

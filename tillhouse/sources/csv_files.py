@@ -1,8 +1,11 @@
 """CSV files: reading a delivery line by line, and the dialect in which tables are exported."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.inputs import LANDING_LINES
 from tillhouse.sources.scratch import materialize
 
@@ -22,15 +25,24 @@ EXPORT_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
+# The files of a delivery that are read, as a name and as a filter for Spark, which hides those starting with _ or .
+CSV_NAME = re.compile(r"[^_.].*\.csv(\.gz)?", re.IGNORECASE)
+CSV_FILTER = "*.{[cC][sS][vV],[cC][sS][vV].[gG][zZ]}"
+
+
+def unread_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a delivery that `land_files` does not read."""
+    return [name for name in Folder(spark, folder).names() if not CSV_NAME.fullmatch(name)]
+
 
 def land_files(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the `*.csv` and `*.csv.gz` files of a delivery into landed lines, with file name and line number.
 
-    The leading letters of a file's name give its feed, so `orders_000017.csv` holds orders. Large
-    files are read in parallel splits; a line's number is its place in its split plus the number
-    of lines in the file's earlier splits.
+    The leading letters of a file's name give its feed, so `orders_000017.csv` holds orders. Case does
+    not matter in names. Large files are read in parallel splits; a line's number is its place in its
+    split plus the number of lines in the file's earlier splits.
     """
-    files = spark.read.text(str(folder), pathGlobFilter="*.{csv,csv.gz}")
+    files = spark.read.text(str(folder), pathGlobFilter=CSV_FILTER)
     if files.isEmpty():
         # Most likely the delivery is late. Loading it would replace good tables by empty ones.
         raise FileNotFoundError(f"{folder} holds no CSV lines.")
@@ -48,7 +60,7 @@ def land_files(spark: SparkSession, folder: str) -> DataFrame:
         lines.groupBy("file_name", "split_start")
         .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
-        .withColumn("feed", F.regexp_extract("file_name", "^[A-Za-z]*", 0))
+        .withColumn("feed", F.lower(F.regexp_extract("file_name", "^[A-Za-z]*", 0)))
     )
     numbered = lines.join(materialize(splits, "file-splits"), ["file_name", "split_start"])
     return LANDING_LINES.conform(numbered.withColumn("line_no", F.expr("lines_before + line_id - first_id + 1")))

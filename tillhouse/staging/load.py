@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import CheckFailed
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_files import land_files
+from tillhouse.sources.csv_files import land_files, unread_files
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS, PEOPLE, RETURNS, read_input
 from tillhouse.sources.release import Release
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
-from tillhouse.staging.parse import FEEDS, is_skipped, malformed_lines, valid_records
+from tillhouse.staging.parse import FEEDS, SKIPPED, malformed_lines, parse_lines, valid_records
+
+REQUIRED_FEEDS = {"orders", "people"}
 
 # Staged rows keep the line and file that they came from.
 STAGED = {
@@ -57,41 +59,53 @@ def load_delivery(delivery: DataFrame | str, target: Target, feeds: Sequence[str
     Malformed lines go to `malformed_lines`, and `file_ledger` counts what became of each file's
     lines. Nothing is published unless, for every file, the rows written match the lines to load.
     With `feeds`, only those are loaded and all other lines are ignored.
+
+    A folder must bring orders and people. Its other files are listed in the ledger under the feed
+    `unread`, but one that is named after a feed, like a half-copied `orders_7.csv.part`, stops the load.
     """
+    spark, landed = target.spark, isinstance(delivery, DataFrame)
+    unread = [] if landed else unread_files(spark, delivery)
+    if suspects := [name for name in unread if name.lstrip("_.").lower().startswith(tuple(feeds or FEEDS))]:
+        raise CheckFailed(f"These files seem to belong to a feed but cannot be read as CSV files: {suspects}")
     with target.draft() as draft:
-        lines = delivery if isinstance(delivery, DataFrame) else land_files(target.spark, delivery)
+        lines = delivery if landed else land_files(spark, delivery)
         if feeds:
             lines = lines.where(F.col("feed").isin(*feeds))
-        feeds = feeds or list(FEEDS)
+        feeds, parsed = feeds or list(FEEDS), parse_lines(lines)
         concurrently(
-            target.spark,
-            *(partial(draft.replace, STAGED[feed], valid_records(lines, feed)) for feed in feeds),
-            lambda: draft.replace(MALFORMED_LINES, malformed_lines(lines, feeds)),
+            spark,
+            *(partial(draft.replace, STAGED[feed], valid_records(parsed, feed)) for feed in feeds),
+            lambda: draft.replace(MALFORMED_LINES, malformed_lines(parsed)),
         )
-        draft.replace(FILE_LEDGER, _ledger(lines, draft, feeds))
-        balanced = F.expr("loaded_lines = total_lines - skipped_lines - rejected_lines")
-        if unbalanced := draft.read(FILE_LEDGER).where(~balanced).first():
-            raise CheckFailed(f"The rows written do not account for a file's lines: {unbalanced}")
+        draft.replace(FILE_LEDGER, _ledger(lines, parsed, unread, draft, feeds))
+        _check_ledger(draft.read(FILE_LEDGER), set() if landed else REQUIRED_FEEDS & set(feeds))
     return draft
 
 
-def _ledger(lines: DataFrame, written: Release, feeds: Sequence[str]) -> DataFrame:
-    """Total and skipped lines as counted in the delivery, loaded and rejected ones as counted in the tables."""
+def _ledger(
+    lines: DataFrame, parsed: DataFrame, unread: list[str], written: Release, feeds: Sequence[str]
+) -> DataFrame:
+    """Total lines as counted in the delivery, and loaded and rejected ones as counted in the tables."""
 
-    def counted_as(rows: DataFrame, outcome: Column) -> DataFrame:
-        return rows.select("feed", "file_name", outcome.alias("outcome"))
+    def counted_as(rows: DataFrame, outcome: str) -> DataFrame:
+        return rows.select("feed", "file_name", F.lit(outcome).alias("outcome"))
 
+    unread_names = F.explode(F.lit(unread).cast("array<string>")).alias("file_name")
     outcomes = [
-        counted_as(lines, F.when(is_skipped(), "skipped").otherwise("data")),
-        counted_as(written.read(MALFORMED_LINES), F.lit("rejected")),
-        *(counted_as(written.read(STAGED[feed]).withColumn("feed", F.lit(feed)), F.lit("loaded")) for feed in feeds),
+        counted_as(lines, "total"),
+        counted_as(parsed.where(F.col("outcome") == SKIPPED), "skipped"),
+        counted_as(written.read(MALFORMED_LINES), "rejected"),
+        *(counted_as(written.read(STAGED[feed]).withColumn("feed", F.lit(feed)), "loaded") for feed in feeds),
+        counted_as(written.spark.sql("SELECT 'unread' AS feed").select("feed", unread_names), "unread"),
     ]
-    outcome = F.col("outcome")
-    return (
-        reduce(DataFrame.union, outcomes)
-        .groupBy("feed", "file_name")
-        .agg(
-            F.count_if(outcome.isin("skipped", "data")).alias("total_lines"),
-            *(F.count_if(outcome == name).alias(f"{name}_lines") for name in ("skipped", "loaded", "rejected")),
-        )
-    )
+    counted = ("total", "skipped", "loaded", "rejected")
+    counts = (F.count_if(F.col("outcome") == name).alias(f"{name}_lines") for name in counted)
+    return reduce(DataFrame.union, outcomes).groupBy("feed", "file_name").agg(*counts)
+
+
+def _check_ledger(ledger: DataFrame, required: set[str]) -> None:
+    if unbalanced := ledger.where("loaded_lines <> total_lines - skipped_lines - rejected_lines").first():
+        raise CheckFailed(f"The rows written do not account for a file's lines: {unbalanced}")
+    for feed in sorted(required):
+        if ledger.where((F.col("feed") == feed) & (F.col("loaded_lines") > 0)).isEmpty():
+            raise CheckFailed(f"The delivery holds no valid line of {feed}, and loading it would empty the warehouse.")

@@ -1,55 +1,59 @@
 """Landed lines to typed records, or to the reason why a line is not one."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import field_texts, field_value, is_plainly_valid
+from tillhouse.functions.csv_fields import field_texts, field_value
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS, PEOPLE, RETURNS
+from tillhouse.sources.scratch import materialize
 
 FEEDS = {"orders": ORDERS, "returns": RETURNS, "people": PEOPLE}
+SKIPPED = "skipped"
+REJECTED = "rejected"
 
 
-def is_skipped() -> Column:
-    """Whether a line is empty or its feed's header. Headers can stand anywhere, as files get concatenated."""
-    headers = (F.when(F.col("feed") == feed, ",".join(table.columns)) for feed, table in FEEDS.items())
-    return (F.col("line_text") == "") | F.col("line_text").eqNullSafe(F.coalesce(*headers))
-
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse every landed line once, and store the results by `outcome`, so that each reader scans only its own.
 
-def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """One feed's data lines with their typed values and a `reason`, which is null for a valid line."""
-    table = FEEDS[feed]
-    columns = list(enumerate(table.types.items()))
+    An empty line or a header is `skipped`; headers can stand anywhere, as files get concatenated. A malformed
+    line is `rejected` and keeps its `line_text` and a `reason`. The outcome of any other line is its feed, and
+    the column named after that feed holds its record.
+    """
+    feed, text = F.col("feed"), F.col("line_text")
+    headers = (F.when(feed == name, ",".join(table.columns)) for name, table in FEEDS.items())
+    skipped = (text == "") | text.eqNullSafe(F.coalesce(*headers))
+    # Going through one-element arrays splits and converts each line once. After plain projections,
+    # Spark would copy the splitting into every value, and the casts into every check.
+    split = lines.select(*LANDING_LINES.columns, skipped.alias(SKIPPED), F.explode(F.array(field_texts(text))))
+    records = F.struct(*(F.when(feed == name, _record(name, F.col("col"))).alias(name) for name in FEEDS))
+    faults = (F.when(feed == name, _fault(name, F.col("col"))) for name in FEEDS)
+    reason = F.coalesce(F.when(~feed.isin(*FEEDS), "unknown_feed"), *faults)
+    judged = split.select("*", F.inline(F.array(records))).withColumn("reason", F.when(~F.col(SKIPPED), reason))
+    rejected = F.isnotnull("reason")
+    outcome = F.when(F.col(SKIPPED), SKIPPED).when(rejected, REJECTED).otherwise(feed)
+    parsed = judged.withColumns({"line_text": F.when(rejected, text), "outcome": outcome}).drop("col", SKIPPED)
+    return materialize(parsed, "parsed-lines", partition="outcome")
 
-    def record(fields: Column) -> Column:
-        values = (field_value(F.get(fields, index), sql_type).alias(name) for index, (name, sql_type) in columns)
-        return F.struct(fields.alias("fields"), *values)
 
-    # Going through a one-element array converts each line once. After a plain projection, Spark
-    # would copy the splitting and the casts into every condition of a later filter.
-    records = lines.where((F.col("feed") == feed) & ~is_skipped()).select(
-        *LANDING_LINES.columns, F.inline(F.transform(F.array(field_texts(F.col("line_text"))), record))
-    )
-    reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") != len(table.types), "wrong_field_count")
-    for index, (name, sql_type) in columns:
-        if sql_type != "string":
-            reason = reason.when(F.isnull(name) & (F.get("fields", index) != ""), f"invalid_{name}")
-    return records.select(*LANDING_LINES.columns, reason.alias("reason"), *table.columns)
+def valid_records(parsed: DataFrame, feed: str) -> DataFrame:
+    """One feed's typed rows, with the `line_id` and `file_name` that they came from."""
+    return parsed.where(F.col("outcome") == feed).select("line_id", "file_name", f"{feed}.*")
 
 
-def valid_records(lines: DataFrame, feed: str) -> DataFrame:
-    return parse_feed(lines, feed).where(F.isnull("reason"))
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The invalid lines and the lines of unknown feeds, with their `reason`."""
+    return parsed.where(F.col("outcome") == REJECTED).select(*LANDING_LINES.columns, "reason")
 
 
-def malformed_lines(lines: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    """The invalid lines of `feeds` and the lines of unknown feeds, with their `reason`."""
+def _record(feed: str, fields: Column) -> Column:
+    columns = enumerate(FEEDS[feed].types.items())
+    return F.struct(*(field_value(F.get(fields, index), sql_type).alias(name) for index, (name, sql_type) in columns))
 
-    def invalid(feed: str) -> DataFrame:
-        plain = is_plainly_valid(F.col("line_text"), FEEDS[feed].types.values())
-        return parse_feed(lines.where((F.col("feed") == feed) & ~plain), feed).where(F.isnotnull("reason"))
 
-    unknown = lines.where(~F.col("feed").isin(*FEEDS) & ~is_skipped()).withColumn("reason", F.lit("unknown_feed"))
-    parts = [*map(invalid, feeds), unknown]
-    return reduce(DataFrame.union, (rows.select(*LANDING_LINES.columns, "reason") for rows in parts))
+def _fault(feed: str, fields: Column) -> Column:
+    types = FEEDS[feed].types
+    fault = F.when(F.isnull(fields), "bad_quoting").when(F.size(fields) != len(types), "wrong_field_count")
+    for index, (name, sql_type) in enumerate(types.items()):
+        if sql_type != "string":
+            fault = fault.when(F.isnull(f"{feed}.{name}") & (F.get(fields, index) != ""), f"invalid_{name}")
+    return fault

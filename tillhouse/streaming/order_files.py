@@ -10,12 +10,21 @@ from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 from tillhouse.staging.load import MALFORMED_LINES, STAGED
-from tillhouse.staging.parse import malformed_lines, valid_records
+from tillhouse.staging.parse import malformed_lines, parse_lines, valid_records
 from tillhouse.streaming.sink import add_to_totals, publish_batches
 
+# The totals are stored by a hash of the file's name, so that a batch rewrites only the buckets of its own files.
+FILE_BUCKETS = 64
 FILE_TOTALS = Table(
     "order_file_totals",
-    {"file_name": "string", "loaded_lines": "bigint", "rejected_lines": "bigint", "sales": MONEY_TOTAL},
+    {
+        "file_name": "string",
+        "loaded_lines": "bigint",
+        "rejected_lines": "bigint",
+        "sales": MONEY_TOTAL,
+        "bucket": "int",
+    },
+    partition="bucket",
 )
 
 
@@ -28,14 +37,17 @@ def start_loading(landed_lines: DataFrame, target: Target, every: str | None = N
 
 
 def _load(draft: Draft, lines: DataFrame) -> None:
-    loaded, rejected = concurrently(
-        draft.spark,
-        lambda: draft.append(STAGED["orders"], valid_records(lines, "orders")),
-        lambda: draft.append(MALFORMED_LINES, malformed_lines(lines, ["orders"])),
+    parsed = parse_lines(lines)
+    increments = parsed.select(
+        "file_name",
+        F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).alias("bucket"),
+        F.when(F.col("outcome") == "orders", 1).alias("loaded_lines"),
+        F.when(F.isnotnull("reason"), 1).alias("rejected_lines"),
+        F.when(F.col("outcome") == "orders", F.col("orders.sales")).alias("sales"),
     )
-    increments = (
-        loaded.selectExpr("file_name", "1 AS loaded_lines", "sales")
-        .unionByName(rejected.selectExpr("file_name", "1 AS rejected_lines"), allowMissingColumns=True)
-        .unionByName(lines.select("file_name"), allowMissingColumns=True)
+    concurrently(
+        draft.spark,
+        lambda: draft.append(STAGED["orders"], valid_records(parsed, "orders")),
+        lambda: draft.append(MALFORMED_LINES, malformed_lines(parsed)),
+        lambda: add_to_totals(draft, FILE_TOTALS, ["file_name", "bucket"], increments),
     )
-    add_to_totals(draft, FILE_TOTALS, ["file_name"], increments)

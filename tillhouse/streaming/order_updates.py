@@ -1,5 +1,7 @@
 """Following the feed of corrected and late order lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +26,11 @@ HOURLY_ACTIVITY = Table(
 )
 
 
-def start_upserts(updates: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:
+def start_upserts(
+    updates: DataFrame, target: Target, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep `current_orders` at the latest version of each line. The table holds the versions, so there is no state."""
-    return publish_batches(updates, target, "order_upserts", apply_updates, every)
+    return publish_batches(updates, target, "order_upserts", partial(apply_updates, buckets=buckets), every)
 
 
 def start_hourly_activity(updates: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:

@@ -12,7 +12,7 @@ def stream_load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded lines, rejected lines and loaded sales per order file."""
     target = Target.scratch(spark, "order-files")
     order_files.start_loading(stream_input(spark, data_dir, LANDING_LINES), target).awaitTermination()
-    return target.current().read_or_empty(order_files.FILE_TOTALS)
+    return target.current().read_or_empty(order_files.FILE_TOTALS).drop("bucket")
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

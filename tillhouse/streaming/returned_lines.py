@@ -1,5 +1,7 @@
 """Matching returns with their order lines, whichever arrives first."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from tillhouse.sources.release import Draft
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_order_ids
-from tillhouse.streaming.sink import publish_batches
+from tillhouse.streaming.sink import fixed_setting, publish_batches, state_partitions
 
 RETURNED_LINES = Table(
     "returned_lines", {column: ORDERS.types[column] for column in ("row_id", "order_id", "state", "sales", "profit")}
@@ -17,13 +19,17 @@ RETURNED_LINES = Table(
 
 
 def start_matching(
-    orders: DataFrame, returns: DataFrame, target: Target, every: str | None = None, salts: int = 8
+    orders: DataFrame, returns: DataFrame, target: Target, every: str | None = None, salts: int | None = None
 ) -> StreamingQuery:
     """Append each distinct returned line to `returned_lines` as soon as both it and its return are known.
 
     Adaptive execution does not split a stream's hot keys, so an order's lines are dealt over `salts`
-    state keys and its return is copied to each. `salts` must stay the same for the life of the target.
+    state keys and its return is copied to each. More salts spread a hot order further and cost more copies;
+    the two balance at a small multiple of the root of the number of state partitions, which is the default.
+    The target records the number, as it must not change.
     """
+    usual = math.ceil(2.5 * math.sqrt(state_partitions(target.spark)))
+    salts = fixed_setting(target, "returned_lines_salts", salts, usual)
 
     def salted(rows: DataFrame) -> DataFrame:
         return rows.withColumn("salt", (F.rand(0) * salts).cast("int"))

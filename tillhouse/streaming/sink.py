@@ -4,11 +4,14 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import total
+from tillhouse.incremental.versions import distinct_partitions
 from tillhouse.session import default_settings
 from tillhouse.sources.release import Draft
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 
@@ -49,6 +52,9 @@ def publish_batches(
             return
         with target.draft() as draft:
             apply(draft, batch)
+            for table in list(draft.tables.values()):
+                if not table.partition:
+                    draft.gather(table)
             draft.notes[name] = {"query": query_id, "batch": batch_id}
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
@@ -58,9 +64,40 @@ def publish_batches(
 
 
 def add_to_totals(draft: Draft, table: Table, keys: Sequence[str], increments: DataFrame) -> None:
-    """Add `increments` to a table of running totals, whose columns are `keys` and sums."""
-    sums = (total(column).alias(column) for column in table.columns if column not in keys)
-    draft.replace(table, draft.read_or_empty(table).union(table.conform(increments)).groupBy(*keys).agg(*sums))
+    """Add `increments` to a table of running totals, whose columns are `keys` and sums.
+
+    If the table has partitions, only those that get an increment are read and rewritten.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (total(column).alias(column) for column in table.columns if column not in keys)
+        return table.conform(rows.groupBy(*keys).agg(*sums))
+
+    stored = draft.read_or_empty(table)
+    if not table.partition:
+        draft.replace(table, summed(stored.union(table.conform(increments))))
+        return
+    increments = materialize(summed(increments), "increments")
+    touched = distinct_partitions(increments, table.partition)
+    stored = stored.where(F.col(table.partition).isin(touched))
+    draft.replace_partitions(table, summed(stored.union(increments)), touched)
+
+
+def fixed_setting(target: Target, name: str, wanted: int | None, usual: int) -> int:
+    """A number that a stream's state depends on. It is recorded in the target at the first start."""
+    file = f"_checkpoints/{name}.setting"
+    if not target.root.exists(file):
+        target.root.create_text(file, str(wanted or usual))
+    recorded = int(target.root.read_text(file))
+    if wanted not in (None, recorded):
+        raise ValueError(f"This target was started with {name} = {recorded}, which cannot change.")
+    return recorded
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of state partitions that a new stream would get."""
+    key = "spark.sql.shuffle.partitions"
+    return int(spark.conf.get(key, None) or _state_settings(spark).get(key) or spark.conf.get(key))
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
