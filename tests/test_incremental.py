@@ -4,12 +4,13 @@ import pytest
 
 from tests.builders import frame, line, orders, shared_partitions, staging, update, values
 from tests.compare import in_any_order
-from tillhouse.incremental import current_orders, monthly_summary
+from tillhouse.incremental import current_orders, monthly_summary, quarantine
 from tillhouse.incremental.current_orders import CURRENT_ORDERS
 from tillhouse.incremental.monthly_summary import MONTHLY_SUMMARY
 from tillhouse.incremental.warehouse import merge_returns, merge_updates
 from tillhouse.plans.refresh import reload_with_updates
-from tillhouse.sources.inputs import ORDER_UPDATES, RETURNS
+from tillhouse.quality.published import audit_warehouse
+from tillhouse.sources.inputs import ORDER_UPDATES, POSTAL_AREAS, RETURNS
 from tillhouse.sources.release import NotPublished
 from tillhouse.warehouse.dimensions import extend_dimension, replace_dimension
 from tillhouse.warehouse.extract import extract_rows
@@ -54,6 +55,13 @@ def test_upserts_end_the_same_in_any_order(spark, target, batches, delivery_orde
     ]
 
 
+def test_a_one_line_update_rewrites_one_bucket_of_its_month(spark, target):
+    before = current_orders.start_from(orders(spark, *map(line, range(80))), target, buckets=5)
+    after = current_orders.upsert(frame(spark, ORDER_UPDATES, [update(1, "2020-01-01", 7, sales=1)]), target)
+    assert len(shared_partitions(CURRENT_ORDERS, before, after)) == 4
+    assert sorted(values(after.read(CURRENT_ORDERS), "sales")) == [1] + [100] * 79
+
+
 def test_a_stopped_upsert_leaves_the_old_table(spark, target, batches, stopping_after):
     current_orders.start_from(orders(spark, *STAGED), target)
     with stopping_after(CURRENT_ORDERS.name):
@@ -119,6 +127,23 @@ def test_a_late_older_version_does_not_undo_a_full_reload(spark, target, batches
     assert values(merged.read("sales_fact").where("row_id = 3"), "sales_amount") == [3]
 
 
+def test_the_quarantine_is_worked_off_once_however_often_the_job_runs(spark, target, stopping_after):
+    lines = [line(1), *[line(2, postal_code=None)] * 2, line(3, region=" COAST"), line(3), line(4, region="Moon")]
+    staged = staging(spark, lines, [("Yes", "o2")])
+    areas = frame(spark, POSTAL_AREAS, [("02999", "Boston", "Massachusetts", 5)])
+    loaded = load_warehouse(staged, target)
+    with stopping_after("sales_fact"):
+        quarantine.reload_rejected(staged.returns, staged.people, areas, target)
+    first, second = (quarantine.reload_rejected(staged.returns, staged.people, areas, target) for _ in range(2))
+
+    facts = sorted(values(extract_rows(second), "row_id", "postal_code", "returned"))
+    assert facts == [(1, "02108", False), (2, "02999", True), (3, "02108", False)]
+    assert values(second.read(REJECTED_LINES), "row_id", "reason") == [(4, "no_manager")]
+    before, after, again = (set(in_any_order(release.read("sales_fact"))) for release in (loaded, first, second))
+    assert before < after == again
+    audit_warehouse(second, staged, None, target.subtarget("audit"))
+
+
 def test_merging_needs_a_loaded_warehouse(spark, target, batches):
     _, returns, people = staging(spark, [])
     with pytest.raises(NotPublished):

@@ -74,11 +74,13 @@ def test_lookup_takes_the_first_match_and_keeps_every_row(spark):
 def test_key_integrity_finds_each_kind_of_fault(spark):
     colour_types = {"colour_id": "int", "name": "string", "note": "string"}
     colours = Table("colours", colour_types, "colour_id", optional=("note",))
-    items = Table("items", {"item_id": "bigint", "colour_id": "int"}, "item_id")
+    items = Table("items", {"item_id": "bigint", "colour_id": "int"}, "item_id", references={"colour_id": "colours"})
+    sizes = Table("sizes", {"size_id": "int"}, "size_id")
     report = key_integrity(
         [
             (colours, frame(spark, colours, [(1, "red", None), (1, "rose", None), (2, None, "")])),
             (items, frame(spark, items, [(1, 1), (2, 7), (3, 7), (4, None), (None, 2)])),
+            (sizes, sizes.empty(spark)),
         ]
     )
-    assert sorted(values(report)) == [("colours", 3, 1, 1, 1), ("items", 5, 0, 2, 0)]
+    assert sorted(values(report)) == [("colours", 3, 1, 1, 1), ("items", 5, 0, 2, 0), ("sizes", 0, 0, 0, 0)]

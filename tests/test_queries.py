@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL statement, on sample data, on awkward data and on empty tables."""
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -129,13 +130,14 @@ def check_query(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def running_checks(request, spark, sample_data, tmp_path_factory):
+def running_checks(request, spark, tmp_path_factory):
     """Runs the selected cases a few at a time. On small data one query leaves most cores idle."""
     folders = {
-        "sample": sample_data,
         "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward")),
         "empty": write_empty_data(tmp_path_factory.mktemp("empty")),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("sample_data")
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     # MLlib registers its picklers on first use, which can silently cut short a collect in another thread.
     VectorAssembler(inputCols=["id"], outputCol="vector").transform(spark.range(1))
@@ -143,11 +145,14 @@ def running_checks(request, spark, sample_data, tmp_path_factory):
     yield {
         (case["data"], case["name"]): pool.submit(check_query, spark, case["name"], folders[case["data"]])
         for case in cases
+        if case["data"] in folders
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query_returns_the_expected_rows(running_checks, data, name):
+def test_query_returns_the_expected_rows(request, running_checks, data, name):
+    if data == "sample":
+        request.getfixturevalue("sample_data")
     running_checks[data, name].result()

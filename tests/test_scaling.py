@@ -1,9 +1,10 @@
 """Properties of the plans that decide whether a job survives large or lopsided data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import line, staging
@@ -42,6 +43,24 @@ def lopsided(spark, settings):
     return spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
 
 
+@pytest.fixture
+def plans_of(spark, sample_data, settings):
+    """A function that runs a query without broadcasts, and returns the plans of all that it writes and returns."""
+    settings({**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "5000"})
+
+    def plans(name):
+        found, start_writing = [], DataFrameWriter.__init__
+
+        def record(writer, rows):
+            found.append(plan(rows))
+            start_writing(writer, rows)
+
+        with patch.object(DataFrameWriter, "__init__", record):
+            return [plan(all_queries()[name](spark, sample_data)), *found]
+
+    return plans
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(lopsided):
     counts = lopsided.groupBy("key").count()
     assert "skew=true" not in final_plan(lopsided.join(counts, "key", "left"))
@@ -82,11 +101,37 @@ def test_the_total_count_shuffles_no_rows(spark):
     assert "Window" not in text and "Join" not in text and "Exchange" not in text.partition("Subquery")[0]
 
 
-@pytest.mark.parametrize("name", [*queries_of("reports"), *queries_of("dashboards")])
-def test_no_cross_join_python_or_unmeasured_broadcast(spark, sample_data, settings, name):
-    settings(NO_BROADCAST)
-    text = plan(all_queries()[name](spark, sample_data))
-    assert not re.search("Cartesian|Broadcast|EvalPython|InPandas|InArrow", text)
+@pytest.mark.parametrize(
+    "name",
+    [
+        *(name for area in ("reports", "dashboards", "quality") for name in queries_of(area)),
+        # Between them, these run every job of the warehouse and incremental packages.
+        *("customer_history_dim", "refresh_dashboard_feed", "reload_rejected_lines", "manager_quarter_scorecard"),
+        *("upsert_staging_orders", "refresh_monthly_summary"),
+    ],
+)
+def test_no_cross_join_python_or_unmeasured_broadcast(plans_of, name):
+    # The offsets of slices are the one table whose size is bounded in advance.
+    forbidden = r"Cartesian|BroadcastNestedLoop|BroadcastHashJoin (?!.*_slice)|EvalPython|InPandas|InArrow"
+    assert not re.search(forbidden, "\n".join(plans_of(name)))
+
+
+def test_the_warehouse_load_reads_staging_five_times_and_joins_on_the_row_id_once(plans_of):
+    plans = plans_of("build_warehouse")
+    reading = [text for text in plans if "stg_orders.parquet" in text]
+    assert len(reading) == 5 and "".join(reading).count("Join [row_id") == 1
+    (fact,) = (text for text in plans if "Join [customer_id" in text)
+    assert "Join [row_id" not in fact
+
+
+def test_a_delivery_is_parsed_once(plans_of):
+    scans = re.findall(r"landing_lines.parquet.*ReadSchema: (.*)", "\n".join(plans_of("load_staging")))
+    assert sum("line_text" in columns for columns in scans) == 1
+
+
+def test_the_drilldown_shuffles_ids_once_and_sorts_nothing(plans_of):
+    (text,) = plans_of("date_drilldown")
+    assert len(re.findall("Exchange .*_value", text)) == 1 and not re.search("Sort|Window", text)
 
 
 @pytest.mark.parametrize(

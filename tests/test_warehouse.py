@@ -1,5 +1,6 @@
 """The warehouse load and the extract, on a few lines with worked answers."""
 
+import csv
 from unittest.mock import patch
 
 import pytest
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from tests.builders import line, staging, values
 from tests.compare import in_any_order
 from tillhouse.operators.constraints import CheckFailed
+from tillhouse.quality import published
 from tillhouse.quality.reconcile import unguarded_load_counts
 from tillhouse.sources.csv_files import EXPORT_OPTIONS
+from tillhouse.sources.folder import Folder
+from tillhouse.sources.release import Draft
 from tillhouse.sources.target import Target
-from tillhouse.warehouse import extract, fact, tables, totals
+from tillhouse.warehouse import extract, fact, feed, keys, tables, totals
 from tillhouse.warehouse.load import GEOGRAPHY_GAPS, OVERSIZED_VALUES, load_warehouse
 
 LINES = [
@@ -57,6 +61,57 @@ def test_gaps_are_reported_before_the_repair_and_large_values_are_reported_but_l
     assert values(warehouse.read(OVERSIZED_VALUES)) == [("sales", 100000, 1, 100000)]
 
 
+def test_dates_outside_the_calendar_are_counted_but_fail_nothing(warehouse):
+    assert values(warehouse.read(keys.STRAY_DATE_KEYS)) == [(19700101, "order_date_id", 1)]
+    missing = dict(values(keys.key_report(warehouse), "table_name", "missing_keys"))
+    assert missing == {table.name: int(table is tables.CALENDAR_DIM) for table in tables.STAR}
+
+
+def with_facts(warehouse, change):
+    """The warehouse as a later release with other facts would show it."""
+    draft = Draft(warehouse.spark, warehouse.root, warehouse.number)
+    draft.replace(tables.SALES_FACT, change(warehouse.read(tables.SALES_FACT)))
+    draft.number += 1
+    return draft
+
+
+def test_the_audit_names_lost_doubled_and_stale_facts(spark, warehouse, target):
+    def damage(facts):
+        stale = facts.where("row_id > 1").withColumn("cust_id", F.expr("if(row_id = 3, 99, cust_id)"))
+        return stale.union(facts.where("row_id = 2").withColumn("month_id", F.lit(201001)))
+
+    with pytest.raises(CheckFailed, match="repeated_keys=1"):
+        published.audit_warehouse(with_facts(warehouse, damage), staging(spark, LINES, RETURNS, PEOPLE), None, target)
+    assert sorted(values(target.current().read(published.FAULTY_FACTS))) == [(1, "lost"), (2, "doubled"), (3, "stale")]
+    assert ("customer_dim", 1) in values(target.current().read(keys.KEY_FINDINGS), "table_name", "missing_keys")
+
+
+def test_the_feed_replaces_only_its_own_files_and_survives_a_stop(warehouse, target, tmp_path):
+    def change(facts):
+        renumbered = facts.withColumn("row_id", F.expr("if(row_id = 1, 9, row_id)"))
+        return renumbered.withColumn("quantity", F.expr("if(row_id = 3, 2, quantity)"))
+
+    def move_then_stop(folder, *ends, move=Folder.move):
+        move(folder, *ends)
+        raise InterruptedError
+
+    path, later = tmp_path / "for tools", with_facts(warehouse, change)
+    path.mkdir()
+    (path / "notes.txt").write_text("mine")
+    feed.refresh_feed(warehouse, target, str(path))
+    with patch.object(Folder, "move", move_then_stop), pytest.raises(InterruptedError):
+        feed.refresh_feed(later, target, str(path))
+    changes = feed.refresh_feed(later, target, str(path)).read(feed.CHANGES)
+    lossy = patch.object(extract, "extract_rows", return_value=extract.extract_rows(warehouse).limit(1))
+    with lossy, pytest.raises(CheckFailed, match="feed"):
+        feed.refresh_feed(warehouse, target, str(path))
+
+    assert sorted(values(changes, "row_id", "change_type")) == [(1, "removed"), (3, "changed"), (9, "added")]
+    rows = [row for file in path.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines(keepends=True))]
+    assert sorted(row["row_id"] for row in rows) == ["2", "3", "9"]
+    assert (path / "notes.txt").read_text() == "mine"
+
+
 def test_the_star_can_be_queried_in_sql(spark, warehouse):
     joined = spark.sql("SELECT postal_code FROM dw.sales_fact JOIN dw.geography_dim USING (geo_id) WHERE row_id = 1")
     assert values(joined, "postal_code") == ["05401"]

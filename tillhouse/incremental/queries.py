@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.incremental import current_orders, monthly_summary
-from tillhouse.incremental.warehouse import merge_updates
-from tillhouse.sources.inputs import ORDER_UPDATES, ORDERS, read_input, read_orders
+from tillhouse.incremental import current_orders, monthly_summary, quarantine
+from tillhouse.incremental.warehouse import merge_returns, merge_updates
+from tillhouse.sources.inputs import ORDER_UPDATES, ORDERS, POSTAL_AREAS, RETURN_UPDATES, read_input, read_orders
 from tillhouse.sources.target import Target
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse.dimensions import extend_dimension, replace_dimension
 from tillhouse.warehouse.extract import described_facts
 from tillhouse.warehouse.load import load_warehouse
-from tillhouse.warehouse.tables import CUSTOMER_DIM
+from tillhouse.warehouse.tables import CUSTOMER_DIM, LINE_DIMENSIONS, SALES_FACT
 
 MERGED_FACT_COLUMNS = (
     "row_id",
@@ -58,6 +58,23 @@ def merge_updates_into_warehouse(spark: SparkSession, data_dir: str) -> DataFram
     return described_facts(merged).select(*MERGED_FACT_COLUMNS)
 
 
+def merge_returns_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a warehouse, without their dimension keys, after the late returns are merged."""
+    target = Target.scratch(spark, "warehouse")
+    load_warehouse(Staging.read(spark, data_dir), target)
+    facts = merge_returns(read_input(spark, data_dir, RETURN_UPDATES), target).read(SALES_FACT)
+    return facts.drop("month_id", *(dimension.key for dimension in LINE_DIMENSIONS))
+
+
+def reload_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse's quarantined lines after their repair, each loaded or with its new reason."""
+    staging, target = Staging.read(spark, data_dir), Target.scratch(spark, "warehouse")
+    load_warehouse(staging, target)
+    areas = read_input(spark, data_dir, POSTAL_AREAS)
+    outcomes = quarantine.reload_rejected(staging.returns, staging.people, areas, target).read(quarantine.OUTCOMES)
+    return outcomes.select("row_id", "order_id", "postal_code", "region", "sales", "profit", "manager_name", "outcome")
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary by category after the months that the updates touch are replaced."""
     orders, target = read_orders(spark, data_dir), Target.scratch(spark, "monthly-summary")

@@ -2,7 +2,7 @@
 
 from tillhouse.reports.sql import TOTALS
 from tillhouse.staging.sql import ORDER_COLUMNS
-from tillhouse.warehouse.sql import DATE_KEYS, load_steps
+from tillhouse.warehouse.sql import DATE_KEYS, LOADED_MEASURES, load_steps
 
 LATEST_UPDATES = """
     FROM order_updates QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY changed_at DESC, update_id DESC) = 1
@@ -30,6 +30,29 @@ MERGE_UPDATES_INTO_WAREHOUSE = f"""
     FROM loaded
 """
 
+ALL_RETURNS = "(FROM stg_returns UNION ALL SELECT returned, order_id FROM return_updates)"
+MERGE_RETURNS_INTO_WAREHOUSE = f"{load_steps(returns=ALL_RETURNS)} {LOADED_MEASURES}"
+
+_REPAIRED_QUARANTINE = f"""(
+    {load_steps()}
+    SELECT * REPLACE (
+        coalesce(postal_code, (
+            SELECT first(a.postal_code ORDER BY population DESC NULLS LAST, a.postal_code) FROM postal_areas a
+            WHERE a.city = s.city AND a.state = s.state
+        )) AS postal_code,
+        coalesce((
+            SELECT if(count(DISTINCT p.region) = 1, min(p.region), NULL) FROM stg_people p
+            WHERE lower(trim(p.region, ' ')) = lower(trim(s.region, ' '))
+        ), region) AS region)
+    FROM screened s WHERE reason IS NOT NULL
+)"""
+RELOAD_REJECTED_LINES = f"""
+    {load_steps(orders=_REPAIRED_QUARANTINE)}
+    SELECT row_id, order_id, postal_code, region, sales, profit, if(reason IS NULL, manager_name, NULL) AS manager_name,
+        coalesce(reason, 'loaded') AS outcome
+    FROM screened
+"""
+
 REFRESH_MONTHLY_SUMMARY = f"""
     WITH touched AS (
         SELECT order_date FROM ({LATEST_UPDATES})

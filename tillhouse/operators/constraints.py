@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import any_null, total
@@ -35,28 +35,33 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def bound_violations(rows: DataFrame, bounds: Mapping[str, int]) -> DataFrame:
-    """`column_name`, `bound`, `violations` and the `largest` size for each bounded column, from one scan.
+    """`column_name`, `bound`, `violations` and the `largest` size for each bounded column, from one scan."""
+    return summed_violations(measure_sizes(rows, bounds), bounds)
+
+
+def measure_sizes(rows: DataFrame, bounds: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, its number of `rows` and what `summed_violations` needs to know about each bounded column.
 
     A text may be as long as its bound, not counting trailing spaces, as in a SQL `varchar`.
     A number's absolute value must stay below its bound.
     """
-    types = dict(rows.dtypes)
-
-    def size(column: str) -> Column:
-        return F.length(F.rtrim(column)) if types[column] == "string" else F.abs(column)
-
-    def summary(column: str, bound: int) -> Column:
-        too_large = F.col(column) > bound if types[column] == "string" else F.col(column) >= bound
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(bound).alias("bound"),
-            F.count_if(too_large).alias("violations"),
-            F.max(column).cast("decimal(18,4)").alias("largest"),
-        )
-
-    sizes = rows.select(*(size(column).alias(column) for column in bounds))
-    per_column = F.array(*(summary(column, bound) for column, bound in bounds.items()))
-    return sizes.agg(per_column.alias("columns")).select(F.inline("columns"))
+    types, sizes, aggregates = dict(rows.dtypes), [], ["count(*) AS rows"]
+    for column, bound in bounds.items():
+        size, exceeds = (f"length(rtrim(`{column}`))", ">") if types[column] == "string" else (f"abs(`{column}`)", ">=")
+        sizes.append(f"{size} AS `size_{column}`")
+        aggregates.append(f"count_if(`size_{column}` {exceeds} {bound}) AS `violations_{column}`")
+        aggregates.append(f"max(`size_{column}`) AS `largest_{column}`")
+    return rows.selectExpr(*by, *sizes).groupBy(*by).agg(*map(F.expr, aggregates))
+
+
+def summed_violations(measured: DataFrame, bounds: Mapping[str, int]) -> DataFrame:
+    """`bound_violations` over all groups of `measure_sizes`."""
+    per_column = ", ".join(
+        f"struct('{column}' AS column_name, {bound} AS bound, coalesce(sum(`violations_{column}`), 0) AS violations, "
+        f"cast(max(`largest_{column}`) AS decimal(18,4)) AS largest)"
+        for column, bound in bounds.items()
+    )
+    return measured.selectExpr(f"array({per_column}) AS columns").select(F.inline("columns"))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -73,30 +78,30 @@ def distinct_versions(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def key_integrity(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
     """Check the primary keys, required columns and foreign keys of related tables in one aggregation.
 
-    Keys must be whole numbers. A column named like another table's key refers to that table.
-    Gives one row per table that has rows or is referred to: `table_name`, `row_count`,
-    `repeated_keys`, `rows_with_nulls`, and `missing_keys`, which are referred to but absent.
+    Keys must be whole numbers. Gives a row for every table, even an empty one: `table_name`,
+    `row_count`, `repeated_keys`, `rows_with_nulls`, and `missing_keys`, which are referred to but absent.
     """
     names = [table.name for table, _ in tables]
-    owners = {table.key: index for index, (table, _) in enumerate(tables)}
 
     def mentions(table: Table, rows: DataFrame) -> DataFrame:
-        keys = [table.key, *(column for column in table.columns if column in owners and column != table.key)]
+        keys = [table.key, *table.references]
+        owners = [names.index(name) for name in (table.name, *table.references.values())]
         values = F.posexplode(F.array(*keys).cast("array<bigint>")).alias("place", "key")
         own = F.col("place") == 0
         return (
             rows.withColumn("has_null", any_null(table.required))
             .select("has_null", values)
             .select(
-                F.get(F.lit([owners[key] for key in keys]), "place").alias("owner"),
+                F.get(F.lit(owners), "place").alias("owner"),
                 "key",
                 own.cast("int").alias("rows"),
                 (own & F.col("has_null")).cast("int").alias("rows_with_nulls"),
             )
         )
 
+    every_table = tables[0][1].sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "null", "0", "0")
     per_key = (
-        reduce(DataFrame.union, (mentions(table, rows) for table, rows in tables))
+        reduce(DataFrame.union, [*(mentions(table, rows) for table, rows in tables), every_table])
         .groupBy("owner", "key")
         .agg(F.sum("rows").alias("rows"), F.sum("rows_with_nulls").alias("rows_with_nulls"))
     )

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboards.pages import Dashboard
+from tillhouse.incremental.warehouse import merge_returns, merge_updates
 from tillhouse.plans.publishing import publish_dashboard, publish_reports
 from tillhouse.plans.refresh import refresh_from_delivery, reload_with_updates
+from tillhouse.quality.published import YEARLY_TOTALS, audit_warehouse
 from tillhouse.reports.queries import REPORT_MONTH, REPORT_YEAR
-from tillhouse.sources.inputs import LANDING_LINES, ORDER_UPDATES, read_input, read_orders
+from tillhouse.sources.inputs import LANDING_LINES, ORDER_UPDATES, RETURN_UPDATES, read_input, read_orders
 from tillhouse.sources.target import Target
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse.extract import EXTRACT, monthly_manager_totals
+from tillhouse.warehouse.feed import LINE_STATES, refresh_feed
 from tillhouse.warehouse.load import load_warehouse
 from tillhouse.warehouse.tables import STAR
 
@@ -39,3 +42,23 @@ def full_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     load_warehouse(staging, target)
     reloaded = reload_with_updates(staging, read_input(spark, data_dir, ORDER_UPDATES), target)
     return reloaded.row_counts(table.name for table in STAR)
+
+
+def audit_published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, merge the updates into it, and audit what is stored: source rows and facts by year."""
+    staging, target = Staging.read(spark, data_dir), Target.scratch(spark, "warehouse")
+    updates = read_input(spark, data_dir, ORDER_UPDATES)
+    load_warehouse(staging, target)
+    merged = merge_updates(updates, staging.returns, staging.people, target)
+    return audit_warehouse(merged, staging, updates, Target.scratch(spark, "audit")).read(YEARLY_TOTALS)
+
+
+def refresh_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the extract over before and after both update feeds are merged, and tell what became of each line."""
+    staging, target = Staging.read(spark, data_dir), Target.scratch(spark, "warehouse")
+    feed = Target.scratch(spark, "feed")
+    path = f"{feed.root.path}/current"
+    refresh_feed(load_warehouse(staging, target), feed, path)
+    merge_updates(read_input(spark, data_dir, ORDER_UPDATES), staging.returns, staging.people, target)
+    merged = merge_returns(read_input(spark, data_dir, RETURN_UPDATES), target)
+    return refresh_feed(merged, feed, path).read(LINE_STATES).drop("fingerprint")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DateRange
 from tillhouse.functions.measures import total
-from tillhouse.incremental.versions import latest_versions, overlay
+from tillhouse.incremental.versions import latest_versions
 from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize, workspace
 from tillhouse.sources.target import Target
 from tillhouse.staging.load import FILE_LEDGER, Staging, load_delivery
 from tillhouse.warehouse.extract import publish_extract
+from tillhouse.warehouse.fact import mark_repeats
 from tillhouse.warehouse.load import load_warehouse
 from tillhouse.warehouse.tables import CALENDAR_DAYS
 
@@ -32,5 +33,5 @@ def reload_with_updates(
     """Replace the warehouse from staging with `updates` applied. Unlike a merge, this drops unused members."""
     with workspace(target.spark):
         latest = materialize(latest_versions(updates), "latest-versions")
-        changed = materialize(overlay(staging.orders, latest), "changed-orders")
+        changed = mark_repeats(staging.orders, latest)
         return load_warehouse(staging._replace(orders=changed), target, days, included_updates=latest)

@@ -1,7 +1,7 @@
 """What the combined runs return, stated independently in DuckDB SQL for the tests."""
 
 from tillhouse.dashboards import sql as dashboards
-from tillhouse.incremental.sql import UPSERT_STAGING_ORDERS
+from tillhouse.incremental.sql import ALL_RETURNS, UPSERT_STAGING_ORDERS
 from tillhouse.reports import sql as reports
 from tillhouse.staging.sql import parsed_lines
 from tillhouse.warehouse.sql import IN_CALENDAR, STAR_ROW_COUNTS, load_steps
@@ -53,3 +53,27 @@ FILES_TO_DASHBOARD = f"""
 """
 
 FULL_REFRESH_WAREHOUSE = f"{load_steps(orders=f'({UPSERT_STAGING_ORDERS})')} {STAR_ROW_COUNTS}"
+
+_CALENDAR_YEAR = f"if({IN_CALENDAR}, isoyear(order_date), NULL)::INT AS year"
+AUDIT_PUBLISHED_WAREHOUSE = f"""
+    {load_steps(orders=f"({UPSERT_STAGING_ORDERS})")}
+    SELECT year, count(*) - count(returned) AS source_rows, count(returned) AS fact_rows,
+        count(*) FILTER (returned) AS returned_rows,
+        count(*) FILTER (NOT {IN_CALENDAR.replace("order_date", "ship_date")}) AS stray_ship_dates,
+        coalesce(sum(profit), 0)::DECIMAL(28, 1) AS profit, coalesce(sum(sales), 0)::DECIMAL(28, 1) AS sales
+    FROM (SELECT {_CALENDAR_YEAR} FROM repaired UNION ALL BY NAME SELECT {_CALENDAR_YEAR}, * FROM loaded)
+    GROUP BY year
+"""
+
+_EXPORTED = f"SELECT * EXCLUDE (copies, reason) FROM loaded WHERE {IN_CALENDAR}"
+REFRESH_DASHBOARD_FEED = f"""
+    SELECT row_id, change_type, strftime(latest.order_date, '%Y-%m') AS year_month, latest.sales AS sales_amount,
+        latest.profit AS profit, latest.returned AS returned
+    FROM (
+        SELECT row_id, if(b.order_id IS NULL, a, b) AS latest,
+            CASE WHEN a.order_id IS NULL THEN 'added' WHEN b.order_id IS NULL THEN 'removed'
+                 WHEN a <> b THEN 'changed' ELSE 'same' END AS change_type
+        FROM ({load_steps()} {_EXPORTED}) a
+        FULL JOIN ({load_steps(f"({UPSERT_STAGING_ORDERS})", ALL_RETURNS)} {_EXPORTED}) b USING (row_id)
+    )
+"""

@@ -7,32 +7,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_key
 from tillhouse.functions.measures import any_null, total
-from tillhouse.operators.constraints import distinct_versions, repeated_keys
+from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.lookups import attach
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import ORDERS
 from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
-from tillhouse.staging.enrich import managers_per_region, with_returned
+from tillhouse.staging.enrich import managers_per_region, returned_orders, with_returned
 from tillhouse.warehouse.dimensions import as_attributes, attributes
-from tillhouse.warehouse.tables import KEPT_STATUS, LINE_DIMENSIONS, REJECTED_LINES, RETURNED_STATUS, SALES_FACT
+from tillhouse.warehouse.tables import (
+    KEPT_STATUS,
+    LATE_RETURNS,
+    LINE_DIMENSIONS,
+    REJECTED_LINES,
+    RETURNED_STATUS,
+    SALES_FACT,
+)
+
+REPEATED = "is_repeated"
 
 
 @dataclass(frozen=True)
 class ScreenedLines:
     """Order lines divided between the fact and the quarantine, with identical lines collapsed.
 
-    `candidates` holds every line as it came, and once more the `collapsed` lines of the
-    `repeated_ids`, each with the `reason` to reject it, if any. The originals of those ids are taken
-    out last, when rows are fewest or narrowest, because on a large table that join is a shuffle.
+    `candidates` holds each distinct line with its number of `copies` and the `reason` to reject it, if any.
     """
 
     candidates: DataFrame
-    repeated_ids: DataFrame | None = None
 
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, with their `reason` and number of `copies`."""
-        return REJECTED_LINES.conform(self._each_once(self.candidates.where(F.isnotnull("reason"))))
+        return REJECTED_LINES.conform(self.candidates.where(F.isnotnull("reason")))
 
     def facts(self, returned: DataFrame, dimensions: Release) -> DataFrame:
         """One fact row for each other line, given the `returned_orders` and the written dimensions.
@@ -49,39 +55,60 @@ class ScreenedLines:
             "sales_amount": F.col("sales"),
             "status_id": F.when(F.col("returned"), RETURNED_STATUS).otherwise(KEPT_STATUS),
         }
-        return SALES_FACT.conform(self._each_once(with_returned(rows, returned)).withColumns(derived))
+        return SALES_FACT.conform(with_returned(rows, returned).withColumns(derived))
 
     def count_surplus_copies(self) -> int:
         """How many lines disappeared by collapsing."""
-        return self.candidates.where("collapsed").agg(total(F.col("copies") - 1)).first()[0]
+        return self.candidates.where("copies > 1").agg(total(F.col("copies") - 1)).first()[0]
+
 
-    def _each_once(self, rows: DataFrame) -> DataFrame:
-        if self.repeated_ids is None:
-            return rows
-        marked = rows.join(self.repeated_ids.withColumn("repeated", F.lit(True)), "row_id", "left")
-        return marked.where("collapsed OR repeated IS NULL")
+def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> DataFrame:
+    """Store the order lines, parted by whether their row id `is_repeated`.
+
+    Nearly all row ids occur once. The few repeated ones are found from that column alone, and a single join
+    sets their lines apart. The same join takes out the lines whose id has one of the `replacements`.
+    """
+    fates = repeated_keys(orders, "row_id").withColumn("replaced", F.lit(False))
+    if replacements is not None:
+        replaced = replacements.select("row_id", F.lit(True))
+        fates = materialize(fates.join(replaced, "row_id", "left_anti").union(replaced), "line-fates")
+    marked = orders.select(*ORDERS.columns).join(fates, "row_id", "left").where("replaced IS NOT TRUE")
+    marked = marked.select(*ORDERS.columns, F.isnotnull("replaced").alias(REPEATED))
+    if replacements is not None:
+        marked = marked.union(replacements.select(*ORDERS.columns, F.lit(False)))
+    return materialize(marked, "marked-lines", partition=REPEATED)
 
 
 def screen(lines: DataFrame, people: DataFrame) -> ScreenedLines:
     """Collapse identical lines and decide which of them can be loaded.
 
-    Nearly all row ids occur once. The few repeated ones are found from that column alone, and only
-    their lines are compared in full.
+    The lines go through `mark_repeats` unless they come from there. Only the repeated ones are compared
+    in full, and every task collapses its own copies first, which absorbs a hot row id.
     """
 
-    def find_repeats() -> tuple[DataFrame, DataFrame]:
-        ids = repeated_keys(lines, "row_id")
-        return ids, materialize(distinct_versions(lines, ids), "repeated-lines")
+    def sort_out() -> tuple[DataFrame, DataFrame]:
+        marked = lines if REPEATED in lines.columns else mark_repeats(lines)
+        versions = marked.where(REPEATED).groupBy(*ORDERS.columns).agg(F.count("*").alias("copies"))
+        return marked.where(~F.col(REPEATED)), materialize(_with_shared_keys(versions), "repeated-lines")
 
-    (repeated_ids, versions), managers = concurrently(lines.sparkSession, find_repeats, lambda: _managers(people))
-    sharing = versions.groupBy("row_id").agg((F.count("*") > 1).alias("shares_key"))
-    collapsed = attach(versions, sharing, "row_id").withColumn("collapsed", F.lit(True))
-    return ScreenedLines(_with_reason(_as_they_came(lines).unionByName(collapsed), managers), repeated_ids)
+    (single, repeated), managers = concurrently(lines.sparkSession, sort_out, lambda: _managers(people))
+    return _judged(_as_they_came(single).unionByName(repeated), managers)
 
 
 def screen_unique(lines: DataFrame, people: DataFrame) -> ScreenedLines:
     """`screen` for lines whose row ids are known to be unique."""
-    return ScreenedLines(_with_reason(_as_they_came(lines), _managers(people)))
+    return _judged(_as_they_came(lines), _managers(people))
+
+
+def screen_versions(versions: DataFrame, people: DataFrame) -> ScreenedLines:
+    """`screen` for lines that are distinct already, and have their number of `copies`."""
+    judged = _judged(_with_shared_keys(versions), managers_per_region(people))
+    return ScreenedLines(materialize(judged.candidates, "screened-lines"))
+
+
+def all_returned_orders(returns: DataFrame, warehouse: Release) -> DataFrame:
+    """The `returned_orders` of the given records and of those that were merged into a warehouse."""
+    return returned_orders(LATE_RETURNS.conform(returns).union(warehouse.read(LATE_RETURNS)))
 
 
 def _managers(people: DataFrame) -> DataFrame:
@@ -89,14 +116,19 @@ def _managers(people: DataFrame) -> DataFrame:
 
 
 def _as_they_came(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", "1L AS copies", "false AS shares_key", "false AS collapsed")
+    return lines.selectExpr(*ORDERS.columns, "1L AS copies", "false AS shares_key")
+
+
+def _with_shared_keys(versions: DataFrame) -> DataFrame:
+    return attach(versions, versions.groupBy("row_id").agg((F.count("*") > 1).alias("shares_key")), "row_id")
 
 
-def _with_reason(lines: DataFrame, managers: DataFrame) -> DataFrame:
+def _judged(lines: DataFrame, managers: DataFrame) -> ScreenedLines:
     reason = (
         F.when(F.col("shares_key"), "duplicate_key")
         .when(any_null(ORDERS.columns), "null_value")
         .when(F.isnull("managers"), "no_manager")
         .when(F.col("managers") > 1, "several_managers")
     )
-    return lines.join(managers, "region", "left").withColumns({"reason": reason, "month_id": month_key("order_date")})
+    managed = lines.join(managers, "region", "left")
+    return ScreenedLines(managed.withColumns({"reason": reason, "month_id": month_key("order_date")}))

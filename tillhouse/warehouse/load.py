@@ -1,20 +1,19 @@
 """The full warehouse load: audit, repair, dimensions, fact, checks, and only then publication."""
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.operators.constraints import CheckFailed, key_integrity, require_equal
+from tillhouse.functions.measures import total
+from tillhouse.operators.constraints import bound_violations, measure_sizes, require_equal, summed_violations
 from tillhouse.quality.audits import geography_gaps
-from tillhouse.quality.checks import type_bounds_report
 from tillhouse.quality.postal_codes import repair_known_towns
 from tillhouse.session import concurrently
-from tillhouse.sources.inputs import ORDERS
+from tillhouse.sources.inputs import LOCATION
 from tillhouse.sources.release import Draft, Release
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
@@ -22,11 +21,18 @@ from tillhouse.staging.load import Staging
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.dimensions import calendar_dim, order_status_dim, replace_dimension
 from tillhouse.warehouse.fact import ScreenedLines, screen
+from tillhouse.warehouse.keys import check_keys
 
 log = logging.getLogger(__name__)
 
 GEOGRAPHY_GAPS = "geography_gaps"
 OVERSIZED_VALUES = "oversized_values"
+# The note with the number of lines that a warehouse accounts for (`staged`), and of the `repeats` among them.
+LINE_COUNTS = "line_counts"
+
+# The columns whose combinations do not grow with the number of lines, and the dimensions made of them.
+CELL = (*LOCATION, "region", "ship_mode", "discount")
+CELL_DIMENSIONS = (tables.SHIPPING_DIM, tables.DISCOUNT_DIM, tables.GEOGRAPHY_DIM)
 
 
 def load_warehouse(
@@ -38,30 +44,28 @@ def load_warehouse(
 ) -> Release:
     """Replace the whole warehouse in `target` from the staging tables.
 
-    Besides the star it writes `rejected_lines`, the lines that cannot enter the fact, and two
-    reports on the unrepaired input, `geography_gaps` and `oversized_values`. Raises `CheckFailed`,
+    Besides the star it writes `rejected_lines`, the lines that cannot enter the fact, `stray_date_keys`,
+    and two reports on the unrepaired input, `geography_gaps` and `oversized_values`. Raises `CheckFailed`,
     leaving the previous warehouse in place, if a key is broken or the loaded, rejected and repeated
     lines do not add up to `expected_lines`, by default the staged ones. `included_updates` are the
     versions that the staged lines already reflect; later merges will not go back behind them.
     """
-    spark, (orders, _, people) = target.spark, staging
+    spark = target.spark
     with target.draft() as draft:
-        (screened, facts), staged, *_ = concurrently(
-            spark,
-            lambda: _write_dimensions(draft, staging, days),
-            lambda: orders.count() if expected_lines is None else expected_lines,
-            lambda: draft.replace(GEOGRAPHY_GAPS, geography_gaps(orders, people)),
-            lambda: draft.replace(OVERSIZED_VALUES, type_bounds_report(orders, people).where("violations > 0")),
+        (screened, returned), counted = concurrently(
+            spark, lambda: _prepare_facts(draft, staging, days), lambda: _profile(draft, staging)
         )
         loaded, rejected, repeats = concurrently(
             spark,
-            lambda: _write_checked_fact(draft, facts),
+            lambda: _write_checked_fact(draft, screened.facts(returned, draft)),
             lambda: _write_quarantine(draft, screened),
             screened.count_surplus_copies,
         )
+        staged = counted if expected_lines is None else expected_lines
         require_equal("Loaded, rejected and repeated lines", loaded + rejected + repeats, staged)
-        draft.clear(tables.LATE_RETURNS)
-        draft.clear(tables.APPLIED_UPDATES)
+        draft.notes[LINE_COUNTS] = {"staged": staged, "repeats": repeats}
+        for table in (tables.LATE_RETURNS, tables.APPLIED_UPDATES, tables.REPAIRED_LINES):
+            draft.clear(table)
         if included_updates is not None:
             draft.append(tables.APPLIED_UPDATES, included_updates)
     log.info("Of %d staged lines, %d are loaded, %d rejected and %d repeats.", staged, loaded, rejected, repeats)
@@ -70,52 +74,55 @@ def load_warehouse(
 
 def scratch_star(spark: SparkSession, data_dir: str) -> Release:
     """Just the dimensions and the fact, in scratch space, for a question asked where no warehouse is loaded."""
+    staging = Staging.read(spark, data_dir)
     with Target.scratch(spark, "star").draft() as draft:
-        _, facts = _write_dimensions(draft, Staging.read(spark, data_dir), tables.CALENDAR_DAYS)
-        draft.replace(tables.SALES_FACT, facts)
+        cells = staging.orders.select(*CELL).distinct()
+        (screened, returned), _ = concurrently(
+            spark,
+            lambda: _prepare_facts(draft, staging, tables.CALENDAR_DAYS),
+            lambda: _write_dimensions(draft, CELL_DIMENSIONS, materialize(cells, "cells"), staging.people),
+        )
+        draft.replace(tables.SALES_FACT, screened.facts(returned, draft))
     return draft
 
 
-def key_report(warehouse: Release, months: Sequence[int] | None = None) -> DataFrame:
-    """Rows, repeated keys, rows with nulls and keys missing for the fact, for each table of the star.
-
-    Date keys are computed, not looked up, and may lie outside the calendar, so they are not checked.
-    With `months`, only those partitions of the fact are read.
-    """
-
-    def checked_rows(table: Table) -> DataFrame:
-        rows = warehouse.read(table)
-        return rows.where(F.col(table.partition).isin(months)) if table.partition and months is not None else rows
-
-    return key_integrity([(table, checked_rows(table)) for table in tables.STAR])
-
-
-def require_sound_keys(warehouse: Release, months: Sequence[int] | None = None) -> dict[str, int]:
-    """Raise `CheckFailed` on any finding of `key_report`; otherwise return the tables' row counts."""
-    findings = key_report(warehouse, months).collect()
-    if broken := [row for row in findings if row.repeated_keys or row.rows_with_nulls or row.missing_keys]:
-        raise CheckFailed(f"The warehouse breaks its constraints: {broken}")
-    return {row.table_name: row.row_count for row in findings}
+def _profile(draft: Draft, staging: Staging) -> int:
+    """Write the small dimensions and the input reports, and count the staged lines, all from one aggregation."""
+    orders, _, people = staging
+    cells = materialize(measure_sizes(orders, tables.ORDER_BOUNDS, CELL), "cells")
+    oversized = summed_violations(cells, tables.ORDER_BOUNDS).union(bound_violations(people, tables.PEOPLE_BOUNDS))
+    staged, *_ = concurrently(
+        draft.spark,
+        lambda: cells.agg(total("rows")).first()[0],
+        lambda: _write_dimensions(draft, CELL_DIMENSIONS, cells, people),
+        lambda: draft.replace(GEOGRAPHY_GAPS, geography_gaps(cells, people)),
+        lambda: draft.replace(OVERSIZED_VALUES, oversized.where("violations > 0")),
+    )
+    return staged
 
 
-def _write_dimensions(draft: Draft, staging: Staging, days: DateRange) -> tuple[ScreenedLines, DataFrame]:
-    """Write the seven dimensions while the lines are screened. Returns those lines and the fact rows to write."""
+def _prepare_facts(draft: Draft, staging: Staging, days: DateRange) -> tuple[ScreenedLines, DataFrame]:
+    """Write the other four dimensions, and meanwhile screen the lines and find the returned orders."""
     spark, (orders, returns, people) = draft.spark, staging
-    lines = repair_known_towns(orders.select(*ORDERS.columns))
     screened, returned, *_ = concurrently(
         spark,
-        lambda: screen(lines, people),
+        lambda: screen(repair_known_towns(orders), people),
         lambda: returned_orders(returns),
-        *(partial(replace_dimension, draft, dimension, lines, people) for dimension in tables.LINE_DIMENSIONS),
+        lambda: _write_dimensions(draft, (tables.PRODUCT_DIM, tables.CUSTOMER_DIM), orders, people),
         lambda: draft.replace(tables.CALENDAR_DIM, calendar_dim(spark, days)),
         lambda: draft.replace(tables.ORDER_STATUS_DIM, order_status_dim(spark)),
     )
-    return screened, screened.facts(returned, draft)
+    return screened, returned
+
+
+def _write_dimensions(draft: Draft, dimensions: tuple[Table, ...], lines: DataFrame, people: DataFrame) -> None:
+    repaired = repair_known_towns(lines)
+    concurrently(draft.spark, *(partial(replace_dimension, draft, table, repaired, people) for table in dimensions))
 
 
 def _write_checked_fact(draft: Draft, facts: DataFrame) -> int:
     draft.replace(tables.SALES_FACT, facts)
-    return require_sound_keys(draft).get(tables.SALES_FACT.name, 0)
+    return check_keys(draft)
 
 
 def _write_quarantine(draft: Draft, screened: ScreenedLines) -> int:

@@ -7,8 +7,9 @@ from tillhouse.sources.inputs import read_orders
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target, written
 from tillhouse.staging.load import Staging
-from tillhouse.warehouse import dimensions, extract, fact, tables, totals
-from tillhouse.warehouse.load import key_report, load_warehouse, scratch_star
+from tillhouse.warehouse import customer_history, dimensions, extract, fact, tables, totals
+from tillhouse.warehouse.keys import key_report
+from tillhouse.warehouse.load import load_warehouse, scratch_star
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,12 @@ def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, tables.CUSTOMER_DIM)
 
 
+def customer_history_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's changes of name and segment as dated versions."""
+    published = customer_history.publish_history(read_orders(spark, data_dir), Target.scratch(spark, "history"))
+    return published.read(customer_history.HISTORY)
+
+
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product; a reused product id gives several."""
     return _dimension(spark, data_dir, tables.PRODUCT_DIM)

@@ -89,18 +89,43 @@ CUSTOMER_MEMBERS = f"{load_steps()} FROM customer_dim"
 PRODUCT_MEMBERS = f"{load_steps()} FROM product_dim"
 DISCOUNT_MEMBERS = f"{load_steps()} FROM discount_dim"
 
-FACT_MEASURES = f"""
-    {load_steps()}
+LOADED_MEASURES = f"""
     SELECT row_id, order_id, {DATE_KEYS}, sales AS sales_amount, quantity, profit, if(returned, 1, 2) AS status_id
     FROM loaded
 """
+FACT_MEASURES = f"{load_steps()} {LOADED_MEASURES}"
+
+CUSTOMER_HISTORY_DIM = """
+    WITH days AS (
+        SELECT customer_id, order_date, customer_name, segment FROM stg_orders
+        WHERE customer_id || customer_name || segment || order_date IS NOT NULL
+        GROUP BY customer_id, order_date, customer_name, segment
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id, order_date ORDER BY count(*) DESC, max(row_id) DESC, customer_name, segment) = 1
+    ), starts AS (
+        FROM days QUALIFY [customer_name, segment]
+            IS DISTINCT FROM lag([customer_name, segment]) OVER (PARTITION BY customer_id ORDER BY order_date)
+    ), versions AS (
+        SELECT customer_id, (row_number() OVER by_date)::INT AS version_no, customer_name, segment,
+            order_date AS valid_from, lead(order_date) OVER by_date - 1 AS valid_to
+        FROM starts WINDOW by_date AS (PARTITION BY customer_id ORDER BY order_date)
+    )
+    SELECT *, (
+        SELECT count(*) FROM stg_orders o
+        WHERE o.customer_id = v.customer_id AND order_date BETWEEN valid_from AND coalesce(valid_to, order_date)
+    ) AS line_count
+    FROM versions v
+"""
 
 REJECTED_ORDER_LINES = f"{load_steps()} SELECT {ORDER_COLUMNS}, reason, copies FROM screened WHERE reason IS NOT NULL"
 
 CHECK_WAREHOUSE_KEYS = f"""
     {load_steps()}
-    SELECT *, 0::BIGINT AS repeated_keys, 0::BIGINT AS rows_with_nulls, 0::BIGINT AS missing_keys
-    FROM ({STAR_ROW_COUNTS}) WHERE row_count > 0
+    SELECT *, 0::BIGINT AS repeated_keys, 0::BIGINT AS rows_with_nulls, (
+        SELECT count(*) FROM (SELECT order_date FROM loaded UNION SELECT ship_date FROM loaded)
+        WHERE table_name = 'calendar_dim' AND NOT {IN_CALENDAR}
+    ) AS missing_keys
+    FROM ({STAR_ROW_COUNTS})
 """
 
 WAREHOUSE_YEARLY_TOTALS = f"""

@@ -67,6 +67,10 @@ SALES_FACT = Table(
     },
     key="row_id",
     partition="month_id",
+    references={
+        **dict.fromkeys(["order_date_id", "ship_date_id"], CALENDAR_DIM.name),
+        **{dimension.key: dimension.name for dimension in (ORDER_STATUS_DIM, *LINE_DIMENSIONS)},
+    },
 )
 REJECTED_LINES = Table(
     "rejected_lines", {**ORDERS.types, "reason": "string", "copies": "bigint", "month_id": "int"}, partition="month_id"
@@ -75,6 +79,8 @@ REJECTED_LINES = Table(
 APPLIED_UPDATES = Table("applied_updates", {"row_id": "bigint", "changed_at": "timestamp_ntz", "update_id": "bigint"})
 # The returns merged since the last full load, so that lines corrected or added later get them too.
 LATE_RETURNS = Table("late_returns", RETURNS.types)
+# The lines that were repaired in the quarantine and then loaded, so that an audit knows why they differ from staging.
+REPAIRED_LINES = Table("repaired_lines", ORDERS.types)
 
 STAR = (CALENDAR_DIM, ORDER_STATUS_DIM, *LINE_DIMENSIONS, SALES_FACT)
 
