@@ -42,14 +42,37 @@ def test_a_refresh_stopped_in_its_last_stage_is_simply_run_again(home, published
 
 
 def test_the_csv_export_is_readable_by_other_tools(home, tmp_path, capsys):
-    run("export-extract", home / "dw", tmp_path, "--csv")
-    files = list(tmp_path.glob("extract_csv/*/*.csv"))
+    for _ in range(2):
+        run("export-extract", home / "dw", tmp_path, "--csv")
+    files = list(tmp_path.glob("current/*.csv"))
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     found = sorted((row["product_name"], row["postal_code"]) for row in rows)
     assert found == [('12" lamp, grey', "02108"), ("Lamp", "02108")]
     assert str(files[0].parent) in capsys.readouterr().out
 
 
+def test_a_merged_warehouse_is_checked_as_it_is_stored(home, tmp_path, capsys, published):
+    run("load-warehouse", home / "stg", tmp_path)
+    run("merge-updates", home / "stg", tmp_path, "--updates", home / "feed")
+    for report in ("yearly-totals", "keys"):
+        run("report-warehouse", tmp_path, report)
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|2019|10.0|7.0|" in shown and "|sales_fact|2|0|0|0|" in shown
+    with pytest.raises(SystemExit, match="stale"):
+        run("audit-warehouse", home / "stg", tmp_path / "audit", "--warehouse", tmp_path)
+    run("audit-warehouse", home / "stg", tmp_path / "audit", "--warehouse", tmp_path, "--updates", home / "feed")
+    assert sorted(values(published(tmp_path / "audit", "yearly_control_totals"), "sales")) == [7, 40]
+
+
+def test_a_page_takes_its_dates_clicks_charts_and_ranking(home, tmp_path, published):
+    page = ["--charts", "product_name", "region", "--metric", "sales", "--count", 1]
+    run("publish-pages", home / "stg", tmp_path, *page, "--to", "2018-12-31", "--click", "region=Lakes")
+    assert values(published(tmp_path, "selection_pages")) == [(0, "region", "Coast", 40, 10, 1, 1, 1)]
+    run("publish-pages", home / "stg", tmp_path, *page)
+    places = sorted(values(published(tmp_path, "selection_pages"), "sales", "top_place", "bottom_place"))
+    assert places == [(40, 2, 1), (100, 1, 2), (140, 1, 1)]
+
+
 def test_reports_are_replaced_for_the_given_periods(home, tmp_path, published):
     run("publish-reports", home / "stg", tmp_path, "--month", "2019-03", "--year", 2018)
     run("publish-reports", home / "stg", tmp_path, "--month", "2018-03", "--year", 2019)

@@ -8,15 +8,17 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.dashboards import selection_pages
 from tillhouse.dashboards.filters import select_lines
 from tillhouse.dashboards.pages import Dashboard
 from tillhouse.functions.dates import DateRange
-from tillhouse.incremental import current_orders, monthly_summary
+from tillhouse.incremental import current_orders, monthly_summary, quarantine
 from tillhouse.incremental import warehouse as warehouse_merges
 from tillhouse.models import forecast, return_risk
 from tillhouse.named_queries import AREAS, all_queries, queries_of
 from tillhouse.operators.constraints import CheckFailed
 from tillhouse.plans import publishing, refresh
+from tillhouse.quality import published
 from tillhouse.session import open_session
 from tillhouse.sources import inputs
 from tillhouse.sources.release import NotPublished, Release
@@ -24,7 +26,7 @@ from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 from tillhouse.staging.load import Staging, load_delivery
 from tillhouse.streaming import monthly_kpis, order_files, order_updates, returned_lines
-from tillhouse.warehouse import dimensions, extract, load, tables, totals
+from tillhouse.warehouse import customer_history, dimensions, extract, feed, keys, load, tables, totals
 
 Options = argparse.Namespace
 
@@ -37,6 +39,14 @@ STREAMS = {
     "returned-lines": (returned_lines.start_matching, [inputs.ORDERS, inputs.RETURNS]),
 }
 
+# The option of its own that a stream takes.
+STREAM_OPTIONS = {"order-upserts": "buckets", "returned-lines": "salts"}
+WAREHOUSE_REPORTS = {
+    "yearly-totals": totals.yearly_totals,
+    "manager-quarters": totals.manager_quarters,
+    "keys": keys.key_report,
+}
+
 
 def load_staging(spark: SparkSession, options: Options) -> Release:
     """Load a folder of delivered CSV files into the staging tables."""
@@ -58,10 +68,38 @@ def export_extract(spark: SparkSession, options: Options) -> Release:
     """Write the flat dashboard extract of a warehouse."""
     warehouse, target = Target(spark, options.source).current(), _target(spark, options)
     if options.csv:
-        return extract.export_csv(extract.extract_rows(warehouse), target)
+        return extract.export_csv(extract.extract_rows(warehouse), target, options.path)
     return extract.publish_extract(warehouse, target)
 
 
+def refresh_feed(spark: SparkSession, options: Options) -> Release:
+    """Hand a warehouse's extract over as CSV files at a fixed path, and publish the lines that changed."""
+    return feed.refresh_feed(Target(spark, options.source).current(), _target(spark, options), options.path)
+
+
+def audit_warehouse(spark: SparkSession, options: Options) -> Release:
+    """Audit a stored warehouse against its sources, and publish the findings."""
+    warehouse, updates = Target(spark, options.warehouse).current(), options.updates and _updates(spark, options)
+    return published.audit_warehouse(warehouse, _staging(spark, options.source), updates, _target(spark, options))
+
+
+def report_warehouse(spark: SparkSession, options: Options) -> None:
+    """Show control totals or key findings of a warehouse as it is stored."""
+    WAREHOUSE_REPORTS[options.report](Target(spark, options.warehouse).current()).show(1000, truncate=False)
+
+
+def reload_rejected(spark: SparkSession, options: Options) -> Release:
+    """Repair a loaded warehouse's quarantined lines, and load those that then pass."""
+    _, returns, people = _staging(spark, options.source)
+    areas = _input(spark, options.postal_areas or options.source, inputs.POSTAL_AREAS)
+    return quarantine.reload_rejected(returns, people, areas, _target(spark, options))
+
+
+def publish_customer_history(spark: SparkSession, options: Options) -> Release:
+    """Write each customer's dated versions, and the order lines with the version of their day."""
+    return customer_history.publish_history(_orders(spark, options), _target(spark, options))
+
+
 def refresh_all(spark: SparkSession, options: Options) -> Release:
     """Take a folder of delivered CSV files through staging and the warehouse to the extract."""
     return refresh.refresh_from_delivery(options.source, _target(spark, options))
@@ -75,17 +113,23 @@ def publish_reports(spark: SparkSession, options: Options) -> Release:
 
 def publish_dashboard(spark: SparkSession, options: Options) -> Release:
     """Write the eight dashboard tables from the staged orders, or from a published extract."""
-    filters: dict[str, list[str]] = {}
-    for column, value in options.filter:
-        filters.setdefault(column, []).append(value)
     highlighted = DateRange(*options.highlight) if options.highlight else options.month
     last_year = options.month.last.year
     dashboard = Dashboard(options.month, {}, highlighted, last_year - options.years + 1, last_year)
-    if options.from_extract:
-        lines = extract.as_order_lines(Target(spark, options.source).current().read(extract.EXTRACT))
+    lines = select_lines(_charted_lines(spark, options), _filters(options.filter))
+    return publishing.publish_dashboard(lines, _target(spark, options), dashboard)
+
+
+def publish_pages(spark: SparkSession, options: Options) -> Release:
+    """Write the best and worst members of every chart, for one's own selection or for all saved ones."""
+    if options.saved and (options.click or options.first or options.last):
+        raise ValueError("Give either --saved or a selection of your own.")
+    if options.saved:
+        views = _input(spark, options.saved, inputs.DASHBOARD_VIEWS)
     else:
-        lines = _orders(spark, options)
-    return publishing.publish_dashboard(select_lines(lines, filters), _target(spark, options), dashboard)
+        views = selection_pages.own_selection(spark, _filters(options.click), options.first, options.last)
+    page = selection_pages.Page(options.charts, options.metric, options.count)
+    return selection_pages.publish_pages(_charted_lines(spark, options), views, _target(spark, options), page)
 
 
 def merge_updates(spark: SparkSession, options: Options) -> Release:
@@ -96,14 +140,15 @@ def merge_updates(spark: SparkSession, options: Options) -> Release:
 
 def merge_returns(spark: SparkSession, options: Options) -> Release:
     """Mark the lines of newly returned orders in a loaded warehouse."""
-    return warehouse_merges.merge_returns(_input(spark, options.source, inputs.RETURNS), _target(spark, options))
+    returns = _input(spark, options.source, inputs.RETURN_UPDATES if options.late else inputs.RETURNS)
+    return warehouse_merges.merge_returns(returns, _target(spark, options))
 
 
 def merge_orders(spark: SparkSession, options: Options) -> Release:
     """Merge order updates into the table of current orders, which starts as a copy of the staged ones."""
     target = _target(spark, options)
     if options.rebuild or current_orders.CURRENT_ORDERS.name not in target.current().tables:
-        current_orders.start_from(_orders(spark, options), target)
+        current_orders.start_from(_orders(spark, options), target, options.buckets)
     return current_orders.upsert(_updates(spark, options), target)
 
 
@@ -131,7 +176,8 @@ def stream(spark: SparkSession, options: Options) -> Release:
     start, followed = STREAMS[options.job]
     target = _target(spark, options)
     streams = (inputs.stream_input(spark, options.source, table, options.files_per_batch) for table in followed)
-    start(*streams, target, options.every).awaitTermination()
+    own = {name: getattr(options, name) for job, name in STREAM_OPTIONS.items() if job == options.job}
+    start(*streams, target, options.every, **own).awaitTermination()
     return target.current()
 
 
@@ -158,7 +204,7 @@ def inspect(spark: SparkSession, options: Options) -> None:
 
 
 def compact(spark: SparkSession, options: Options) -> Release:
-    """Rewrite a table that a stream has appended to many times. Stop the stream first."""
+    """Rewrite a table that was appended to many times as one folder. Stop any stream on it first."""
     return _target(spark, options).compact(options.table)
 
 
@@ -191,13 +237,26 @@ def build_parser() -> argparse.ArgumentParser:
     loading = job(load_warehouse)
     loading.add_argument("--widen-calendar", action="store_true", help="cover dates outside 2000 to 2029")
     loading.add_argument("--updates", help="a data folder whose order_updates.parquet is applied first")
-    job(export_extract, "the target of a warehouse load").add_argument("--csv", action="store_true", help="not Parquet")
+    exporting, feeding = (job(run, "the target of a warehouse load") for run in (export_extract, refresh_feed))
+    exporting.add_argument("--csv", action="store_true", help="not Parquet")
+    exporting.add_argument("--path", help="where outside tools read the CSV files; by default target/current")
+    feeding.add_argument("--path", required=True, help="the folder that outside tools read")
+    auditing = job(audit_warehouse)
+    auditing.add_argument("--warehouse", required=True, help="the target of a warehouse load")
+    auditing.add_argument("--updates", help="the data folder whose order_updates.parquet was merged")
+    reporting = command(report_warehouse)
+    reporting.add_argument("warehouse", help="the target of a warehouse load")
+    reporting.add_argument("report", choices=WAREHOUSE_REPORTS)
+    job(reload_rejected).add_argument("--postal-areas", help="the data folder that has them; by default the source")
+    job(publish_customer_history)
     for run in (merge_updates, merge_orders, merge_summary):
         merging = job(run)
         merging.add_argument("--updates", help="the data folder with order_updates.parquet; by default the source")
         if run is not merge_updates:
             merging.add_argument("--rebuild", action="store_true", help="start over, as after staging was reloaded")
-    job(merge_returns)
+        if run is merge_orders:
+            merging.add_argument("--buckets", type=positive, help="the parts of each month in a new table")
+    job(merge_returns).add_argument("--late", action="store_true", help="read return_updates, not stg_returns")
     for run in (forecast_sales, score_returns):
         job(run).add_argument("--year", type=int, required=True)
 
@@ -210,12 +269,24 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--filter", action="append", default=[], type=pair, metavar="COLUMN=VALUE")
     dashboard.add_argument("--highlight", nargs=2, type=date.fromisoformat, metavar="DAY", help="by default the month")
     dashboard.add_argument("--years", type=int, default=4, help="the number of years on the time axis")
-    dashboard.add_argument("--from-extract", action="store_true", help="the source is the target of export-extract")
+
+    pages, standard = job(publish_pages), selection_pages.Page()
+    pages.add_argument("--from", dest="first", type=date.fromisoformat, metavar="DAY", help="the first order date")
+    pages.add_argument("--to", dest="last", type=date.fromisoformat, metavar="DAY", help="the last order date")
+    pages.add_argument("--click", action="append", default=[], type=pair, metavar="COLUMN=VALUE")
+    pages.add_argument("--saved", metavar="FOLDER", help="instead, every view in this data folder's dashboard_views")
+    pages.add_argument("--charts", nargs="+", default=standard.charts, metavar="COLUMN")
+    pages.add_argument("--metric", choices=selection_pages.METRICS, default=standard.metric, help="to rank by")
+    pages.add_argument("--count", type=positive, default=standard.count, help="the members at each end of a chart")
+    for charting in (dashboard, pages):
+        charting.add_argument("--from-extract", action="store_true", help="the source is the target of export-extract")
 
     streaming = job(stream, "a data folder")
     streaming.add_argument("--job", choices=STREAMS, required=True)
     streaming.add_argument("--every", help='an interval such as "1 minute"; without one, stop when caught up')
     streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--buckets", type=positive, help="for order-upserts, the parts of each month in a new table")
+    streaming.add_argument("--salts", type=positive, help="for returned-lines, the state keys of each order")
 
     command(list_queries)
     querying = command(query)
@@ -240,6 +311,12 @@ def month(text: str) -> DateRange:
     return DateRange.month(first.year, first.month)
 
 
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -254,7 +331,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         release = options.run(open_session(options.master, dict(options.conf)), options)
-    except (AnalysisException, CheckFailed, FileNotFoundError, NotPublished) as error:
+    except (AnalysisException, CheckFailed, FileNotFoundError, NotPublished, ValueError) as error:
         raise SystemExit(str(error)) from error
     if release:
         print(f"Release {release.number} is current.")
@@ -285,3 +362,16 @@ def _orders(spark: SparkSession, options: Options) -> DataFrame:
 
 def _updates(spark: SparkSession, options: Options) -> DataFrame:
     return _input(spark, options.updates or options.source, inputs.ORDER_UPDATES)
+
+
+def _charted_lines(spark: SparkSession, options: Options) -> DataFrame:
+    if options.from_extract:
+        return extract.as_order_lines(Target(spark, options.source).current().read(extract.EXTRACT))
+    return _orders(spark, options)
+
+
+def _filters(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    filters: dict[str, list[str]] = {}
+    for column, value in pairs:
+        filters.setdefault(column, []).append(value)
+    return filters
