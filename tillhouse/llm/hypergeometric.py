@@ -75,20 +75,17 @@ def _halves(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     def draw(state: Column, entry: Column) -> Column:
         chance = uniform(F.lit(seed), low, high, entry.source_no)
         sample = F.array(hypergeometric(state.held, entry["count"], state.wanted, chance))
-        return F.transform(
-            sample, lambda count: _urn(state.held - entry["count"], state.wanted - count, F.array_append(state.left, count))
-        )[0]
+        held_after = state.held - entry["count"]
+        return F.transform(sample, lambda n: _urn(held_after, state.wanted - n, F.array_append(state.left, n)))[0]
 
     def half(start: Column, stop: Column, share) -> Column:
         shares = F.filter(F.zip_with(entries, F.col("left"), share), lambda entry: entry["count"] > 0)
         return F.struct(shares.alias("entries"), start.alias("low"), stop.alias("high"))
 
-    left = half(low, middle, lambda entry, count: entry.withField("count", count))
-    right = half(
-        middle,
-        high,
-        lambda entry, count: entry.withField("first", entry["first"] + count).withField("count", entry["count"] - count),
-    )
+    def rest(entry: Column, taken: Column) -> Column:
+        return entry.withField("first", entry["first"] + taken).withField("count", entry["count"] - taken)
+
+    left, right = half(low, middle, lambda entry, taken: entry.withField("count", taken)), half(middle, high, rest)
     sampled = F.aggregate(entries, _urn(held, wanted, F.array().cast("array<long>")), draw).left
     return (
         nodes.select("*", F.explode(F.array(sampled)).alias("left"))

@@ -39,8 +39,9 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFram
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     counts = examples.mapInArrow(_count_by_language, "lang string, gram long, count long")
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-    # Spark applies the limit on the rank before the shuffle too, so no task sorts all n-grams of a language.
-    ranked = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")).withColumn("n", F.row_number().over(order))
+    # Spark applies a limit of up to 1,000 ranks before the shuffle too, so no task gets all n-grams of a language.
+    totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    ranked = totals.withColumn("n", F.row_number().over(order))
     return settle(ranked.where(F.col("n") <= size).select("lang", "gram", (F.col("n") - 1).alias("rank")), "profiles")
 
 

@@ -117,7 +117,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _plan(docs: DataFrame, recipe: Recipe) -> Mix:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    documents = settle(docs.where("doc_id IS NOT NULL").select("doc_id", "source", size.alias("size")), "document-sizes")
+    documents = settle(docs.where("doc_id IS NOT NULL").select("doc_id", "source", size.alias("size")), "sizes")
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = settle(_with_quotas(_with_targets(sizes, recipe), recipe), "source-targets")
     count, blocks = sources.agg(F.count("*"), F.sum("quota")).first()
@@ -157,8 +157,8 @@ def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
         return f"(({words}) + {recipe.block_words - 1}) DIV {recipe.block_words}"
 
     quota = F.expr(f"(words DIV source_size) * blocks + {blocks_for('words % source_size')}")
-    counted = sources.withColumns({"words": F.round("target").cast("long"), "blocks": F.expr(blocks_for("source_size"))})
-    return counted.withColumn("quota", F.when(F.col("words") > 0, quota).otherwise(0))
+    counts = {"words": F.round("target").cast("long"), "blocks": F.expr(blocks_for("source_size"))}
+    return sources.withColumns(counts).withColumn("quota", F.when(F.col("words") > 0, quota).otherwise(0))
 
 
 def _drawn_blocks(ranges: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -201,7 +201,7 @@ def _streams(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     def sum_before(window: Window) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    bases = totals.select("source_no", "slice", sum_before(Window.partitionBy("source_no").orderBy("slice")).alias("base"))
+    bases = totals.withColumn("base", sum_before(Window.partitionBy("source_no").orderBy("slice"))).drop("size")
     within = sum_before(Window.partitionBy("source_no", "slice").orderBy(shuffled, "doc_id"))
     return sliced.join(bases, ["source_no", "slice"]).withColumn("start", F.col("base") + within)
 

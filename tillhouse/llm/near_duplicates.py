@@ -25,6 +25,7 @@ from tillhouse.llm.steps import settle, with_text_columns
 from tillhouse.llm.superminhash import band_keys, rows_per_band, shingle_sets, signatures
 from tillhouse.llm.tables import one_row_per_id, without_ids
 from tillhouse.llm.union_find import find_roots, smallest_connected
+from tillhouse.sources.scratch import workspace
 
 SKETCH = pa.schema({"n_shingles": pa.int64(), "set_hash": pa.binary(), "bands": pa.list_(pa.int64())})
 # The cells of a tile's document-by-shingle matrix that are multiplied at a time.
@@ -70,8 +71,17 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rows = rows_per_band(likeness.slots, likeness.percent / 100, likeness.miss_rate)
     sketches = with_text_columns(docs, partial(_sketch, likeness, rows), SKETCH, "text").drop("text")
     sketches = settle(sketches, "sketches")
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    with workspace(docs.sparkSession) as outside:
+        links = _links(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), docs, likeness)
+        roots = outside(settle, smallest_connected(links).withColumnRenamed("node", "doc_id"), "components")
+    component = F.coalesce("root", "doc_id")
+    return sketches.join(roots, "doc_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
+
 
+def _links(linkable: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links from `a` to `b` that connect the same documents as all similar pairs do."""
     equal = _with_pivots(linkable, "set_hash").where("doc_id <> pivot").selectExpr("doc_id AS a", "pivot AS b")
     equal = settle(equal, "equal-sets")
     distinct = linkable.join(equal.selectExpr("a AS doc_id"), "doc_id", "left_anti")
@@ -83,12 +93,7 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         links = links.union(_verified_links(_open_tiles(crowded, smallest_connected(links)), texts, likeness))
-
-    roots = smallest_connected(links.union(equal)).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("root", "doc_id")
-    return sketches.join(roots, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    return links.union(equal)
 
 
 def _sketch(likeness: Likeness, rows: int, texts: pa.Array) -> dict:

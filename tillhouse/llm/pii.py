@@ -57,7 +57,8 @@ def fit(examples: Iterable[Example]) -> Model:
             places = zip(tokens.starts[found.starts].tolist(), tokens.ends[found.ends - 1].tolist(), strict=True)
             segments = dict(zip(places, zip(found.starts.tolist(), found.ends.tolist(), strict=True), strict=True))
             if all((start, end) in segments for _, start, end in spans):
-                sequences.append((found, [(*segments[start, end], KINDS.index(kind) + 1) for kind, start, end in spans]))
+                entities = [(*segments[start, end], KINDS.index(kind) + 1) for kind, start, end in spans]
+                sequences.append((found, entities))
     return semi_crf.train(sequences, len(KINDS))
 
 

@@ -40,6 +40,9 @@ FILLERS = {
     ">": lambda random: "".join(random.choices(string.ascii_lowercase, k=random.randint(3, 9))).title(),
 }
 
+ROADS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
+DIGESTS = "|".join("~" * (length - 1) + "#" for length in (7, 32, 40, 64))
+
 FORMS = (
     Form("email", "<@<.com|<.<@<.org|<.##@<#.<.com|<##@<.net|<_<@<.<|>.>@<-<.de|<+<@<.co.uk|<@<.<.<", "||mail: "),
     Form("email", "< [at] < [dot] com|<(at)<.org|<.< [at] <.com|< (at) < (dot) net|<[at]<[dot]<"),
@@ -48,9 +51,11 @@ FORMS = (
     Form("card", "4###############|################|5### #### #### ####|4###-####-####-####|37## ###### #####"),
     Form("phone", "+1 (###) ###-####|+## ## #### ####|+## ### #######|+###########|+1-###-###-####|+33 # ## ## ## ##"),
     Form("phone", "(###) ###-####|###-###-####|###.###.####|1-8##-###-####", "||call |phone: "),
-    Form("phone", "##########|0### #######|### ### ####|0## #### ####|###-####", "phone: |Tel. |tel |call |fax |mobile "),
+    Form("phone", "##########|0### #######|### ### ####|0## #### ####|###-####", "phone: |Tel. |call |fax |mobile "),
     Form("ssn", "###-##-####", "||SSN |SSN: |number "),
-    Form("iban", "DE00 #### #### #### #### ##|GB00 ^^^^ #### #### #### ##|NL00^^^^##########|ES00" + "#" * 20, "|IBAN "),
+    Form(
+        "iban", "DE00 #### #### #### #### ##|GB00 ^^^^ #### #### #### ##|NL00^^^^##########|ES00" + "#" * 20, "|IBAN "
+    ),
     Form(
         "secret",
         "|".join(["#" + "~" * 39, "~" * 31 + "#", "*" * 23 + "#", "*" * 39 + "#"]),
@@ -59,14 +64,14 @@ FORMS = (
     Form("secret", "<##|>####|*******#", "password: |password = \"|passwd=|pwd: "),
     Form("secret", "|".join(["ghp_#" + "*" * 35, "sk-#" + "*" * 31, "sk_live_#" + "*" * 23])),
     Form("name", ">|> >|> >|> ^. >|> >->", "|".join([*(f"{title}. |{title} " for title in TITLES), "name is |Name: "])),
-    Form("address", "|".join(f"{n} > {road}" for n in "&!" for road in "Street Avenue Road Lane Drive Boulevard".split())),
+    Form("address", "|".join(f"{n} > {road}" for n in "&!" for road in ROADS)),
     Form(None, "#|##|###|####|#####|#.#|##.##|#,###|##%|$##.##|#st|##th|+#|-##|(#)|(####)|###,###,###|# #|## ###"),
     Form(None, "20##-0#-1#|##/##/####|##.##.####|##:##|##:##:##|19##-20##|###-###|&-&|## > 20##|20##-0#-1# ##:##:##"),
     Form(None, "#|#.#|#.#.#|v#.##|#.##.#-rc#", "version |Version |release |^^-^^ |License, Version |chapter "),
     Form(None, "&.!.&.&|!.&.&.&|&.&.&.!|&.&.!.&|!.!.!.!|&.&.&|##.####, -##.####|+# ###|+## ##"),
     Form(None, "################|#### #### #### ####|####-####-####-####|978-#-###-#####-#|978##########"),
     Form(None, "######|########|#########|##########|############|^^-####|^^^####", "||order |No. |id |item "),
-    Form(None, "|".join(["~" * 39 + "#", "~" * 31 + "#", "~~~~~~#", "~" * 63 + "#"]), "||commit |sha |checksum: |hash = \""),
+    Form(None, DIGESTS, '||commit |sha |checksum: |hash = "'),
     Form(None, "~~~~~~~#-~~~~-4~~~-~~~~-~~~~~~~~~~~~|<#|<##|^#|x##|utf-#|<_#|https://<.org/<?id=####|<#.<.com|0x~~~~"),
     Form(None, "@<|< @ <|<@<|# @ $#.##|& >|& > >|! > <|& < <"),
 )
@@ -76,7 +81,8 @@ def generated_examples(carriers: Sequence[str], count: int, seed: int = 0) -> It
     """Lines of one to three generated values amid words from `carriers`, or random words if there are none."""
     random = Random(seed)
     for _ in range(count):
-        carrier = random.choice(carriers) if carriers and random.random() < 0.8 else _fill("> < <, < <. > < < <", random)
+        from_corpus = carriers and random.random() < 0.8
+        carrier = random.choice(carriers) if from_corpus else _fill("> < <, < <. > < < <", random)
         words, text, spans = carrier.split(), "", []
         for _ in range(random.randint(1, 3)):
             form = random.choice(FORMS)
@@ -84,7 +90,8 @@ def generated_examples(carriers: Sequence[str], count: int, seed: int = 0) -> It
             text += "".join(f"{word} " for word in _some(words, random, least=random.random() < 0.9)) + lead
             if form.kind:
                 spans.append(Span(form.kind, len(text), len(text) + len(value)))
-            text += value + (lead[-1] if lead.endswith(("'", '"')) else random.choice(["", "", "", ".", ",", "!"])) + " "
+            closing = lead[-1] if lead.endswith(("'", '"')) else random.choice(["", "", "", ".", ",", "!"])
+            text += f"{value}{closing} "
         yield Example(text + " ".join(_some(words, random, least=0)), spans)
 
 

@@ -28,6 +28,7 @@ from tillhouse.llm.steps import chunk_ranges, limit_batch_size, settle, with_tex
 from tillhouse.llm.suffix_array import adjacent_prefixes, suffix_array
 from tillhouse.llm.tables import one_row_per_id
 from tillhouse.llm.words import Texts, runs_of, spread
+from tillhouse.sources.scratch import workspace
 
 WINDOW_BYTES = 100
 # The size of the anchors in each round, as a share of the window.
@@ -73,7 +74,8 @@ def repeated_windows(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     stretches, marks = docs.select("doc_id", F.lit(0).alias("start"), F.col("bytes").alias("snippet")), []
     for number, share in enumerate(ANCHOR_SHARES, 1):
         limit = crowd if number < len(ANCHOR_SHARES) else None
-        verdicts = _compare(_snippets(stretches, length, max(round(share * length), 8), limit), length)
+        with workspace(docs.sparkSession) as outside:
+            verdicts = outside(_compare, _snippets(stretches, length, max(round(share * length), 8), limit), length)
         marks.append(verdicts.where("snippet IS NULL").drop("snippet"))
         stretches = verdicts.where("snippet IS NOT NULL").drop("windows")
         if stretches.isEmpty():

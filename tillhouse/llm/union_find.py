@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,20 +37,20 @@ def smallest_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     smaller graph of their roots, which is contracted by joins. No task ever holds a whole group.
     """
     tasks = max(math.ceil(links.count() / links_per_task), 1)
-    forests = links.coalesce(tasks).mapInArrow(lambda batches: _forests(batches, links_per_task), "node long, root long")
+    forests = links.coalesce(tasks).mapInArrow(partial(_forests, links_per_task), "node long, root long")
     forests = settle(forests, "forests")
     lowest = settle(forests.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("trees")), "roots")
     shared = lowest.where("trees > 1").select("node", F.col("root").alias("b"))
     if shared.isEmpty():
         return lowest.drop("trees")
     bridges = forests.join(shared, "node").select(F.col("root").alias("a"), "b").distinct()
-    merged = settle(connected_components(bridges), "merged-roots")
+    merged = connected_components(bridges)
     smallest = merged.groupBy("component").agg(F.min("node").alias("smallest"))
     renamed = merged.join(smallest, "component").select(F.col("node").alias("root"), "smallest")
     return lowest.join(renamed, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _forests(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _forests(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         for start in range(0, len(batch), limit):
