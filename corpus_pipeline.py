@@ -15,6 +15,7 @@ from tillhouse.llm.queries import STANDARD_MIX
 from tillhouse.llm.steps import settle
 from tillhouse.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.scratch import workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each reads its predecessor's result from Parquet."""
+    """Apply the stages to the documents of a data folder.
+
+    Each stage's result is written as Parquet to the shared checkpoint folder and read back by the next.
+    Only that of the last is left there.
+    """
     docs = read_input(spark, sf_dir, DOCUMENTS)
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    with workspace(spark) as outside:
+        for name, stage in STAGES[:-1]:
+            docs = settle(stage(spark, docs, sf_dir), name)
+        name, stage = STAGES[-1]
+        return outside(settle, stage(spark, docs, sf_dir), name)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
