@@ -123,8 +123,8 @@ def calibrate(
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values count as no label, and a
     document that has both labels counts as good.
     """
-    labelled = docs.select("doc_id", "text", _group(by)).join(labels.select("doc_id"), "doc_id", "left_semi")
-    return _calibrate(_measure(labelled), labels, rules, guarantee)
+    # Measuring comes before the join with the labels, so that it moves counts and never texts.
+    return _calibrate(_measure(docs.select("doc_id", "text", _group(by))), labels, rules, guarantee)
 
 
 def keep_good(docs: DataFrame, calibration: DataFrame, by: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
