@@ -23,6 +23,7 @@ from tillhouse.llm.steps import with_text_columns
 
 KINDS = (*PATTERNS, "ssn", "iban", "secret", "name", "address")
 EXCERPT_CHARS = 160
+POOL_FACTOR = 25
 
 FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 
@@ -34,12 +35,15 @@ def learn_personal_data(docs: DataFrame, sample_rows: int = 400, generated: int
     patterns, and from `generated` examples set into excerpts of as many texts without. An empty table is enough.
     """
     found_at = F.regexp_instr("text", F.lit("[0-9@]"))
-    excerpts = docs.select("text", found_at.alias("at")).select(
+    # Thinning the texts by hash first keeps the pool that the sample is ranked in from growing with the corpus.
+    pool = docs.where(F.pmod(F.xxhash64("text"), F.lit(docs.count() // (POOL_FACTOR * sample_rows) + 1)) == 0)
+    excerpts = pool.select("text", found_at.alias("at")).select(
         (F.col("at") > 0).alias("triggered"),
         F.substring("text", F.greatest(F.col("at") - EXCERPT_CHARS // 3, F.lit(1)), EXCERPT_CHARS).alias("excerpt"),
     )
     shuffled = Window.partitionBy("triggered").orderBy(F.xxhash64("excerpt"), "excerpt")
-    sample = excerpts.withColumn("n", F.row_number().over(shuffled)).where(F.col("n") <= sample_rows).collect()
+    ranked = excerpts.distinct().withColumn("n", F.row_number().over(shuffled))
+    sample = ranked.where(F.col("n") <= sample_rows).collect()
     lines = sorted({" ".join((row.excerpt or "").split()[1:-1]) for row in sample} - {""})
     carriers = [line for line in lines if not re.search(TRIGGER, line)]
     # Only where the patterns explain every trigger are their labels complete.
