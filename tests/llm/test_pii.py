@@ -124,12 +124,16 @@ def test_empty_table(spark):
     assert with_personal_data(empty, learn_personal_data(empty, generated=50)).collect() == []
 
 
-def test_the_query_keeps_the_pattern_spans_and_adds_only_credentials(spark, sample_data):
+def test_the_query_keeps_the_pattern_spans_and_adds_only_true_ones(spark, sample_data):
     rows = queries.personal_data(spark, sample_data).join(read_input(spark, sample_data, DOCUMENTS), "doc_id").collect()
     for row in rows:
         spans = plain_spans(row.text)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        secrets = [f"secret:{match.start(1)}:{match.end(1)}" for match in re.finditer(r'token = "(\w+)"', row.text)]
-        assert row.spans == ",".join(listed + secrets)
+        # The patterns miss credentials, and values that stand right beside another number.
+        values = {("secret", *match.span(1)) for match in re.finditer(r'token = "(\w+)"', row.text)}
+        for word in re.finditer(r"\+1 \(\d+\) [\d-]+|\S*[0-9@]\S*", row.text):
+            values |= {(kind, word.start() + start, word.start() + end) for kind, start, end in plain_spans(word[0])}
+        missed = (new for new in values if not any(start < new[2] and new[1] < end for _, start, end in spans))
+        assert set(row.spans.split(",")) - {""} == {*listed, *(f"{kind}:{start}:{end}" for kind, start, end in missed)}
