@@ -67,8 +67,11 @@ def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> Da
 
     Nearly all row ids occur once. The few repeated ones are found from that column alone, and a single join
     sets their lines apart. The same join takes out the lines whose id has one of the `replacements`.
+    Where there is nothing to set apart, nothing is joined or stored.
     """
     fates = repeated_keys(orders, "row_id").withColumn("replaced", F.lit(False))
+    if replacements is None and fates.isEmpty():
+        return orders.select(*ORDERS.columns, F.lit(False).alias(REPEATED))
     if replacements is not None:
         replaced = replacements.select("row_id", F.lit(True))
         fates = materialize(fates.join(replaced, "row_id", "left_anti").union(replaced), "line-fates")
