@@ -25,6 +25,8 @@ LAYOUTS = {
     "long comments": f'<div class="post"><h1>Title</h1>{BODY}</div><div id="readerComments">'
     + f"<article><p>{OTHER}</p></article>" * 9
     + "</div>",
+    "unmarked comments": f"<div>{MENU}</div><div><h1><a href=/>Title</a></h1>{BODY}</div><div>"
+    + f"<div><b>Someone</b><p>{OTHER}</p></div>" * 9,
     "furniture inside": f'<article><h1>Title</h1><div class="ad-slot">{OTHER}</div><div hidden>No</div>{BODY}'
     f'<form><label>Mail</label><input></form>{MENU}<span class="share">Share</span></article>',
     "misleading wrappers": f'<form><div class="has-sidebar"><div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div>'

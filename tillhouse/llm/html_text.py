@@ -7,11 +7,14 @@ The region is then widened to the element around them, which recovers the headin
 the edges of an article that any threshold would cut off.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.html_lines import HEADINGS, PARTS, Element, Line, read_lines
+from tillhouse.llm.html_lines import BLOCKS, HEADINGS, PARTS, Element, Line, read_lines
 from tillhouse.llm.steps import with_text_columns
 from tillhouse.llm.words import bounds_of
 
@@ -46,8 +49,11 @@ def main_text(html: str) -> str:
     # On a logarithmic scale, one very long paragraph does not push the ordinary ones into the low group.
     ratios = smoothed(np.log1p(chars / np.array([max(line.tags, 1) for line in lines])))
     content = chars * (ratios >= min(cluster_threshold(ratios), ratios[chars > 0].max()))
-    container = _container(lines, content)
-    chosen = [*_title_before(container, lines, eligible), *range(container.first, container.end)]
+    titles = [number for number, line in enumerate(lines) if eligible[number] and _block(line).tag == "h1"]
+    container = _titled_container(lines, elements, content, titles) or _widest_container(lines, content)
+    # A container without a title of its own gets the nearest one before it.
+    title = max((number for number in titles if number < container.end), default=container.first)
+    chosen = sorted({title, *range(container.first, container.end)})
     return "\n".join(lines[number].text for number in chosen if eligible[number])
 
 
@@ -69,11 +75,19 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(ordered[explained.argmax() + 1])
 
 
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _block(line: Line) -> Element:
+    """The element of a line, or the one around it if the line is all one link or emphasis."""
+    return line.element if line.element.tag in BLOCKS else line.element.parent or line.element
+
+
 def _is_menu_entry(line: Line) -> bool:
-    if line.link_chars <= MAX_LINK_SHARE * len(line.text):
-        return False
-    block = line.element.parent if line.element.tag == "a" else line.element
-    return block.tag != "p" and block.tag not in HEADINGS
+    return line.link_chars > MAX_LINK_SHARE * len(line.text) and _block(line).tag not in {"p", *HEADINGS}
 
 
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
@@ -113,30 +127,40 @@ def _around(elements: list[Element], tag: str) -> set[Element]:
     return holders
 
 
-def _container(lines: list[Line], content: np.ndarray) -> Element:
-    """The article around the middle of the content, or else the innermost element that holds most of it."""
+def _holds_paragraphs(element: Element, lines: list[Line]) -> bool:
+    """Whether an element can be an article. One that is nothing but a line of text is a paragraph in all but name."""
+    if element.parent is None:
+        return True
+    one_line = element.end - element.first == 1 and _block(lines[element.first]) is element
+    return element.tag in BLOCKS and element.tag not in PARTS and element.tag != "section" and not one_line
+
+
+def _titled_container(
+    lines: list[Line], elements: list[Element], content: np.ndarray, titles: list[int]
+) -> Element | None:
+    """The element that a title marks as the article, even if unmarked comments elsewhere outweigh it.
+
+    That is the `article` around the first title unless it is slight, or else the longest run of
+    paragraphs if it has a title.
+    """
+    holder = {}
+    for element in elements:
+        holder[element] = element if _holds_paragraphs(element, lines) else holder[element.parent]
+    before, runs = bounds_of(content), Counter()
+    for line, chars in zip(lines, content.tolist(), strict=True):
+        runs[holder[line.element]] += chars
+    longest = runs.most_common(1)[0][0]
+    for element in _outwards(lines[titles[0]].element if titles else None):
+        if element.tag == "article" and 2 * (before[element.end] - before[element.first]) >= runs[longest]:
+            return element
+    return longest if any(longest.first <= number < longest.end for number in titles) else None
+
+
+def _widest_container(lines: list[Line], content: np.ndarray) -> Element:
+    """Of the elements that hold most of the content, the `article` or `main` one, or else the innermost."""
     before = bounds_of(content)
-    ancestors = [lines[np.searchsorted(before, before[-1] / 2) - 1].element]
-    while ancestors[-1].parent:
-        ancestors.append(ancestors[-1].parent)
-    share = {element: (before[element.end] - before[element.first]) / before[-1] for element in ancestors}
-    for tag in ("article", "main"):
-        for element in ancestors:
-            if element.tag == tag and share[element] >= CONTAINED_SHARE:
-                return element
-    holders = [element for element in ancestors if share[element] >= CONTAINED_SHARE and element.tag not in PARTS]
-    # An element that is nothing but one line of text is a paragraph in all but name.
-    return next(
-        (
-            element
-            for element in holders
-            if element.tag != "section" and (element.end - element.first > 1 or lines[element.first].element != element)
-        ),
-        holders[-1],
-    )
-
-
-def _title_before(container: Element, lines: list[Line], eligible: list[bool]) -> list[int]:
-    """The line of the nearest top heading before a container that has none of its own."""
-    titles = [number for number in range(container.end) if eligible[number] and lines[number].element.tag == "h1"]
-    return [number for number in titles[-1:] if number < container.first]
+    around = _outwards(lines[np.searchsorted(before, before[-1] / 2) - 1].element)
+    enough = CONTAINED_SHARE * before[-1]
+    holders = [element for element in around if before[element.end] - before[element.first] >= enough]
+    marked = [element for tag in ("article", "main") for element in holders if element.tag == tag]
+    return marked[0] if marked else next(element for element in holders if _holds_paragraphs(element, lines))
