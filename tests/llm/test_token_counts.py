@@ -71,6 +71,12 @@ def test_documents_survive_the_round_trip_through_token_files(spark, tmp_path, v
         assert tokens.tolist() == tokenizer.encode(texts[row.doc_id or 0] or "", add_special_tokens=False).ids
 
 
+def test_a_huge_run_of_white_space_is_tokenized(spark, tmp_path, vocabularies):
+    docs = documents(spark, [" " * 1_200_000 + "a"])
+    manifest = write_token_files(docs, str(tmp_path), str(vocabularies / "byte_bpe_50k.tiktoken"))
+    assert count_tokens(manifest).first().n_tokens == 1_200_000
+
+
 def test_empty_table(spark, tmp_path, vocabularies):
     manifest = write_token_files(documents(spark, []), str(tmp_path), str(vocabularies / "byte_bpe_50k.tiktoken"))
     assert count_tokens(manifest).collect() == []

@@ -5,10 +5,12 @@ Tasks reach these files through pyarrow, which opens local or mounted folders, H
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import quote
 
@@ -26,6 +28,8 @@ from tillhouse.sources.folder import Folder
 # How byte-level BPE vocabularies of 50,000 ranks split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FILE_TOKENS = 2**23
+# A run of white space is tokenized in parts of this length, as a million would overflow the splitter's stack.
+MAX_BLANKS = 500_000
 
 MANIFEST = pa.schema({"doc_id": pa.int64(), "path": pa.string(), "length": pa.int64(), "doc_no": pa.int64()})
 
@@ -86,7 +90,8 @@ def _write_files(
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             ids.append(doc_id)
-            content += encoding.encode_to_numpy(text or "").astype(layout.dtype).data
+            for part in _parts(text or ""):
+                content += encoding.encode_to_numpy(part).astype(layout.dtype).data
             content += layout.end_of_document.to_bytes(layout.width, "little")
             if len(content) >= file_tokens * layout.width:
                 yield _write_file(folder, ids, content)
@@ -95,12 +100,19 @@ def _write_files(
         yield _write_file(folder, ids, content)
 
 
+def _parts(text: str) -> list[str]:
+    runs = re.finditer(r"\s\s+", text) if len(text) > MAX_BLANKS else ()
+    cuts = [cut for run in runs for cut in range(run.start() + MAX_BLANKS, run.end(), MAX_BLANKS)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _write_file(folder: str, ids: list[int], content: bytearray) -> pa.RecordBatch:
     files, location = locate(folder)
     name, pending = f"{hashlib.sha256(content).hexdigest()}.bin", f"{location}/.{uuid.uuid4().hex}.pending"
-    files.create_dir(location)
-    with files.open_output_stream(pending) as stream:
-        stream.write(content)
-    files.move(pending, f"{location}/{name}")
+    if not files.get_file_info(f"{location}/{name}").is_file:
+        files.create_dir(location)
+        with files.open_output_stream(pending) as stream:
+            stream.write(content)
+        files.move(pending, f"{location}/{name}")
     columns = [ids, [f"{folder}/{name}"] * len(ids), [len(content)] * len(ids), np.arange(len(ids))]
     return pa.record_batch(columns, schema=MANIFEST)
