@@ -4,7 +4,7 @@ No list of candidate pairs is ever made. Documents with equal shingle sets are f
 The smallest id in a band's bucket is its *pivot*, and all buckets with the same pivot form a
 *neighbourhood*, so that a document travels once per pivot and not once per band. Neighbourhoods are cut
 into blocks of bounded size. A task compares the full sets of one or two blocks, a *tile*, and returns only
-a spanning forest of the links that it found. This happens in two rounds:
+a spanning forest of the links that it found. This happens in two phases:
 
 1. Each block is compared within itself and with the pivot. That settles every neighbourhood of one block,
    and joins most of a large group of copies at a cost in proportion to its size.

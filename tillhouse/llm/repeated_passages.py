@@ -31,7 +31,7 @@ from tillhouse.llm.words import Texts, runs_of, spread
 from tillhouse.sources.scratch import workspace
 
 WINDOW_BYTES = 100
-# The size of the anchors in each round, as a share of the window.
+# The size of the anchors in each pass, as a share of the window.
 ANCHOR_SHARES = (0.32, 0.8, 1, 1)
 CROWD = 1024
 BLOCK_SNIPPETS = 4096
@@ -87,7 +87,7 @@ def _snippets(stretches: DataFrame, length: int, anchor_bytes: int, crowd: int |
     """The runs of windows that may repeat, with the `key` to deal them by, and whether all equal ones share it."""
     runs = stretches.mapInArrow(partial(_runs, length, anchor_bytes), from_arrow_schema(RUNS))
     counts = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("periodic").alias("periodic"))
-    # With about the root of its size in salts, a hot snippet makes small groups in this round and the next.
+    # With about the root of its size in salts, a hot snippet makes small groups in this pass and the next.
     salts = F.when(F.col("runs") > F.lit(crowd), F.ceil(F.sqrt("runs") / 8).cast("int"))
     repeated = settle(counts.where("runs > 1 OR periodic").select("anchor", salts.alias("salts")), "repeated-anchors")
     wanted = runs.drop("periodic").join(repeated, "anchor").groupBy("doc_id", "start")

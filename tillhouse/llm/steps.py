@@ -51,10 +51,7 @@ def with_text_columns(
 
     computed = F.arrow_udf(over_chunks, from_arrow_schema(schema))(text, *more)
     # Unpacked by a generator, the function runs once. A projection would be copied into every later filter.
-    unpacked = F.inline(F.array(computed))
-    replaced = {name.lower() for name in schema.names}
-    kept = [rows[position] for position, name in enumerate(rows.columns) if name.lower() not in replaced]
-    return rows.select(*kept, unpacked)
+    return rows.drop(*schema.names).select("*", F.inline(F.array(computed)))
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:

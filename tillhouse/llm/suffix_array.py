@@ -62,7 +62,7 @@ def _sort_directly(view: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
         keys = _read(view, tied, offset) >> np.uint64(64 - 8 * width)
         if width < 8:
             keys |= groups << np.uint64(8 * width)
-        # Later rounds find the keys nearly in order, which suits the merging sort.
+        # Later passes find the keys nearly in order, which suits the merging sort.
         order = np.argsort(keys, kind="stable" if offset > 8 else None)
         keys, tied = keys[order], tied[order]
         suffixes[rows] = tied

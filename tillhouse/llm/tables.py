@@ -23,11 +23,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = settle(counts.where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    row = F.struct(*[docs[position] for position in range(len(docs.columns))])
     chosen = (
-        docs.join(repeated, "doc_id", "left_semi")
+        docs.select("doc_id", F.struct("*").alias("row"))
+        .join(repeated, "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
+        .agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
         .select("row.*")
     )
     return chosen.unionByName(docs.join(repeated, "doc_id", "left_anti"))
