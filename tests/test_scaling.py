@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import line, staging
+from tests.compare import assert_matches_sql
 from tillhouse.named_queries import all_queries, queries_of
 from tillhouse.operators.lookups import attach, having_key, with_total_count
 from tillhouse.operators.numbering import with_dense_key, with_position
+from tillhouse.plans.sql import FULL_REFRESH_WAREHOUSE
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.warehouse.dimensions import replace_dimension
@@ -124,6 +126,11 @@ def test_the_warehouse_load_reads_staging_five_times_and_joins_on_the_row_id_onc
     assert "Join [row_id" not in fact
 
 
+def test_a_reload_gives_the_same_tables_when_the_marked_lines_are_stored(spark, sample_data, settings):
+    settings(NO_BROADCAST)
+    assert_matches_sql(all_queries()["full_refresh_warehouse"](spark, sample_data), sample_data, FULL_REFRESH_WAREHOUSE)
+
+
 def test_a_delivery_is_parsed_once(plans_of):
     scans = re.findall(r"landing_lines.parquet.*ReadSchema: (.*)", "\n".join(plans_of("load_staging")))
     assert sum("line_text" in columns for columns in scans) == 1

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import date_key, month_key
 from tillhouse.functions.measures import any_null, total
 from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.lookups import attach
-from tillhouse.session import concurrently
+from tillhouse.session import broadcast_limit, concurrently
 from tillhouse.sources.inputs import ORDERS
 from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
@@ -25,6 +25,7 @@ from tillhouse.warehouse.tables import (
 )
 
 REPEATED = "is_repeated"
+BYTES_PER_ID = 16
 
 
 @dataclass(frozen=True)
@@ -63,22 +64,25 @@ class ScreenedLines:
 
 
 def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> DataFrame:
-    """Store the order lines, parted by whether their row id `is_repeated`.
+    """The order lines, each with whether its row id `is_repeated`, after any `replacements` took their ids' places.
 
     Nearly all row ids occur once. The few repeated ones are found from that column alone, and a single join
-    sets their lines apart. The same join takes out the lines whose id has one of the `replacements`.
-    Where there is nothing to set apart, nothing is joined or stored.
+    marks their lines and takes the replaced ones out. Where that join has to shuffle the lines, its result
+    is stored by the mark, so that the fact, the quarantine and the counts all share the one shuffle.
     """
-    fates = repeated_keys(orders, "row_id").withColumn("replaced", F.lit(False))
-    if replacements is None and fates.isEmpty():
-        return orders.select(*ORDERS.columns, F.lit(False).alias(REPEATED))
+    lines = orders.select(*ORDERS.columns)
+    fates = repeated_keys(lines, "row_id").withColumn("replaced", F.lit(False))
     if replacements is not None:
         replaced = replacements.select("row_id", F.lit(True))
         fates = materialize(fates.join(replaced, "row_id", "left_anti").union(replaced), "line-fates")
-    marked = orders.select(*ORDERS.columns).join(fates, "row_id", "left").where("replaced IS NOT TRUE")
+    if not (ids := fates.count()):
+        return lines.withColumn(REPEATED, F.lit(False))
+    marked = lines.join(fates, "row_id", "left").where("replaced IS NOT TRUE")
     marked = marked.select(*ORDERS.columns, F.isnotnull("replaced").alias(REPEATED))
     if replacements is not None:
         marked = marked.union(replacements.select(*ORDERS.columns, F.lit(False)))
+    if ids * BYTES_PER_ID <= broadcast_limit(orders.sparkSession):
+        return marked
     return materialize(marked, "marked-lines", partition=REPEATED)
 
 
