@@ -9,7 +9,7 @@ anything between words, and each is packed exactly into an integer at 21 bits pe
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ def with_language(docs: DataFrame, profiles: DataFrame, text_profile_size: int =
     """
     if profiles.count() > MAX_PROFILE_ROWS:
         raise ValueError(f"The profiles have more than {MAX_PROFILE_ROWS} rows; use fewer languages or a smaller size.")
-    model = docs.sparkSession.sparkContext.broadcast(Profiles.of(profiles.toArrow()).fields())
+    model = docs.sparkSession.sparkContext.broadcast(tuple(Profiles.of(profiles.toArrow())))
 
     def predict(texts: pa.Array) -> dict:
         known = Profiles(*model.value)
@@ -63,8 +63,7 @@ def with_language(docs: DataFrame, profiles: DataFrame, text_profile_size: int =
     return with_text_columns(docs, predict, PREDICTION, "text")
 
 
-@dataclass(frozen=True)
-class Profiles:
+class Profiles(NamedTuple):
     """All profiles as one list sorted by n-gram, in which `owners` holds the number of each entry's language."""
 
     languages: list[str]
@@ -80,9 +79,6 @@ class Profiles:
         owners, ranks = pc.index_in(rows["lang"], languages).to_numpy(), rows["rank"].to_numpy()
         return cls(languages.to_pylist(), rows["gram"].to_numpy(), owners, ranks, int(ranks.max(initial=0)) + 1)
 
-    def fields(self) -> tuple:
-        return self.languages, self.grams, self.owners, self.ranks, self.size
-
     def nearest(self, text: str, text_profile_size: int) -> tuple[str, float]:
         grams, counts = count_grams(text)
         if not len(grams) or not self.languages:

@@ -10,7 +10,6 @@ level that passed is safe to use; the one with the fewest labelled mistakes is t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import takewhile
 
 import numpy as np
@@ -165,9 +164,10 @@ def _calibrate(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule], gu
         .groupBy(F.coalesce("stratum", F.lit(POOLED)).alias("stratum"), "good", "rejected_from")
         .agg(F.sum("count").alias("count"))
     )
-    strata = max(by_stratum.select("stratum").distinct().count(), 1)
-    choose = partial(_choose_level, rules, guarantee.false_rejection, (1 - guarantee.confidence) / strata)
-    chosen = by_stratum.groupBy("stratum").applyInArrow(lambda rows: choose(rows), from_arrow_schema(CALIBRATION))
+    error = (1 - guarantee.confidence) / max(by_stratum.select("stratum").distinct().count(), 1)
+    chosen = by_stratum.groupBy("stratum").applyInArrow(
+        lambda rows: _choose_level(rules, guarantee.false_rejection, error, rows), from_arrow_schema(CALIBRATION)
+    )
     return settle(chosen, "quality-cutoffs")
 
 
