@@ -7,6 +7,8 @@ Null and empty texts go in the first stage, repeats of a `doc_id` in the second,
 the third. A null language or source is a group of its own, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillhouse.llm import decontamination, mixing, near_duplicates, pii, quality
 from tillhouse.llm.queries import STANDARD_MIX
 from tillhouse.llm.steps import settle
 from tillhouse.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tillhouse.session import open_session
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import workspace
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a data folder with documents, labels and benchmark")
+    parser.add_argument("target", help="the folder to write the mix to, which must not exist")
+    options = parser.parse_args()
+    run(open_session(), options.source).write.parquet(options.target)
