@@ -19,19 +19,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line is `rejected` and keeps its `line_text` and a `reason`. The outcome of any other line is its feed, and
     the column named after that feed holds its record.
     """
-    feed, text = F.col("feed"), F.col("line_text")
+    feed, text, fields = F.col("feed"), F.col("line_text"), F.col("fields")
     headers = (F.when(feed == name, ",".join(table.columns)) for name, table in FEEDS.items())
     skipped = (text == "") | text.eqNullSafe(F.coalesce(*headers))
     # Going through one-element arrays splits and converts each line once. After plain projections,
     # Spark would copy the splitting into every value, and the casts into every check.
-    split = lines.select(*LANDING_LINES.columns, skipped.alias(SKIPPED), F.explode(F.array(field_texts(text))))
-    records = F.struct(*(F.when(feed == name, _record(name, F.col("col"))).alias(name) for name in FEEDS))
-    faults = (F.when(feed == name, _fault(name, F.col("col"))) for name in FEEDS)
+    split = lines.select(*LANDING_LINES.columns, skipped.alias(SKIPPED))
+    split = split.withColumn("fields", F.explode(F.array(field_texts(text))))
+    records = F.struct(*(F.when(feed == name, _record(name, fields)).alias(name) for name in FEEDS))
+    faults = (F.when(feed == name, _fault(name, fields)) for name in FEEDS)
     reason = F.coalesce(F.when(~feed.isin(*FEEDS), "unknown_feed"), *faults)
     judged = split.select("*", F.inline(F.array(records))).withColumn("reason", F.when(~F.col(SKIPPED), reason))
     rejected = F.isnotnull("reason")
     outcome = F.when(F.col(SKIPPED), SKIPPED).when(rejected, REJECTED).otherwise(feed)
-    parsed = judged.withColumns({"line_text": F.when(rejected, text), "outcome": outcome}).drop("col", SKIPPED)
+    parsed = judged.withColumns({"line_text": F.when(rejected, text), "outcome": outcome}).drop("fields", SKIPPED)
     return materialize(parsed, "parsed-lines", partition="outcome")
 
 
