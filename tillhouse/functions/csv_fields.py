@@ -7,9 +7,12 @@ quotes, rounds surplus decimal places and reads `1e3` as a number. These express
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field with inner quotes doubled, or a plain one. The quantifiers are possessive, which
-# keeps matching linear and off the call stack however long a field is.
-FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# What a quoted field holds, with inner quotes doubled, and a plain field. The quantifiers are possessive,
+# which keeps matching linear and off the call stack however long a field is.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+PLAIN = r'[^,"]*+'
+FIELD = f'(?:"{QUOTED}"|{PLAIN})'
+FIELD_CONTENT = f'"?+((?<="){QUOTED}|{PLAIN})"?+'
 
 # The spelling accepted for each type. Whether a value fits, or a day exists, is left to the cast.
 SPELLINGS = {
@@ -21,20 +24,13 @@ SPELLINGS = {
 
 
 def field_texts(line: Column) -> Column:
-    """A line's fields without their quoting; null if it is badly quoted. Most lines just need splitting."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{FIELD},"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z"), F.transform(fields, _unquoted)
-    )
+    """A line's fields without their outer quotes; null if it is badly quoted. Most lines just need splitting."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{FIELD_CONTENT},"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z"), fields)
 
 
 def field_value(text: Column, sql_type: str) -> Column:
-    """A field's text as a value of `sql_type`; null if it is empty, misspelled or does not fit."""
+    """One of the `field_texts` as a value of `sql_type`; null if it is empty, misspelled or does not fit."""
     if sql_type == "string":
-        return F.when(text != "", text)
+        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
     return F.when(text.rlike(SPELLINGS[sql_type.partition("(")[0]]), text.try_cast(sql_type))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import field_texts, field_value
+from tillhouse.session import default_settings
 from tillhouse.sources.inputs import LANDING_LINES, ORDERS, PEOPLE, RETURNS
 from tillhouse.sources.scratch import materialize
 
@@ -11,6 +12,9 @@ FEEDS = {"orders": ORDERS, "returns": RETURNS, "people": PEOPLE}
 SKIPPED = "skipped"
 REJECTED = "rejected"
 
+# Fused into one method, the steps of parsing exceed the 8,000 bytes that the JVM compiles, and would be interpreted.
+SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every landed line once, and store the results by `outcome`, so that each reader scans only its own.
@@ -22,18 +26,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     feed, text, fields = F.col("feed"), F.col("line_text"), F.col("fields")
     headers = (F.when(feed == name, ",".join(table.columns)) for name, table in FEEDS.items())
     skipped = (text == "") | text.eqNullSafe(F.coalesce(*headers))
-    # Going through one-element arrays splits and converts each line once. After plain projections,
-    # Spark would copy the splitting into every value, and the casts into every check.
-    split = lines.select(*LANDING_LINES.columns, skipped.alias(SKIPPED))
-    split = split.withColumn("fields", F.explode(F.array(field_texts(text))))
-    records = F.struct(*(F.when(feed == name, _record(name, fields)).alias(name) for name in FEEDS))
+    split = lines.select(*LANDING_LINES.columns, skipped.alias(SKIPPED), field_texts(text).alias("fields"))
+    records = {name: F.when(feed == name, _record(name, fields)) for name in FEEDS}
     faults = (F.when(feed == name, _fault(name, fields)) for name in FEEDS)
     reason = F.coalesce(F.when(~feed.isin(*FEEDS), "unknown_feed"), *faults)
-    judged = split.select("*", F.inline(F.array(records))).withColumn("reason", F.when(~F.col(SKIPPED), reason))
+    judged = split.withColumns(records).withColumn("reason", F.when(~F.col(SKIPPED), reason))
     rejected = F.isnotnull("reason")
     outcome = F.when(F.col(SKIPPED), SKIPPED).when(rejected, REJECTED).otherwise(feed)
     parsed = judged.withColumns({"line_text": F.when(rejected, text), "outcome": outcome}).drop("fields", SKIPPED)
-    return materialize(parsed, "parsed-lines", partition="outcome")
+    with default_settings(lines.sparkSession, SMALL_METHODS):
+        return materialize(parsed, "parsed-lines", partition="outcome")
 
 
 def valid_records(parsed: DataFrame, feed: str) -> DataFrame:
