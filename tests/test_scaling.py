@@ -132,8 +132,24 @@ def test_a_reload_gives_the_same_tables_when_the_marked_lines_are_stored(spark,
 
 
 def test_a_delivery_is_parsed_once(plans_of):
-    scans = re.findall(r"landing_lines.parquet.*ReadSchema: (.*)", "\n".join(plans_of("load_staging")))
+    text = "\n".join(plans_of("load_staging"))
+    scans = re.findall(r"landing_lines.parquet.*ReadSchema: (.*)", text)
     assert sum("line_text" in columns for columns in scans) == 1
+    assert text.count("regexp_extract_all(") == 1
+
+
+def test_repeated_lines_are_read_and_shuffled_once(spark):
+    lines, _, people = staging(spark, [line(1), line(1), line(2), line(2, quantity=77), line(3)], [])
+    stored = {}
+
+    def record(rows, purpose, **options):
+        stored[purpose] = final_plan(rows)
+        return materialize(rows, purpose, **options)
+
+    with patch("tillhouse.warehouse.fact.materialize", record):
+        screened = screen(materialize(lines, "lines"), people)
+    assert "ReusedExchange" in stored["repeated-lines"]
+    assert [(row.row_id, row.reason) for row in screened.rejected().collect()] == [(2, "duplicate_key")] * 2
 
 
 def test_the_drilldown_shuffles_ids_once_and_sorts_nothing(plans_of):

@@ -127,7 +127,9 @@ def _as_they_came(lines: DataFrame) -> DataFrame:
 
 
 def _with_shared_keys(versions: DataFrame) -> DataFrame:
-    return attach(versions, versions.groupBy("row_id").agg((F.count("*") > 1).alias("shares_key")), "row_id")
+    # Unlike a count, this needs the same columns on both sides of the join, so they share one scan and shuffle.
+    several = F.sum("copies") > F.max("copies")
+    return attach(versions, versions.groupBy("row_id").agg(several.alias("shares_key")), "row_id")
 
 
 def _judged(lines: DataFrame, managers: DataFrame) -> ScreenedLines:
