@@ -39,7 +39,7 @@ def totals_by_level(rows: DataFrame, levels: Levels, sums: Sequence[str], distin
         .groupBy(*columns, "_kind")
         .agg(F.array(*(F.count_if(f"`_in_{name}`") for name in levels)).alias("_counts"))
     )
-    return _sum_cells(rows, counts, levels, sums, distinct)
+    return _sum_cells(_amounts(rows, columns, sums), counts, levels, sums, distinct)
 
 
 def totals_by_period(
@@ -80,7 +80,8 @@ def totals_by_period(
     counts = days.groupBy(day, "_kind").agg(F.array(*last_days).alias("_counts"))
     periods = {grain: period_start(day, grain) for grain in grains}
     levels = {grain: grains[: depth + 1] for depth, grain in enumerate(grains)}
-    return _sum_cells(rows.withColumns(periods), counts.withColumns(periods), levels, sums, distinct)
+    amounts = _amounts(rows, [day], sums)
+    return _sum_cells(amounts.withColumns(periods), counts.withColumns(periods), levels, sums, distinct)
 
 
 def _lowest(bits: str) -> str:
@@ -88,12 +89,15 @@ def _lowest(bits: str) -> str:
     return f"if({bits} = 0, null, bit_count(({bits} & -{bits}) - 1))"
 
 
+def _amounts(rows: DataFrame, cell: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*cell).agg(*(F.sum(column).alias(column) for column in sums))
+
+
 def _sum_cells(
-    rows: DataFrame, counts: DataFrame, levels: Levels, sums: Sequence[str], distinct: Iterable[str]
+    amounts: DataFrame, counts: DataFrame, levels: Levels, sums: Sequence[str], distinct: Iterable[str]
 ) -> DataFrame:
-    """Add up the amounts of `rows`, and the `_counts` per level of each cell and `_kind`, at every level."""
+    """Add up the `amounts` of each cell, and the `_counts` per level of each cell and `_kind`, at every level."""
     columns = list(dict.fromkeys(column for level in levels.values() for column in level))
-    amounts = rows.groupBy(*columns).agg(*(F.sum(column).alias(column) for column in sums))
 
     def group(index: int, name: str) -> Column:
         keys = (F.when(F.lit(column in levels[name]), F.col(column)).alias(column) for column in columns)
