@@ -118,3 +118,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_removes_the_folder_that_it_made_and_no_other(tmp_path):
+    folders = [None]
+    context = SimpleNamespace(master="local[1]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    with patch("tillhouse.sources.scratch.atexit") as at_exit:
+        shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=context))
+        made, again = (Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))) for _ in range(2))
+    (made / "rows").touch()
+    (registered,) = at_exit.register.call_args_list
+    registered.args[0]()
+    assert made == again and not made.exists() and tmp_path.exists()

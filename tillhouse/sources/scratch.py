@@ -1,5 +1,6 @@
 """Scratch space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,14 +17,19 @@ _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    made = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True, delete=False)
+    atexit.register(made.cleanup)
+    context.setCheckpointDir(made.name)
     return context.getCheckpointDir()
 
 
