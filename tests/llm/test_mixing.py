@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, awkward, documents, prose
 from tillhouse.llm import queries, sql
-from tillhouse.llm.hypergeometric import hypergeometric, split_quotas
+from tillhouse.llm.hypergeometric import GROUP_SOURCES, hypergeometric, split_quotas
 from tillhouse.llm.mixing import Recipe, mixed_documents, plan_mix, weights_by_name, weights_in_turn
 
 SMALL_BLOCKS = Recipe(weights_in_turn([1, 2, 3]), block_words=16, shard_blocks=20)
@@ -100,6 +100,24 @@ def test_weights_by_name_leave_other_sources_out(skewed):
     assert set(targets.values()) == {0}
 
 
+def test_many_sources_are_dealt_out_exactly_and_independently(spark):
+    quotas = spark.range(20_000).selectExpr("int(id) AS source_no", "4L AS quota")
+    counts = np.zeros((2, 20_000))
+    for row in split_quotas(quotas, 2, seed=1).collect():
+        counts[row.shard, row.source_no] = row["count"]
+    assert set(counts.sum(axis=0)) == {4} and set(counts.sum(axis=1)) == {40_000}
+    shares = np.bincount(counts[0].astype(int)) / 20_000
+    assert shares == pytest.approx([comb(4, drawn) / 16 for drawn in range(5)], abs=0.012)
+    for apart in (1, GROUP_SOURCES):
+        assert abs(np.corrcoef(counts[0, :-apart], counts[0, apart:])[0, 1]) < 0.03
+
+
+def test_too_many_sources_are_refused_before_any_task_holds_them_all(skewed, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.mixing.MAX_SOURCES", 2)
+    with pytest.raises(ValueError, match="group them"):
+        plan_mix(skewed, Recipe(lambda source, number: F.raise_error("weighed").cast("double")))
+
+
 def test_odd_rows(spark):
     texts = [" one\ttwo\n", *ODD_TEXTS]
     docs = awkward(documents(spark, texts), "size", "shard", "words", "start")

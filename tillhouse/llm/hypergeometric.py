@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # Outcomes farther than this many standard deviations from the mode are less likely than a double can tell.
 DEVIATIONS = 10
 LEVELS_PER_STEP = 8
+GROUP_SOURCES = 256
 
 
 def uniform(*keys: Column | str) -> Column:
@@ -58,25 +59,22 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("quota").alias("total")
     )
     nodes = nodes.withColumns({"low": F.lit(0).cast("long"), "high": F.lit(shards).cast("long")})
+    sampled, halves = _halving(shards, seed)
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STEP == 0:
             nodes = nodes.repartition(2**level)
-        nodes = _halves(nodes, shards, seed)
+        nodes = nodes.select("*", F.explode(F.array(sampled)).alias("left"))
+        nodes = nodes.select("total", F.inline(halves)).where(F.size("entries") > 0)
     return nodes.select(F.col("low").alias("shard"), F.inline("entries"))
 
 
-def _halves(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
+def _halving(shards: int, seed: int) -> tuple[Column, Column]:
+    """The counts that a node passes to its left half, and its two halves once those counts are the column `left`."""
+
     def capacity_before(shard: Column) -> Column:
         return shard * F.expr(f"total DIV {shards}") + F.least(shard, F.col("total") % shards)
 
     low, high, middle, entries = F.col("low"), F.col("high"), F.expr("(low + high + 1) DIV 2"), F.col("entries")
-    held, wanted = (capacity_before(shard) - capacity_before(low) for shard in (high, middle))
-
-    def draw(state: Column, entry: Column) -> Column:
-        chance = uniform(F.lit(seed), low, high, entry.source_no)
-        sample = F.array(hypergeometric(state.held, entry["count"], state.wanted, chance))
-        held_after = state.held - entry["count"]
-        return F.transform(sample, lambda n: _urn(held_after, state.wanted - n, F.array_append(state.left, n)))[0]
 
     def half(start: Column, stop: Column, share) -> Column:
         shares = F.filter(F.zip_with(entries, F.col("left"), share), lambda entry: entry["count"] > 0)
@@ -86,12 +84,35 @@ def _halves(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
         return entry.withField("first", entry["first"] + taken).withField("count", entry["count"] - taken)
 
     left, right = half(low, middle, lambda entry, taken: entry.withField("count", taken)), half(middle, high, rest)
-    sampled = F.aggregate(entries, _urn(held, wanted, F.array().cast("array<long>")), draw).left
-    return (
-        nodes.select("*", F.explode(F.array(sampled)).alias("left"))
-        .select("total", F.inline(F.array(left, right)))
-        .where(F.size("entries") > 0)
-    )
+    sampled = _sample_in_groups(entries, capacity_before(middle) - capacity_before(low), F.lit(seed), low, high)
+    return sampled, F.array(left, right)
+
+
+def _sample_in_groups(entries: Column, wanted: Column, *keys: Column) -> Column:
+    """`_sample` among the totals of groups of entries, and then within each group, which has the same distribution.
+
+    Appending to an array copies it, so one pass over all entries would cost the square of their number.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(entries), F.lit(1)), F.lit(GROUP_SOURCES))
+    groups = F.transform(starts, lambda start: F.slice(entries, start, GROUP_SOURCES)["count"])
+    shares = _sample(F.transform(groups, _total), wanted, *keys, F.lit(0))
+    dealt = F.arrays_zip(groups, shares, starts).cast("array<struct<counts: array<long>, share: long, start: int>>")
+    return F.flatten(F.transform(dealt, lambda group: _sample(group.counts, group.share, *keys, group.start)))
+
+
+def _sample(counts: Column, wanted: Column, *keys: Column) -> Column:
+    """How many of each of the `counts` are among `wanted` draws, for random numbers that depend on `keys` alone."""
+
+    def draw(state: Column, count: Column) -> Column:
+        sample = F.array(hypergeometric(state.held, count, state.wanted, uniform(*keys, F.size(state.left))))
+        held_after = state.held - count
+        return F.transform(sample, lambda n: _urn(held_after, state.wanted - n, F.array_append(state.left, n)))[0]
+
+    return F.aggregate(counts, _urn(_total(counts), wanted, F.array().cast("array<long>")), draw).left
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
 
 
 def _urn(held: Column, wanted: Column, left: Column) -> Column:

@@ -119,10 +119,10 @@ def _plan(docs: DataFrame, recipe: Recipe) -> Mix:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     documents = settle(docs.where("doc_id IS NOT NULL").select("doc_id", "source", size.alias("size")), "sizes")
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = settle(_with_quotas(_with_targets(sizes, recipe), recipe), "source-targets")
-    count, blocks = sources.agg(F.count("*"), F.sum("quota")).first()
-    if count > MAX_SOURCES:
+    if (count := sizes.count()) > MAX_SOURCES:
         raise ValueError(f"There are {count} sources; group them into at most {MAX_SOURCES}.")
+    sources = settle(_with_quotas(_with_targets(sizes, recipe), recipe), "source-targets")
+    (blocks,) = sources.agg(F.sum("quota")).first()
     shards = max(-(-(blocks or 0) // recipe.shard_blocks), 1)
     drawn = _drawn_blocks(split_quotas(sources, shards, recipe.seed), sources, recipe)
     pieces = _pieces(_streams(documents, sources, recipe.seed), drawn, recipe.block_words)
