@@ -1,6 +1,8 @@
+import re
+
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import ODD_TEXTS, awkward, by_id, documents, prose
-from tillhouse.llm import queries, sql
+from tests.llm.corpora import ODD_TEXTS, awkward, by_id, documents, prose, with_replaced
+from tillhouse.llm import licenses, queries, sql
 from tillhouse.llm.license_templates import NOTICES, Template
 from tillhouse.llm.licenses import scan_licenses
 
@@ -37,6 +39,25 @@ def test_the_closest_of_similar_notices_wins(spark):
     assert [[label for label, *_ in notices(found[doc_id])] for doc_id in range(len(texts))] == [[x] for x in NOTICE]
 
 
+def test_each_of_thousands_of_notices_in_one_text_beats_its_rival(spark):
+    wording, copies = prose(20, 1), 5000
+    templates = [Template("own", wording, 0.8), Template("rival", with_replaced(wording, [5], "other"), 0.8)]
+    (found,) = scan_licenses(documents(spark, [f"{with_replaced(wording, [12])} " * copies]), templates).collect()
+    assert notices(found) == [("own", 20 * copy, 20 * copy + 19, 0.95) for copy in range(copies)]
+
+
+def test_templates_too_large_to_broadcast_give_the_same_spans_without_shuffling_texts(spark, settings, monkeypatch):
+    docs = awkward(documents(spark, ["MIT License", *NOTICE.values(), *ODD_TEXTS]), "cell", "bits")
+    expected = sorted(scan_licenses(docs).collect(), key=str)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_WORDS", 100)
+    found = scan_licenses(docs)
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "gram#" in shuffled and not re.search(r"\b(words|text)#", shuffled)
+    assert sorted(found.collect(), key=str) == expected
+
+
 def test_odd_rows_get_a_result_each(spark):
     docs = awkward(documents(spark, ["MIT License", *ODD_TEXTS]), "words", "at", "size", "template", "spans")
     found = scan_licenses(docs).collect()

@@ -12,6 +12,7 @@ thus read once, and only hits are shuffled, once, by document.
 import math
 import re
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from tillhouse.llm.license_templates import TEMPLATES, Template
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 CARRIED_WORDS = 12
-# The index has at most one row per template word. A larger one is shuffled instead.
+# The index has at most one row per template word. A larger one is shuffled, behind a bitmap of this many rows.
 MAX_BROADCAST_WORDS = 500_000
 
 SPANS = "array<struct<first_word: long, last_word: long, template: int, label: string, score: double>>"
@@ -37,6 +38,10 @@ class Span(NamedTuple):
     label: str
     score: float
 
+    @property
+    def places(self) -> range:
+        return range(self.first_word, self.last_word + 1)
+
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """`doc_id`, `n_words` and the verified `spans` of each document, in order.
@@ -49,7 +54,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     without an id. Other columns are ignored.
     """
     wordings = [_template_words(template) for template in templates]
-    hits = _hits(docs, _index(docs.sparkSession, templates, wordings), {min(len(w), GRAM_WORDS) for w in wordings})
+    runs = _runs(docs, {min(len(words), GRAM_WORDS) for words in wordings})
+    join = _broadcast_hits if sum(map(len, wordings)) <= MAX_BROADCAST_WORDS else _shuffled_hits
+    hits = join(runs, _index(docs.sparkSession, templates, wordings))
 
     document = ["doc_id", "text_hash", "n_words"]
     template = ["template", "slack", "min_votes"]
@@ -94,17 +101,16 @@ def _index(spark: SparkSession, templates: Sequence[Template], wordings: list[li
         size, slack = min(len(words), GRAM_WORDS), math.floor(len(words) / template.min_score - len(words))
         # Each differing word spoils at most `size` runs.
         rows.append((number, words, size, slack, max(len(words) - size + 1 - size * slack, 1)))
-    index = (
+    return (
         spark.createDataFrame(rows, "template int, words array<string>, size int, slack int, min_votes int")
         .withColumn("template_at", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
         .withColumn("gram", _gram(F.col("words"), F.col("template_at"), F.col("size")))
         .drop("words", "size")
     )
-    return F.broadcast(index) if sum(map(len, wordings)) <= MAX_BROADCAST_WORDS else index
 
 
-def _hits(docs: DataFrame, index: DataFrame, sizes: set[int]) -> DataFrame:
-    """The runs that a template has too, and each row's `first` run, which stands for a document without hits."""
+def _runs(docs: DataFrame, sizes: set[int]) -> DataFrame:
+    """The `gram` of each run of these sizes, with all `words` of its text. Its `first` run stands for the row."""
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     words, at, sizes = F.col("words"), F.col("at"), sorted(sizes or [GRAM_WORDS])
     # A generator keeps Catalyst from splitting the text again wherever the words are used.
@@ -114,26 +120,40 @@ def _hits(docs: DataFrame, index: DataFrame, sizes: set[int]) -> DataFrame:
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - F.col("size"), F.lit(0)))))
         .withColumns({"gram": _gram(words, at, F.col("size")), "first": (at == 0) & (F.col("size") == sizes[0])})
-        .join(index, "gram", "left")
-        .where(F.col("first") | F.isnotnull("template"))
-        .withColumns({"n_words": F.size(words).cast("long"), "carried": F.slice(words, at + 1, CARRIED_WORDS)})
-        .withColumn("carried", F.when(F.isnotnull("template"), F.col("carried")))
-        .drop("words", "size", "gram")
     )
 
 
+def _broadcast_hits(runs: DataFrame, index: DataFrame) -> DataFrame:
+    """The runs that a template has too, and the `first` ones, so that a document without hits gets a result."""
+    return _cut_loose(runs.join(F.broadcast(index), "gram", "left"), F.isnotnull("template"))
+
+
+def _shuffled_hits(runs: DataFrame, index: DataFrame) -> DataFrame:
+    """The same for an index of any size. A bitmap of its hashes keeps most runs that cannot match from the shuffle."""
+    cell, bit = F.pmod(F.shiftright("gram", 6), F.lit(MAX_BROADCAST_WORDS)).alias("cell"), "int(gram & 63)"
+    bitmap = index.groupBy(cell).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+    probed = runs.select("*", cell).join(F.broadcast(bitmap), "cell", "left")
+    passing = _cut_loose(probed, F.expr(f"getbit(bits, {bit}) = 1"))
+    return passing.join(index, "gram", "left").where(F.col("first") | F.isnotnull("template"))
+
+
+def _cut_loose(runs: DataFrame, matching: Column) -> DataFrame:
+    """The `matching` and the `first` runs, with `n_words` and the few `carried` words in place of all."""
+    carried = F.when(matching, F.slice("words", F.col("at") + 1, CARRIED_WORDS))
+    kept = runs.where(F.col("first") | matching)
+    return kept.withColumns({"n_words": F.size("words").cast("long"), "carried": carried}).drop("words")
+
+
 def _verified_spans(templates: Sequence[Template], wordings: list[list[str]], bands: list) -> list[tuple]:
     spans = []
     for number, votes in bands:
         if aligned := _align(wordings[number], templates[number].min_score, votes):
             spans.append(Span(*aligned[:2], number, templates[number].label, aligned[2]))
-    notices = [span for span in spans if templates[span.template].min_score < 1]
-
-    def beaten(span: Span) -> bool:
-        rivals = (rival for rival in notices if rival.score > span.score)
-        return any(rival.first_word <= span.last_word and span.first_word <= rival.last_word for rival in rivals)
-
-    return sorted(tuple(span) for span in spans if span.score == 1 or not beaten(span))
+    best_notice = defaultdict(float)
+    for span in sorted(spans, key=lambda span: span.score):
+        if templates[span.template].min_score < 1:
+            best_notice.update(dict.fromkeys(span.places, span.score))
+    return sorted(tuple(span) for span in spans if all(best_notice[at] <= span.score for at in span.places))
 
 
 def _align(template: list[str], min_score: float, votes: list) -> tuple[int, int, float] | None:
