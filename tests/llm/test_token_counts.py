@@ -77,6 +77,14 @@ def test_a_huge_run_of_white_space_is_tokenized(spark, tmp_path, vocabularies):
     assert count_tokens(manifest).first().n_tokens == 1_200_000
 
 
+def test_bad_bytes_are_tokenized_as_replacement_characters(spark, tmp_path, vocabularies):
+    # The first text is corrupted for the test.
+    docs = spark.sql("VALUES (0, string(X'6120FF')), (1, 'a \ufffd') AS docs(doc_id, text)")
+    manifest = write_token_files(docs, str(tmp_path), str(vocabularies / "byte_bpe_50k.tiktoken"), file_tokens=1)
+    corrupted, repaired = manifest.collect()
+    assert corrupted.path == repaired.path
+
+
 def test_empty_table(spark, tmp_path, vocabularies):
     manifest = write_token_files(documents(spark, []), str(tmp_path), str(vocabularies / "byte_bpe_50k.tiktoken"))
     assert count_tokens(manifest).collect() == []

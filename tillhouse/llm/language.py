@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import chunk_ranges, limit_batch_size, settle, with_text_columns
+from tillhouse.llm.steps import chunk_ranges, limit_batch_size, settle, well_formed, with_text_columns
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
@@ -36,7 +36,7 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFram
     Rows with a null `lang` or `text` teach nothing, and repeated rows count each time. Ties go by code point.
     """
     limit_batch_size(labelled.sparkSession)
-    examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    examples = labelled.select(F.make_valid_utf8(F.col("lang").cast("string")).alias("lang"), "text").dropna()
     counts = examples.mapInArrow(_count_by_language, "lang string, gram long, count long")
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     # Spark applies a limit of up to 1,000 ranks before the shuffle too, so no task gets all n-grams of a language.
@@ -121,6 +121,6 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            texts = well_formed(batch["text"].filter(pc.equal(batch["lang"], lang)))
             grams, counts = _summed([count_grams(" ".join(texts[chunk].to_pylist())) for chunk in chunk_ranges(texts)])
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})

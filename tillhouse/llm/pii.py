@@ -89,7 +89,8 @@ def redact(docs: DataFrame, model: Model) -> DataFrame:
 
     def mask(texts: pa.Array) -> dict:
         trained = Model(*shared.value)
-        return {"masked": [text and _masked(text, find_personal_data(text, trained)) for text in _triggered(texts)]}
+        found = ((text, text and find_personal_data(text, trained)) for text in _triggered(texts))
+        return {"masked": [_masked(text, spans) if spans else None for text, spans in found]}
 
     rows = docs.select(F.struct("*").alias("row"))
     rows = with_text_columns(rows, mask, pa.schema({"masked": pa.string()}), "row.text")

@@ -35,17 +35,28 @@ def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """`texts` with U+FFFD for any bytes that are not UTF-8, which Spark reads unchecked. Binary values stay."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([None if text is None else text.decode(errors="replace") for text in raw], texts.type)
+    return texts
+
+
 def with_text_columns(
     rows: DataFrame, compute: Callable[..., dict], schema: pa.Schema, text: Column | str, *more: Column | str
 ) -> DataFrame:
     """Add the columns of `schema` to `rows`, replacing any of the same name.
 
-    `compute` gets a chunk of `text`, and of each of `more`, as Arrow arrays. It returns a value per text
-    for each new column, by name. No other column passes through Python.
+    `compute` gets a `well_formed` chunk of `text`, and that of each of `more`, as Arrow arrays. It returns a
+    value per text for each new column, by name. No other column passes through Python.
     """
     limit_batch_size(rows.sparkSession)
 
-    def over_chunks(*columns: pa.Array) -> pa.Array:
+    def over_chunks(*batch: pa.Array) -> pa.Array:
+        columns = (well_formed(batch[0]), *batch[1:])
         results = (compute(*(column[chunk] for column in columns)) for chunk in chunk_ranges(columns[0]))
         return pa.concat_arrays([pa.record_batch(result, schema).to_struct_array() for result in results])
 

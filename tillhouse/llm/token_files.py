@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.steps import limit_batch_size, settle
+from tillhouse.llm.steps import limit_batch_size, settle, well_formed
 from tillhouse.sources.folder import Folder
 
 # How byte-level BPE vocabularies of 50,000 ranks split a text before merging.
@@ -88,7 +88,7 @@ def _write_files(
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
     ids, content = [], bytearray()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), well_formed(batch["text"]).to_pylist(), strict=True):
             ids.append(doc_id)
             for part in _parts(text or ""):
                 content += encoding.encode_to_numpy(part).astype(layout.dtype).data
