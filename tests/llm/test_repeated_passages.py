@@ -90,3 +90,16 @@ def test_the_query_equals_brute_force(spark, sample_data):
         doc_id: (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
         for doc_id, size, removed, kept in plain_removal(texts).values()
     }
+
+
+def test_windows_that_near_copies_share_are_not_compared_again(spark, monkeypatch):
+    base, compare, compared = prose(60, 1), repeated_passages._compare, []
+    texts = [base[:place] + "#" + base[place + 1 :] for place in range(len(base))]
+
+    def record(snippets, length):
+        compared.append(snippets.groupBy().sum("windows").first()[0] or 0)
+        return compare(snippets, length)
+
+    monkeypatch.setattr(repeated_passages, "_compare", record)
+    assert by_id(remove_repeated_passages(documents(spark, texts), crowd=64)) == plain_removal(enumerate(texts))
+    assert 0 < sum(compared[1:]) < compared[0] / 8
