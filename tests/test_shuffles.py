@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import line, staging, values
 from tillhouse.operators import slices
 from tillhouse.operators.slices import Slices
+from tillhouse.quality import published
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
@@ -91,3 +92,16 @@ def test_members_with_equal_hashes_keep_their_own_keys(staged, warehouse):
     with patch.object(fact, "_variant", lambda texts: F.lit(0)):
         facts = fact.screen(staged.orders, staged.people).in_slices().facts(returned_orders(staged.returns), warehouse)
     assert sorted(values(facts)) == sorted(values(warehouse.read(SALES_FACT)))
+
+
+def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
+    settings(SMALL_BROADCASTS)
+    moved, compare = [], published.faulty_facts
+
+    def record(stored, expected):
+        moved.append(shuffled(expected, "profit"))
+        return compare(stored, expected)
+
+    with patch.object(published, "faulty_facts", record):
+        published.audit_warehouse(warehouse, staged, None, target)
+    assert moved == [LINES]

@@ -32,7 +32,8 @@ def audit_warehouse(warehouse: Release, staging: Staging, updates: DataFrame | N
     with workspace(spark):
         latest = latest_versions(ORDER_UPDATES.empty(spark) if updates is None else updates).select(*ORDERS.columns)
         lines = mark_repeats(orders, materialize(overlay(latest, warehouse.read_or_empty(REPAIRED_LINES)), "changes"))
-        expected = screen(repair_known_towns(lines), people).facts(all_returned_orders(returns, warehouse), warehouse)
+        screened = screen(repair_known_towns(lines), people).in_slices()
+        expected = screened.facts(all_returned_orders(returns, warehouse), warehouse)
         audit = target.publish(
             {
                 YEARLY_TOTALS: yearly_control_totals(warehouse, lines),
