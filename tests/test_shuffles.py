@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import line, staging, values
-from tillhouse.operators import slices
+from tillhouse.operators import lookups, slices
 from tillhouse.operators.slices import Slices
 from tillhouse.quality import published
 from tillhouse.sources.scratch import materialize
@@ -105,3 +105,21 @@ def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, sett
     with patch.object(published, "faulty_facts", record):
         published.audit_warehouse(warehouse, staged, None, target)
     assert moved == [LINES]
+
+
+@pytest.mark.parametrize(("words", "most_stored"), [(lookups.SIEVE_WORDS, LINES // 8), (1, LINES + 2)])
+def test_replacing_many_lines_leaves_the_others_where_they_are(staged, settings, monkeypatch, words, most_stored):
+    monkeypatch.setattr(lookups, "SIEVE_WORDS", words)
+    twice = staged.orders.where("row_id = 1")
+    lines = staged.orders.union(twice).union(twice.withColumn("row_id", F.lit(None)))
+    changes = staged.orders.where("row_id % 10 = 0").withColumn("quantity", F.lit(77))
+    expected, stored = Counter(values(fact.mark_repeats(lines, changes))), {}
+
+    def record(rows, purpose, **options):
+        stored[purpose] = materialize(rows, purpose, **options)
+        return stored[purpose]
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with patch.object(fact, "materialize", record):
+        assert Counter(values(fact.mark_repeats(lines, changes))) == expected
+    assert stored["marked-lines"].count() <= most_stored

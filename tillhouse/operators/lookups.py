@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import all_of
+from tillhouse.sources.scratch import materialize
+
+# The most 64-bit words in the filter of `sift`, which is broadcast.
+SIEVE_WORDS = 2**20
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -28,6 +32,19 @@ def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").hint("rebalance")
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without a shuffle, into those whose `key` may be among `keys` and those whose key is not.
+
+    This is a Bloom filter of bounded size. Too many keys for it only put more rows into the first part.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 18), {min(key_count // 4 + 1, SIEVE_WORDS)})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = materialize(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")), "sieve")
+    tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    possible = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tested.where(possible).select(*rows.columns), tested.where(~possible).select(*rows.columns)
+
+
 def join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null."""
     renamed = {key: f"_other_{key}" for key in keys}

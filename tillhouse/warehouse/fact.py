@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, month_key
 from tillhouse.functions.measures import any_null, total
 from tillhouse.operators.constraints import repeated_keys
-from tillhouse.operators.lookups import attach
+from tillhouse.operators.lookups import attach, sift
 from tillhouse.operators.slices import Slices
 from tillhouse.session import broadcast_limit, concurrently
 from tillhouse.sources.inputs import ORDERS
@@ -80,6 +80,7 @@ def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> Da
     Nearly all row ids occur once. The few repeated ones are found from that column alone, and a single join
     marks their lines and takes the replaced ones out. Where that join has to shuffle the lines, its result
     is stored by the mark, so that the fact, the quarantine and the counts all share the one shuffle.
+    Unless broadcasts are off, the lines that cannot be concerned are sifted out first, and stay where they are.
     """
     lines = orders.select(*ORDERS.columns)
     fates = repeated_keys(lines, "row_id").withColumn("replaced", F.lit(False))
@@ -88,13 +89,17 @@ def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> Da
         fates = materialize(fates.join(replaced, "row_id", "left_anti").union(replaced), "line-fates")
     if not (ids := fates.count()):
         return lines.withColumn(REPEATED, F.lit(False))
+    limit, others = broadcast_limit(orders.sparkSession), None
+    if 0 <= limit < ids * BYTES_PER_ID:
+        lines, others = sift(lines, fates, "row_id", ids)
     marked = lines.join(fates, "row_id", "left").where("replaced IS NOT TRUE")
     marked = marked.select(*ORDERS.columns, F.isnotnull("replaced").alias(REPEATED))
     if replacements is not None:
         marked = marked.union(replacements.select(*ORDERS.columns, F.lit(False)))
-    if ids * BYTES_PER_ID <= broadcast_limit(orders.sparkSession):
+    if ids * BYTES_PER_ID <= limit:
         return marked
-    return materialize(marked, "marked-lines", partition=REPEATED)
+    marked = materialize(marked, "marked-lines", partition=REPEATED)
+    return marked if others is None else marked.unionByName(others.withColumn(REPEATED, F.lit(False)))
 
 
 def screen(lines: DataFrame, people: DataFrame) -> ScreenedLines:
