@@ -5,7 +5,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import line, staging, values
@@ -123,3 +123,15 @@ def test_replacing_many_lines_leaves_the_others_where_they_are(staged, settings,
     with patch.object(fact, "materialize", record):
         assert Counter(values(fact.mark_repeats(lines, changes))) == expected
     assert stored["marked-lines"].count() <= most_stored
+
+
+def test_the_extract_is_not_shuffled_again_for_writing(warehouse, target):
+    moved, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        moved.append((shuffled(rows, "profit"), shuffled(rows, "city")))
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        extract.publish_extract(warehouse, target)
+    assert moved == [(LINES, 0)]
