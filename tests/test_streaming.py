@@ -102,3 +102,17 @@ def test_the_number_of_salts_is_recorded_and_cannot_change(spark, target, tmp_pa
     assert fixed_setting(target, "returned_lines_salts", None, usual=99) == 3
     with pytest.raises(ValueError, match="cannot change"):
         start_matching(*streams, target, salts=4)
+
+
+def test_returns_are_matched_in_bulk_without_state_for_every_line(spark, target, tmp_path):
+    deliveries = [
+        ([line(1, state=None), line(2), line(4)], [("Yes", "o1"), ("Yes", "o3")]),
+        ([line(1, state=None), line(3), line(3)], [("Yes", "o1"), ("Yes", "o2"), ("No", "o4")]),
+    ]
+    for lines, returns in deliveries:
+        add_file(tmp_path, ORDERS, lines)
+        add_file(tmp_path, RETURNS, returns)
+        query = start_matching(*(stream_input(spark, str(tmp_path), table) for table in (ORDERS, RETURNS)), target)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert sorted(values(target.current().read(RETURNED_LINES), "row_id")) == [1, 2, 3]

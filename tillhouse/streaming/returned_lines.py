@@ -1,13 +1,20 @@
-"""Matching returns with their order lines, whichever arrives first."""
+"""Matching returns with their order lines, whichever arrives first.
+
+Neither side may ever be forgotten. Both are kept in tables of the target, which a batch appends to and scans in
+bulk, since a state store would take several reads and writes for every single line.
+"""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.lookups import having_key
 from tillhouse.sources.inputs import ORDERS
 from tillhouse.sources.release import Draft
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_order_ids
@@ -16,6 +23,8 @@ from tillhouse.streaming.sink import fixed_setting, publish_batches, state_parti
 RETURNED_LINES = Table(
     "returned_lines", {column: ORDERS.types[column] for column in ("row_id", "order_id", "state", "sales", "profit")}
 )
+SEEN_LINES = Table("seen_lines", RETURNED_LINES.types)
+SEEN_RETURNS = Table("seen_returns", {"order_id": "string"})
 
 
 def start_matching(
@@ -23,28 +32,33 @@ def start_matching(
 ) -> StreamingQuery:
     """Append each distinct returned line to `returned_lines` as soon as both it and its return are known.
 
-    Adaptive execution does not split a stream's hot keys, so an order's lines are dealt over `salts`
-    state keys and its return is copied to each. More salts spread a hot order further and cost more copies;
-    the two balance at a small multiple of the root of the number of state partitions, which is the default.
-    The target records the number, as it must not change.
+    Adaptive execution cannot split a hot order that lies in one file, so a large order's lines are dealt over
+    `salts` join keys and its return is copied to those in use. The default is a small multiple of the root of the
+    number of shuffle partitions. The target records the number, which then cannot change.
     """
     usual = math.ceil(2.5 * math.sqrt(state_partitions(target.spark)))
     salts = fixed_setting(target, "returned_lines_salts", salts, usual)
-
-    def salted(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("salt", (F.rand(0) * salts).cast("int"))
-
-    lines = salted(orders.where(F.isnotnull("order_id")).select(*RETURNED_LINES.columns))
-    returned = _drop_copies(salted(returned_order_ids(returns)))
-    for_every_salt = returned.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    matches = _drop_copies(lines.join(for_every_salt, ["order_id", "salt"]))
-    return publish_batches(matches, target, "returned_lines", _append, every)
+    lines = orders.where(F.isnotnull("order_id")).select(*RETURNED_LINES.columns, F.lit(False).alias("is_return"))
+    both = lines.unionByName(returned_order_ids(returns).withColumn("is_return", F.lit(True)), allowMissingColumns=True)
+    return publish_batches(both, target, "returned_lines", partial(_match, salts), every)
 
 
-def _drop_copies(salted: DataFrame) -> DataFrame:
-    """Drop copies within each salt first, so that at most one per salt reaches the task that decides."""
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+def _match(salts: int, draft: Draft, batch: DataFrame) -> None:
+    """Match the new lines with all returns, and the earlier lines with the new returns."""
+    if RETURNED_LINES.name in draft.tables and SEEN_LINES.name not in draft.tables:
+        raise RuntimeError(f"This target has no {SEEN_LINES.name}. Use a new one, or earlier lines would be missed.")
+    earlier, known, reported = map(draft.read_or_empty, (SEEN_LINES, SEEN_RETURNS, RETURNED_LINES))
+    lines = draft.append(SEEN_LINES, batch.where("NOT is_return"))
+    arrived = materialize(batch.where("is_return").select("order_id"), "arrived-returns")
+    new = draft.append(SEEN_RETURNS, arrived.distinct().join(known, "order_id", "left_anti"))
+    matches = _lines_of(lines, draft.read(SEEN_RETURNS), salts)
+    if not new.isEmpty():
+        matches = matches.union(_lines_of(earlier, new, salts))
+    draft.append(RETURNED_LINES, matches.subtract(reported))
 
 
-def _append(draft: Draft, matches: DataFrame) -> None:
-    draft.append(RETURNED_LINES, matches)
+def _lines_of(lines: DataFrame, orders: DataFrame, salts: int) -> DataFrame:
+    """The lines of `orders`. Neighbouring row ids share a salt, so a small order mostly has just one."""
+    salted = lines.withColumn("salt", F.pmod(F.hash(F.shiftright("row_id", 6)), F.lit(salts)))
+    used = salted.select("order_id", "salt").distinct().join(orders, "order_id")
+    return having_key(salted, used).select(*RETURNED_LINES.columns)
