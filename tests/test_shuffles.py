@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import line, staging, values
+from tillhouse.dashboards import selection_pages
 from tillhouse.operators import lookups, slices
 from tillhouse.operators.slices import Slices
 from tillhouse.quality import published
@@ -135,3 +136,12 @@ def test_the_extract_is_not_shuffled_again_for_writing(warehouse, target):
     with patch.object(DataFrameWriter, "__init__", record):
         extract.publish_extract(warehouse, target)
     assert moved == [(LINES, 0)]
+
+
+def test_pages_count_orders_without_a_shuffled_row_per_chart(spark, staged, monkeypatch):
+    monkeypatch.setattr(selection_pages, "TASK_LINES", LINES // 6)
+    view = selection_pages.own_selection(spark, {}, None, None)
+    members = selection_pages.chart_members(staged.orders, view, selection_pages.Page().charts)
+    assert shuffled(members, "order_id") < LINES
+    counts = {row.member: row.order_count for row in members.collect()}
+    assert (counts["Coast"], counts["Lamp 0"], counts["Lamp 1"]) == (4001, 2001, 2001)

@@ -61,6 +61,11 @@ def numbered_selections(views: DataFrame, years_back: list[int]) -> DataFrame:
 
 def with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """The dated lines, once for each `word` in which their date is selected, with what `mask_except` needs."""
+    return masking(lines, selections)(lines)
+
+
+def masking(lines: DataFrame, selections: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`with_masks` as a function of any part of `lines`. The masks are worked out only once."""
     lines = lines.where(F.isnotnull("order_date"))
 
     def masks_of(compute: Callable[[DataFrame, DataFrame], DataFrame], *columns: str) -> DataFrame:
@@ -69,7 +74,11 @@ def with_masks(lines: DataFrame, selections: DataFrame) -> DataFrame:
     date_masks, cell_masks = concurrently(
         lines.sparkSession, lambda: masks_of(_date_masks, "order_date"), lambda: masks_of(_cell_masks, *FILTER_LISTS)
     )
-    return join_matching_nulls(lines, cell_masks, list(FILTER_LISTS)).join(date_masks, ["order_date", "word"])
+
+    def masked(part: DataFrame) -> DataFrame:
+        return join_matching_nulls(part, cell_masks, list(FILTER_LISTS)).join(date_masks, ["order_date", "word"])
+
+    return masked
 
 
 def mask_except(ignored: str | None = None) -> Column:
@@ -77,19 +86,22 @@ def mask_except(ignored: str | None = None) -> Column:
     return F.expr(" & ".join(f"{name}_mask" for name in ("date", *FILTER_LISTS) if name != ignored)).alias("mask")
 
 
-def totals_per_bit(masked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sales, profit and distinct orders for each `word` and `bit` that is set in the `mask` of some line."""
-    masked, keys = masked.where("mask <> 0"), [*by, "word"]
-    amounts = masked.groupBy(*keys, "mask").agg(*money_totals())
-    orders = (
-        masked.groupBy(*keys, "order_id")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy(*keys, "mask")
-        .agg(F.count("order_id").alias("order_count"))
-    )
+def totals_per_bit(masked: DataFrame, by: Sequence[str] = (), parts: Sequence[DataFrame] = ()) -> DataFrame:
+    """Sales, profit and distinct orders for each `word` and `bit` that is set in the `mask` of some line.
+
+    Orders are counted on `parts`, if given: the same lines, divided such that no order is in two of them.
+    """
+    keys = [*by, "word"]
+    per_mask = masked.where("mask <> 0").groupBy(*keys, "mask").agg(*money_totals())
+    for part in parts or [masked]:
+        orders = part.where("mask <> 0").groupBy(*keys, "order_id").agg(F.bit_or("mask").alias("mask"))
+        counts = orders.groupBy(*keys, "mask").agg(F.count("order_id").alias("order_count"))
+        per_mask = per_mask.unionByName(counts, allowMissingColumns=True)
+    if by:
+        # Where a group's masks are together, its bits are added up on the spot and never shuffled.
+        per_mask = per_mask.repartition(*keys)
     return (
-        amounts.unionByName(orders, allowMissingColumns=True)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        per_mask.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where("getbit(mask, place) = 1")
         .groupBy(*keys, F.expr("shiftleft(1L, place)").alias("bit"))
         .agg(*money_totals(), total("order_count").alias("order_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dashboards.filters import Filters
-from tillhouse.dashboards.saved_views import FILTER_LISTS, mask_except, numbered_selections, totals_per_bit, with_masks
+from tillhouse.dashboards.saved_views import FILTER_LISTS, mask_except, masking, numbered_selections, totals_per_bit
 from tillhouse.sources.inputs import DASHBOARD_VIEWS, MONEY_TOTAL
 from tillhouse.sources.release import Release
 from tillhouse.sources.scratch import materialize
@@ -22,6 +22,8 @@ PAGES = Table(
     | dict.fromkeys(["top_place", "bottom_place"], "bigint"),
 )
 CHART = ["view_id", "chart"]
+# The lines whose orders one task counts.
+TASK_LINES = 200_000
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,33 @@ def publish_pages(lines: DataFrame, views: DataFrame, target: Target, page: Page
 def chart_members(lines: DataFrame, views: DataFrame, charts: Sequence[str]) -> DataFrame:
     """Sales, profit and distinct orders of every non-null `member` of every `chart` of every view."""
     selections = numbered_selections(views, years_back=[0])
-    bars = (
+    masked = masking(lines, selections)
+    bars = [
         F.struct(F.lit(chart).alias("chart"), F.col(chart).cast("string").alias("member"), mask_except(chart))
         for chart in dict.fromkeys(charts)
-    )
-    shown = with_masks(lines, selections).select("word", "order_id", "sales", "profit", F.inline(F.array(*bars)))
-    totals = totals_per_bit(shown.where(F.isnotnull("member")), ["chart", "member"])
+    ]
+
+    def shown(part: DataFrame) -> DataFrame:
+        rows = masked(part).select("word", "order_id", "sales", "profit", F.inline(F.array(*bars)))
+        return rows.where(F.isnotnull("member"))
+
+    totals = totals_per_bit(shown(lines), ["chart", "member"], [shown(part) for part in _by_order(lines)])
     return totals.join(selections, ["word", "bit"]).select(*CHART, "member", *METRICS)
 
 
+def _by_order(lines: DataFrame) -> list[DataFrame]:
+    """The lines gathered by order, so that orders are counted without shuffling a row for every chart and word.
+
+    Orders too large for one task make a second part, which is left spread out.
+    """
+    lines = lines.where(F.isnotnull("order_id"))
+    sizes = lines.groupBy("order_id").count()
+    large = materialize(sizes.where(F.col("count") > TASK_LINES).select("order_id"), "large-orders")
+    tasks = max(lines.count() // TASK_LINES + 1, lines.sparkSession.sparkContext.defaultParallelism)
+    gathered = lines.join(large, "order_id", "left_anti").repartition(tasks, "order_id")
+    return [gathered] if large.isEmpty() else [gathered, lines.join(large, "order_id", "left_semi")]
+
+
 def best_and_worst(members: DataFrame, metric: str, count: int) -> DataFrame:
     """The members with a `top_place` or `bottom_place` up to `count`. Ties go to the first by code point.
 
