@@ -89,6 +89,13 @@ def test_a_load_shuffles_its_lines_once(staged, warehouse, settings):
     assert sorted(values(warehouse.read(SALES_FACT))) == sorted(values(screened.facts(returned, warehouse)))
 
 
+@pytest.mark.parametrize("text", ["customer_id", "product_id"])
+def test_a_load_finds_its_keys_without_shuffling_ids(staged, warehouse, settings, text):
+    settings(SMALL_BROADCASTS)
+    screened = fact.screen(staged.orders, staged.people).in_slices()
+    assert shuffled(screened.facts(returned_orders(staged.returns), warehouse), text) == 0
+
+
 def test_members_with_equal_hashes_keep_their_own_keys(staged, warehouse):
     with patch.object(fact, "_variant", lambda texts: F.lit(0)):
         facts = fact.screen(staged.orders, staged.people).in_slices().facts(returned_orders(staged.returns), warehouse)
