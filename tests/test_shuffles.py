@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import line, staging, values
 from tillhouse.dashboards import selection_pages
+from tillhouse.incremental.versions import replace_lines
 from tillhouse.operators import lookups, slices
 from tillhouse.operators.slices import Slices
 from tillhouse.quality import published
@@ -42,6 +44,19 @@ def shuffled(rows: DataFrame, column: str) -> int:
     return count(rows._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def shuffled_by_writes(column: str):
+    """A list that gets the `shuffled` rows of everything that is written inside the block."""
+    moved, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        moved.append(shuffled(rows, column))
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield moved
+
+
 @pytest.fixture(scope="module")
 def staged(spark):
     """Made-up lines of several months. A third of them share one order, customer and product."""
@@ -145,6 +160,20 @@ def test_the_extract_is_not_shuffled_again_for_writing(warehouse, target):
     assert moved == [(LINES, 0)]
 
 
+@pytest.mark.parametrize(("limit", "id_type"), [("1k", "bigint"), ("10m", "int")])
+def test_a_merge_does_not_shuffle_the_facts_that_stay(warehouse, target, settings, limit, id_type):
+    facts, corrected = warehouse.read(SALES_FACT), F.expr("row_id % 20 = 0")
+    added = facts.where(corrected).withColumns({"quantity": F.lit(77), "month_id": F.lit(201901)})
+    removed = materialize(added.select(F.col("row_id").cast(id_type)), "removed")
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    with target.draft() as draft:
+        draft.replace(SALES_FACT, facts)
+        with shuffled_by_writes("profit") as moved:
+            replace_lines(draft, SALES_FACT, removed, added)
+    assert sorted(values(draft.read(SALES_FACT))) == sorted(values(facts.where(~corrected).union(added)))
+    assert sum(moved) < LINES / 8
+
+
 def test_pages_count_orders_without_a_shuffled_row_per_chart(spark, staged, monkeypatch):
     monkeypatch.setattr(selection_pages, "TASK_LINES", LINES // 6)
     view = selection_pages.own_selection(spark, {}, None, None)
