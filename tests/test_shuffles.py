@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import line, staging, values
 from tillhouse.dashboards import selection_pages
 from tillhouse.incremental.versions import replace_lines
+from tillhouse.incremental.warehouse import merge_returns
 from tillhouse.operators import lookups, slices
 from tillhouse.operators.slices import Slices
 from tillhouse.quality import published
@@ -20,7 +21,7 @@ from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.warehouse import extract, fact
 from tillhouse.warehouse.load import load_warehouse
-from tillhouse.warehouse.tables import SALES_FACT
+from tillhouse.warehouse.tables import KEPT_STATUS, RETURNED_STATUS, SALES_FACT
 
 LINES = 6000
 # Places, ship modes and discounts stay below this size, and products, customers and returns exceed it.
@@ -174,6 +175,17 @@ def test_a_merge_does_not_shuffle_the_facts_that_stay(warehouse, target, setting
     assert sum(moved) < LINES / 8
 
 
+def test_many_late_returns_do_not_shuffle_the_other_orders(staged, target, settings):
+    load_warehouse(staged._replace(returns=staged.returns.limit(0)), target)
+    late = staged.orders.where("row_id % 30 = 1").selectExpr("'Yes' AS returned", "order_id")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with shuffled_by_writes("profit") as moved:
+        merged = merge_returns(late, target)
+    expected = [(row_id, RETURNED_STATUS if row_id % 30 == 1 else KEPT_STATUS) for row_id in range(LINES)]
+    assert sorted(values(merged.read(SALES_FACT), "row_id", "status_id")) == expected
+    assert sum(moved) < LINES / 6
+
+
 def test_pages_count_orders_without_a_shuffled_row_per_chart(spark, staged, monkeypatch):
     monkeypatch.setattr(selection_pages, "TASK_LINES", LINES // 6)
     view = selection_pages.own_selection(spark, {}, None, None)
