@@ -118,6 +118,14 @@ def test_members_with_equal_hashes_keep_their_own_keys(staged, warehouse):
     assert sorted(values(facts)) == sorted(values(warehouse.read(SALES_FACT)))
 
 
+def test_a_load_does_not_look_up_the_orders_that_were_kept(staged, warehouse, settings):
+    settings(SMALL_BROADCASTS)
+    returned = returned_orders(staged.orders.where("row_id % 30 = 1").selectExpr("'Yes' AS returned", "order_id"))
+    facts = fact.screen(staged.orders, staged.people).in_slices().facts(returned, warehouse)
+    assert shuffled(facts, "order_id") < LINES * 1.2
+    assert sorted(values(facts.where(F.col("status_id") == RETURNED_STATUS), "row_id")) == list(range(1, LINES, 30))
+
+
 def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
     settings(SMALL_BROADCASTS)
     moved, compare = [], published.faulty_facts

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookups import sift_for_join
+
 SLICE = "_slice"
 # Few enough for a task to hold their matches in memory, and to sort them there for writing.
 SLICE_ROWS = 500_000
@@ -42,16 +44,20 @@ class Slices:
         count = max(math.ceil(total / SLICE_ROWS), min(spark.sparkContext.defaultParallelism, len(spans)), 1)
         return cls(month, offsets, total // count + 1, count)
 
-    def join(self, lines: DataFrame, sides: Sequence[Side], how: str, among: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, lines: DataFrame, sides: Sequence[Side], how: str, among: DataFrame | None = None, rare: str | None = None
+    ) -> DataFrame:
         """Join `lines` to each side, `inner` or `left`. Every partition of the result is one slice.
 
         The lines are read once more for the keys of each side. A superset that they are `among` can stand in for
-        them there, which saves reading the columns of a filter.
+        them there, which saves reading the columns of a filter. `rare` names a key on which few lines have a match;
+        its values that cannot match are sifted out instead of being asked for.
         """
         rows = self._assign(lines).repartitionById(self.count, SLICE)
         asking = self._assign(lines if among is None else among)
         for table, keys in sides:
-            matches = _requested(asking, table, keys).repartitionById(self.count, SLICE)
+            hopeful = sift_for_join(asking, table, rare)[0] if rare in keys else asking
+            matches = _requested(hopeful, table, keys).repartitionById(self.count, SLICE)
             rows = rows.join(matches.hint("shuffle_hash"), [*keys, SLICE], how)
         return rows.drop(SLICE)
 

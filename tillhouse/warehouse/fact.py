@@ -164,7 +164,7 @@ def _keyed_in_slices(lines: DataFrame, slices: Slices, returned: DataFrame, dime
         sides.append((members, keys))
     sides.append((returned.withColumn("returned", F.lit(True)), ["order_id"]))
     accepted = order_columns_last(_accepted_with_keys(lines, SMALL_DIMENSIONS, dimensions))
-    return slices.join(accepted, sides, "left", among=lines)
+    return slices.join(accepted, sides, "left", among=lines, rare="order_id")
 
 
 def _variant(texts: list[str]) -> Column:
