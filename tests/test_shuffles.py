@@ -21,7 +21,7 @@ from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.warehouse import extract, fact
 from tillhouse.warehouse.load import load_warehouse
-from tillhouse.warehouse.tables import KEPT_STATUS, RETURNED_STATUS, SALES_FACT
+from tillhouse.warehouse.tables import GEOGRAPHY_DIM, KEPT_STATUS, RETURNED_STATUS, SALES_FACT
 
 LINES = 6000
 # Places, ship modes and discounts stay below this size, and products, customers and returns exceed it.
@@ -126,6 +126,16 @@ def test_a_load_does_not_look_up_the_orders_that_were_kept(staged, warehouse, se
     assert sorted(values(facts.where(F.col("status_id") == RETURNED_STATUS), "row_id")) == list(range(1, LINES, 30))
 
 
+def test_too_many_places_to_broadcast_do_not_shuffle_the_lines_again(staged, target, settings):
+    settings(SMALL_BROADCASTS)
+    lines = staged.orders.withColumn("city", F.expr("md5(string(row_id div 2))"))
+    loaded = load_warehouse(staged._replace(orders=lines), target)
+    facts = fact.screen(lines, staged.people).in_slices().facts(returned_orders(staged.returns), loaded)
+    assert shuffled(facts, "profit") == LINES
+    placed = loaded.read(SALES_FACT).join(loaded.read(GEOGRAPHY_DIM), GEOGRAPHY_DIM.key)
+    assert sorted(values(placed, "row_id", "city")) == sorted(values(lines, "row_id", "city"))
+
+
 def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
     settings(SMALL_BROADCASTS)
     moved, compare = [], published.faulty_facts

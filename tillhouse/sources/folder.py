@@ -30,6 +30,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

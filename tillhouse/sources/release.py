@@ -66,6 +66,10 @@ class Release:
             return [pattern]
         return [f"{self.root.path}/{name}/{folder}" for folder in self.folders[name]]
 
+    def size(self, name: str) -> int:
+        """The bytes in a table's folders."""
+        return sum(self.root.size(f"{name}/{folder}") for folder in self.folders[name])
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of each table, counted from its files."""
         size = F.count("*").alias("row_count")

@@ -18,6 +18,7 @@ from tillhouse.sources.table import Table
 from tillhouse.staging.enrich import managers_per_region, returned_orders, with_returned
 from tillhouse.warehouse.dimensions import as_attributes, attributes
 from tillhouse.warehouse.tables import (
+    GEOGRAPHY_DIM,
     GROWING_DIMENSIONS,
     KEPT_STATUS,
     LATE_RETURNS,
@@ -25,14 +26,13 @@ from tillhouse.warehouse.tables import (
     REJECTED_LINES,
     RETURNED_STATUS,
     SALES_FACT,
-    SMALL_DIMENSIONS,
 )
 
 REPEATED = "is_repeated"
 BYTES_PER_ID = 16
 # What the lines of one order tend to share, before and after they become facts.
 ORDER_COLUMNS = (
-    *("customer_id_hash", "cust_id", "geo_id", "ship_id", "ship_date", "ship_date_id"),
+    *("customer_id_hash", "cust_id", "country_hash", "geo_id", "ship_id", "ship_date", "ship_date_id"),
     *("status_id", "order_date", "order_date_id", "month_id", "order_id"),
 )
 
@@ -153,9 +153,14 @@ def _accepted_with_keys(lines: DataFrame, tables: tuple[Table, ...], dimensions:
 
 
 def _keyed_in_slices(lines: DataFrame, slices: Slices, returned: DataFrame, dimensions: Release) -> DataFrame:
-    """The accepted lines with all their keys. A hash travels in place of the texts if it tells all members apart."""
-    sides = []
-    for dimension in GROWING_DIMENSIONS:
+    """The accepted lines with all their keys. A hash travels in place of the texts if it tells all members apart.
+
+    Places that are too many to broadcast travel to the slices too, which spares the lines another shuffle.
+    """
+    sides, large = [], GROWING_DIMENSIONS
+    if 0 <= broadcast_limit(lines.sparkSession) < dimensions.size(GEOGRAPHY_DIM.name):
+        large = (GEOGRAPHY_DIM, *large)
+    for dimension in large:
         members, keys = dimensions.read(dimension), attributes(dimension)
         hashed = f"{keys[0]}_hash"
         short = members.select(dimension.key, _variant(keys).alias(hashed))
@@ -163,7 +168,8 @@ def _keyed_in_slices(lines: DataFrame, slices: Slices, returned: DataFrame, dime
             lines, members, keys = lines.withColumn(hashed, _variant(keys)), short, [hashed]
         sides.append((members, keys))
     sides.append((returned.withColumn("returned", F.lit(True)), ["order_id"]))
-    accepted = order_columns_last(_accepted_with_keys(lines, SMALL_DIMENSIONS, dimensions))
+    small = tuple(dimension for dimension in LINE_DIMENSIONS if dimension not in large)
+    accepted = order_columns_last(_accepted_with_keys(lines, small, dimensions))
     return slices.join(accepted, sides, "left", among=lines, rare="order_id")
 
 
