@@ -19,8 +19,9 @@ from tillhouse.quality import published
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
+from tillhouse.staging.load import Staging
 from tillhouse.warehouse import extract, fact
-from tillhouse.warehouse.load import load_warehouse
+from tillhouse.warehouse.load import load_warehouse, scratch_star
 from tillhouse.warehouse.tables import GEOGRAPHY_DIM, KEPT_STATUS, RETURNED_STATUS, SALES_FACT
 
 LINES = 6000
@@ -80,6 +81,14 @@ def warehouse(spark, staged):
     return load_warehouse(staged, Target.scratch(spark, "warehouse"))
 
 
+@pytest.fixture(scope="module")
+def mixed(staged):
+    """Made-up lines with every combination of 60 places, 10 ship modes and 10 discounts, in two tasks."""
+    varied = {"postal_code": "string(row_id div 100)", "ship_mode": "string(row_id div 10 % 10)"}
+    lines = staged.orders.coalesce(2).withColumns({column: F.expr(value) for column, value in varied.items()})
+    return staged._replace(orders=lines.withColumn("discount", F.expr("cast(row_id % 10 / 10 AS decimal(9,4))")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_join_in_slices_equals_plain_joins_and_spreads_a_hot_key(spark, monkeypatch, how):
     monkeypatch.setattr(slices, "SLICE_ROWS", 450)
@@ -136,6 +145,14 @@ def test_too_many_places_to_broadcast_do_not_shuffle_the_lines_again(staged, tar
     assert sorted(values(placed, "row_id", "city")) == sorted(values(lines, "row_id", "city"))
 
 
+def test_a_star_does_not_shuffle_each_place_with_each_ship_mode_and_discount(spark, mixed):
+    with patch.object(Staging, "read", return_value=mixed), shuffled_by_writes("postal_code") as moved:
+        star = scratch_star(spark, "mixed")
+    assert sum(moved) < LINES / 10
+    counts = dict(values(star.row_counts(["geography_dim", "shipping_dim", "discount_dim", "sales_fact"])))
+    assert counts == {"geography_dim": 60, "shipping_dim": 10, "discount_dim": 10, "sales_fact": LINES}
+
+
 def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
     settings(SMALL_BROADCASTS)
     moved, compare = [], published.faulty_facts

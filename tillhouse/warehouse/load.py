@@ -31,7 +31,10 @@ OVERSIZED_VALUES = "oversized_values"
 LINE_COUNTS = "line_counts"
 
 # The columns whose combinations do not grow with the number of lines, and the dimensions made of them.
-CELL = (*LOCATION, "region", "ship_mode", "discount")
+# Places and terms are grouped apart, or every task would shuffle each place once for each of its terms.
+PLACE = (*LOCATION, "region")
+TERMS = ("ship_mode", "discount")
+CELL = (*PLACE, *TERMS)
 CELL_DIMENSIONS = (tables.SHIPPING_DIM, tables.DISCOUNT_DIM, tables.GEOGRAPHY_DIM)
 
 
@@ -76,7 +79,7 @@ def scratch_star(spark: SparkSession, data_dir: str) -> Release:
     """Just the dimensions and the fact, in scratch space, for a question asked where no warehouse is loaded."""
     staging = Staging.read(spark, data_dir)
     with Target.scratch(spark, "star").draft() as draft:
-        cells = staging.orders.select(*CELL).distinct()
+        cells = staging.orders.groupingSets([PLACE, TERMS], *PLACE, *TERMS).count()
         (screened, returned), _ = concurrently(
             spark,
             lambda: _prepare_facts(draft, staging, tables.CALENDAR_DAYS),
