@@ -13,6 +13,7 @@ from tests.builders import line, staging, values
 from tillhouse.dashboards import selection_pages
 from tillhouse.incremental.versions import replace_lines
 from tillhouse.incremental.warehouse import merge_returns
+from tillhouse.named_queries import all_queries
 from tillhouse.operators import lookups, slices
 from tillhouse.operators.slices import Slices
 from tillhouse.quality import published
@@ -153,6 +154,16 @@ def test_a_star_does_not_shuffle_each_place_with_each_ship_mode_and_discount(spa
     assert counts == {"geography_dim": 60, "shipping_dim": 10, "discount_dim": 10, "sales_fact": LINES}
 
 
+@pytest.mark.parametrize("name", ["reconcile_yearly_totals"])
+def test_a_whole_query_shuffles_orders_and_places_little_more_than_once(spark, mixed, tmp_path, name):
+    few_returns = mixed.orders.where("row_id % 30 = 1").selectExpr("'Yes' AS returned", "order_id")
+    for table, rows in {"stg_orders": mixed.orders, "stg_returns": few_returns, "stg_people": mixed.people}.items():
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    with shuffled_by_writes("(order_id|postal_code)") as moved:
+        assert not all_queries()[name](spark, str(tmp_path)).isEmpty()
+    assert LINES <= sum(moved) < LINES * 1.5
+
+
 def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
     settings(SMALL_BROADCASTS)
     moved, compare = [], published.faulty_facts
