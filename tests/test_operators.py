@@ -84,3 +84,13 @@ def test_key_integrity_finds_each_kind_of_fault(spark):
         ]
     )
     assert sorted(values(report)) == [("colours", 3, 1, 1, 1), ("items", 5, 0, 2, 0), ("sizes", 0, 0, 0, 0)]
+
+
+def test_key_integrity_is_exact_for_scattered_negative_and_null_keys(spark):
+    colours = Table("colours", {"colour_id": "bigint"}, "colour_id")
+    items = Table("items", {"item_id": "bigint", "colour_id": "bigint"}, "item_id", references={"colour_id": "colours"})
+    present = [-(2**63), -65, -64, -1, -1, 0, 63, 63, 63, 64, 2**63 - 1, None, None]
+    absent = [-(2**63) + 63, -63, -2, 1, 127, 2**40, 2**63 - 2]
+    used = [(place * 1000, key) for place, key in enumerate(present + absent * 2)]
+    report = key_integrity([(colours, frame(spark, colours, zip(present))), (items, frame(spark, items, used))])
+    assert sorted(values(report)) == [("colours", 13, 3, 2, 7), ("items", 27, 0, 2, 0)]

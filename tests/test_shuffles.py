@@ -22,6 +22,7 @@ from tillhouse.sources.target import Target
 from tillhouse.staging.enrich import returned_orders
 from tillhouse.staging.load import Staging
 from tillhouse.warehouse import extract, fact
+from tillhouse.warehouse.keys import key_report
 from tillhouse.warehouse.load import load_warehouse, scratch_star
 from tillhouse.warehouse.tables import GEOGRAPHY_DIM, KEPT_STATUS, RETURNED_STATUS, SALES_FACT
 
@@ -164,6 +165,14 @@ def test_a_whole_query_shuffles_orders_and_places_little_more_than_once(spark, m
     assert LINES <= sum(moved) < LINES * 1.5
 
 
+def test_a_key_check_does_not_shuffle_a_row_per_key(spark, warehouse):
+    kind = type(spark.range(0))
+    with patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+        report = values(key_report(warehouse))
+    assert 0 < sum(shuffled(call.args[0], "owner") for call in collect.call_args_list) < LINES / 2
+    assert (SALES_FACT.name, LINES, 0, 0, 0) in report and not any(any(row[2:]) for row in report)
+
+
 def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
     settings(SMALL_BROADCASTS)
     moved, compare = [], published.faulty_facts

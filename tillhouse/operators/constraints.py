@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import any_null, total
@@ -80,6 +80,8 @@ def key_integrity(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
 
     Keys must be whole numbers. Gives a row for every table, even an empty one: `table_name`,
     `row_count`, `repeated_keys`, `rows_with_nulls`, and `missing_keys`, which are referred to but absent.
+    Keys travel as bits, 64 neighbours to a row. Only a table with more rows than distinct keys is read
+    again, to count the repeated ones.
     """
     names = [table.name for table, _ in tables]
 
@@ -99,16 +101,34 @@ def key_integrity(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
             )
         )
 
-    every_table = tables[0][1].sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "null", "0", "0")
-    per_key = (
+    def findings(counted: Row) -> Column:
+        table, rows = tables[counted.owner]
+        repeated = rows.groupBy(F.col(table.key).alias("key")).count().where("count > 1")
+        numbers = {
+            "row_count": counted.row_count,
+            "repeated_keys": repeated.count() if counted.row_count > counted.distinct_keys else 0,
+            "rows_with_nulls": counted.rows_with_nulls,
+            "missing_keys": counted.mentioned_keys - counted.distinct_keys,
+        }
+        columns = (F.lit(number).cast("bigint").alias(name) for name, number in numbers.items())
+        return F.struct(F.lit(table.name).alias("table_name"), *columns)
+
+    spark, bit = tables[0][1].sparkSession, F.expr("shiftleft(1L, int(key & 63))")
+    every_table = spark.range(len(names), numPartitions=1).selectExpr("int(id)", "null", "0", "0")
+    per_word = (
         reduce(DataFrame.union, [*(mentions(table, rows) for table, rows in tables), every_table])
-        .groupBy("owner", "key")
-        .agg(F.sum("rows").alias("rows"), F.sum("rows_with_nulls").alias("rows_with_nulls"))
+        .groupBy("owner", F.shiftright("key", 6))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("rows_with_nulls").alias("rows_with_nulls"),
+            F.bit_or(F.when(F.col("rows") > 0, bit)).alias("present"),
+            F.bit_or(bit).alias("mentioned"),
+        )
     )
-    per_table = per_key.groupBy("owner").agg(
+    per_table = per_word.groupBy("owner").agg(
         total("rows").alias("row_count"),
-        F.count_if(F.col("rows") > 1).alias("repeated_keys"),
         total("rows_with_nulls").alias("rows_with_nulls"),
-        F.count_if((F.col("rows") == 0) & F.isnotnull("key")).alias("missing_keys"),
+        total(F.bit_count("present")).alias("distinct_keys"),
+        total(F.bit_count("mentioned")).alias("mentioned_keys"),
     )
-    return per_table.select(F.get(F.lit(names), "owner").alias("table_name"), "*").drop("owner")
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(findings, sorted(per_table.collect())))))
