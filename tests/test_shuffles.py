@@ -173,6 +173,15 @@ def test_a_key_check_does_not_shuffle_a_row_per_key(spark, warehouse):
     assert (SALES_FACT.name, LINES, 0, 0, 0) in report and not any(any(row[2:]) for row in report)
 
 
+def test_a_load_measures_its_input_without_shuffling_each_place_with_each_of_its_terms(mixed, target):
+    lines = mixed.orders.withColumn("segment", F.expr("if(row_id < 3, repeat('x', 31), segment)"))
+    with shuffled_by_writes("postal_code") as moved:
+        loaded = load_warehouse(mixed._replace(orders=lines), target)
+    assert sum(moved) < LINES / 10
+    assert sorted(values(loaded.read("oversized_values"))) == [("customer_id", 8, LINES, 32), ("segment", 30, 3, 31)]
+    assert loaded.notes["line_counts"]["staged"] == LINES and loaded.read("geography_gaps").isEmpty()
+
+
 def test_an_audit_shuffles_the_source_lines_once(staged, warehouse, target, settings):
     settings(SMALL_BROADCASTS)
     moved, compare = [], published.faulty_facts

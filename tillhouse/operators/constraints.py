@@ -39,11 +39,14 @@ def bound_violations(rows: DataFrame, bounds: Mapping[str, int]) -> DataFrame:
     return summed_violations(measure_sizes(rows, bounds), bounds)
 
 
-def measure_sizes(rows: DataFrame, bounds: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+def measure_sizes(
+    rows: DataFrame, bounds: Mapping[str, int], by: Sequence[str] = (), again_by: Sequence[str] = ()
+) -> DataFrame:
     """Per group, its number of `rows` and what `summed_violations` needs to know about each bounded column.
 
     A text may be as long as its bound, not counting trailing spaces, as in a SQL `varchar`.
     A number's absolute value must stay below its bound.
+    With `again_by`, the same scan also groups all rows by those columns; these groups are marked `again`.
     """
     types, sizes, aggregates = dict(rows.dtypes), [], ["count(*) AS rows"]
     for column, bound in bounds.items():
@@ -51,7 +54,11 @@ def measure_sizes(rows: DataFrame, bounds: Mapping[str, int], by: Sequence[str]
         sizes.append(f"{size} AS `size_{column}`")
         aggregates.append(f"count_if(`size_{column}` {exceeds} {bound}) AS `violations_{column}`")
         aggregates.append(f"max(`size_{column}`) AS `largest_{column}`")
-    return rows.selectExpr(*by, *sizes).groupBy(*by).agg(*map(F.expr, aggregates))
+    sized = rows.selectExpr(*by, *again_by, *sizes)
+    if not again_by:
+        return sized.groupBy(*by).agg(*map(F.expr, aggregates))
+    again = (F.grouping(again_by[0]) == 0).alias("again")
+    return sized.groupingSets([by, again_by], *by, *again_by).agg(again, *map(F.expr, aggregates))
 
 
 def summed_violations(measured: DataFrame, bounds: Mapping[str, int]) -> DataFrame:

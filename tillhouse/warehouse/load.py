@@ -34,7 +34,6 @@ LINE_COUNTS = "line_counts"
 # Places and terms are grouped apart, or every task would shuffle each place once for each of its terms.
 PLACE = (*LOCATION, "region")
 TERMS = ("ship_mode", "discount")
-CELL = (*PLACE, *TERMS)
 CELL_DIMENSIONS = (tables.SHIPPING_DIM, tables.DISCOUNT_DIM, tables.GEOGRAPHY_DIM)
 
 
@@ -92,13 +91,14 @@ def scratch_star(spark: SparkSession, data_dir: str) -> Release:
 def _profile(draft: Draft, staging: Staging) -> int:
     """Write the small dimensions and the input reports, and count the staged lines, all from one aggregation."""
     orders, _, people = staging
-    cells = materialize(measure_sizes(orders, tables.ORDER_BOUNDS, CELL), "cells")
-    oversized = summed_violations(cells, tables.ORDER_BOUNDS).union(bound_violations(people, tables.PEOPLE_BOUNDS))
+    cells = materialize(measure_sizes(orders, tables.ORDER_BOUNDS, PLACE, again_by=TERMS), "cells")
+    places = cells.where("NOT again")
+    oversized = summed_violations(places, tables.ORDER_BOUNDS).union(bound_violations(people, tables.PEOPLE_BOUNDS))
     staged, *_ = concurrently(
         draft.spark,
-        lambda: cells.agg(total("rows")).first()[0],
+        lambda: places.agg(total("rows")).first()[0],
         lambda: _write_dimensions(draft, CELL_DIMENSIONS, cells, people),
-        lambda: draft.replace(GEOGRAPHY_GAPS, geography_gaps(cells, people)),
+        lambda: draft.replace(GEOGRAPHY_GAPS, geography_gaps(places, people)),
         lambda: draft.replace(OVERSIZED_VALUES, oversized.where("violations > 0")),
     )
     return staged
