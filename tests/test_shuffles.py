@@ -155,7 +155,7 @@ def test_a_star_does_not_shuffle_each_place_with_each_ship_mode_and_discount(spa
     assert counts == {"geography_dim": 60, "shipping_dim": 10, "discount_dim": 10, "sales_fact": LINES}
 
 
-@pytest.mark.parametrize("name", ["reconcile_yearly_totals", "sales_fact"])
+@pytest.mark.parametrize("name", ["reconcile_yearly_totals", "sales_fact", "build_warehouse"])
 def test_a_whole_query_shuffles_orders_and_places_little_more_than_once(spark, mixed, tmp_path, name):
     few_returns = mixed.orders.where("row_id % 30 = 1").selectExpr("'Yes' AS returned", "order_id")
     for table, rows in {"stg_orders": mixed.orders, "stg_returns": few_returns, "stg_people": mixed.people}.items():
