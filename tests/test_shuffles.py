@@ -15,6 +15,7 @@ from tillhouse.incremental.versions import replace_lines
 from tillhouse.incremental.warehouse import merge_returns
 from tillhouse.named_queries import all_queries
 from tillhouse.operators import lookups, slices
+from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.slices import Slices
 from tillhouse.quality import published
 from tillhouse.sources.scratch import materialize
@@ -165,6 +166,27 @@ def test_a_whole_query_shuffles_orders_and_places_little_more_than_once(spark, m
     assert LINES <= sum(moved) < LINES * 1.5
 
 
+def test_reconciling_does_not_shuffle_a_row_per_id_to_find_the_repeated_ones(spark, staged, tmp_path):
+    lines = staged.orders.union(staged.orders.where("row_id % 1000 = 7"))
+    for table, rows in {"stg_orders": lines, "stg_returns": staged.returns, "stg_people": staged.people}.items():
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    with shuffled_by_writes("(row_id|first)") as moved:
+        totals = all_queries()["reconcile_yearly_totals"](spark, str(tmp_path))
+    assert LINES <= sum(moved) < LINES * 1.2
+    amount = staged.orders.first().sales
+    assert values(totals.where("metric = 'sales'"), "covered_total", "dropped") == [(LINES * amount, 6 * amount)]
+
+
+@pytest.mark.parametrize(("kind", "bits"), [("tinyint", 7), ("int", 31), ("bigint", 63), ("string", 63)])
+def test_repeated_keys_are_exact_for_extreme_null_and_hot_keys(spark, kind, bits):
+    copies = {-(2**bits): 2, -9: 1, -8: 3, -1: 2, 0: 1, 7: 300, 8: 1, 9: 4, 2**bits - 2: 1, 2**bits - 1: 2, None: 2}
+    keys = spark.createDataFrame([(key,) for key in Counter(copies).elements()], "key bigint")
+    keys = keys.select(F.col("key").cast(kind))
+    found = repeated_keys(keys, "key")
+    assert found.dtypes == keys.dtypes
+    assert Counter(values(found, "key")) == Counter(values(keys.groupBy("key").count().where("count > 1"), "key"))
+
+
 def test_a_key_check_does_not_shuffle_a_row_per_key(spark, warehouse):
     kind = type(spark.range(0))
     with patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:

@@ -5,12 +5,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.measures import any_null, total
 from tillhouse.operators.lookups import having_key
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 
+# How many consecutive whole numbers `repeated_keys` counts in one row.
+NEIGHBOURS = 8
+
 
 class CheckFailed(RuntimeError):
     """A job found its own output wrong and published nothing."""
@@ -72,9 +76,14 @@ def summed_violations(measured: DataFrame, bounds: Mapping[str, int]) -> DataFra
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that are on several rows. Only the key column is read and shuffled."""
-    repeated = rows.groupBy(key).count().where("count > 1").select(key)
-    return materialize(repeated, "repeated-keys")
+    """The values of `key` that are on several rows. Only the key column is read and shuffled.
+
+    Grouping by a nearly unique key shrinks nothing before the shuffle, so whole numbers are counted beside their
+    neighbours, with a counter for each.
+    """
+    whole = isinstance(rows.select(key).schema[0].dataType, IntegralType)
+    counts = _counted_with_neighbours(rows, key) if whole else rows.groupBy(key).count()
+    return materialize(counts.where("count > 1").select(key), "repeated-keys")
 
 
 def distinct_versions(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -139,3 +148,16 @@ def key_integrity(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
         total(F.bit_count("mentioned")).alias("mentioned_keys"),
     )
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(findings, sorted(per_table.collect())))))
+
+
+def _counted_with_neighbours(rows: DataFrame, key: str) -> DataFrame:
+    """The `count` of rows for each value of `key`, null included, and a count of 0 for its absent neighbours."""
+    place = F.coalesce(F.pmod(key, F.lit(NEIGHBOURS)), F.lit(0))
+    counters = F.array(*(F.count_if(F.col("place") == number) for number in range(NEIGHBOURS)))
+    return (
+        rows.select((F.col(key) - place).alias("first"), place.alias("place"))
+        .groupBy("first")
+        .agg(counters.alias("counters"))
+        .select("first", F.posexplode("counters").alias("place", "count"))
+        .select((F.col("first") + F.col("place")).cast(rows.select(key).schema[0].dataType).alias(key), "count")
+    )
