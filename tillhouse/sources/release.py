@@ -140,8 +140,11 @@ class Draft(Release):
         if table.partition and not arranged:
             # Gathers small partitions into one file each and spreads large ones over many tasks.
             rows = rows.hint("rebalance", table.partition)
-        path = f"{self.root.path}/{table.name}/{run}"
-        rows.write.options(**FORMAT_OPTIONS[table.format]).save(path, table.format, partitionBy=table.partition)
+        if table.partition and table.key:
+            # Takes the place of the writer's own sort by partition. Keys in order differ little, and so pack well.
+            rows = rows.sortWithinPartitions(table.partition, table.key)
+        path, options = f"{self.root.path}/{table.name}/{run}", {**FORMAT_OPTIONS[table.format], **table.options}
+        rows.write.options(**options).save(path, table.format, partitionBy=table.partition)
         added = [run] if not table.partition or self._partitions(table, run) else []
         self.tables[table.name], self.folders[table.name] = table, kept + added
         self.notes.get(HANDED_OVER, {}).pop(table.name, None)

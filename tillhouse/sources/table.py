@@ -13,7 +13,7 @@ class Table:
     `key` names the primary key, `optional` the columns that may be null, and `references` the table
     whose key a column holds. Parquet enforces none of them, so `operators.constraints` checks them.
     `partition` names the column that splits the table into folders which can be replaced one by
-    one; it must never be null.
+    one; it must never be null. `options` tell the format's writer how to encode the files.
     """
 
     name: str
@@ -23,6 +23,7 @@ class Table:
     partition: str | None = None
     format: str = "parquet"
     references: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> "Table":

@@ -9,6 +9,8 @@ from tillhouse.sources.table import Table
 CALENDAR_DAYS = DateRange(date(2000, 1, 1), date(2030, 1, 1))
 RETURNED_STATUS = 1
 KEPT_STATUS = 2
+# For the tables that grow with the lines. Version 2 stores a value as its difference from the one before.
+PACKED = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def _texts(*columns: str) -> dict[str, str]:
@@ -40,8 +42,8 @@ DISCOUNT_DIM = Table(
 GEOGRAPHY_DIM = Table(
     "geography_dim", {"geo_id": "bigint", **_texts(*LOCATION, "region", "manager_name")}, key="geo_id"
 )
-PRODUCT_DIM = Table("product_dim", {"prod_id": "bigint", **_texts(*PRODUCT)}, key="prod_id")
-CUSTOMER_DIM = Table("customer_dim", {"cust_id": "bigint", **_texts(*CUSTOMER)}, key="cust_id")
+PRODUCT_DIM = Table("product_dim", {"prod_id": "bigint", **_texts(*PRODUCT)}, key="prod_id", options=PACKED)
+CUSTOMER_DIM = Table("customer_dim", {"cust_id": "bigint", **_texts(*CUSTOMER)}, key="cust_id", options=PACKED)
 
 # The dimensions whose members come from the order lines, smallest first.
 SMALL_DIMENSIONS = (SHIPPING_DIM, DISCOUNT_DIM, GEOGRAPHY_DIM)
@@ -73,9 +75,14 @@ SALES_FACT = Table(
         **dict.fromkeys(["order_date_id", "ship_date_id"], CALENDAR_DIM.name),
         **{dimension.key: dimension.name for dimension in (ORDER_STATUS_DIM, *LINE_DIMENSIONS)},
     },
+    # A dictionary would spell out every order id, although neighbours share all but their last characters.
+    options={**PACKED, "parquet.enable.dictionary#order_id": "false"},
 )
 REJECTED_LINES = Table(
-    "rejected_lines", {**ORDERS.types, "reason": "string", "copies": "bigint", "month_id": "int"}, partition="month_id"
+    "rejected_lines",
+    {**ORDERS.types, "reason": "string", "copies": "bigint", "month_id": "int"},
+    partition="month_id",
+    options=PACKED,
 )
 # The updates that the warehouse reflects, so that a late, older version cannot undo a newer one.
 APPLIED_UPDATES = Table("applied_updates", {"row_id": "bigint", "changed_at": "timestamp_ntz", "update_id": "bigint"})
