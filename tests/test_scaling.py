@@ -1,13 +1,14 @@
 """Properties of the plans that decide whether a job survives large or lopsided data."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import line, staging
+from tests.builders import line, staging, values
 from tests.compare import assert_matches_sql
 from tillhouse.named_queries import all_queries, queries_of
 from tillhouse.operators.lookups import attach, having_key, with_total_count
@@ -152,6 +153,27 @@ def test_repeated_lines_are_read_and_shuffled_once(spark):
     assert [(row.row_id, row.reason) for row in screened.rejected().collect()] == [(2, "duplicate_key")] * 2
 
 
+def test_too_many_repeated_ids_to_broadcast_are_screened_without_a_joined_copy(spark, settings):
+    # Made-up lines: every fourth comes twice, some again with another quantity, and two have no row id.
+    template, _, people = staging(spark, [line(0)], [])
+    constants = {column: F.lit(value) for column, value in template.first().asDict().items()}
+    single = spark.range(20_000).withColumns({**constants, "row_id": F.col("id")}).to(template.schema)
+    conflicting = single.where("row_id % 50 = 0").withColumn("quantity", F.lit(77))
+    unnumbered = single.where("row_id < 2").withColumn("row_id", F.lit(None))
+    lines = materialize(single.union(single.where("row_id % 4 = 0")).union(conflicting).union(unnumbered), "lines")
+    expected, stored = Counter(values(screen(lines, people).candidates)), []
+
+    def record(rows, purpose, **options):
+        stored.append(materialize(rows, purpose, **options))
+        return stored[-1]
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with patch("tillhouse.warehouse.fact.materialize", record):
+        assert Counter(values(screen(lines, people).candidates)) == expected
+    versions = lines.where("row_id % 4 = 0 OR row_id % 50 = 0").distinct().count()
+    assert versions <= sum(rows.count() for rows in stored if "profit" in rows.columns) < versions * 1.01
+
+
 def test_the_drilldown_shuffles_ids_once_and_sorts_nothing(plans_of):
     (text,) = plans_of("date_drilldown")
     assert len(re.findall("Exchange .*_value", text)) == 1 and not re.search("Sort|Window", text)

@@ -33,12 +33,13 @@ def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").hint("rebalance")
 
 
-def sift(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame, key: str, key_count: int, per_word: int = 4) -> tuple[DataFrame, DataFrame]:
     """Divide `rows`, without a shuffle, into those whose `key` may be among `keys` and those whose key is not.
 
     This is a Bloom filter of bounded size. Too many keys for it only put more rows into the first part.
+    Fewer keys `per_word` make it larger, up to that bound, and more selective.
     """
-    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 18), {min(key_count // 4 + 1, SIEVE_WORDS)})")
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 18), {min(key_count // per_word + 1, SIEVE_WORDS)})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {shift}) & 63))" for shift in (0, 6, 12))
     sieve = materialize(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")), "sieve")
     tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")

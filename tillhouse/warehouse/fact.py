@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, month_key
 from tillhouse.functions.measures import any_null, total
 from tillhouse.operators.constraints import repeated_keys
-from tillhouse.operators.lookups import attach, sift
+from tillhouse.operators.lookups import SIEVE_WORDS, attach, sift
 from tillhouse.operators.slices import Slices
 from tillhouse.session import broadcast_limit, concurrently
 from tillhouse.sources.inputs import ORDERS
@@ -86,6 +86,9 @@ def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> Da
     marks their lines and takes the replaced ones out. Where that join has to shuffle the lines, its result
     is stored by the mark, so that the fact, the quarantine and the counts all share the one shuffle.
     Unless broadcasts are off, the lines that cannot be concerned are sifted out first, and stay where they are.
+
+    Without replacements, a filter that has a word for each repeated id makes that join needless. It also marks
+    a rare single line, which `screen` then compares in full and finds to be alone.
     """
     lines = orders.select(*ORDERS.columns)
     fates = repeated_keys(lines, "row_id").withColumn("replaced", F.lit(False))
@@ -96,6 +99,9 @@ def mark_repeats(orders: DataFrame, replacements: DataFrame | None = None) -> Da
         return lines.withColumn(REPEATED, F.lit(False))
     limit, others = broadcast_limit(orders.sparkSession), None
     if 0 <= limit < ids * BYTES_PER_ID:
+        if replacements is None and ids <= SIEVE_WORDS:
+            suspects, others = sift(lines, fates, "row_id", ids, per_word=1)
+            return suspects.withColumn(REPEATED, F.isnotnull("row_id")).union(others.withColumn(REPEATED, F.lit(False)))
         lines, others = sift(lines, fates, "row_id", ids)
     marked = lines.join(fates, "row_id", "left").where("replaced IS NOT TRUE")
     marked = marked.select(*ORDERS.columns, F.isnotnull("replaced").alias(REPEATED))
